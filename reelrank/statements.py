@@ -1,0 +1,9 @@
+"""The SQL statements that lie beside the jobs and say, independently, what each one returns."""
+
+from pathlib import Path
+
+
+def sql_statements() -> dict[str, str]:
+    """Job name to a DuckDB query over the site's tables, for every job that SQL can state."""
+    files = sorted(Path(__file__).parent.rglob("*.sql"))
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
