@@ -1,13 +1,23 @@
 """Expressions over user records."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelrank.schemas import USERS
+
 # The ages, in years, that a user can plausibly have.
 YOUNGEST = 1
 OLDEST = 120
 
 
+def is_complete_user() -> Column:
+    """Whether a user row has a value in every column."""
+    return reduce(and_, (F.col(name).isNotNull() for name in USERS.names))
+
+
 def is_plausible_age(age: Column) -> Column:
     """Whether an age is one rather than a zero, a negative number or a year of birth."""
     return age.between(YOUNGEST, OLDEST)

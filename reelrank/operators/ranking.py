@@ -32,6 +32,11 @@ def first_rows(rows: DataFrame, groups: Sequence[str], order: Order, n: int) ->
     return rows.withColumn("position", position).filter(F.col("position") <= n)
 
 
+def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per key: the one that is greatest in the columns `by`, null lowest."""
+    return first_rows(rows, keys, [F.desc(column) for column in by], 1).drop("position")
+
+
 def running_total(
     rows: DataFrame, groups: Sequence[str], order: Order, amount: Column, name: str
 ) -> DataFrame:

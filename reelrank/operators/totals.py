@@ -59,6 +59,12 @@ def liked_links(ratings: DataFrame) -> DataFrame:
     return rated_links(ratings.filter(F.col("rating") >= LIKED_RATING))
 
 
+def rated_ids(ratings: DataFrame) -> DataFrame:
+    """Each row's non-null ids as rows of their own: `kind` (`movie` or `user`) and `id`."""
+    ids = ratings.select(F.col("item_id").alias("movie"), F.col("user_id").alias("user"))
+    return ids.unpivot([], None, "kind", "id").filter(F.col("id").isNotNull())
+
+
 def count_by(rows: DataFrame, keys: str | list[str], name: str) -> DataFrame:
     """The number of rows per key, in a column called `name`."""
     return rows.groupBy(keys).agg(F.count("*").alias(name))

@@ -28,6 +28,9 @@ LIKED_RATING = 4
 MIN_REVIEWS = 50
 PRECISION = 4
 
+# The ratings from which a user counts as active.
+MIN_USER_RATINGS = 20
+
 
 def _record(**types: str) -> StructType:
     schema = StructType()

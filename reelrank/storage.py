@@ -24,6 +24,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
+    files, location = hadoop_path(spark, path)
+    return files.exists(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a plain file or a folder that a Spark job finished writing."""
     files, location = hadoop_path(spark, path)

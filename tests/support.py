@@ -39,17 +39,19 @@ def _sort_key(row):
     return exact, [round(value, 7) for is_float, value in values if is_float]
 
 
+def _in_utc(value):
+    if not isinstance(value, datetime.datetime):
+        return value
+    return value.astimezone(datetime.UTC) if value.tzinfo else value.replace(tzinfo=datetime.UTC)
+
+
 def rows_of(result):
     """The rows of a Spark or Arrow table, or a list of tuples, in a canonical order."""
     if hasattr(result, "toArrow"):
         result = result.toArrow()
     if isinstance(result, pa.Table):
         result = zip(*(column.to_pylist() for column in result.columns))
-    in_utc = (
-        tuple(v.astimezone(datetime.UTC) if isinstance(v, datetime.datetime) else v for v in row)
-        for row in result
-    )
-    return sorted(in_utc, key=_sort_key)
+    return sorted((tuple(map(_in_utc, row)) for row in result), key=_sort_key)
 
 
 def _same(left, right):
