@@ -24,3 +24,13 @@ def item_genres(movies: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
     """Each `item_id` once with each `genre` that any of its catalogue rows gives it."""
     identified = movies.filter(F.col("id").isNotNull()).withColumnRenamed("id", "item_id")
     return genre_rows(identified, ["item_id"], genres).distinct()
+
+
+def genre_lists(movies: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
+    """The same as one row per `item_id`, with its `genres` as a sorted array."""
+    identified = movies.filter(F.col("id").isNotNull()).withColumnRenamed("id", "item_id")
+    return (
+        genre_rows(identified, ["item_id"], genres)
+        .groupBy("item_id")
+        .agg(F.sort_array(F.collect_set("genre")).alias("genres"))
+    )

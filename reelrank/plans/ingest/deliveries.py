@@ -7,7 +7,7 @@ the id as a column.
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.schemas import MOVIES_FILE, RATINGS_FILE, USERS_FILE
@@ -63,10 +63,14 @@ def list_deliveries(spark: SparkSession, store_dir: str) -> DataFrame:
     return _by_delivery(list_files(spark, store_dir))
 
 
+def delivery_of(folder: Column) -> Column:
+    """The id in the name of a delivery's folder; null for any other name."""
+    return F.regexp_extract(folder, rf"^{_FOLDER_PREFIX}(-?[0-9]+)$", 1).try_cast("long")
+
+
 def _by_delivery(files: DataFrame) -> DataFrame:
-    delivery_id = F.regexp_extract("folder", rf"^{_FOLDER_PREFIX}(-?[0-9]+)$", 1).try_cast("long")
     return (
-        files.select(delivery_id.alias("delivery_id"), "*")
+        files.select(delivery_of(F.col("folder")).alias("delivery_id"), "*")
         .filter(F.col("delivery_id").isNotNull())
         .drop("folder")
     )

@@ -71,12 +71,11 @@ class BatchTable:
             return self._scan(snapshot + changes)
         changed = self._scan(changes)
         if not snapshot:
-            return self.merge(changed)
+            return self._merged(changed)
         stored, changed_keys = self._scan(snapshot), changed.select(*self.key)
         touched = skew_join(stored, changed_keys, self.key, "left_semi")
         untouched = skew_join(stored, changed_keys, self.key, "left_anti")
-        merged = self.merge(touched.unionByName(changed))
-        return untouched.unionByName(merged).select(*stored.columns)
+        return self._merged(changed.unionByName(touched)).unionByName(untouched)
 
     def read_subset(self, select: Step) -> DataFrame:
         """The current rows among those that `select` keeps; only these are merged.
@@ -84,8 +83,7 @@ class BatchTable:
         Along with any stored row, `select` must keep the rows that supersede it.
         """
         snapshot, changes = self._live()
-        rows = select(self._scan(snapshot + changes))
-        return self.merge(rows) if self.merge else rows
+        return self._merged(select(self._scan(snapshot + changes)))
 
     def read_batch(self, batch: str | int) -> DataFrame:
         """The rows that one batch brought."""
@@ -109,6 +107,9 @@ class BatchTable:
         oldest_live = snapshot[0].version if snapshot else 0
         return [commit.folder for commit in self._commits() if commit.version < oldest_live]
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return (self.merge(rows) if self.merge else rows).select(self._struct().names)
+
     def _commit(self, kind: str, batch: str | int, rows: DataFrame) -> bool:
         if not re.fullmatch(_BATCH_NAME, str(batch)):
             raise ValueError(f"batch name {batch!r} may hold only letters, digits, '_' and '-'")
