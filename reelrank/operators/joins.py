@@ -28,6 +28,36 @@ def skew_join(
     )
 
 
+def tiled_pairs(rows: DataFrame, group: str, member: str, tile_size: int = 1_000) -> DataFrame:
+    """Each two members of a group once, for groups already narrowed to likely matches.
+
+    All columns but `group` appear twice, as `<name>_a` for the smaller `member` and `<name>_b`.
+    A group of more than `tile_size` is cut into parts, and every two parts meet in a task of
+    their own, so even a very large group of true matches is not written by one task.
+    """
+    sizes = rows.groupBy(group).count().filter(F.col("count") > 1)
+    parts = sizes.select(group, F.ceil(F.col("count") / tile_size).alias("_parts"))
+    own, other = F.pmod(F.xxhash64(member), "_parts"), F.col("_other")
+    tiled = (
+        skew_join(rows, parts, group)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        .withColumns({"_own": own, "_low": F.least(own, other), "_high": F.greatest(own, other)})
+    )
+    tile, carried = [group, "_low", "_high"], [name for name in rows.columns if name != group]
+    a, b = (
+        tiled.repartition(*tile).select(
+            *tile, *(F.col(name).alias(f"{name}_{side}") for name in ["_own", *carried])
+        )
+        for side in "ab"
+    )
+    in_own_tile = (F.col("_own_a") != F.col("_own_b")) | (F.col("_low") == F.col("_high"))
+    return (
+        a.join(b, tile)
+        .filter(in_own_tile & (F.col(f"{member}_a") < F.col(f"{member}_b")))
+        .drop(*tile, "_own_a", "_own_b")
+    )
+
+
 def as_of_join(
     events: DataFrame,
     versions: DataFrame,

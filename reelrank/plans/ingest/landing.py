@@ -38,7 +38,8 @@ def land_missing_inputs(lines: DataFrame, inventory: DataFrame, store_dir: str)
     present = inventory.select(FILE_KEY)
     if exists(spark, store_dir):
         # Stored first: a task that is repeated later must not see this run's files as present.
-        present = present.union(materialize(list_deliveries(spark, store_dir).select(FILE_KEY)))
+        listing = materialize(list_deliveries(spark, store_dir), "store-listing")
+        present = present.union(listing.select(FILE_KEY))
     written = write_deliveries(skew_join(lines, present, FILE_KEY, "left_anti"), store_dir)
     outcome = F.when(F.col("line_count").isNull(), "skipped").otherwise("copied")
     return (

@@ -7,8 +7,9 @@ application works in one folder of its own, which is removed when the applicatio
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from reelrank.errors import ConfigurationError
 from reelrank.storage import hadoop_path
@@ -41,11 +42,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
+def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once and continue from the stored copy, which cuts its lineage."""
     return _write_and_reopen(frame, new_folder(frame.sparkSession, label))
 
 
+def materialize_and_measure(
+    frame: DataFrame, label: str, **metrics: Column
+) -> tuple[DataFrame, Row]:
+    """Like `materialize`, and evaluate some aggregates over the rows in the same pass."""
+    return _measured(frame, lambda observed: materialize(observed, label), metrics)
+
+
 class LoopState:
     """The state of an iterative job. Each saved step replaces the one this object saved before."""
 
@@ -63,11 +71,17 @@ class LoopState:
             files.delete(location, True)
         return stored
 
-    def save_and_measure(self, frame: DataFrame, metric: Column) -> tuple[DataFrame, object]:
-        """Store the next state and evaluate one aggregate over it in the same pass."""
-        observation = Observation()
-        stored = self.save(frame.observe(observation, metric.alias("metric")))
-        return stored, observation.get["metric"]
+    def save_and_measure(self, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
+        """Like `save`, and evaluate some aggregates over the rows in the same pass."""
+        return _measured(frame, self.save, metrics)
+
+
+def _measured(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]
+) -> tuple[DataFrame, Row]:
+    observation = Observation()
+    named = (metric.alias(name) for name, metric in metrics.items())
+    return store(frame.observe(observation, *named)), Row(**observation.get)
 
 
 def _write_and_reopen(frame: DataFrame, folder: str) -> DataFrame:
