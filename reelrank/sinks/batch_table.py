@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelrank.operators.joins import skew_join
-from reelrank.storage import complete_subfolders, size_bytes
+from reelrank.storage import complete_subfolders, escape_glob, size_bytes
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -159,4 +159,5 @@ class BatchTable:
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(commit.folder for commit in commits))
+        folders = (escape_glob(commit.folder) for commit in commits)
+        return self.spark.read.schema(self.schema).parquet(*folders)

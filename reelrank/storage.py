@@ -24,6 +24,11 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
 
+def escape_glob(path: str) -> str:
+    """`path` as a glob pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at `path`."""
     files, location = hadoop_path(spark, path)
@@ -38,8 +43,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the finished folders directly under `path`."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-    files, pattern = hadoop_path(spark, f"{literal}/*/{SUCCESS_MARKER}")
+    files, pattern = hadoop_path(spark, f"{escape_glob(path)}/*/{SUCCESS_MARKER}")
     markers = files.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 

@@ -3,6 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from reelrank.sources.tables import TABLE_SCHEMAS
+from tests.odd_tables import OddTables, write_table
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,6 +34,26 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    OddTables(seed=1).write(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLE_SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -6,10 +6,21 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from reelrank.schemas import GENRES, MOVIE_FIELDS
 from reelrank.sources.tables import TABLE_SCHEMAS
 
+VALID_RATINGS = """(
+    SELECT * FROM ratings
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating BETWEEN 1 AND 5
+)"""
+ITEM_GENRES = f"""(
+    SELECT DISTINCT id AS item_id, genre
+    FROM (UNPIVOT movies ON {", ".join(GENRES)} INTO NAME genre VALUE flag)
+    WHERE flag = 1 AND id IS NOT NULL
+)"""
+
 
 def table(spark, name, rows):
     return spark.createDataFrame(rows, TABLE_SCHEMAS[name])
@@ -90,3 +101,22 @@ def final_plan(frame):
     """The physical plan that Spark ended up running for `frame`."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_under(folder):
+    """Relative path to content of the files under a local folder, checksum files left out."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file() and path.suffix != ".crc")
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*args, **kwargs):
+    raise Stopped
+
+
+def failing(frame):
+    """The same columns, in a frame whose computation fails."""
+    return frame.filter(F.raise_error(F.lit("stopped for the test")).isNull())
