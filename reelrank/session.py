@@ -1,6 +1,5 @@
 """The Spark session for command-line runs."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Results do not depend on these. UTC only makes printed instants match the data, and the two
@@ -13,13 +12,14 @@ SQL_DEFAULTS = {
 
 
 def get_session(app_name: str = "reelrank") -> SparkSession:
-    """Get or start a session. Whatever `spark-submit` was given wins over the defaults here.
+    """Get or start a session. Whatever `spark-submit` was given wins over `SQL_DEFAULTS`.
 
     The master, executor sizes and object-store credentials belong to the deployment and are
-    passed at submit time.
+    passed at submit time. The jobs run unattended, so no web page is served; turn on Spark's
+    event log to look into a run.
     """
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    submitted: SparkConf = spark.sparkContext.getConf()
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not submitted.contains(key):
             spark.conf.set(key, value)
