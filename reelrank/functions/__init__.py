@@ -1 +1 @@
-"""Column expressions shared by the jobs."""
+"""Column expressions and array steps shared by the jobs."""

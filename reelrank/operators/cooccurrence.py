@@ -1,32 +1,33 @@
 """Exact counts of the users that two movies have in common.
 
 Joining the ratings with themselves would emit and shuffle every pair of each user's movies,
-though few pairs recur. Instead the sparse product is computed in blocks of about equal work.
-A block holds some movies and the baskets of their raters, sums in memory, and lets out only the
-pairs that can reach the threshold. Two kinds of hot keys get special care:
-
-* A movie with too much work for one block is spread over several by rater, and its partial sums
-  are added afterwards.
-* A heavy user, whose basket would cost its size squared, is left out of the product for every
-  movie with fewer heavy raters than the threshold. Any pair of such a movie that reaches the
-  threshold has an ordinary rater too and is found through them. What the heavy users add to the
-  pairs so found is then looked up, so nothing is approximated.
+though few pairs recur. Instead each link sends its movie one row, a stripe, that lists the same
+user's more popular movies. Stripes are summed a batch at a time, and only the pairs that can
+reach the threshold become rows. Two kinds of hot keys get special care:
+
+* A blockbuster has few movies above it, so its stripes are short, and they are salted by user.
+* A heavy user, whose basket would cost its size squared, sends no stripes for a movie with fewer
+  heavy raters than the threshold. Any pair of such a movie that reaches the threshold has an
+  ordinary rater too and is found through them. What the heavy users add to the pairs so found is
+  then looked up, so nothing is approximated. The rest of a heavy basket is handled in slices.
 """
 
-import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import total_by_pair
 from reelrank.operators.joins import skew_join
 from reelrank.operators.totals import count_by
 from reelrank.scratch import materialize, materialize_and_measure
 
+# The most movies of one user that are ever held in one row or handled by one task.
 HEAVY_BASKET = 2_000
-PRODUCTS_PER_BLOCK = 4_000_000
+STRIPES_PER_SHARD = 100_000
 
 _PAIRS = "item_id string, partner_id string, common_users bigint, product_sum bigint"
 
@@ -35,135 +36,142 @@ def cooccurrences(
     links: DataFrame,
     min_common: int,
     heavy_basket: int = HEAVY_BASKET,
-    products_per_block: int = PRODUCTS_PER_BLOCK,
+    stripes_per_shard: int = STRIPES_PER_SHARD,
 ) -> DataFrame:
-    """The pairs of different items with at least `min_common` users, in both directions.
+    """Each pair of items with at least `min_common` users, once.
 
-    `links` has one row per `user_id` and `item_id` with an integer `value`, and is read twice.
-    The result has `item_id`, `partner_id`, `common_users` and `product_sum`, the sum over those
-    users of the product of their two values.
+    `links` has one row per `user_id` and `item_id` with an integer `value`, and is read several
+    times. The result has `item_id`, `partner_id`, `common_users` and `product_sum`, the sum over
+    those users of the product of their two values. All pairs follow one order of the items, in
+    which rare ones come first.
     """
-    size = F.col("basket_size")
-    sizes = count_by(links, "user_id", "basket_size").filter(size > 1)
-    sized = materialize(skew_join(links, sizes, "user_id"), "sized-links")
-    is_heavy, heavy_users = size > heavy_basket, F.col("heavy_users")
-    items, measured = materialize_and_measure(
-        sized.groupBy("item_id")
-        .agg(
-            F.count("*").alias("users"),
-            F.count_if(is_heavy).alias("heavy_users"),
-            F.sum(size).alias("full_work"),
-            F.sum(F.when(is_heavy, 0).otherwise(size)).alias("light_work"),
-        )
-        .filter(F.col("users") >= min_common)
-        .select(
-            "item_id",
-            "heavy_users",
-            F.when(heavy_users < min_common, F.col("light_work"))
-            .otherwise(F.col("full_work"))
-            .alias("work"),
-        ),
-        "item-work",
-        work=F.zeroifnull(F.sum("work")),
-        has_heavy_users=F.bool_or(heavy_users > 0),
+    heavy_users, measured = materialize_and_measure(
+        count_by(links, "user_id", "size")
+        .filter(F.col("size") > heavy_basket)
+        .select("user_id", F.ceil(F.col("size") / heavy_basket).alias("slices")),
+        "heavy-users",
+        users=F.count("*"),
     )
-    entries = skew_join(sized, items, "item_id")
-    is_set_aside = is_heavy & (heavy_users < min_common)
-    pairs = _blocked_product(
-        entries.filter(~is_set_aside), min_common, measured.work, heavy_basket, products_per_block
+    marked = skew_join(links, heavy_users, "user_id", "left")
+    entries = skew_join(marked, _frequent_items(marked, min_common), "item_id").select(
+        "user_id", "slices", F.struct("is_shared", "reach", "item_id", "value").alias("entry")
     )
-    if measured.has_heavy_users:
-        heavy = entries.filter(is_heavy).withColumn("is_set_aside", is_set_aside)
-        pairs = _complete(materialize(pairs, "candidate-pairs"), materialize(heavy, "heavy-links"))
+    stripes = _whole_basket_stripes(entries.filter(F.col("slices").isNull()))
+    if measured.users:
+        heavy = materialize(entries.filter(F.col("slices").isNotNull()), "heavy-links")
+        stripes = stripes.union(_sliced_basket_stripes(heavy.filter("entry.is_shared")))
+        pairs = _add_heavy_users(_sum_stripes(stripes, min_common, stripes_per_shard), heavy)
+    else:
+        pairs = _sum_stripes(stripes, min_common, stripes_per_shard)
     return pairs.filter(F.col("common_users") >= min_common)
 
 
-def _blocked_product(
-    entries: DataFrame, min_common: int, work: int, slice_size: int, products_per_block: int
-) -> DataFrame:
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    block_count = max(cores, math.ceil(work / products_per_block))
-    shards = F.least(F.ceil(F.col("work") / (products_per_block / 4)), F.lit(block_count))
-    shard = F.pmod(F.xxhash64("user_id"), shards)
-    block = F.pmod(F.hash("item_id") + shard, F.lit(block_count))
-    # The fewest users that a pair must have inside one block to possibly reach the threshold.
-    needed = F.when(shards > 1, 1).otherwise(min_common - F.col("heavy_users"))
-
-    anchors = entries.groupBy("user_id", block.alias("block")).agg(
-        F.collect_list(F.struct("item_id", "value", needed.alias("needed"))).alias("anchors")
-    )
-    basket_slice = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("basket_size") / slice_size))
-    baskets = entries.groupBy("user_id", basket_slice).agg(
-        F.collect_list(F.struct("item_id", "value")).alias("basket")
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row once as it is and once with `item_id` and `partner_id` exchanged."""
+    ends = ("item_id", "partner_id")
+    others = [name for name in pairs.columns if name not in ends]
+    return pairs.select(F.stack(F.lit(2), *ends, *reversed(ends)).alias(*ends), *others)
+
+
+def _frequent_items(links: DataFrame, min_common: int) -> DataFrame:
+    """The items with enough users, and whether each `is_shared` by that many heavy ones.
+
+    An item's `reach` counts all that can add to its pairs: its stripes, and the heavy users who
+    send it none.
+    """
+    is_shared = F.count("slices") >= min_common
+    stripe_count = F.sum(F.coalesce("slices", F.lit(1)))
+    items = links.groupBy("item_id").agg(
+        is_shared.alias("is_shared"),
+        F.when(is_shared, stripe_count).otherwise(F.count("*")).alias("reach"),
     )
-    columnar = baskets.select(
-        "user_id", F.col("basket.item_id").alias("items"), F.col("basket.value").alias("values")
+    return materialize(items.filter(F.col("reach") >= min_common), "frequent-items")
+
+
+def _whole_basket_stripes(entries: DataFrame) -> DataFrame:
+    # Nothing combines before this shuffle, so the lists are built only after it.
+    baskets = entries.repartition("user_id").groupBy("user_id")
+    return (
+        baskets.agg(F.sort_array(F.collect_list("entry")).alias("basket"))
+        .select("user_id", "basket", "basket.item_id", "basket.value")
+        .select("user_id", F.posexplode("basket").alias("index", "entry"), "item_id", "value")
+        .select(
+            "user_id",
+            "entry",
+            F.slice("item_id", F.col("index") + 2, F.size("item_id")).alias("partners"),
+            F.slice("value", F.col("index") + 2, F.size("value")).alias("partner_values"),
+        )
     )
+
+
+def _sliced_basket_stripes(entries: DataFrame) -> DataFrame:
+    own_slice = F.pmod(F.xxhash64("entry.item_id"), "slices").alias("slice")
+    slices = entries.groupBy("user_id", own_slice).agg(F.collect_list("entry").alias("basket"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     # The rows are small for the work they cause, so the tasks must not be sized by their bytes.
-    task_count = min(block_count, 16 * cores)
-    return _summed(
-        skew_join(anchors, columnar, "user_id")
-        .drop("user_id")
-        .withColumn("task", (F.col("block") % task_count).cast("int"))
-        .repartitionById(task_count, "task")
-        .groupBy("task", "block")
-        .applyInArrow(_multiply_block, _PAIRS)
+    task_count = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        entries.select("user_id", "entry", every_slice)
+        .repartition(task_count, "user_id", "slice")
+        .join(slices, ["user_id", "slice"])
+        .withColumn("later", F.filter("basket", lambda other: other > F.col("entry")))
+        .select("user_id", "entry", "later.item_id", "later.value")
     )
 
 
-def _multiply_block(block: pa.Table) -> pa.Table:
-    """Multiply each row's anchors with its basket and total the products per pair of items."""
-    anchor_lists, item_lists = block["anchors"].combine_chunks(), block["items"].combine_chunks()
-    anchors = anchor_lists.flatten()
-    anchor_ids = anchors.field("item_id").dictionary_encode()
-    partner_ids = item_lists.flatten().dictionary_encode()
-    partner_values = pc.list_flatten(block["values"]).to_numpy().astype(np.int64)
-
-    lengths = item_lists.value_lengths().to_numpy()
-    row = anchor_lists.value_parent_indices().to_numpy()
-    basket_start, width = (np.cumsum(lengths) - lengths)[row], lengths[row]
-    left = np.repeat(np.arange(len(row)), width)
-    right = np.arange(len(left)) + np.repeat(basket_start - (np.cumsum(width) - width), width)
-
-    pair = anchor_ids.indices.to_numpy().astype(np.int64)[left] * len(partner_ids.dictionary)
-    pair += partner_ids.indices.to_numpy()[right]
-    order = np.argsort(pair)
-    starts = np.flatnonzero(np.diff(pair[order], prepend=-1))
-    products = anchors.field("value").to_numpy()[left] * partner_values[right]
-    product_sums = np.add.reduceat(products[order], starts)
-    counts = np.diff(starts, append=len(order))
-
-    keep = counts >= anchors.field("needed").to_numpy()[left[order[starts]]]
-    example = order[starts[keep]]
-    pairs = pa.table(
-        {
-            "item_id": anchors.field("item_id").take(left[example]),
-            "partner_id": item_lists.flatten().take(right[example]),
-            "common_users": counts[keep],
-            "product_sum": product_sums[keep],
-        }
+def _sum_stripes(stripes: DataFrame, min_common: int, stripes_per_shard: int) -> DataFrame:
+    shards = F.ceil(F.col("reach") / stripes_per_shard)
+    return (
+        stripes.select("entry.*", "partners", "partner_values", "user_id")
+        .repartition("item_id", F.pmod(F.xxhash64("user_id"), shards))
+        .drop("user_id")
+        .sortWithinPartitions("item_id")
+        .mapInArrow(partial(_sum_batches, min_common), _PAIRS)
+        .groupBy("item_id", "partner_id")
+        .agg(F.sum("common_users").alias("common_users"), F.sum("product_sum").alias("product_sum"))
     )
-    return pairs.filter(pc.not_equal(pairs["item_id"], pairs["partner_id"]))
 
 
-def _complete(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Add to `pairs` the heavy users whose link to either item was left out of the product."""
-    set_aside = heavy.filter("is_set_aside").select("user_id", "item_id", "value")
+def _sum_batches(min_common: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Total each batch's pairs, and drop those that the item's other stripes could not save."""
+    for stripes in batches:
+        items = stripes["item_id"].dictionary_encode()
+        partners = stripes["partners"].flatten().dictionary_encode()
+        item_of_stripe = items.indices.to_numpy()
+        elsewhere = np.zeros(len(items.dictionary), np.int64)
+        elsewhere[item_of_stripe] = stripes["reach"].to_numpy()
+        elsewhere -= np.bincount(item_of_stripe)
+
+        stripe = stripes["partners"].value_parent_indices().to_numpy()
+        values = stripes["value"].to_numpy().astype(np.int64)[stripe]
+        products = values * stripes["partner_values"].flatten().to_numpy()
+        pairs = total_by_pair(item_of_stripe[stripe], partners.indices.to_numpy(), products)
+        kept = np.flatnonzero(pairs.counts + elsewhere[pairs.left] >= min_common)
+        yield pa.record_batch(
+            {
+                "item_id": items.dictionary.take(pairs.left[kept]),
+                "partner_id": partners.dictionary.take(pairs.right[kept]),
+                "common_users": pairs.counts[kept],
+                "product_sum": pairs.sums[kept].astype(np.int64),
+            }
+        )
+
+
+def _add_heavy_users(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Count the heavy users who sent no stripe: for each pair, fewer than the threshold."""
+    left_out = heavy.filter("NOT entry.is_shared").select("user_id", "entry.item_id", "entry.value")
     partners = heavy.select(
         "user_id",
-        F.col("item_id").alias("partner_id"),
-        F.col("value").alias("partner_value"),
-        "is_set_aside",
+        F.col("entry.item_id").alias("partner_id"),
+        F.col("entry.value").alias("partner_value"),
     )
-    probes = skew_join(pairs.select("item_id", "partner_id"), set_aside, "item_id")
-    found = skew_join(probes, partners, ["user_id", "partner_id"])
-    amounts = (F.lit(1), F.col("value") * F.col("partner_value"))
-    # Where only the item's link was set aside, the reverse pair has no probe of its own.
-    reverse = found.filter(~F.col("is_set_aside")).select("partner_id", "item_id", *amounts)
-    return _summed(pairs.union(found.select("item_id", "partner_id", *amounts)).union(reverse))
-
-
-def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_id", "partner_id").agg(
-        F.sum("common_users").alias("common_users"), F.sum("product_sum").alias("product_sum")
+    probes = skew_join(pairs, left_out, "item_id", "left")
+    product = F.col("value") * F.col("partner_value")
+    return (
+        skew_join(probes, partners, ["user_id", "partner_id"], "left")
+        .groupBy("item_id", "partner_id")
+        .agg(
+            (F.max("common_users") + F.count(product)).alias("common_users"),
+            (F.max("product_sum") + F.zeroifnull(F.sum(product))).alias("product_sum"),
+        )
     )

@@ -3,8 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,9 @@ from reelrank.sources.tables import read_tables
 HASHED_FEATURES = 4096
 # Likes and dislikes that every movie is credited with beforehand.
 PRIOR_VOTES = 2.0
+# Examples that agree in traits and, to this step, in log odds are learned from as one weighted
+# row, so the regression's passes do not grow with the number of ratings.
+LOG_ODDS_STEP = 0.25
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class LikeModel:
     """Logistic regression on how others liked a movie, and on user traits crossed with genres."""
 
     reception: DataFrame
-    classifier: PipelineModel
+    classifier: LogisticRegressionModel
 
     @classmethod
     def fit(cls, pairs: DataFrame, movies: DataFrame, users: DataFrame) -> Self:
@@ -44,27 +46,29 @@ class LikeModel:
         )
         # A pair's own vote is taken out of its movie's reception, or it would reveal the label.
         own_vote = liked.cast("int")
-        examples = _describe(pairs, reception, movies, users).select(
-            "traits",
-            _log_odds(F.col("likes") - own_vote, F.col("dislikes") - (1 - own_vote)),
-            own_vote.alias("label"),
+        log_odds = _log_odds(F.col("likes") - own_vote, F.col("dislikes") - (1 - own_vote))
+        rounded = (F.rint(log_odds / LOG_ODDS_STEP) * LOG_ODDS_STEP).alias("log_odds")
+        examples = (
+            _describe(pairs, reception, movies, users)
+            .groupBy("profile", "genres", rounded, own_vote.alias("label"))
+            .agg(F.count("*").alias("weight"))
         )
         # One neutral example of each label keeps the fit defined on any input.
-        neutral = pairs.sparkSession.range(2, numPartitions=1).select(F.array(), F.lit(0.0), "id")
-        stages = [
-            HashingTF(inputCol="traits", outputCol="hashed", numFeatures=HASHED_FEATURES),
-            VectorAssembler(inputCols=["log_odds", "hashed"], outputCol="features"),
-            LogisticRegression(maxIter=15, regParam=1e-4, standardization=False),
-        ]
-        examples = materialize(examples.union(neutral), "examples")
-        return cls(reception, Pipeline(stages=stages).fit(examples))
+        neutral = pairs.sparkSession.range(2, numPartitions=1).select(
+            F.array(), F.array(), F.lit(0.0), "id", F.lit(1)
+        )
+        examples = _with_features(examples.union(neutral)).select("features", "label", "weight")
+        regression = LogisticRegression(
+            weightCol="weight", maxIter=15, regParam=1e-4, standardization=False
+        )
+        return cls(reception, regression.fit(materialize(examples, "examples")))
 
     def predict(self, pairs: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
         """Add the `probability` of a like to rows with `user_id` and `item_id`."""
-        described = _describe(pairs, self.reception, movies, users).select(
-            "*", _log_odds(F.col("likes"), F.col("dislikes"))
+        described = _describe(pairs, self.reception, movies, users).withColumn(
+            "log_odds", _log_odds(F.col("likes"), F.col("dislikes"))
         )
-        return self.classifier.transform(described).select(
+        return self.classifier.transform(_with_features(described)).select(
             *pairs.columns, vector_to_array(F.col("probability"))[1].alias("probability")
         )
 
@@ -76,23 +80,34 @@ class LikeModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model stored at `path`."""
-        return cls(spark.read.parquet(f"{path}/reception"), PipelineModel.load(f"{path}/classifier"))
+        reception = spark.read.parquet(f"{path}/reception")
+        return cls(reception, LogisticRegressionModel.load(f"{path}/classifier"))
 
 
 def _log_odds(likes: Column, dislikes: Column) -> Column:
-    return F.log((likes + PRIOR_VOTES) / (dislikes + PRIOR_VOTES)).alias("log_odds")
+    return F.log((likes + PRIOR_VOTES) / (dislikes + PRIOR_VOTES))
 
 
 def _describe(
     pairs: DataFrame, reception: DataFrame, movies: DataFrame, users: DataFrame
 ) -> DataFrame:
-    """Add the movie's votes and the pair's `traits`; what is unknown simply adds no trait."""
-    values = {"gender": F.upper("gender"), "job": F.trim("occupation"), "age": age_decade(F.col("age"))}
+    """Add the movie's votes and `genres` and the user's `profile`, as far as they are known."""
+    values = {
+        "gender": F.upper("gender"),
+        "job": F.trim("occupation"),
+        "age": age_decade(F.col("age")),
+    }
     labelled = (F.concat(F.lit(f"{name}="), F.min(value)) for name, value in values.items())
     profiles = users.groupBy(F.col("id").alias("user_id")).agg(
         F.array_compact(F.array(*labelled)).alias("profile")
     )
     items = reception.join(genre_lists(movies), "item_id", "full")
+    described = skew_join(skew_join(pairs, items, "item_id", "left"), profiles, "user_id", "left")
+    return described.fillna(0, ["likes", "dislikes"])
+
+
+def _with_features(described: DataFrame) -> DataFrame:
+    """Add `features`: the `log_odds`, and every trait of the profile crossed with every genre."""
 
     def or_any(values: str) -> Column:
         return F.array_append(F.coalesce(values, F.array()), "any")
@@ -101,11 +116,10 @@ def _describe(
         or_any("profile"),
         lambda trait: F.transform(or_any("genres"), lambda genre: F.concat_ws("|", trait, genre)),
     )
-    return (
-        skew_join(skew_join(pairs, items, "item_id", "left"), profiles, "user_id", "left")
-        .fillna(0, ["likes", "dislikes"])
-        .withColumn("traits", F.flatten(crossed))
-    )
+    hashing = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=HASHED_FEATURES)
+    assembler = VectorAssembler(inputCols=["log_odds", "hashed"], outputCol="features")
+    traits = described.withColumn("traits", F.flatten(crossed))
+    return assembler.transform(hashing.transform(traits))
 
 
 def predict_new_user_likes(

@@ -44,12 +44,7 @@ def liked_together_sets(ratings: DataFrame, min_fans: int = 20) -> DataFrame:
 
 def _frequent_pairs(likes: DataFrame, min_fans: int) -> DataFrame:
     pairs = cooccurrences(likes.withColumn("value", F.lit(1)), min_fans)
-    fans = count_by(likes, "item_id", "item_fans")
-    counted = skew_join(
-        skew_join(pairs, fans, "item_id"), fans.toDF("partner_id", "partner_fans"), "partner_id"
-    )
-    rarer_first = F.expr("(item_fans, item_id) < (partner_fans, partner_id)")
-    return counted.filter(rarer_first).select(
+    return pairs.select(
         F.array("item_id", "partner_id").alias("items"), F.col("common_users").alias("fan_count")
     )
 

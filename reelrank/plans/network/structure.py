@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import is_valid
 from reelrank.operators.graphs import component_roots, core_degrees
 from reelrank.operators.joins import skew_join
+from reelrank.operators.link_graph import LinkGraph
 from reelrank.operators.totals import count_by, liked_links, rated_links
-from reelrank.scratch import LoopState, materialize
+from reelrank.scratch import iterate, materialize
 from reelrank.sources.tables import read_table
 
 
@@ -56,26 +57,20 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
 
 def movie_centrality(ratings: DataFrame, passes: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank of the liked movies, stepping from a movie to a fan and on to another like."""
-    likes = materialize(liked_links(ratings), "likes")
-    state = LoopState("centrality")
-    # Scores are kept at an average of 1 and divided by the number of movies at the end.
-    scores, measured = state.save_and_measure(
-        count_by(likes, "item_id", "fan_count").withColumn("score", F.lit(1.0)), movies=F.count("*")
-    )
-    for _ in range(passes):
-        per_fan = scores.select("item_id", (F.col("score") / F.col("fan_count")).alias("share"))
-        per_like = (
-            skew_join(likes, per_fan, "item_id").groupBy("user_id").agg(F.avg("share").alias("share"))
+    per_like = F.avg(F.col("score") / F.col("degree")).alias("per_like")
+    score = (1 - damping + damping * F.sum("per_like")).alias("score")
+    with LinkGraph(materialize(liked_links(ratings), "likes")) as likes:
+        # Scores are kept at an average of 1 and divided by the number of movies at the end.
+        movies = iterate(
+            likes.nodes("item").withColumn("score", F.lit(1.0)),
+            lambda movies: likes.gather("item", likes.gather("user", movies, per_like), score),
+            passes,
         )
-        scores = state.save(
-            skew_join(likes, per_like, "user_id")
-            .groupBy("item_id")
-            .agg(
-                F.count("*").alias("fan_count"),
-                (1 - damping + damping * F.sum("share")).alias("score"),
-            )
+        return likes.with_ids("item", movies).select(
+            "item_id",
+            F.col("degree").alias("fan_count"),
+            (F.col("score") / likes.node_count("item")).alias("score"),
         )
-    return scores.withColumn("score", F.col("score") / measured.movies)
 
 
 def run_dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:

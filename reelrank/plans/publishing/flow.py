@@ -23,7 +23,7 @@ from reelrank.session import get_session
 from reelrank.sinks.delimited import write_lines
 from reelrank.sinks.landing import land_if_absent
 from reelrank.sinks.named_files import write_named_files
-from reelrank.sources.folders import read_files
+from reelrank.sources.folders import read_part_files
 from reelrank.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -47,11 +47,12 @@ def land_inputs(spark: SparkSession, read_source: SourceReader, store_dir: str)
 
 def publish(spark: SparkSession, working_dir: str, published_file: str) -> None:
     """Replace `published_file`, in one step, by the working folder's parts under one header."""
-    parts = merged_parts(read_files(spark, working_dir).filter(F.col("folder") == ""))
-    folder, name = posixpath.split(published_file)
-    written = write_named_files(parts.withColumn("path", F.lit(name)), folder or ".", ["file_name"])
-    if written.isEmpty():
+    files = read_part_files(spark, working_dir)
+    if not files.inputFiles():
         raise OutputNotReadyError(f"{working_dir} holds no .csv file")
+    folder, name = posixpath.split(published_file)
+    parts = merged_parts(files).withColumn("path", F.lit(name))
+    write_named_files(parts, folder or ".", ["file_name"])
     log.info("published %s", published_file)
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.cooccurrence import cooccurrences
+from reelrank.operators.cooccurrence import both_ways, cooccurrences
 from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import first_rows
-from reelrank.operators.totals import user_item_pairs
+from reelrank.operators.totals import count_by, user_item_pairs
+from reelrank.operators.voting import best_voted, neighbour_ballots
 from reelrank.schemas import LIKED_RATING
 from reelrank.scratch import materialize
 from reelrank.sources.tables import read_table
@@ -16,8 +17,8 @@ TIE_DECIMALS = 9
 
 
 def _best_ratings(ratings: DataFrame) -> DataFrame:
-    best = user_item_pairs(ratings).select("user_id", "item_id", F.col("best_rating").alias("value"))
-    return materialize(best, "best-ratings")
+    value = F.col("best_rating").alias("value")
+    return materialize(user_item_pairs(ratings).select("user_id", "item_id", value), "best-ratings")
 
 
 def similar_movies(ratings: DataFrame, n: int = 10, min_common_raters: int = 5) -> DataFrame:
@@ -27,40 +28,19 @@ def similar_movies(ratings: DataFrame, n: int = 10, min_common_raters: int = 5)
     """
     values = _best_ratings(ratings)
     norms = values.groupBy("item_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
+    norms = materialize(norms, "norms")
     pairs = skew_join(cooccurrences(values, min_common_raters), norms, "item_id")
     scored = skew_join(pairs, norms.toDF("partner_id", "partner_norm"), "partner_id").select(
         "item_id",
-        F.col("partner_id").alias("similar_id"),
+        "partner_id",
         (F.col("product_sum") / (F.col("norm") * F.col("partner_norm"))).alias("similarity"),
         F.col("common_users").alias("common_raters"),
     )
-    order = [F.round("similarity", TIE_DECIMALS).desc(), "similar_id"]
-    return first_rows(scored, ["item_id"], order, n).select(
-        "item_id", "position", "similar_id", "similarity", "common_raters"
-    )
-
-
-def neighbour_votes(seeds: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """One vote (`user_id`, `item_id`, `weight`) per seed movie of a user and its neighbour."""
-    return skew_join(seeds.select("user_id", "item_id"), neighbours, "item_id").select(
-        "user_id", F.col("partner_id").alias("item_id"), "weight"
-    )
-
-
-def best_voted(votes: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-    """Each user's `n` unseen movies with the highest `score`, the sum of their votes' weights.
-
-    The seen movies enter the same aggregation as vetoes, which saves shuffling the votes again.
-    """
-    vetoes = seen.select("user_id", "item_id", F.lit(None).alias("weight"))
-    scores = (
-        votes.unionByName(vetoes)
-        .groupBy("user_id", "item_id")
-        .agg(F.sum("weight").alias("score"), F.bool_or(F.col("weight").isNull()).alias("is_seen"))
-        .filter(~F.col("is_seen"))
-    )
-    return first_rows(scores, ["user_id"], [F.desc("score"), "item_id"], n).select(
-        "user_id", "position", "item_id", "score"
+    partners = both_ways(scored.withColumn("closeness", F.round("similarity", TIE_DECIMALS)))
+    return (
+        first_rows(partners, ["item_id"], [F.desc("closeness"), "partner_id"], n)
+        .withColumnRenamed("partner_id", "similar_id")
+        .select("item_id", "position", "similar_id", "similarity", "common_raters")
     )
 
 
@@ -73,12 +53,13 @@ def also_liked_recommendations(
     who like both as the weight.
     """
     rated = _best_ratings(ratings)
-    likes = rated.filter(F.col("value") >= LIKED_RATING)
-    pairs = cooccurrences(likes, min_weight).select(
-        "item_id", "partner_id", F.col("common_users").alias("weight")
-    )
-    neighbours = first_rows(pairs, ["item_id"], [F.desc("weight"), "partner_id"], neighbour_count)
-    return best_voted(neighbour_votes(likes, materialize(neighbours, "neighbours")), rated, n)
+    is_liked = F.col("value") >= LIKED_RATING
+    pairs = cooccurrences(rated.filter(is_liked), min_weight)
+    partners = both_ways(pairs.withColumnRenamed("common_users", "weight"))
+    nearest = first_rows(partners, ["item_id"], [F.desc("weight"), "partner_id"], neighbour_count)
+    ballots = neighbour_ballots(rated, nearest, is_liked)
+    lists = best_voted(ballots, count_by(rated, "user_id", "basket_size"), n)
+    return lists.withColumn("score", F.col("score").cast("long"))
 
 
 def run_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.cooccurrence import cooccurrences
+from reelrank.operators.cooccurrence import both_ways, cooccurrences
 from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import first_rows, number_rows
 from reelrank.operators.totals import count_by, user_item_pairs
+from reelrank.operators.voting import best_voted, chart_ballots, neighbour_ballots
 from reelrank.plans.learning.splits import hold_out_latest
-from reelrank.plans.recommend.neighbours import best_voted, neighbour_votes
-from reelrank.plans.recommend.unseen import first_unseen
 from reelrank.schemas import MIN_REVIEWS
 from reelrank.scratch import materialize, new_folder
 from reelrank.sources.tables import read_table
@@ -34,21 +33,20 @@ def recommend_movies(
     raters = materialize(count_by(training, "item_id", "raters"), "raters")
     candidates = raters.filter(F.col("raters") >= min_raters)
 
-    pairs = cooccurrences(training.withColumn("value", F.lit(1)), MIN_COMMON_RATERS)
+    pairs = both_ways(cooccurrences(training.withColumn("value", F.lit(1)), MIN_COMMON_RATERS))
     pairs = skew_join(pairs, candidates.toDF("partner_id", "raters"), "partner_id", "left_semi")
-    nearest = first_rows(pairs, ["item_id"], [F.desc("common_users"), "partner_id"], NEIGHBOUR_COUNT)
-    frequency = F.col("common_users") / (F.col("raters") + SHRINKAGE)
-    neighbours = materialize(
-        nearest.join(raters, "item_id").select("item_id", "partner_id", frequency.alias("weight")),
-        "neighbours",
+    most_common = [F.desc("common_users"), "partner_id"]
+    neighbours = (
+        first_rows(pairs, ["item_id"], most_common, NEIGHBOUR_COUNT)
+        .join(raters, "item_id")
+        .withColumn("weight", F.col("common_users") / (F.col("raters") + SHRINKAGE))
     )
+    learned = neighbour_ballots(training, neighbours, is_seed=F.lit(True))
 
+    users = materialize(count_by(training, "user_id", "basket_size"), "users")
     chart = number_rows(candidates, [], [F.desc("raters"), "item_id"], "place")
-    popular = first_unseen(count_by(training, "user_id", "seen_count"), training, chart, [], n)
-    fallback = popular.select(
-        "user_id", "item_id", (POPULARITY_WEIGHT / F.col("place")).alias("weight")
-    )
-    return best_voted(neighbour_votes(training, neighbours).unionByName(fallback), training, n)
+    chart = chart.withColumn("weight", POPULARITY_WEIGHT / F.col("place"))
+    return best_voted(learned.unionByName(chart_ballots(users, chart, n)), users, n)
 
 
 def run_recommend_movies(
@@ -56,7 +54,8 @@ def run_recommend_movies(
 ) -> DataFrame:
     """Store ten recommendations per user, learned without the active users' latest ratings."""
     path = output_dir or new_folder(spark, "recommendations")
-    training, _ = hold_out_latest(user_item_pairs(read_table(spark, data_dir, "ratings")))
-    lists = recommend_movies(training.select("user_id", "item_id"))
+    pairs = user_item_pairs(read_table(spark, data_dir, "ratings"))
+    training, _ = hold_out_latest(pairs.select("user_id", "item_id", "timestamp"))
+    lists = recommend_movies(training)
     lists.write.parquet(path, mode="overwrite")
     return spark.read.schema(lists.schema).parquet(path)

@@ -1,6 +1,9 @@
-"""The top of a chart, personalised by leaving out what the user has rated."""
+"""The top of a genre's chart, personalised by leaving out what the user has rated.
 
-from collections.abc import Sequence
+Nearly everyone finds enough unrated movies on a chart's first places. Which of those a user has
+rated fits in the bits of one number, and is noted by the same aggregation that finds their
+favourite genre. Only the users who have rated almost all of them are taken further down.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,55 +12,85 @@ from reelrank.functions.ratings import is_counted
 from reelrank.operators.genres import item_genres
 from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import first_rows, number_rows
-from reelrank.operators.totals import count_by, item_averages
+from reelrank.operators.totals import item_averages
 from reelrank.schemas import MIN_REVIEWS
-from reelrank.scratch import materialize
+from reelrank.scratch import materialize, materialize_and_measure
 from reelrank.sources.tables import read_tables
 
+FIRST_PLACES = 62
+
 _PLACES_PER_PAGE = 1024
+_OFFER = ("user_id", "position", "genre", "item_id", "avg_rating")
 
 
-def first_unseen(
-    readers: DataFrame, seen: DataFrame, charts: DataFrame, by: Sequence[str], n: int
+def unseen_top_movies(
+    ratings: DataFrame,
+    movies: DataFrame,
+    n: int = 3,
+    min_reviews: int = MIN_REVIEWS,
+    first_places: int = FIRST_PLACES,
 ) -> DataFrame:
-    """Each reader's first `n` chart rows whose movie they have not seen, with a `position`.
+    """For each user, the `n` best-rated movies they have not rated in the genre they rate most."""
+    genres = item_genres(movies)
+    entries = item_averages(ratings, min_reviews).join(genres, "item_id")
+    entries = entries.select("genre", "item_id", "avg_rating")
+    best_first = [F.desc("avg_rating"), "item_id"]
+    top = first_rows(entries, ["genre"], best_first, first_places)
+    # At most `first_places` rows per genre column.
+    top = F.broadcast(materialize(top.withColumnRenamed("position", "place"), "chart-tops"))
 
-    `charts` numbers its `item_id`s by `place` within the columns `by`. `readers` has `user_id`,
-    those columns, and `seen_count`, an upper bound on how many of the chart's movies the user
-    has `seen`. The answer lies within the first `seen_count + n` places, so the work grows with
-    the ratings and not with users times movies. A long stretch is dealt out in pages.
-    """
-    depth, page_start = F.col("seen_count") + n, F.col("page_start")
-    page_end = F.least(depth, page_start + _PLACES_PER_PAGE - 1)
-    places = (
-        readers.withColumn("page_start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE))))
-        .repartition("user_id", "page_start")
-        .select("user_id", *by, F.explode(F.sequence(page_start, page_end)).alias("place"))
+    rated = ratings.filter(is_counted() & F.col("user_id").isNotNull())
+    by_genre = (
+        skew_join(rated, genres.join(top, ["genre", "item_id"], "left"), "item_id")
+        .groupBy("user_id", "genre")
+        .agg(
+            F.count("*").alias("seen_count"),
+            F.zeroifnull(F.bit_or(F.expr("shiftleft(1L, place)"))).alias("seen_places"),
+        )
+    )
+    depth = F.bit_count("seen_places") + n
+    readers, measured = materialize_and_measure(
+        first_rows(by_genre, ["user_id"], [F.desc("seen_count"), "genre"], 1).drop("position"),
+        "favourite-genres",
+        any_go_deeper=F.bool_or(depth > first_places),
+    )
+
+    unseen = F.filter(F.sequence(F.lit(1), depth), lambda at: F.bit_get("seen_places", at) == 0)
+    offers = (
+        readers.filter(depth <= first_places)
+        .select("user_id", "genre", F.posexplode(F.slice(unseen, 1, n)).alias("index", "place"))
+        .withColumn("position", F.col("index") + 1)
+        .join(top, ["genre", "place"])
+        .select(*_OFFER)
     )
-    offered = skew_join(places, charts, [*by, "place"])
-    unseen = skew_join(offered, seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    return first_rows(unseen, ["user_id"], ["place"], n)
+    if not measured.any_go_deeper:
+        return offers
+    charts = number_rows(entries, ["genre"], best_first, "place")
+    deeper = _search_whole_charts(readers.filter(depth > first_places), rated, charts, n)
+    return offers.union(deeper.select(*_OFFER))
 
 
-def unseen_top_movies(
-    ratings: DataFrame, movies: DataFrame, n: int = 3, min_reviews: int = MIN_REVIEWS
+def _search_whole_charts(
+    readers: DataFrame, rated: DataFrame, charts: DataFrame, n: int
 ) -> DataFrame:
-    """For each user, the `n` best-rated movies they have not rated in the genre they rate most."""
-    genres = materialize(item_genres(movies), "item-genres")
-    entries = item_averages(ratings, min_reviews).join(genres, "item_id")
-    charts = number_rows(
-        entries.select("genre", "item_id", "avg_rating"),
-        ["genre"],
-        [F.desc("avg_rating"), "item_id"],
-        "place",
-    )
-    rated = ratings.filter(is_counted() & F.col("user_id").isNotNull())
-    by_genre = count_by(skew_join(rated, genres, "item_id"), ["user_id", "genre"], "seen_count")
-    favourites = first_rows(by_genre, ["user_id"], [F.desc("seen_count"), "genre"], 1)
-    seen = rated.select("user_id", "item_id").distinct()
-    return first_unseen(favourites, seen, charts, ["genre"], n).select(
-        "user_id", "position", "genre", "item_id", "avg_rating"
+    """Each reader's first `n` unrated rows of their genre's chart, with a `position`.
+
+    They lie within the first `seen_count + n` places, so the work grows with the ratings and not
+    with users times movies. A long stretch is dealt out in pages.
+    """
+    depth, page_start = F.col("seen_count") + n, F.col("page_start")
+    page_starts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE))
+    page = F.sequence(page_start, F.least(depth, page_start + _PLACES_PER_PAGE - 1))
+    # The rows are small for the work they cause, so the tasks must not be sized by their bytes.
+    task_count = readers.sparkSession.sparkContext.defaultParallelism
+    places = (
+        readers.withColumn("page_start", F.explode(page_starts))
+        .repartition(task_count, "user_id", "page_start")
+        .select("user_id", "genre", F.explode(page).alias("place"))
     )
+    offered = skew_join(places, charts, ["genre", "place"])
+    seen = skew_join(rated, readers, "user_id", "left_semi").select("user_id", "item_id").distinct()
+    return first_rows(offered.join(seen, seen.columns, "left_anti"), ["user_id"], ["place"], n)
 
 
 def run_unseen_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from reelrank.errors import ConfigurationError
 from reelrank.storage import hadoop_path
 
+# Storing a state costs about as much as a step, while planning slows down as steps pile up.
+STEPS_PER_SAVE = 3
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -76,6 +79,16 @@ class LoopState:
         return _measured(frame, self.save, metrics)
 
 
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply `step` so many `times` and store the outcome, cutting the lineage on the way."""
+    loop = LoopState("iteration")
+    for done in range(times):
+        if done and done % STEPS_PER_SAVE == 0:
+            state = loop.save(state)
+        state = step(state)
+    return loop.save(state)
+
+
 def _measured(
     frame: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]
 ) -> tuple[DataFrame, Row]:

@@ -9,7 +9,7 @@ that was read earlier keeps showing the state it was read in. A table has one wr
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +50,7 @@ class BatchTable:
     key: Sequence[str] = ()
     merge: Step | None = None
     compact_every: int = 16
+    _known: list[_Commit] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def add(self, batch: str | int, changes: DataFrame) -> None:
         """Take in a batch of changes, unless one of that name is in already."""
@@ -123,7 +124,15 @@ class BatchTable:
         return True
 
     def _commits(self) -> list[_Commit]:
-        names = map(_FOLDER_NAME.fullmatch, complete_subfolders(self.spark, self.path))
+        """All finished batches. After the first look, only the next version is asked for."""
+        if not self._known:
+            self._known.extend(self._find_commits(prefix=""))
+        while self._known and (newer := self._find_commits(f"{self._known[-1].version + 1:010d}.")):
+            self._known.extend(newer)
+        return self._known
+
+    def _find_commits(self, prefix: str) -> list[_Commit]:
+        names = map(_FOLDER_NAME.fullmatch, complete_subfolders(self.spark, self.path, prefix))
         return [
             _Commit(int(name[1]), name[2] == "snapshot", name[3], f"{self.path}/{name[0]}")
             for name in names

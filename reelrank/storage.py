@@ -41,9 +41,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.isFile(location) or files.exists(location.suffix(f"/{SUCCESS_MARKER}"))
 
 
-def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the finished folders directly under `path`."""
-    files, pattern = hadoop_path(spark, f"{escape_glob(path)}/*/{SUCCESS_MARKER}")
+def complete_subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """The sorted names of the finished folders directly under `path` that start with `prefix`."""
+    start = escape_glob(f"{path}/{prefix}")
+    files, pattern = hadoop_path(spark, f"{start}*/{SUCCESS_MARKER}")
     markers = files.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 

@@ -3,6 +3,7 @@
 import datetime
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,12 +11,23 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.batches import time_batches
-from reelrank.operators.cooccurrence import cooccurrences
+from reelrank.operators.cooccurrence import both_ways, cooccurrences
 from reelrank.operators.graphs import component_roots, core_degrees
 from reelrank.operators.joins import as_of_join, skew_join, tiled_pairs
+from reelrank.operators.link_graph import LinkGraph
 from reelrank.operators.ranking import number_rows, running_total
+from reelrank.operators.totals import count_by
+from reelrank.operators.voting import best_voted, chart_ballots, neighbour_ballots
 from tests.support import assert_rows, final_plan, utc
 
+LINKS = "user_id string, item_id string, value int"
+
+
+def links_of(spark, baskets):
+    """Links from one mapping of items to values per user, the users being numbered."""
+    rows = [(str(user), *entry) for user, basket in enumerate(baskets) for entry in basket.items()]
+    return spark.createDataFrame(rows, LINKS)
+
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, settings, how):
@@ -88,10 +100,19 @@ def test_tiled_pairs_lists_each_pair_once(spark, tile_size):
 
 
 @pytest.mark.parametrize(
-    "min_common, heavy_basket, products_per_block",
-    [(3, 1000, 10**6), (3, 1000, 300), (3, 8, 10**6), (5, 8, 300), (1, 8, 300), (2, 1, 300)],
+    "min_common, heavy_basket, stripes_per_shard, batch_rows",
+    [
+        (3, 1000, 10**6, 10_000),
+        (3, 1000, 6, 7),
+        (3, 8, 10**6, 10_000),
+        (5, 8, 10**6, 10_000),
+        (5, 8, 6, 7),
+        (1, 8, 6, 10_000),
+        (2, 1, 6, 50),
+    ],
 )
-def test_cooccurrences(spark, min_common, heavy_basket, products_per_block):
+def test_cooccurrences(spark, settings, min_common, heavy_basket, stripes_per_shard, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     rng = random.Random(2)
     sizes = [40, 35, 25, 20, 20, 12, *(rng.randrange(1, 7) for _ in range(80))]
     baskets = [
@@ -103,22 +124,63 @@ def test_cooccurrences(spark, min_common, heavy_basket, products_per_block):
             counts[a, b] += 1
             sums[a, b] += basket[a] * basket[b]
 
-    links = spark.createDataFrame(
-        [(str(user), *entry) for user, basket in enumerate(baskets) for entry in basket.items()],
-        "user_id string, item_id string, value int",
-    )
+    links = links_of(spark, baskets)
     assert_rows(
-        cooccurrences(links, min_common, heavy_basket, products_per_block),
+        both_ways(cooccurrences(links, min_common, heavy_basket, stripes_per_shard)),
         [(*pair, count, sums[pair]) for pair, count in counts.items() if count >= min_common],
     )
 
 
 def test_an_account_that_rated_everything_does_not_cost_its_square(spark):
     everything = spark.range(200_000).select(F.lit("bot"), F.col("id").cast("string"), F.lit(2))
-    others = spark.createDataFrame(
-        [(user, item, 1) for user in "ab" for item in "12"], "user_id string, item_id string, value int"
+    others = spark.createDataFrame([(user, item, 1) for user in "ab" for item in "12"], LINKS)
+    assert_rows(cooccurrences(others.union(everything), 3), [("1", "2", 3, 6)])
+
+
+@pytest.mark.parametrize("heavy_basket, batch_rows", [(1000, 10_000), (1000, 3), (10, 10_000)])
+def test_best_voted(spark, settings, heavy_basket, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    rng, items = random.Random(6), ["", "～", "\U0001f3ac", *map(str, range(77))]
+    sizes = [80, 78, 40, 11, 10, *(rng.randrange(1, 6) for _ in range(40))]
+    baskets = [{item: rng.randint(1, 5) for item in rng.sample(items, size)} for size in sizes]
+    neighbours = [(a, b, rng.randint(1, 3)) for a in items[:50] for b in rng.sample(items[:9], 3)]
+    chart = [(item, place, 0.5 / place) for place, item in enumerate(items[9:], 1)]
+
+    expected = []
+    for user, basket in enumerate(baskets):
+        scores = Counter({item: weight for item, _, weight in chart})
+        for item, partner, weight in neighbours:
+            if basket.get(item, 0) >= 3:
+                scores[partner] += float(weight)
+        best = sorted(scores.keys() - basket.keys(), key=lambda item: (-scores[item], item))[:5]
+        expected += [(str(user), at, item, scores[item]) for at, item in enumerate(best, 1)]
+
+    links = links_of(spark, baskets)
+    users = count_by(links, "user_id", "basket_size")
+    learned = spark.createDataFrame(neighbours, ["item_id", "partner_id", "weight"])
+    ballots = neighbour_ballots(links, learned, F.col("value") >= 3).union(
+        chart_ballots(users, spark.createDataFrame(chart, ["item_id", "place", "weight"]), 5)
     )
-    assert_rows(cooccurrences(others.union(everything), 3), [("1", "2", 3, 6), ("2", "1", 3, 6)])
+    assert_rows(best_voted(ballots, users, 5, heavy_basket), expected)
+
+
+@pytest.mark.parametrize("links_per_slot", [4, 10**6])
+def test_a_link_graph_passes_values_without_moving_its_links(spark, as_if_large, links_per_slot):
+    rng = random.Random(7)
+    sizes = [30, *(rng.randrange(4) for _ in range(60))]
+    baskets = [{str(item): item + 1 for item in [0, *rng.sample(range(30), n)]} for n in sizes]
+    fans, totals = Counter(), Counter()
+    for basket in baskets:
+        fans.update(basket.keys())
+        totals.update(dict.fromkeys(basket, sum(basket.values())))
+
+    with LinkGraph(links_of(spark, baskets), links_per_slot) as graph:
+        users = graph.gather("user", graph.nodes("item"), F.sum("value").alias("total"))
+        movies = graph.gather("item", users, F.sum("total"))
+        assert graph.node_count("user") == len(baskets)
+        assert_rows(graph.with_ids("item", movies), [(i, fans[i], totals[i]) for i in fans])
+        above_links = re.findall(r"(.*)\n.*Filter.*\n.*TableCacheQueryStage", final_plan(movies))
+        assert above_links and all("ShuffledHashJoin" in step for step in above_links)
 
 
 def test_components_of_long_chains_and_stars(spark):

@@ -3,6 +3,8 @@
 import pytest
 
 from reelrank.catalog import jobs, sql_statements
+from reelrank.plans.recommend.unseen import unseen_top_movies
+from reelrank.sources.tables import read_tables
 from tests.support import assert_matches_sql
 
 JOBS, STATEMENTS = jobs(), sql_statements()
@@ -25,3 +27,8 @@ def test_on_empty_tables(spark, empty_dir, name):
         assert_matches_sql(result, STATEMENTS[name], empty_dir)
     else:
         assert result.count() == 0
+
+
+def test_offers_to_users_who_rated_all_of_a_charts_first_places(spark, odd_dir):
+    offers = unseen_top_movies(*read_tables(spark, odd_dir, "ratings", "movies"), first_places=4)
+    assert_matches_sql(offers, STATEMENTS["unseen_top_movies"], odd_dir)
