@@ -1,4 +1,4 @@
-"""The command line: `reelrank top-movies`, `reelrank flow`, `reelrank run` and `reelrank jobs`."""
+"""The command line."""
 
 import argparse
 import inspect
@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from reelrank.catalog import jobs
 from reelrank.errors import ReelrankError
-from reelrank.plans.publishing import flow, job
+from reelrank.plans.publishing import flow, folders, job
 from reelrank.session import get_session
+from reelrank.streaming import follow
 
 
 def list_jobs(argv: Sequence[str]) -> None:
@@ -20,41 +21,66 @@ def list_jobs(argv: Sequence[str]) -> None:
 
 
 def execute_job(argv: Sequence[str]) -> None:
-    """The `run` command."""
+    """The `run` command. A job's options are the optional parameters of its entry."""
     entries = jobs()
     parser = argparse.ArgumentParser(prog="reelrank run", description="Run one job on the tables.")
-    parser.add_argument("job", choices=entries, metavar="job", help="see 'reelrank jobs'")
-    parser.add_argument("--data-dir", required=True, help="folder with the Parquet tables")
-    parser.add_argument("--output-dir", help="where the job keeps its files, tables and state")
-    parser.add_argument("--result-dir", help="store the result here as Parquet; else show it")
-    args = parser.parse_args(argv)
+    choices = parser.add_subparsers(dest="job", metavar="job", required=True, help="see 'jobs'")
+    for name, entry in entries.items():
+        choice = choices.add_parser(name, description=inspect.getdoc(entry))
+        choice.add_argument("--data-dir", required=True, help="folder with the Parquet tables")
+        choice.add_argument("--result-dir", help="store the result here as Parquet; else show it")
+        for parameter in inspect.signature(entry).parameters.values():
+            if parameter.default is not parameter.empty:
+                _add_option(choice, parameter.name, parameter.default)
+    options = vars(parser.parse_args(argv))
 
-    entry, options = entries[args.job], {}
-    if args.output_dir:
-        if "output_dir" not in inspect.signature(entry).parameters:
-            parser.error(f"{args.job} writes no files of its own; use --result-dir")
-        options["output_dir"] = args.output_dir
-    result = entry(get_session(f"reelrank-{args.job}"), args.data_dir, **options)
-    if args.result_dir:
-        result.write.parquet(args.result_dir, mode="overwrite")
+    name, result_dir = options.pop("job"), options.pop("result_dir")
+    result = entries[name](get_session(f"reelrank-{name}"), **options)
+    if result_dir:
+        result.write.parquet(result_dir, mode="overwrite")
     else:
         result.show(job.PREVIEW_ROWS, truncate=80)
 
 
-COMMANDS = {"top-movies": job.main, "flow": flow.main, "run": execute_job, "jobs": list_jobs}
+def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+    flag = f"--{name.replace('_', '-')}"
+    if default is None:
+        parser.add_argument(flag)
+    elif default is False:
+        parser.add_argument(flag, action="store_true")
+    elif isinstance(default, tuple):
+        parser.add_argument(flag, type=type(default[0]), nargs="+", default=default)
+    else:
+        parser.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+
+
+COMMANDS = {
+    "flow": (flow.main, "land the inputs, rank the genres and publish one file"),
+    "top-movies": (job.main, "rank the genres from delimited files"),
+    "consolidate": (folders.main, "merge the part files of working folders"),
+    "follow": (follow.main, "run a streaming job on files as they arrive"),
+    "run": (execute_job, "run any job on the stored tables"),
+    "jobs": (list_jobs, "list the jobs"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status. Bad arguments exit with usage text and 2."""
-    parser = argparse.ArgumentParser(prog="reelrank", description="Jobs for a movie-rating site.")
+    parser = argparse.ArgumentParser(
+        prog="reelrank",
+        description="Jobs for a movie-rating site.",
+        epilog="\n".join(f"{name:<13}{purpose}" for name, (_, purpose) in COMMANDS.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     parser.add_argument("command", choices=COMMANDS)
     parser.add_argument("arguments", nargs=argparse.REMAINDER, help="see 'reelrank COMMAND -h'")
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
+    command, _ = COMMANDS[args.command]
     try:
-        COMMANDS[args.command](args.arguments)
+        command(args.arguments)
     except ReelrankError as error:
         print(f"reelrank: {error}", file=sys.stderr)
         return 1

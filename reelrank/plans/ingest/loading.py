@@ -3,10 +3,12 @@
 The parsing rules are those of `reelrank.sources.delimited`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.plans.ingest.deliveries import LINE_TABLES
-from reelrank.schemas import MOVIES_FILE, RATINGS_FILE, USERS_FILE
+from reelrank.schemas import GENRES, MOVIES_FILE, RATINGS_FILE, USERS_FILE
 from reelrank.scratch import new_folder
 from reelrank.sinks.delimited import write_lines
 from reelrank.sinks.landing import land_if_absent
@@ -31,9 +33,11 @@ def run_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ratings(spark, _unpack(spark, data_dir, RATINGS_FILE))
 
 
-def run_load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_movies(
+    spark: SparkSession, data_dir: str, genres: Sequence[str] = GENRES, encoding: str = "UTF-8"
+) -> DataFrame:
     """Load the delivered movie files with one flag column per genre."""
-    return read_movies(spark, _unpack(spark, data_dir, MOVIES_FILE))
+    return read_movies(spark, _unpack(spark, data_dir, MOVIES_FILE), genres, encoding)
 
 
 def run_load_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ def approx_raters_by_genre(
     monthly = (
         skew_join(dated, item_genres(movies), "item_id")
         .groupBy("genre", "month")
-        .agg(F.count("*").alias("ratings"), F.hll_sketch_agg("rater", log_registers).alias("raters"))
+        .agg(
+            F.count("*").alias("ratings"), F.hll_sketch_agg("rater", log_registers).alias("raters")
+        )
     )
     return (
         monthly.withColumn("period", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))

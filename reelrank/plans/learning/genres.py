@@ -73,8 +73,8 @@ def _by_kind(values: dict[str, float]) -> Column:
 
 def _catalogue(movies: DataFrame) -> DataFrame:
     """Each id's role and its 0 or 1 per label. Only training ids keep their labels."""
-    flags = movies.filter(F.col("id").isNotNull()).groupBy("id")
-    flags = flags.agg(*(F.max(F.col(label).eqNullSafe(1).cast("int")).alias(label) for label in LABELS))
+    in_any_row = (F.max(F.col(label).eqNullSafe(1).cast("int")).alias(label) for label in LABELS)
+    flags = movies.filter(F.col("id").isNotNull()).groupBy("id").agg(*in_any_row)
     is_labelled, is_tested = F.greatest(*LABELS) == 1, is_test_id(F.col("id"))
     return flags.withColumns(
         {"held_out": is_labelled & is_tested, "is_training": is_labelled & ~is_tested}

@@ -99,12 +99,13 @@ def rater_suspicion_scores(ratings: DataFrame, users: DataFrame) -> DataFrame:
     notable = {habit: F.col(f"{habit}_surprise") >= NOTABLE_SURPRISE for habit in HABITS}
     notable |= {mark: F.col(mark) for mark in MARKS}
     surprise = sum(F.col(f"{name}_surprise") for name in surprises)
+    reasons = (F.when(applies, name) for name, applies in notable.items())
     return scored.select(
         "user_id",
         "rating_count",
         surprise.alias("surprise"),
         (F.col("lookalike") | (surprise >= -math.log10(FALSE_ALARM_RATE))).alias("is_suspicious"),
-        F.concat_ws(",", *(F.when(applies, name) for name, applies in notable.items())).alias("reasons"),
+        F.concat_ws(",", *reasons).alias("reasons"),
     )
 
 

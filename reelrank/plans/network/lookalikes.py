@@ -133,7 +133,8 @@ def _rarest_items(links: DataFrame, min_overlap: float) -> DataFrame:
 def _measure(candidates: DataFrame, links: DataFrame) -> DataFrame:
     items = links.select("group", "item_id")
     probes = skew_join(items.toDF("group_a", "item_id"), candidates, "group_a")
-    shared = skew_join(probes, items.toDF("group_b", "item_id"), ["group_b", "item_id"], "left_semi")
+    items_of_b = items.toDF("group_b", "item_id")
+    shared = skew_join(probes, items_of_b, items_of_b.columns, "left_semi")
     union_size = F.col("item_count_a") + F.col("item_count_b") - F.col("common_items")
     return count_by(shared, candidates.columns, "common_items").select(
         "group_a", "group_b", "common_items", (F.col("common_items") / union_size).alias("overlap")

@@ -10,7 +10,7 @@ from reelrank.functions.ratings import is_valid
 from reelrank.operators.graphs import component_roots, core_degrees
 from reelrank.operators.joins import skew_join
 from reelrank.operators.link_graph import LinkGraph
-from reelrank.operators.totals import count_by, liked_links, rated_links
+from reelrank.operators.totals import liked_links, rated_links
 from reelrank.scratch import iterate, materialize
 from reelrank.sources.tables import read_table
 

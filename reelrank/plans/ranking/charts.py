@@ -132,12 +132,19 @@ def run_top_movies_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_top_movies_by_month(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None
 ) -> DataFrame:
-    """Backfill the monthly genre charts into a table divided by month."""
+    """Backfill the monthly genre charts into a table divided by month.
+
+    Given a month, such as 2024-03, only that month's chart is computed and replaced.
+    """
     path = output_dir or new_folder(spark, "monthly-charts")
-    charts = top_movies_by_month(*read_tables(spark, data_dir, "ratings", "movies"))
-    write_partitioned(charts, path, "rating_month")
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    charts = top_movies_by_month(ratings, movies)
+    if month:
+        rerun_monthly_chart(ratings, movies, path, month)
+    else:
+        write_partitioned(charts, path, "rating_month")
     return spark.read.schema(charts.schema).parquet(path).select(*charts.columns)
 
 

@@ -128,24 +128,38 @@ def weighted_top_movies(
     )
 
 
-def run_top_rated_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each genre's best-rated movies among those with at least 50 ratings."""
-    return top_rated_by_genre(*read_tables(spark, data_dir, "ratings", "movies"))
+def run_top_rated_by_genre(
+    spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS, precision: int = PRECISION
+) -> DataFrame:
+    """Find each genre's best-rated movies among those with enough ratings."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    return top_rated_by_genre(ratings, movies, min_reviews, precision)
 
 
-def run_top_k_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the movies on each genre's ten best ranks."""
-    return top_k_per_genre(*read_tables(spark, data_dir, "ratings", "movies"))
+def run_top_k_per_genre(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    min_reviews: int = MIN_REVIEWS,
+    precision: int = PRECISION,
+) -> DataFrame:
+    """List the movies on each genre's best ranks."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    return top_k_per_genre(ratings, movies, k, min_reviews, precision)
 
 
-def run_genre_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every movie with at least 50 ratings in each of its genres."""
-    return genre_rankings(*read_tables(spark, data_dir, "ratings", "movies"))
+def run_genre_rankings(
+    spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS
+) -> DataFrame:
+    """Rank every movie with enough ratings in each of its genres."""
+    return genre_rankings(*read_tables(spark, data_dir, "ratings", "movies"), min_reviews)
 
 
-def run_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_movie_rating_stats(
+    spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS, precision: int = PRECISION
+) -> DataFrame:
     """Count and average each movie's ratings and test them against the review threshold."""
-    return movie_rating_stats(read_table(spark, data_dir, "ratings"))
+    return movie_rating_stats(read_table(spark, data_dir, "ratings"), min_reviews, precision)
 
 
 def run_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +167,11 @@ def run_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_rows(read_table(spark, data_dir, "movies"), ["id", "title"])
 
 
-def run_min_reviews_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each genre's winners at review thresholds from 0 to 500."""
-    return min_reviews_sweep(*read_tables(spark, data_dir, "ratings", "movies"))
+def run_min_reviews_sweep(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[int] = SWEPT_THRESHOLDS
+) -> DataFrame:
+    """Show how each genre's winners change with the review threshold."""
+    return min_reviews_sweep(*read_tables(spark, data_dir, "ratings", "movies"), thresholds)
 
 
 def run_weighted_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:

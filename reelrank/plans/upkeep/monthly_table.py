@@ -26,7 +26,8 @@ def write_ratings_by_month(ratings: DataFrame, path: str) -> None:
 
 def reload_month(ratings: DataFrame, path: str, month: str) -> None:
     """Replace one month of the table by its rows in `ratings`; touch no other month."""
-    belongs = _rating_month() == UNDATED if month == UNDATED else in_month(F.col("timestamp"), month)
+    is_undated = _rating_month() == UNDATED
+    belongs = is_undated if month == UNDATED else in_month(F.col("timestamp"), month)
     replace_partition(ratings.filter(belongs), path, "rating_month", month)
 
 
@@ -45,13 +46,18 @@ def month_summary(stored: DataFrame) -> DataFrame:
 
 
 def run_ratings_by_month_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None
 ) -> DataFrame:
-    """Store the ratings by month, reload the fullest month and summarise the stored table."""
+    """Store the ratings by month, reload the fullest month and summarise the stored table.
+
+    Given a month, such as 2024-03, only that month is loaded into the existing table.
+    """
     path = output_dir or new_folder(spark, "ratings-by-month")
     ratings = read_table(spark, data_dir, "ratings")
-    write_ratings_by_month(ratings, path)
-    sizes = count_by(read_ratings_by_month(spark, path), "rating_month", "row_count")
-    if fullest := sizes.orderBy(F.desc("row_count"), "rating_month").first():
-        reload_month(ratings, path, fullest.rating_month)
+    if not month:
+        write_ratings_by_month(ratings, path)
+        sizes = count_by(read_ratings_by_month(spark, path), "rating_month", "row_count")
+        month = sizes.agg(F.max_by("rating_month", "row_count")).first()[0]
+    if month:
+        reload_month(ratings, path, month)
     return month_summary(read_ratings_by_month(spark, path))

@@ -51,7 +51,9 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """Run a batch every `interval`, such as "1 minute"; without one, catch up and stop."""
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 class FeedJob(ABC):

@@ -54,7 +54,8 @@ class LiveTopMovies(FeedJob):
         self.contenders.add(batch_id, rows)
         matches = match_catalogue(self.contenders.read().select("*", average_rating()), self.movies)
         rounded = F.round("avg_rating", self.precision)
-        self.winners.replace(batch_id, best_rated(matches, "genre").withColumn("avg_rating", rounded))
+        winners = best_rated(matches, "genre").withColumn("avg_rating", rounded)
+        self.winners.replace(batch_id, winners)
 
     def result(self) -> DataFrame:
         return self.winners.read()

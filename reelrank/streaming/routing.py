@@ -14,7 +14,7 @@ ACCEPTED = "accepted"
 
 
 class FeedRouter(FeedJob):
-    """Appends good ratings to `accepted`, and `invalid`, `late` and `early` ones to `quarantine`."""
+    """Appends good ratings to `accepted`, and invalid, late and early ones to `quarantine`."""
 
     def __init__(self, spark: SparkSession, path: str, max_disorder: int | None = None):
         super().__init__(spark, path, max_disorder)

@@ -32,8 +32,9 @@ TITLES = [
     "霧 🎬", "title|genre|avg_rating", "Long " * 1200,
 ]
 RELEASE_DATES = [
-    None, "", "07-Mar-1988", "7-mar-1999", "29-FEB-2000", "29-Feb-1900", "31-Apr-2011", "00-Jan-1990",
-    "10-Oct-1582", "01-Jan-0999", "01-Jan-1995 ", "01-Jan-1995\n", "01-Foo-1995", "1995-01-01",
+    None, "", "07-Mar-1988", "7-mar-1999", "29-FEB-2000", "29-Feb-1900", "31-Apr-2011",
+    "00-Jan-1990", "10-Oct-1582", "01-Jan-0999", "01-Jan-1995 ", "01-Jan-1995\n", "01-Foo-1995",
+    "1995-01-01",
 ]
 NUMBER_TEXTS = ["", " ", " 3", "3 ", "3.5", "+4", "-1", "007", "x", '"2"', "1e3", "2147483648", "-"]
 FOLDERS = [
@@ -58,7 +59,8 @@ class OddTables:
         return self.random.choice(odd) if self.random.random() < odd_share else usual
 
     def identifier(self, others):
-        return self.mostly(self.random.choice(["1", *self.random.choices(others, k=2)]), [None], 0.02)
+        usual = self.random.choice(["1", *self.random.choices(others, k=2)])
+        return self.mostly(usual, [None], 0.02)
 
     def rating(self, second):
         return (
@@ -139,7 +141,7 @@ class OddTables:
         return self.delivered([*lines, "user_id\titem_id\trating\ttimestamp", '"a\tb"\t2\t3\t4'])
 
     def movie_lines(self):
-        lines = [self.line(self.movie(movie_id), "|").encode() for movie_id in ["1", *MOVIE_IDS] * 2]
+        lines = [self.line(self.movie(id_), "|").encode() for id_ in ["1", *MOVIE_IDS] * 2]
         corrupted = [b"Caf\xe9", b"cut \xe9\x9c", b"\xf0\x9f\x8e", b"\x80\xff", b"\xc3\xa9 \xe9"]
         return self.delivered(lines + [b"5|" + title + b"||||1|1" for title in corrupted])
 
@@ -162,7 +164,8 @@ class OddTables:
     def movie_updates(self):
         rows = []
         for update_id in self.random.sample(range(1000), 150):
-            changed = utc(2025, 1, 1) + datetime.timedelta(minutes=20 * self.random.randrange(12) ** 2)
+            minutes = 20 * self.random.randrange(12) ** 2
+            changed = utc(2025, 1, 1) + datetime.timedelta(minutes=minutes)
             movie_id = self.identifier([*MOVIE_IDS[::2], "new"]) or ""
             deleted = self.random.random() < 0.2
             fields = (movie_id, *[None] * 23) if deleted else self.movie(movie_id)
@@ -175,13 +178,15 @@ class OddTables:
 
     def work_files(self):
         lines = [
-            "Plain|drama|4", '"A|B"|war|5', '"Say \\"hi\\""|war|+3', "Form\x0cfeed|war| 3", "#1|war|1",
+            "Plain|drama|4", '"A|B"|war|5', '"Say \\"hi\\""|war|+3',
+            "Form\x0cfeed|war| 3", "#1|war|1",
             "Line break||x", "title|genre|rating", "", " ", "short", "a|b|2|extra", "||",
         ]
 
         def content():
             end = self.random.choice(["\n", "\n", "\r\n", "\r"])
-            header = self.mostly(["title|genre|rating"], [["", "title|genre|rating"], ["other"]], 0.2)
+            names = "title|genre|rating"
+            header = self.mostly([names], [["", names], ["other"]], 0.2)
             text = end.join(header + self.random.choices(lines, k=self.random.randrange(6)))
             return self.mostly(text + end, [text, "", end], 0.4)
 

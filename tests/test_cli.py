@@ -27,4 +27,22 @@ def test_a_job_writes_its_files_and_its_result_where_told(spark, tiny_dir, tmp_p
 def test_a_job_without_files_refuses_an_output_folder(tiny_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "movie_genres", f"--data-dir={tiny_dir}", "--output-dir=unused"])
-    assert "use --result-dir" in capsys.readouterr().err
+    assert "unrecognized arguments: --output-dir" in capsys.readouterr().err
+
+
+def test_a_jobs_parameters_are_options(spark, tiny_dir, tmp_path):
+    folders = [f"--data-dir={tiny_dir}", f"--result-dir={tmp_path}"]
+    assert cli.main(["run", "min_reviews_sweep", *folders, "--thresholds", "3", "7"]) == 0
+    assert {row.min_reviews for row in spark.read.parquet(str(tmp_path)).collect()} == {3, 7}
+
+
+@pytest.mark.parametrize("name", ["top_movies_by_month", "ratings_by_month_table"])
+def test_one_month_can_be_run_by_itself(tiny_dir, tmp_path, name):
+    folders = [f"--data-dir={tiny_dir}", f"--output-dir={tmp_path}"]
+    assert cli.main(["run", name, *folders, "--month=2024-03"]) == 0
+    assert [part.name for part in tmp_path.glob("*=*")] == ["rating_month=2024-03"]
+
+
+def test_a_failed_check_ends_the_run_with_a_message(odd_dir, capsys):
+    assert cli.main(["run", "check_output_folders", f"--data-dir={odd_dir}", "--strict"]) == 1
+    assert "not ready" in capsys.readouterr().err

@@ -33,7 +33,11 @@ def inventory(spark):
 def test_landing_writes_only_absent_files_and_those_unchanged(lines, inventory, tmp_path):
     assert_rows(
         land_missing_inputs(lines, inventory, str(tmp_path)),
-        [(1, "u.data", "copied", 3, 9), (1, "u.item", "copied", 1, 5), (2, "u.data", "skipped", None, None)],
+        [
+            (1, "u.data", "copied", 3, 9),
+            (1, "u.item", "copied", 1, 5),
+            (2, "u.data", "skipped", None, None),
+        ],
     )
     assert files_under(tmp_path) == LANDED
 
@@ -90,4 +94,5 @@ def test_every_rating_line_is_ignored_accepted_or_rejected(spark, tmp_path):
     for _ in range(2):
         rejected = quarantine_rating_lines(lines, f"{tmp_path}/ratings", f"{tmp_path}/quarantine")
         assert_rows(rejected.select("line", "reason"), reasons.items())
-        assert_rows(spark.read.parquet(f"{tmp_path}/ratings"), [("a\tb", "2", 5, utc(1970, 1, 1, 0, 1))])
+        accepted = spark.read.parquet(f"{tmp_path}/ratings")
+        assert_rows(accepted, [("a\tb", "2", 5, utc(1970, 1, 1, 0, 1))])

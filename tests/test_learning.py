@@ -35,7 +35,8 @@ from tests.support import (
 
 PAIR = ["user_id", "item_id"]
 PAIRS = f"""
-    SELECT user_id, item_id, avg(rating) AS mean, coalesce((max(timestamp) % 5 + 5) % 5, 0) + 1 AS k,
+    SELECT user_id, item_id, avg(rating) AS mean,
+           coalesce((max(timestamp) % 5 + 5) % 5, 0) + 1 AS k,
            count(*) OVER (PARTITION BY user_id) >= 20 AND row_number() OVER (
                PARTITION BY user_id ORDER BY max(timestamp) DESC NULLS LAST, item_id
            ) <= 10 AS held
@@ -69,14 +70,16 @@ def report_lines(folder):
 
 
 def flipped(ratings, condition):
-    return ratings.withColumn("rating", F.when(condition, 6 - F.col("rating")).otherwise(F.col("rating")))
+    stars = F.col("rating")
+    return ratings.withColumn("rating", F.when(condition, 6 - stars).otherwise(stars))
 
 
 def test_predicted_ratings(spark, any_dir, pairs, has_signal, tmp_path):
     result = run_predict_ratings(spark, any_dir, str(tmp_path))
     rows = matched(result, pairs[pairs.held])
     assert np.allclose(rows.actual, rows["mean"]) and rows.predicted.between(1, 5).all()
-    error, constant = rmse(rows.actual, rows.predicted), rmse(rows.actual, pairs[~pairs.held]["mean"].mean())
+    error = rmse(rows.actual, rows.predicted)
+    constant = rmse(rows.actual, pairs[~pairs.held]["mean"].mean())
     assert report_lines(tmp_path / "report") == [
         pytest.approx({"test_pairs": len(rows), "rmse": error, "constant_rmse": constant})
     ]
@@ -112,7 +115,8 @@ def test_a_fold_does_not_influence_its_own_predictions(spark, tiny_dir, tmp_path
         predictions = cross_validate_rating_model(ratings, str(tmp_path))
         return predictions.filter("fold = 2").drop("actual")
 
-    ratings = read_table(spark, tiny_dir, "ratings").groupBy(PAIR).max().toDF(*PAIR, "rating", "timestamp")
+    ratings = read_table(spark, tiny_dir, "ratings")
+    ratings = ratings.groupBy(PAIR).max().toDF(*ratings.columns)
     changed = flipped(ratings, fold_of(F.col("timestamp")) == 2)
     assert_rows(second_fold(changed), second_fold(ratings))
 
@@ -178,14 +182,15 @@ def test_held_out_labels_do_not_influence_predicted_genres(spark, tiny_dir):
         label: F.when(is_test_id(F.col("id")), F.col(other)).otherwise(F.col(label))
         for label, other in zip(LABELS, reversed(LABELS))
     }
-    assert_rows(predict_genres(ratings, movies.withColumns(mirrored)), predict_genres(ratings, movies))
+    changed = movies.withColumns(mirrored)
+    assert_rows(predict_genres(ratings, changed), predict_genres(ratings, movies))
 
 
 def test_taste_clusters(spark, any_dir, pairs, has_signal, tmp_path):
     genres = run_sql(f"SELECT * FROM {ITEM_GENRES}", any_dir).to_pandas()
     flags = pd.crosstab(genres.item_id, genres.genre).reindex(pairs.item_id, columns=GENRES)
     sizes = pairs.user_id.value_counts()
-    profiles = flags.fillna(0).groupby(pairs.user_id.to_numpy()).mean().loc[sizes.index[sizes >= 20]]
+    profiles = flags.fillna(0).groupby(pairs.user_id.to_numpy()).mean()
 
     rows = run_taste_clusters(spark, any_dir, str(tmp_path)).toPandas().set_index("user_id")
     assert rows.item_count.to_dict() == sizes[sizes >= 20].to_dict()
@@ -212,7 +217,8 @@ def test_planted_offenders_are_suspicious_and_ordinary_accounts_are_not(spark, d
     ]
     scores = rater_suspicion_scores(ratings.union(table(spark, "ratings", planted)), users)
     rows = scores.toPandas().set_index("user_id", verify_integrity=True)
-    for account, reason in {"ring 0": "lookalike", "script": "repeats", "vandal": "dissent"}.items():
+    reasons = {"ring 0": "lookalike", "script": "repeats", "vandal": "dissent"}
+    for account, reason in reasons.items():
         assert rows.is_suspicious[account] and reason in rows.reasons[account].split(",")
     assert np.isfinite(rows.surprise).all()
     assert rows.is_suspicious.mean() < 0.02

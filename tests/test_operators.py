@@ -51,7 +51,7 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, settings,
 
 
 def test_running_totals_equal_a_plain_window(spark, as_if_large):
-    group = F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") % 7 > 1, (F.col("id") % 7).cast("string"))
+    group = F.expr("CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 7 > 1 THEN string(id % 7) END")
     rows = spark.range(3000).select(group.alias("group"), "id", (F.col("id") % 5).alias("amount"))
     window = Window.partitionBy("group").orderBy(F.desc("id"))
     assert_rows(
@@ -71,7 +71,8 @@ def test_as_of_join(spark, slice_seconds):
     rng = random.Random(1)
 
     def moment():
-        return rng.choice("aaabc"), utc(1969, 12, 31, 23) + datetime.timedelta(minutes=rng.randrange(200))
+        key, minutes = rng.choice("aaabc"), rng.randrange(200)
+        return key, utc(1969, 12, 31, 23) + datetime.timedelta(minutes=minutes)
 
     events = [moment() for _ in range(400)] + [("never updated", utc(1970, 1, 1))]
     versions = {moment(): number for number in range(30)}
@@ -116,7 +117,7 @@ def test_cooccurrences(spark, settings, min_common, heavy_basket, stripes_per_sh
     rng = random.Random(2)
     sizes = [40, 35, 25, 20, 20, 12, *(rng.randrange(1, 7) for _ in range(80))]
     baskets = [
-        {str(item): rng.randint(1, 5) for item in [0, *rng.sample(range(40), size)]} for size in sizes
+        {str(item): rng.randint(1, 5) for item in [0, *rng.sample(range(40), n)]} for n in sizes
     ]
     counts, sums = Counter(), Counter()
     for basket in baskets:
@@ -191,7 +192,7 @@ def test_components_of_long_chains_and_stars(spark):
         *itertools.pairwise(ascending),
         *((max(star), node) for node in star if node != max(star)),
     ]
-    edges = spark.createDataFrame([(max(link), min(link)) for link in links * 2], "high int, low int")
+    edges = spark.createDataFrame([(max(link), min(link)) for link in links * 2], ["high", "low"])
     expected = [(node, min(part)) for part in (shuffled, ascending, star) for node in part]
     assert_rows(component_roots(edges), [(node, root) for node, root in expected if node != root])
 

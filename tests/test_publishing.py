@@ -4,7 +4,7 @@ import pytest
 
 from reelrank import cli
 from reelrank.errors import OutputNotReadyError
-from reelrank.plans.publishing import flow, job
+from reelrank.plans.publishing import flow, folders, job
 from reelrank.plans.publishing.folders import check_output_folders, consolidate_output_files
 from reelrank.sources.folders import read_files
 from tests.support import Stopped, assert_rows, files_under, stop, table
@@ -30,8 +30,8 @@ def source(tmp_path):
 @pytest.fixture
 def run_flow(spark, source, tmp_path):
     def run(*options, source_dir=source):
-        folders = [f"--source-dir={source_dir}", f"--home-dir={tmp_path}/home"]
-        flow.main([*folders, "--min-reviews=2", "--precision=2", *options], spark)
+        places = [f"--source-dir={source_dir}", f"--home-dir={tmp_path}/home"]
+        flow.main([*places, "--min-reviews=2", "--precision=2", *options], spark)
 
     return run
 
@@ -43,10 +43,10 @@ def published(tmp_path):
 
 
 def test_the_job_previews_and_replaces_its_output(spark, source, tmp_path, capsys):
-    folders = [f"--input-dir={source}", f"--output-dir={tmp_path}/out"]
-    job.main(["2", "2", *folders, "--preview"], spark)
+    places = [f"--input-dir={source}", f"--output-dir={tmp_path}/out"]
+    job.main(["2", "2", *places, "--preview"], spark)
     assert "4.33" in capsys.readouterr().out
-    again = job.main(["1", "1", *folders], spark)
+    again = job.main(["1", "1", *places], spark)
     assert capsys.readouterr().out == ""
     assert_rows(again, [("Solo", "action", 5.0), ("Café|Bar", "adventure", 4.3)])
 
@@ -71,7 +71,9 @@ def test_the_flow_needs_no_source_once_the_inputs_are_landed(run_flow, tmp_path)
 
 
 @pytest.mark.parametrize("stage", ["write_lines", "top_movies_job", "write_named_files"])
-def test_a_failed_stage_stops_the_flow_and_a_rerun_completes_it(run_flow, tmp_path, monkeypatch, stage):
+def test_a_failed_stage_stops_the_flow_and_a_rerun_completes_it(
+    run_flow, tmp_path, monkeypatch, stage
+):
     with monkeypatch.context() as broken, pytest.raises(Stopped):
         broken.setattr(flow, stage, stop)
         run_flow()
@@ -116,10 +118,25 @@ def test_consolidation_writes_one_file_per_folder_and_reports_failures(spark, tm
     }
     assert_rows(
         spark.read.parquet(f"{tmp_path}/report"),
-        [("run/1", "merged", 4, 21), ("only empty", "merged", 1, 0), ("dataless", "failed", 0, None)],
+        [
+            ("run/1", "merged", 4, 21),
+            ("only empty", "merged", 1, 0),
+            ("dataless", "failed", 0, None),
+        ],
     )
 
 
+def test_the_consolidate_command_merges_what_spark_wrote(spark, tmp_path):
+    arguments = [f"--work-dir={tmp_path}/work", f"--output-dir={tmp_path}/out"]
+    spark.range(4, numPartitions=3).write.csv(f"{tmp_path}/work/run", header=True)
+    (tmp_path / "work" / "run" / "_SUCCESS").unlink()
+    with pytest.raises(OutputNotReadyError, match="unfinished"):
+        folders.main([*arguments, "--strict"], spark)
+    assert not (tmp_path / "out").exists()
+    folders.main(arguments, spark)
+    assert files_under(tmp_path / "out" / "merged") == {"run/merged.csv": b"id\n0\n1\n2\n3\n"}
+
+
 def test_a_strict_check_refuses_a_header_without_rows(spark, tmp_path):
     def check():
         return check_output_folders(read_files(spark, str(tmp_path)), strict=True)

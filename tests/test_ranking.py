@@ -62,14 +62,16 @@ def movies(spark):
     ],
 )
 def test_winners(ratings, movies, min_reviews, precision, expected):
-    rows = [(title, genre, float(mean)) for title, genre, mean in map(str.split, expected.split(","))]
+    fields = map(str.split, expected.split(","))
+    rows = [(title, genre, float(mean)) for title, genre, mean in fields]
     assert_rows(top_rated_by_genre(ratings, movies, min_reviews, precision), rows)
 
 
 def test_a_movie_with_only_null_ratings_wins_an_otherwise_empty_genre(ratings, movies):
     horror = F.col("genre") == "horror"
     assert_rows(top_rated_by_genre(ratings, movies, 0).filter(horror), [("H", "horror", None)])
-    assert_rows(genre_rankings(ratings, movies, 0).filter(horror), [("horror", 1, "16", "H", None, 0)])
+    ranked = genre_rankings(ratings, movies, 0).filter(horror)
+    assert_rows(ranked, [("horror", 1, "16", "H", None, 0)])
 
 
 def test_means_that_only_round_alike_are_not_tied(spark):
@@ -81,11 +83,12 @@ def test_means_that_only_round_alike_are_not_tied(spark):
 
 def test_ranks_have_no_gaps_after_ties(ratings, movies):
     action = top_k_per_genre(ratings, movies, k=2, min_reviews=1).filter("genre = 'action'")
-    assert_rows(action.select("genre_rank", "item_id"), [(1, "12"), (2, "10"), (2, "11"), (2, "17")])
+    ranks = action.select("genre_rank", "item_id")
+    assert_rows(ranks, [(1, "12"), (2, "10"), (2, "11"), (2, "17")])
 
 
 def test_the_genre_list_is_a_parameter(spark, ratings):
-    movies = spark.createDataFrame([("12", "C", 1, 0)], "id string, title string, silent int, epic int")
+    movies = spark.createDataFrame([("12", "C", 1, 0)], ["id", "title", "silent", "epic"])
     winners = top_rated_by_genre(ratings, movies, 1, genres=["silent", "epic"])
     assert_rows(winners, [("C", "silent", 5.0)])
 

@@ -17,7 +17,7 @@ def test_named_files_keep_their_order_across_tasks(spark, tmp_path, as_if_large)
         return "big/file.txt" if number % 3 else f"small/{number % 50}.txt"
 
     rows = spark.createDataFrame(
-        [(path_of(n), n, f"{n}\n") for n in reversed(range(30_000))], "path string, n int, data string"
+        [(path_of(n), n, f"{n}\n") for n in reversed(range(30_000))], ["path", "n", "data"]
     )
     expected = {}
     for number in range(30_000):
@@ -81,14 +81,16 @@ class TestBatchTable:
         def merge(rows):
             return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
-        return BatchTable(spark, f"{tmp_path}/sums [1]", self.SCHEMA, ["key"], merge, compact_every=3)
+        path = f"{tmp_path}/sums [1]"
+        return BatchTable(spark, path, self.SCHEMA, ["key"], merge, compact_every=3)
 
     @pytest.fixture
     def rows(self, spark):
         return lambda **amounts: spark.createDataFrame(list(amounts.items()), self.SCHEMA)
 
     def test_is_empty_before_the_first_batch(self, sums):
-        assert (sums.read().columns, sums.read().count(), sums.version()) == (["key", "amount"], 0, 0)
+        assert sums.read().columns == ["key", "amount"]
+        assert (sums.read().count(), sums.version()) == (0, 0)
 
     def test_takes_each_batch_once(self, sums, rows):
         sums.replace("start", rows(a=1, b=1))

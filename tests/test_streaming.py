@@ -10,23 +10,13 @@ from reelrank.catalog import sql_statements
 from reelrank.operators.batches import time_batches
 from reelrank.sinks.batch_table import BatchTable
 from reelrank.sources.tables import read_table
-from reelrank.streaming.activity import HourlyGenreRatings, RatingSessions, TrendingMovies
+from reelrank.streaming import follow
+from reelrank.streaming.activity import RatingSessions
 from reelrank.streaming.feed import read_feed
-from reelrank.streaming.loading import read_loaded_ratings, start_rating_load
-from reelrank.streaming.rankings import CurrentAverages, LiveTopMovies, ThresholdAlerts
-from reelrank.streaming.routing import FeedRouter
+from reelrank.streaming.loading import read_loaded_ratings
+from reelrank.streaming.rankings import LiveTopMovies, ThresholdAlerts
 from tests.support import Stopped, assert_matches_sql, assert_rows, table, utc
 
-JOBS = {
-    "stream_route_feed": (FeedRouter, []),
-    "stream_top_movies": (LiveTopMovies, ["movies"]),
-    "stream_current_movie_averages": (CurrentAverages, []),
-    "stream_threshold_alerts": (ThresholdAlerts, ["ratings"]),
-    "stream_hourly_genre_ratings": (HourlyGenreRatings, ["movies"]),
-    "stream_trending_movies": (TrendingMovies, []),
-    "stream_rating_sessions": (RatingSessions, []),
-}
-
 
 @pytest.fixture
 def inbox(tmp_path):
@@ -38,14 +28,16 @@ def deliver(rows, inbox):
 
 
 def make_job(spark, name, data_dir, path, max_disorder):
-    job_class, static_tables = JOBS[name]
+    job_class, static_tables = follow.FEED_JOBS[name]
     job = job_class(spark, str(path), *(read_table(spark, data_dir, t) for t in static_tables))
     job.max_disorder = max_disorder
     return job
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_any_order_of_arrival_and_a_stop_within_a_batch(spark, odd_dir, tmp_path, inbox, monkeypatch, name):
+@pytest.mark.parametrize("name", follow.FEED_JOBS)
+def test_any_order_of_arrival_and_a_stop_within_a_batch(
+    spark, odd_dir, tmp_path, inbox, monkeypatch, name
+):
     def catch_up():
         return make_job(spark, name, odd_dir, tmp_path, max_disorder=None).catch_up(inbox)
 
@@ -65,7 +57,7 @@ def test_any_order_of_arrival_and_a_stop_within_a_batch(spark, odd_dir, tmp_path
 
 
 @pytest.mark.parametrize("name", ["stream_route_feed", "stream_trending_movies"])
-def test_bounded_state_still_drops_copies_that_come_much_later(spark, odd_dir, tmp_path, inbox, name):
+def test_bounded_state_still_drops_much_later_copies(spark, odd_dir, tmp_path, inbox, name):
     job = make_job(spark, name, odd_dir, tmp_path, max_disorder=0)
     feed = read_table(spark, odd_dir, "rating_feed")
     for batch in time_batches(feed, "received_at", 3).values():
@@ -76,7 +68,7 @@ def test_bounded_state_still_drops_copies_that_come_much_later(spark, odd_dir, t
         query = job.start(read_feed(spark, inbox))
         query.awaitTermination()
     assert_matches_sql(job.result(), sql_statements()[name], odd_dir)
-    (ids,) = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    (ids,) = [op for op in query.lastProgress.stateOperators if op.operatorName == "dedupe"]
     assert ids.numRowsTotal < feed.count() / 5
 
 
@@ -117,10 +109,22 @@ def test_a_running_job_replaces_an_overtaken_leader(spark, odd_dir, tmp_path, in
     assert leaders == [{"5"}, {"6"}]
 
 
+def test_the_follow_command_works_off_an_inbox(spark, odd_dir, tmp_path, inbox):
+    name = "stream_top_movies"
+    arguments = [name, f"--inbox={inbox}", f"--output-dir={tmp_path}"]
+    with pytest.raises(SystemExit):
+        follow.main(arguments, spark)
+    deliver(read_table(spark, odd_dir, "rating_feed"), inbox)
+    follow.main([*arguments, f"--data-dir={odd_dir}"], spark)
+    winners = make_job(spark, name, odd_dir, tmp_path, max_disorder=None).result()
+    assert_matches_sql(winners, sql_statements()[name], odd_dir)
+
+
 def test_each_alert_is_written_once(spark, odd_dir, tmp_path):
     job = ThresholdAlerts(spark, str(tmp_path), read_table(spark, odd_dir, "ratings"))
     job.replay(read_table(spark, odd_dir, "rating_feed"), batch_count=4)
-    written = [row.item_id for b in job.alerts.batches() for row in job.alerts.read_batch(b).collect()]
+    batches = map(job.alerts.read_batch, job.alerts.batches())
+    written = [row.item_id for batch in batches for row in batch.collect()]
     assert written == ["near", "new"]
 
 
@@ -129,7 +133,8 @@ def test_the_file_load_resumes_with_new_files_only(spark, tmp_path):
         folder = tmp_path / "store" / f"delivery_id={delivery}"
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(content)
-        start_rating_load(spark, f"{tmp_path}/store", f"{tmp_path}/load").awaitTermination()
+        folders = [f"--inbox={tmp_path}/store", f"--output-dir={tmp_path}/load"]
+        follow.main(["stream_load_ratings", *folders], spark)
         return read_loaded_ratings(spark, f"{tmp_path}/load").select("delivery_id", "rating")
 
     assert_rows(load_after(1, "u.data", "a\tb\t3\t0\n" * 2), [(1, 3), (1, 3)])

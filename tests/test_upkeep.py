@@ -89,7 +89,7 @@ def test_a_late_edit_does_not_undo_a_deletion_even_after_compaction(spark, tmp_p
     )
 
 
-def test_a_refresh_counts_no_rating_twice_across_batches_and_stops(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_refresh_counts_no_rating_twice_despite_stops(spark, odd_dir, tmp_path, monkeypatch):
     ratings, feed, movies = read_tables(spark, odd_dir, "ratings", "rating_feed", "movies")
     ranking = IncrementalRanking(spark, str(tmp_path))
     ranking.load(ratings)
@@ -104,7 +104,8 @@ def test_a_refresh_counts_no_rating_twice_across_batches_and_stops(spark, odd_di
     for name, batch in others:
         ranking.take_in(name, batch)
     ranking.publish(movies)
-    assert_matches_sql(ranking.changes_since(before), sql_statements()["refresh_top_movies"], odd_dir)
+    changes = ranking.changes_since(before)
+    assert_matches_sql(changes, sql_statements()["refresh_top_movies"], odd_dir)
 
 
 def test_a_refresh_without_new_ratings_keeps_every_winner(spark, tiny_dir, tmp_path):
