@@ -1,9 +1,15 @@
 """Cutting a stored log into the batches in which it is to be applied."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BATCH_COUNT = 3
+ROWS_PER_BATCH = 1_000_000_000
+
+# The log can be cut at this many evenly spaced quantiles of its times.
+_QUANTILES = 360
 
 
 def time_batches(
@@ -11,18 +17,21 @@ def time_batches(
 ) -> dict[str, DataFrame]:
     """About equally large, consecutive stretches of the non-null timestamp `time`, oldest first.
 
+    There are `batch_count` of them, or more if each would hold more than `ROWS_PER_BATCH`.
     A batch is named after its bounds and the size of the log, so it keeps its name on a rerun
     but is not mistaken for an applied one after the log has grown.
     """
     micros = F.unix_micros(time)
-    shares = [number / batch_count for number in range(1, batch_count + 1)]
-    size, first, last, cuts = rows.agg(
-        F.count(time), F.min(micros), F.max(micros), F.percentile_approx(micros, shares, 100)
+    shares = F.expr(f"array({', '.join(str(n / _QUANTILES) for n in range(_QUANTILES))})")
+    size, first, last, quantiles = rows.agg(
+        F.count(time), F.min(micros), F.max(micros), F.percentile_approx(micros, shares, 1000)
     ).first()
     if not size:
         return {}
+    count = max(batch_count, math.ceil(size / ROWS_PER_BATCH))
+    cuts = {quantiles[number * _QUANTILES // count] for number in range(1, count)}
     batches, start = {}, first
-    for end in sorted({*cuts[:-1], last}):
+    for end in sorted({*cuts, last}):
         within = F.col(time).between(*(F.timestamp_micros(F.lit(bound)) for bound in (start, end)))
         batches[f"{start}_{end}_of_{size}"] = rows.filter(within)
         start = end + 1

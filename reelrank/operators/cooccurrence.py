@@ -27,7 +27,7 @@ from reelrank.scratch import materialize, materialize_and_measure
 
 # The most movies of one user that are ever held in one row or handled by one task.
 HEAVY_BASKET = 2_000
-STRIPES_PER_SHARD = 100_000
+STRIPES_PER_SHARD = 5_000
 
 _PAIRS = "item_id string, partner_id string, common_users bigint, product_sum bigint"
 

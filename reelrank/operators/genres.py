@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.schemas import GENRES
@@ -20,17 +20,32 @@ def genre_rows(movies: DataFrame, keep: Sequence[str], genres: Sequence[str] = G
     return genre_flags(movies, keep, genres).filter(F.col("flag") == 1).drop("flag")
 
 
-def item_genres(movies: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
+def item_genres(movies: DataFrame) -> DataFrame:
     """Each `item_id` once with each `genre` that any of its catalogue rows gives it."""
     identified = movies.filter(F.col("id").isNotNull()).withColumnRenamed("id", "item_id")
-    return genre_rows(identified, ["item_id"], genres).distinct()
+    return genre_rows(identified, ["item_id"]).distinct()
 
 
-def genre_lists(movies: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
-    """The same as one row per `item_id`, with its `genres` as a sorted array."""
-    identified = movies.filter(F.col("id").isNotNull()).withColumnRenamed("id", "item_id")
+def genre_masks(movies: DataFrame) -> DataFrame:
+    """The same as one row per `item_id`: bit n of its `genre_mask` stands for `GENRES[n]`.
+
+    Joined to the ratings, this adds one number to each and multiplies none.
+    """
+    bits = " + ".join(f"if({genre} = 1, {1 << bit}, 0)" for bit, genre in enumerate(GENRES))
     return (
-        genre_rows(identified, ["item_id"], genres)
-        .groupBy("item_id")
-        .agg(F.sort_array(F.collect_set("genre")).alias("genres"))
+        movies.filter(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("item_id"))
+        .agg(F.bit_or(F.expr(bits)).alias("genre_mask"))
+        .filter(F.col("genre_mask") != 0)
     )
+
+
+def genre_bit(genre: str) -> Column:
+    """1 if `genre_mask` has the genre, else 0."""
+    return F.expr(f"bit_get(genre_mask, {GENRES.index(genre)})")
+
+
+def genre_lists(movies: DataFrame) -> DataFrame:
+    """Each `item_id` that has any genre, with its `genres` as a sorted array."""
+    named = F.filter(F.lit(list(GENRES)), lambda _, bit: F.bit_get("genre_mask", bit) == 1)
+    return genre_masks(movies).select("item_id", F.sort_array(named).alias("genres"))

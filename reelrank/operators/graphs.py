@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import skew_join
+from reelrank.operators.joins import broadcast_if_small, skew_join
 from reelrank.operators.totals import count_by
 from reelrank.scratch import LoopState, materialize
 
+_ROW_OVERHEAD_BYTES = 64
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Each `node` with the smallest node connected to it, its `root`; roots have no row.
@@ -60,11 +62,14 @@ def core_degrees(edges: DataFrame, min_degree: int) -> DataFrame:
     edges = materialize(edges, "edges")
     state, is_short = LoopState("degrees"), F.col("degree") < min_degree
     degrees = count_by(edges, "node", "degree")
+    node_bytes = _ROW_OVERHEAD_BYTES + F.octet_length(F.col("node").cast("string"))
+    short_bytes = F.sum(F.when(is_short, node_bytes))
     while True:
-        degrees, measured = state.save_and_measure(degrees, short=F.count_if(is_short))
-        if not measured.short:
+        degrees, measured = state.save_and_measure(degrees, short_bytes=short_bytes)
+        if not measured.short_bytes:
             return degrees
-        lost = skew_join(edges, degrees.filter(is_short), "node", "left_semi")
+        short = broadcast_if_small(degrees.filter(is_short), measured.short_bytes)
+        lost = skew_join(edges, short, "node", "left_semi")
         # Nodes removed earlier only collect losses, and so fall to the last filter.
         degrees = (
             degrees.filter(~is_short)

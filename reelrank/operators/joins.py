@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.dates import HOUR, period_start
 
+BROADCAST_BYTES = 32 << 20
+
 
 def skew_join(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -28,6 +30,11 @@ def skew_join(
     )
 
 
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Ask for a broadcast of a table that was measured as small, whatever Spark estimates."""
+    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
+
+
 def tiled_pairs(rows: DataFrame, group: str, member: str, tile_size: int = 1_000) -> DataFrame:
     """Each two members of a group once, for groups already narrowed to likely matches.
 

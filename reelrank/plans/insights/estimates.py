@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.dates import is_dated, month_label, utc_month
 from reelrank.functions.ratings import is_valid
-from reelrank.operators.genres import item_genres
+from reelrank.operators.genres import genre_bit, genre_masks, item_genres
 from reelrank.operators.joins import skew_join
 from reelrank.operators.totals import item_averages, rated_ids
+from reelrank.schemas import GENRES
 from reelrank.sources.tables import read_table, read_tables
 
 PERCENTS = (25, 50, 75, 90, 99)
@@ -30,12 +31,23 @@ def approx_raters_by_genre(
         # The sketch would ignore an empty string, which is an id like any other.
         F.xxhash64("user_id").alias("rater"),
     )
-    monthly = (
-        skew_join(dated, item_genres(movies), "item_id")
-        .groupBy("genre", "month")
-        .agg(
-            F.count("*").alias("ratings"), F.hll_sketch_agg("rater", log_registers).alias("raters")
+    rater = F.col("rater")
+    # With genres as columns there is one group per month. As rows they would make so many groups
+    # that Spark sorts all ratings instead of updating the sketches in place.
+    per_genre = (
+        F.struct(
+            F.lit(genre).alias("genre"),
+            F.sum(genre_bit(genre)).alias("ratings"),
+            F.hll_sketch_agg(F.when(genre_bit(genre) == 1, rater), log_registers).alias("raters"),
         )
+        for genre in GENRES
+    )
+    monthly = (
+        skew_join(dated, genre_masks(movies), "item_id")
+        .groupBy("month")
+        .agg(F.array(*per_genre).alias("genres"))
+        .select("month", F.inline("genres"))
+        .filter(F.col("ratings") > 0)
     )
     return (
         monthly.withColumn("period", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.genres import genre_lists
+from reelrank.operators.genres import genre_bit, genre_masks
 from reelrank.operators.joins import skew_join
 from reelrank.operators.totals import rated_links
 from reelrank.schemas import GENRES, MIN_USER_RATINGS
@@ -17,11 +17,9 @@ def taste_profiles(
     ratings: DataFrame, movies: DataFrame, min_items: int = MIN_USER_RATINGS
 ) -> DataFrame:
     """Each active user's `item_count` and `profile`: per genre, the share of their movies."""
-    shares = (
-        F.count_if(F.array_contains("genres", genre)) / F.count("*") for genre in GENRES
-    )
+    shares = (F.zeroifnull(F.sum(genre_bit(genre))) / F.count("*") for genre in GENRES)
     return (
-        skew_join(rated_links(ratings), genre_lists(movies), "item_id", "left")
+        skew_join(rated_links(ratings), genre_masks(movies), "item_id", "left")
         .groupBy("user_id")
         .agg(F.count("*").alias("item_count"), F.array(*shares).alias("profile"))
         .filter(F.col("item_count") >= min_items)

@@ -10,7 +10,7 @@ by better-liked movies, so the fans of a blockbuster are looked up but never enu
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.cooccurrence import cooccurrences
@@ -25,9 +25,9 @@ def liked_together_sets(ratings: DataFrame, min_fans: int = 20) -> DataFrame:
     likes = materialize(liked_links(ratings), "likes")
     sets = materialize(_frequent_pairs(likes, min_fans), "liked-pairs")
     levels, state = [sets], LoopState("fans")
-    fans = _extend(likes.select("user_id", F.array("item_id").alias("items")), sets, likes)
+    fans = _extend(likes.select("user_id", F.array("item_id").alias("items")), sets)
     while True:
-        fans = state.save(_extend(fans, _candidates(sets), likes))
+        fans = state.save(_extend(fans, _candidates(sets)))
         sets, measured = materialize_and_measure(
             count_by(fans, "items", "fan_count").filter(F.col("fan_count") >= min_fans),
             "liked-sets",
@@ -49,31 +49,31 @@ def _frequent_pairs(likes: DataFrame, min_fans: int) -> DataFrame:
     )
 
 
+def _stem() -> Column:
+    """A set without its last movie."""
+    return F.slice("items", 1, F.size("items") - 1)
+
+
 def _split_last(sets: DataFrame) -> DataFrame:
-    """Each set as the `items` before its last, and that last `item_id`."""
-    return sets.select(
-        F.slice("items", 1, F.size("items") - 1).alias("items"),
-        F.element_at("items", -1).alias("item_id"),
-    )
+    """Each set as its `stem` and its last `item_id`, beside any other columns."""
+    return sets.withColumns({"stem": _stem(), "item_id": F.element_at("items", -1)}).drop("items")
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """Sets one movie larger that are frequent without their first, last or second-last movie."""
-    extensions = _split_last(sets)
-    overlapping = skew_join(
-        sets.withColumn("rest", F.slice("items", 2, F.size("items"))),
-        extensions.withColumnRenamed("items", "rest"),
-        "rest",
-    ).withColumn("stem", F.slice("items", 1, F.size("items") - 1))
-    return skew_join(
-        overlapping, extensions.withColumnRenamed("items", "stem"), ["stem", "item_id"], "left_semi"
-    ).select(F.concat("items", F.array("item_id")).alias("items"))
-
-
-def _extend(fans: DataFrame, candidates: DataFrame, likes: DataFrame) -> DataFrame:
-    """The fans of each candidate: those of the set without its last movie who like that too."""
-    probes = skew_join(fans, _split_last(candidates), "items")
-    return skew_join(probes, likes, ["user_id", "item_id"], "left_semi").select(
+    extensions = _split_last(sets.select("items"))
+    rests = sets.select("items", F.slice("items", 2, F.size("items")).alias("stem"))
+    overlapping = skew_join(rests, extensions, "stem").withColumn("stem", _stem())
+    return skew_join(overlapping, extensions, ["stem", "item_id"], "left_semi").select(
+        F.concat("items", F.array("item_id")).alias("items")
+    )
+
+
+def _extend(fans: DataFrame, candidates: DataFrame) -> DataFrame:
+    """A candidate's fans are those of both its subsets that lack one of its last two movies."""
+    extensions = _split_last(candidates.select("items")).withColumnRenamed("stem", "items")
+    probes = skew_join(fans, extensions, "items").withColumn("stem", _stem())
+    return skew_join(probes, _split_last(fans), ["user_id", "stem", "item_id"], "left_semi").select(
         "user_id", F.concat("items", F.array("item_id")).alias("items")
     )
 

@@ -131,7 +131,10 @@ def _rarest_items(links: DataFrame, min_overlap: float) -> DataFrame:
 
 
 def _measure(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    items = links.select("group", "item_id")
+    """The exact overlap of each candidate pair. Only their accounts' links are shuffled."""
+    candidates = materialize(candidates, "candidates")
+    involved = candidates.select(F.explode(F.array("group_a", "group_b")).alias("group"))
+    items = skew_join(links, involved.distinct(), "group", "left_semi").select("group", "item_id")
     probes = skew_join(items.toDF("group_a", "item_id"), candidates, "group_a")
     items_of_b = items.toDF("group_b", "item_id")
     shared = skew_join(probes, items_of_b, items_of_b.columns, "left_semi")

@@ -18,6 +18,9 @@ from reelrank.sinks.landing import land_if_absent
 MAX_SECONDS_LATE = DAY
 MAX_SECONDS_EARLY = 300
 
+# A backlog of files is worked off in batches of at most this size.
+BYTES_PER_BATCH = 256 << 30
+
 # Used unless the session says otherwise. RocksDB keeps state on disk, so it need not fit in
 # memory, and no job here has output that waits for a batch without data.
 STREAM_DEFAULTS = {
@@ -44,9 +47,14 @@ def is_timely() -> Column:
     return ~is_late() & ~is_early()
 
 
-def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
-    """The feed as a stream of the Parquet files that appear anywhere under `inbox`."""
-    return spark.readStream.schema(RATING_FEED).parquet(inbox, recursiveFileLookup=True)
+def read_feed(
+    spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = BYTES_PER_BATCH
+) -> DataFrame:
+    """The feed as a stream of the Parquet files that appear under `inbox`, oldest first."""
+    reader = spark.readStream.schema(RATING_FEED)
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
@@ -108,8 +116,11 @@ class FeedJob(ABC):
             return triggered(writer, interval).start()
 
     def catch_up(self, inbox: str) -> Self:
-        """Process the files in `inbox` that are new since the last run, then stop."""
-        self.start(read_feed(self.spark, inbox)).awaitTermination()
+        """Process the files in `inbox` that are new since the last run, then stop.
+
+        They are taken as one batch, so their order among each other does not matter.
+        """
+        self.start(read_feed(self.spark, inbox, max_bytes_per_batch=None)).awaitTermination()
         return self
 
     def replay(self, feed: DataFrame, batch_count: int = DEFAULT_BATCH_COUNT) -> Self:

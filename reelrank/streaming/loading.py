@@ -9,7 +9,7 @@ from reelrank.schemas import RATINGS, RATINGS_FILE
 from reelrank.scratch import new_folder
 from reelrank.sources.delimited import TAB_SEPARATED, with_rating_time
 from reelrank.sources.tables import read_table
-from reelrank.streaming.feed import triggered
+from reelrank.streaming.feed import BYTES_PER_BATCH, triggered
 
 LOADED_RATINGS = (
     "delivery_id bigint, user_id string, item_id string, rating int, timestamp timestamp"
@@ -21,7 +21,7 @@ def start_rating_load(
     store_dir: str,
     path: str,
     interval: str | None = None,
-    max_bytes_per_batch: int = 256 << 30,
+    max_bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Append the lines of each new rating file in the store's delivery folders to a table.
 

@@ -93,16 +93,21 @@ class CurrentAverages(FeedJob):
         return self.without_copies(feed.filter(is_valid())).select(*RATINGS.names, "rating_id")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        old = self.current.read_subset(
+        known = self.current.read_subset(
             lambda stored: skew_join(stored, rows, self._PAIR, "left_semi")
         )
-        new = self._standing(old.unionByName(rows))
-
-        def entered(ratings: DataFrame, sign: int, received: int) -> DataFrame:
-            amounts = (F.lit(sign), sign * F.col("rating"), F.lit(received))
-            return ratings.select("item_id", *amounts).toDF("item_id", *self._TOTALS)
-
-        changes = entered(new, 1, 0).union(entered(old, -1, 0)).union(entered(rows, 0, 1))
+        is_new, version = F.col("is_new"), F.struct("timestamp", "rating_id", "rating")
+        before, after = F.max(F.when(~is_new, version)).rating, F.max(version).rating
+        changes = (
+            known.withColumn("is_new", F.lit(False))
+            .unionByName(rows.withColumn("is_new", F.lit(True)))
+            .groupBy(*self._PAIR)
+            .agg(
+                before.isNull().cast("int").alias("rater_count"),
+                (after - F.zeroifnull(before)).alias("rating_sum"),
+                F.count_if(is_new).alias("received_count"),
+            )
+        )
         # In this order: the changes can be worked out only while `current` lacks the batch.
         self.averages.add(batch_id, self._summed(changes))
         self.current.add(batch_id, rows)

@@ -166,7 +166,8 @@ def test_best_voted(spark, settings, heavy_basket, batch_rows):
 
 
 @pytest.mark.parametrize("links_per_slot", [4, 10**6])
-def test_a_link_graph_passes_values_without_moving_its_links(spark, as_if_large, links_per_slot):
+def test_a_link_graph_passes_values_without_moving_its_links(spark, settings, links_per_slot):
+    settings({"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism + 3})
     rng = random.Random(7)
     sizes = [30, *(rng.randrange(4) for _ in range(60))]
     baskets = [{str(item): item + 1 for item in [0, *rng.sample(range(30), n)]} for n in sizes]
