@@ -10,6 +10,7 @@ from reelrank.catalog import jobs
 from reelrank.errors import ReelrankError
 from reelrank.plans.publishing import flow, folders, job
 from reelrank.session import get_session
+from reelrank.storage import exists
 from reelrank.streaming import follow
 
 
@@ -28,16 +29,19 @@ def execute_job(argv: Sequence[str]) -> None:
     for name, entry in entries.items():
         choice = choices.add_parser(name, description=inspect.getdoc(entry))
         choice.add_argument("--data-dir", required=True, help="folder with the Parquet tables")
-        choice.add_argument("--result-dir", help="store the result here as Parquet; else show it")
+        choice.add_argument("--result-dir", help="new folder for the result; else it is shown")
         for parameter in inspect.signature(entry).parameters.values():
             if parameter.default is not parameter.empty:
                 _add_option(choice, parameter.name, parameter.default)
     options = vars(parser.parse_args(argv))
 
     name, result_dir = options.pop("job"), options.pop("result_dir")
-    result = entries[name](get_session(f"reelrank-{name}"), **options)
+    spark = get_session(f"reelrank-{name}")
+    if result_dir and exists(spark, result_dir):
+        parser.error(f"{result_dir} exists already")
+    result = entries[name](spark, **options)
     if result_dir:
-        result.write.parquet(result_dir, mode="overwrite")
+        result.write.parquet(result_dir)
     else:
         result.show(job.PREVIEW_ROWS, truncate=80)
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import is_dated, month_label, utc_month
@@ -16,6 +16,14 @@ from reelrank.sources.tables import read_table, read_tables
 
 PERCENTS = (25, 50, 75, 90, 99)
 
+# Every task leaves a sketch, far too many for one task to merge. They are first merged in this
+# many groups.
+MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
 
 def approx_raters_by_genre(
     ratings: DataFrame, movies: DataFrame, log_registers: int = 14
@@ -32,7 +40,7 @@ def approx_raters_by_genre(
         F.xxhash64("user_id").alias("rater"),
     )
     rater = F.col("rater")
-    # With genres as columns there is one group per month. As rows they would make so many groups
+    # With genres as columns a task has one group per month. As rows they would make so many
     # that Spark sorts all ratings instead of updating the sketches in place.
     per_genre = (
         F.struct(
@@ -44,7 +52,7 @@ def approx_raters_by_genre(
     )
     monthly = (
         skew_join(dated, genre_masks(movies), "item_id")
-        .groupBy("month")
+        .groupBy("month", _merge_group())
         .agg(F.array(*per_genre).alias("genres"))
         .select("month", F.inline("genres"))
         .filter(F.col("ratings") > 0)
@@ -95,11 +103,14 @@ def approx_busiest_keys(
     """
     counters = math.ceil(3.5 / (tolerance / 2))
     most_possible = math.ceil(1 / (share - tolerance))
-    busiest = F.call_function("approx_top_k", F.col("id"), F.lit(most_possible), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(id, {counters})")
+    busiest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {most_possible})")
     return (
         rated_ids(ratings)
+        .groupBy("kind", _merge_group())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("kind")
-        .agg(F.count("*").alias("total_rows"), busiest.alias("busiest"))
+        .agg(F.sum("rows").alias("total_rows"), busiest.alias("busiest"))
         .select("kind", "total_rows", F.inline("busiest").alias("id", "approx_count"))
         .filter(F.col("approx_count") >= (share - tolerance / 2) * F.col("total_rows"))
         .select("kind", "id", "total_rows", "approx_count")

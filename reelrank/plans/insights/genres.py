@@ -1,14 +1,15 @@
 """Ratings totalled by genre. A rating counts once in each genre of its movie."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import utc_date
 from reelrank.functions.ratings import average_rating, flagged_genres, is_counted, is_valid
-from reelrank.operators.genres import genre_flags, genre_lists, item_genres
+from reelrank.operators.genres import genre_bit, genre_flags, genre_lists, genre_masks, item_genres
 from reelrank.operators.joins import as_of_join, skew_join
 from reelrank.operators.ranking import keep_greatest
 from reelrank.operators.totals import add_totals, rating_totals
+from reelrank.schemas import GENRES
 from reelrank.sources.tables import read_table, read_tables
 
 NONE = "(none)"
@@ -102,18 +103,30 @@ def genre_pair_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """How often and how well each user rates each genre; `share` is of all their valid ratings."""
-    # A null genre is added to every rating to stand for the user's total.
-    genres_and_total = F.array_append(F.coalesce("genres", F.array()), F.lit(None))
-    by_genre = skew_join(ratings.filter(is_valid()), genre_lists(movies), "item_id", "left").select(
-        "user_id", "rating", F.explode(genres_and_total).alias("genre")
+    """How often and how well each user rates each genre; `share` is of all their valid ratings.
+
+    Genres are totalled as columns, so a rating is shuffled once however many of them it has.
+    """
+    by_user = (
+        skew_join(ratings.filter(is_valid()), genre_masks(movies), "item_id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("user_total"),
+            F.array(*(F.sum(genre_bit(genre)) for genre in GENRES)).alias("counts"),
+            F.array(*(F.sum(genre_bit(genre) * F.col("rating")) for genre in GENRES)).alias("sums"),
+        )
     )
-    user_total = F.max("count_rating").over(Window.partitionBy("user_id"))
+    index, count = F.col("index"), F.col("count_rating")
     return (
-        rating_totals(by_genre, "user_id", "genre")
-        .withColumn("share", F.col("count_rating") / user_total)
-        .filter(F.col("genre").isNotNull())
-        .select("user_id", "genre", "count_rating", average_rating(), "share")
+        by_user.select("*", F.posexplode("counts").alias("index", "count_rating"))
+        .filter(count > 0)
+        .select(
+            "user_id",
+            F.lit(list(GENRES))[index].alias("genre"),
+            count,
+            (F.col("sums")[index] / count).alias("avg_rating"),
+            (count / F.col("user_total")).alias("share"),
+        )
     )
 
 

@@ -23,20 +23,18 @@ from reelrank.sources.tables import read_table
 def liked_together_sets(ratings: DataFrame, min_fans: int = 20) -> DataFrame:
     """Every set of two or more movies that at least `min_fans` users like, with its exact count."""
     likes = materialize(liked_links(ratings), "likes")
-    sets = materialize(_frequent_pairs(likes, min_fans), "liked-pairs")
-    levels, state = [sets], LoopState("fans")
-    fans = _extend(likes.select("user_id", F.array("item_id").alias("items")), sets)
+    levels, state = [materialize(_frequent_pairs(likes, min_fans), "pairs")], LoopState("fans")
+    singles = likes.select("user_id", F.array("item_id").alias("items"))
+    fans = state.save(_extend(singles, levels[0]))
     while True:
-        fans = state.save(_extend(fans, _candidates(sets)))
-        sets, measured = materialize_and_measure(
-            count_by(fans, "items", "fan_count").filter(F.col("fan_count") >= min_fans),
-            "liked-sets",
-            size=F.count("*"),
+        candidates, measured = materialize_and_measure(
+            _candidates(levels[-1]), "candidates", size=F.count("*")
         )
-        levels.append(sets)
-        # A set of the next size needs as many frequent subsets as it has movies.
-        if measured.size < len(levels) + 2:
+        if not measured.size:
             break
+        fans = state.save(_extend(fans, candidates))
+        frequent = count_by(fans, "items", "fan_count").filter(F.col("fan_count") >= min_fans)
+        levels.append(materialize(frequent, "liked-sets"))
     return reduce(DataFrame.unionByName, levels).select(
         F.sort_array("items").alias("item_ids"), F.size("items").alias("set_size"), "fan_count"
     )
@@ -73,7 +71,9 @@ def _extend(fans: DataFrame, candidates: DataFrame) -> DataFrame:
     """A candidate's fans are those of both its subsets that lack one of its last two movies."""
     extensions = _split_last(candidates.select("items")).withColumnRenamed("stem", "items")
     probes = skew_join(fans, extensions, "items").withColumn("stem", _stem())
-    return skew_join(probes, _split_last(fans), ["user_id", "stem", "item_id"], "left_semi").select(
+    # Stored fans compress so well that Spark would take far too many for few enough to broadcast.
+    siblings = _split_last(fans).hint("merge")
+    return skew_join(probes, siblings, ["user_id", "stem", "item_id"], "left_semi").select(
         "user_id", F.concat("items", F.array("item_id")).alias("items")
     )
 

@@ -1,4 +1,7 @@
-"""The Spark session for command-line runs."""
+"""The Spark session for command-line runs, and settings that single steps prefer."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +27,22 @@ def get_session(app_name: str = "reelrank") -> SparkSession:
         if not submitted.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply, for the length of a block, those `settings` that the session has not made itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark list many small folders with one task per core instead of one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -1,8 +1,6 @@
 """The live rating feed as a stream, and what all jobs on it have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reelrank.functions.dates import DAY
 from reelrank.operators.batches import DEFAULT_BATCH_COUNT, time_batches
 from reelrank.schemas import RATING_FEED
+from reelrank.session import preferring
 from reelrank.sinks.landing import land_if_absent
 
 # How many seconds a rating's own time may lie before and after its arrival.
@@ -112,7 +111,8 @@ class FeedJob(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        with _stream_defaults(self.spark):
+        # A query copies the session's settings as it starts.
+        with preferring(self.spark, STREAM_DEFAULTS):
             return triggered(writer, interval).start()
 
     def catch_up(self, inbox: str) -> Self:
@@ -140,16 +140,3 @@ class FeedJob(ABC):
                 self.write_batch(rows, batch_id)
         finally:
             rows.unpersist()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are changed only that long."""
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

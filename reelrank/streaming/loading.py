@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.plans.ingest.deliveries import delivered_lines, delivery_of, write_deliveries
 from reelrank.schemas import RATINGS, RATINGS_FILE
 from reelrank.scratch import new_folder
+from reelrank.session import listing_by_core
 from reelrank.sources.delimited import TAB_SEPARATED, with_rating_time
 from reelrank.sources.tables import read_table
 from reelrank.streaming.feed import BYTES_PER_BATCH, triggered
@@ -59,5 +60,6 @@ def run_stream_load_ratings(
     path = output_dir or new_folder(spark, "rating-load")
     lines = delivered_lines({RATINGS_FILE: read_table(spark, data_dir, "rating_lines")})
     write_deliveries(lines, f"{path}/inbox")
-    start_rating_load(spark, f"{path}/inbox", path).awaitTermination()
+    with listing_by_core(spark):
+        start_rating_load(spark, f"{path}/inbox", path).awaitTermination()
     return delivery_summary(read_loaded_ratings(spark, path))

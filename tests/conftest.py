@@ -10,7 +10,8 @@ from tests.odd_tables import OddTables, write_table
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task is tried a second time, as it would be on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         # The tables are tiny, and a small heap that is reused beats a large one that is paged in.
         .config("spark.driver.memory", "3g")

@@ -97,10 +97,15 @@ def assert_matches_sql(frame, sql, data_dir):
     assert_rows(actual, expected)
 
 
+def plan_of(frame):
+    """The physical plan of `frame` as it stands."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(frame):
     """The physical plan that Spark ended up running for `frame`."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(frame)
 
 
 def files_under(folder):

@@ -31,9 +31,17 @@ def test_a_job_without_files_refuses_an_output_folder(tiny_dir, capsys):
 
 
 def test_a_jobs_parameters_are_options(spark, tiny_dir, tmp_path):
-    folders = [f"--data-dir={tiny_dir}", f"--result-dir={tmp_path}"]
+    folders = [f"--data-dir={tiny_dir}", f"--result-dir={tmp_path}/result"]
     assert cli.main(["run", "min_reviews_sweep", *folders, "--thresholds", "3", "7"]) == 0
-    assert {row.min_reviews for row in spark.read.parquet(str(tmp_path)).collect()} == {3, 7}
+    assert {row.min_reviews for row in spark.read.parquet(f"{tmp_path}/result").collect()} == {3, 7}
+
+
+def test_a_result_never_replaces_an_existing_folder(tiny_dir, tmp_path, capsys):
+    (tmp_path / "notes").write_text("kept")
+    with pytest.raises(SystemExit):
+        cli.main(["run", "movie_genres", f"--data-dir={tiny_dir}", f"--result-dir={tmp_path}"])
+    assert "exists already" in capsys.readouterr().err
+    assert (tmp_path / "notes").read_text() == "kept"
 
 
 @pytest.mark.parametrize("name", ["top_movies_by_month", "ratings_by_month_table"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.batches import time_batches
 from reelrank.operators.cooccurrence import both_ways, cooccurrences
 from reelrank.operators.graphs import component_roots, core_degrees
-from reelrank.operators.joins import as_of_join, skew_join, tiled_pairs
+from reelrank.operators.joins import as_of_join, broadcast_if_small, skew_join, tiled_pairs
 from reelrank.operators.link_graph import LinkGraph
 from reelrank.operators.ranking import number_rows, running_total
 from reelrank.operators.totals import count_by
@@ -50,6 +50,12 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, settings,
     assert sorted(split.collect()) == sorted(summary(rows.join(totals, "key", how)).collect())
 
 
+@pytest.mark.parametrize("measured_bytes, is_broadcast", [(1 << 10, True), (1 << 30, False)])
+def test_only_a_small_table_is_broadcast(spark, as_if_large, measured_bytes, is_broadcast):
+    joined = skew_join(spark.range(100), broadcast_if_small(spark.range(9), measured_bytes), "id")
+    assert ("Broadcast" in final_plan(joined)) == is_broadcast
+
+
 def test_running_totals_equal_a_plain_window(spark, as_if_large):
     group = F.expr("CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 7 > 1 THEN string(id % 7) END")
     rows = spark.range(3000).select(group.alias("group"), "id", (F.col("id") % 5).alias("amount"))
@@ -222,3 +228,10 @@ def test_time_batches_are_consecutive_complete_and_renamed_when_the_log_grows(sp
     assert all(max(earlier) < min(later) for earlier, later in itertools.pairwise(times))
     assert list(time_batches(log, "at", 4)) == list(batches)
     assert not time_batches(log.union(log), "at", 4).keys() & batches.keys()
+
+
+def test_a_long_log_is_cut_into_more_batches(spark, monkeypatch):
+    monkeypatch.setattr("reelrank.operators.batches.ROWS_PER_BATCH", 20)
+    log = spark.range(100).select(F.timestamp_micros("id").alias("at"))
+    sizes = [batch.count() for batch in time_batches(log, "at", 2).values()]
+    assert len(sizes) == 5 and sum(sizes) == 100

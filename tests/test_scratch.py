@@ -1,4 +1,4 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and what jobs do to the session that they are given."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.errors import ConfigurationError
-from reelrank.scratch import LoopState, materialize, materialize_and_measure, shared_root
+from reelrank.scratch import LoopState, iterate, materialize, materialize_and_measure, shared_root
+from reelrank.session import preferring
 
 
 def test_intermediate_results_lie_in_the_sessions_shared_folder(spark):
@@ -34,3 +35,17 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     second = state.save(first.select((F.col("id") + 1).alias("id")))
     assert second.first().id == 1
     assert not first_file.exists()
+
+
+@pytest.mark.parametrize("times", [0, 3, 7])
+def test_an_iteration_takes_every_step_and_ends_on_a_stored_table(spark, times):
+    outcome = iterate(spark.range(1), lambda state: state.selectExpr("id + 1 AS id"), times)
+    assert outcome.first().id == times and outcome.inputFiles()
+
+
+def test_preferred_settings_yield_to_the_sessions_and_do_not_outlast_their_block(spark, settings):
+    settings({"reelrank.test.chosen": "mine"})
+    keys = ["reelrank.test.chosen", "reelrank.test.open"]
+    with preferring(spark, dict.fromkeys(keys, "preferred")):
+        assert [spark.conf.get(key) for key in keys] == ["mine", "preferred"]
+    assert [spark.conf.get(key, None) for key in keys] == ["mine", None]

@@ -1,10 +1,12 @@
 """Named files, delimited exports, landing and batch tables."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from reelrank.schemas import SCORED_MOVIES
+from reelrank.sinks import named_files
 from reelrank.sinks.batch_table import BatchTable
 from reelrank.sinks.delimited import write_scored_movies
 from reelrank.sinks.landing import land_if_absent
@@ -28,6 +30,19 @@ def test_named_files_keep_their_order_across_tasks(spark, tmp_path, as_if_large)
     assert_rows(written, [(path, data.count(b"\n"), len(data)) for path, data in expected.items()])
 
 
+def test_named_files_survive_tasks_that_die_after_a_rename(spark, tmp_path, monkeypatch):
+    def finish_and_die(target, draft, path, finish=named_files._Target.finish):
+        finish(target, draft, path)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    monkeypatch.setattr(named_files._Target, "finish", finish_and_die)
+    rows = spark.range(10).selectExpr("string(id % 5) AS path", "id", "string(id) AS data")
+    written = write_named_files(rows, str(tmp_path), ["id"])
+    assert files_under(tmp_path) == {str(n): b"%d%d" % (n, n + 5) for n in range(5)}
+    assert_rows(written, [(str(n), 2, 2) for n in range(5)])
+
+
 def test_a_stopped_write_leaves_the_earlier_named_file(spark, tmp_path):
     (tmp_path / "report").write_bytes(b"old")
     rows = spark.createDataFrame([("report", b"\xffnew")], "path string, data binary")
@@ -99,6 +114,14 @@ class TestBatchTable:
         assert_rows(sums.read(), [("a", 1), ("b", 3), ("c", 2)])
         assert_rows(sums.read_batch("monday"), [("b", 2), ("c", 2)])
 
+    def test_a_reader_sees_batches_written_after_its_first_look(self, spark, sums, rows):
+        reader = BatchTable(spark, sums.path, self.SCHEMA)
+        sums.add("monday", rows(a=1))
+        assert reader.batches() == ["monday"]
+        sums.replace("tuesday", rows(b=1))
+        sums.add("wednesday", rows(c=1))
+        assert_rows(reader.read(), [("b", 1), ("c", 1)])
+
     def test_a_stopped_batch_is_invisible_and_can_be_repeated(self, sums, rows):
         sums.add(0, rows(a=1))
         with pytest.raises(SparkRuntimeException):

@@ -1,11 +1,13 @@
 """Every job against the SQL statement that lies beside it."""
 
+import re
+
 import pytest
 
 from reelrank.catalog import jobs, sql_statements
 from reelrank.plans.recommend.unseen import unseen_top_movies
 from reelrank.sources.tables import read_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS, STATEMENTS = jobs(), sql_statements()
 
@@ -17,7 +19,9 @@ def test_on_the_sites_tables(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_rows_without_broadcasts(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+    result = JOBS[name](spark, odd_dir)
+    assert_matches_sql(result, STATEMENTS[name], odd_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", JOBS)
