@@ -17,7 +17,8 @@ WITH movie_text AS (
     WHERE trim(line, ' ' || chr(9)) <> ''
 ), typed AS (
     SELECT fields,
-           [try_cast(regexp_extract(flag, '^[+-]?[0-9]+$') AS INT) FOR flag IN fields[6:24]] AS flags
+           [try_cast(regexp_extract(flag, '^[+-]?[0-9]+$') AS INT)
+            FOR flag IN fields[6:24]] AS flags
     FROM movie_fields
 )
 SELECT fields[1] AS id, fields[2] AS title, fields[3] AS release_date,

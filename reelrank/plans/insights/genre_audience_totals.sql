@@ -5,10 +5,12 @@ WITH item_genres AS (
           INTO NAME genre VALUE flag)
     WHERE flag = 1 AND id IS NOT NULL
 ), profiles AS (
-    SELECT id AS user_id, min(gender) AS gender, min(occupation) AS occupation FROM users GROUP BY id
+    SELECT id AS user_id, min(gender) AS gender, min(occupation) AS occupation
+    FROM users GROUP BY id
 ), by_genre AS (
     SELECT genre, user_id, rating,
-           coalesce(gender, '(none)') AS own_gender, coalesce(occupation, '(none)') AS own_occupation
+           coalesce(gender, '(none)') AS own_gender,
+           coalesce(occupation, '(none)') AS own_occupation
     FROM ratings JOIN item_genres USING (item_id) LEFT JOIN profiles USING (user_id)
     WHERE rating IS NOT NULL
 )

@@ -9,5 +9,6 @@ SELECT DISTINCT item_id, rating_day,
        avg(rating) OVER (PARTITION BY item_id ORDER BY rating_day) AS avg_to_date
 FROM (SELECT item_id, rating, rated_at::DATE AS rating_day FROM dated)
 WINDOW recent AS (
-    PARTITION BY item_id ORDER BY rating_day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW
+    PARTITION BY item_id ORDER BY rating_day
+    RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW
 )

@@ -1,5 +1,6 @@
 WITH titled_ids AS (
-    SELECT DISTINCT id, regexp_replace(trim(lower(nfc_normalize(title)), ' '), ' +', ' ', 'g') AS title_key
+    SELECT DISTINCT id,
+           regexp_replace(trim(lower(nfc_normalize(title)), ' '), ' +', ' ', 'g') AS title_key
     FROM movies WHERE id IS NOT NULL
 )
 SELECT title_key, count(DISTINCT id) AS id_count, min(id) AS first_id,

@@ -5,7 +5,8 @@ WITH RECURSIVE valid AS (
     SELECT DISTINCT item_id, item_id FROM valid
     UNION ALL
     SELECT item_id, min(lowest)
-    FROM (SELECT user_id, min(component) AS lowest FROM valid JOIN labels USING (item_id) GROUP BY ALL)
+    FROM (SELECT user_id, min(component) AS lowest
+          FROM valid JOIN labels USING (item_id) GROUP BY ALL)
     JOIN valid USING (user_id)
     JOIN recurring.labels AS known USING (item_id)
     GROUP BY item_id, known.component

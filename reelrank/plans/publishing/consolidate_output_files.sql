@@ -1,6 +1,8 @@
 WITH files AS (
     SELECT folder, row_number() OVER (PARTITION BY folder ORDER BY file_name) AS file_no,
-           regexp_split_to_array(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS lines
+           regexp_split_to_array(
+               regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n'
+           ) AS lines
     FROM work_files
     WHERE file_name LIKE '%.csv' AND content <> ''
 ), file_lines AS (

@@ -8,7 +8,8 @@ WITH averages AS (
           INTO NAME genre VALUE flag)
     WHERE flag = 1
 ), scored AS (
-    SELECT trim(title, ' ') AS title, genre, mean_rating FROM averages JOIN catalogue USING (item_id)
+    SELECT trim(title, ' ') AS title, genre, mean_rating
+    FROM averages JOIN catalogue USING (item_id)
 )
 SELECT concat(
     CASE WHEN title = '' OR regexp_matches(title, '[|"]')

@@ -3,7 +3,7 @@ WITH averages AS (
     FROM ratings GROUP BY item_id HAVING count(rating) >= 50
 ), releases AS (
     SELECT DISTINCT id AS item_id, genre,
-           coalesce(CASE WHEN regexp_full_match(release_date, '[0-9]{1,2}-[A-Za-z]{3}-[1-9][0-9]{3}')
+           coalesce(CASE WHEN release_date SIMILAR TO '[0-9]{1,2}-[A-Za-z]{3}-[1-9][0-9]{3}'
                          THEN year(try_strptime(release_date, '%d-%b-%Y')) // 10 * 10
                     END, -1)::INT AS decade
     FROM (UNPIVOT movies

@@ -10,7 +10,8 @@ WITH item_genres AS (
     SELECT item_id, rating, false FROM (SELECT DISTINCT * FROM rating_feed)
 ), averages AS (
     SELECT item_id,
-           avg(rating) FILTER (is_old) AS old_avg, count(rating) FILTER (is_old) >= 50 AS was_ranked,
+           avg(rating) FILTER (is_old) AS old_avg,
+           count(rating) FILTER (is_old) >= 50 AS was_ranked,
            avg(rating) AS new_avg, count(rating) >= 50 AS is_ranked
     FROM all_ratings GROUP BY item_id
 ), judged AS (

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import DAY, HOUR, period_start, to_instant
-from reelrank.functions.ratings import average_rating, is_counted
+from reelrank.functions.ratings import (
+    MAX_SECONDS_EARLY,
+    MAX_SECONDS_LATE,
+    average_rating,
+    is_counted,
+    is_timely,
+)
 from reelrank.operators.genres import item_genres
 from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import first_rows, keep_greatest
@@ -16,7 +22,7 @@ from reelrank.operators.totals import add_totals, rating_totals
 from reelrank.scratch import new_folder
 from reelrank.sinks.batch_table import BatchTable
 from reelrank.sources.tables import read_table, read_tables
-from reelrank.streaming.feed import MAX_SECONDS_EARLY, MAX_SECONDS_LATE, FeedJob, is_timely
+from reelrank.streaming.feed import FeedJob
 
 SESSION_GAP_SECONDS = 1800
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import is_valid
+from reelrank.functions.ratings import is_early, is_late, is_valid
 from reelrank.schemas import RATING_FEED
 from reelrank.scratch import new_folder
 from reelrank.sinks.batch_table import BatchTable
 from reelrank.sources.tables import read_table
-from reelrank.streaming.feed import FeedJob, is_early, is_late
+from reelrank.streaming.feed import FeedJob
 
 ACCEPTED = "accepted"
 

@@ -10,7 +10,9 @@ WITH timely AS (
     WHERE item_id IS NOT NULL AND rating IS NOT NULL
 )
 SELECT window_start,
-       (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, item_id))::INT AS position,
+       (row_number() OVER (
+           PARTITION BY window_start ORDER BY count(*) DESC, item_id
+       ))::INT AS position,
        item_id, count(*) AS count_rating, avg(rating) AS avg_rating
 FROM windowed
 GROUP BY window_start, item_id

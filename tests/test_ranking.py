@@ -11,6 +11,7 @@ from reelrank.plans.ranking.charts import (
     rerun_monthly_chart,
     top_movies_by_month,
 )
+from reelrank.plans.ranking.explanations import ranking_outcomes, winner_margins
 from reelrank.plans.ranking.top_movies import (
     genre_rankings,
     run_top_rated_by_genre,
@@ -87,6 +88,31 @@ def test_ranks_have_no_gaps_after_ties(ratings, movies):
     assert_rows(ranks, [(1, "12"), (2, "10"), (2, "11"), (2, "17")])
 
 
+def test_every_movie_has_the_first_reason_that_keeps_it_from_winning(ratings, movies):
+    outcomes = {
+        "not_catalogued": ["99"],
+        "no_genre": ["18"],
+        "too_few_ratings": ["14", "16", "010"],
+        "outranked": ["11", "17"],
+        "winner": ["10", "12", "13", "15"],
+    }
+    assert_rows(
+        ranking_outcomes(ratings, movies, min_reviews=1).select("outcome", "item_id"),
+        [(outcome, item) for outcome in outcomes for item in outcomes[outcome]],
+    )
+
+
+def test_a_lead_survives_one_rating_fewer_than_would_overturn_it(spark, movies):
+    def war_margin(attack):
+        stars = {"12": [5] * 6 + [1] * attack, "15": [4, 4]}
+        ratings = table(spark, "ratings", [("1", id_, s, 0) for id_ in stars for s in stars[id_]])
+        margins = winner_margins(ratings, movies.withColumn("war", F.lit(1)), min_reviews=1)
+        return margins.filter("genre = 'war'").first()
+
+    assert war_margin(0).ratings_to_overturn == 3
+    assert [war_margin(attack).item_id for attack in (2, 3)] == ["12", "15"]
+
+
 def test_the_genre_list_is_a_parameter(spark, ratings):
     movies = spark.createDataFrame([("12", "C", 1, 0)], ["id", "title", "silent", "epic"])
     winners = top_rated_by_genre(ratings, movies, 1, genres=["silent", "epic"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reelrank.catalog import sql_statements
 from reelrank.plans.quality.cleaning import run_clean_dataset
+from reelrank.plans.upkeep.history import catalogue_history
 from reelrank.plans.upkeep.monthly_table import (
     read_ratings_by_month,
     reload_month,
@@ -89,6 +90,18 @@ def test_a_late_edit_does_not_undo_a_deletion_even_after_compaction(spark, tmp_p
     )
 
 
+def test_the_history_at_an_instant_is_the_catalogue_as_it_was_then(spark, odd_dir, tmp_path):
+    movies, updates = read_tables(spark, odd_dir, "movies", "movie_updates")
+    instant = F.lit(utc(2025, 1, 1, 12))
+    catalogue = Catalogue(spark, str(tmp_path))
+    catalogue.load(movies)
+    catalogue.merge("until-then", updates.filter(F.col("changed_at") <= instant))
+
+    outside = (instant < F.col("valid_from")) | (instant >= F.col("valid_to"))
+    in_force = catalogue_history(movies, updates).filter(~outside.eqNullSafe(True))
+    assert_rows(in_force.select(movies.columns), catalogue.read().select(movies.columns))
+
+
 def test_a_refresh_counts_no_rating_twice_despite_stops(spark, odd_dir, tmp_path, monkeypatch):
     ratings, feed, movies = read_tables(spark, odd_dir, "ratings", "rating_feed", "movies")
     ranking = IncrementalRanking(spark, str(tmp_path))
