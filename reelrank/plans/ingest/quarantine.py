@@ -7,7 +7,7 @@ from reelrank.functions.ratings import is_on_scale
 from reelrank.functions.text import is_blank
 from reelrank.schemas import RATINGS
 from reelrank.scratch import materialize, new_folder
-from reelrank.sources.delimited import TAB_SEPARATED, with_rating_time
+from reelrank.sources.delimited import TAB_SEPARATED, parse_line, with_rating_time
 from reelrank.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def judge_rating_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.filter(~is_blank(F.col("line")))
-        .withColumn("fields", F.from_csv("line", layout, options))
+        .withColumn("fields", parse_line(F.col("line"), layout, options))
         .withColumns(
             {
                 "user_id": fields.user_id,

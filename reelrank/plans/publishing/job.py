@@ -11,7 +11,7 @@ from reelrank.schemas import MIN_REVIEWS, MOVIES_FILE, PRECISION, RATINGS_FILE,
 from reelrank.scratch import new_folder
 from reelrank.session import get_session
 from reelrank.sinks.delimited import write_scored_movies
-from reelrank.sources.delimited import PIPE_SEPARATED, read_movies, read_ratings
+from reelrank.sources.delimited import ENCODINGS, PIPE_SEPARATED, read_movies, read_ratings
 
 PREVIEW_ROWS = 20
 
@@ -44,7 +44,7 @@ def main(argv: Sequence[str], spark: SparkSession | None = None) -> DataFrame:
         "--input-dir", required=True, help=f"folder with {RATINGS_FILE} and {MOVIES_FILE}"
     )
     parser.add_argument("--output-dir", required=True, help="folder to replace by the result")
-    parser.add_argument("--encoding", default="UTF-8", help="encoding of the movie file")
+    parser.add_argument("--encoding", choices=ENCODINGS, default="UTF-8", help="of the movie file")
     parser.add_argument("--preview", action="store_true", help=f"print {PREVIEW_ROWS} result rows")
     args = parser.parse_args(argv)
 

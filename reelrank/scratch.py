@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from reelrank.errors import ConfigurationError
+from reelrank.session import is_single_machine
 from reelrank.storage import hadoop_path
 
 # Storing a state costs about as much as a step, while planning slows down as steps pile up.
@@ -26,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
     return context.getCheckpointDir()

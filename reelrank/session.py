@@ -29,6 +29,11 @@ def get_session(app_name: str = "reelrank") -> SparkSession:
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply, for the length of a block, those `settings` that the session has not made itself."""

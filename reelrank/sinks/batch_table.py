@@ -23,6 +23,8 @@ Step = Callable[[DataFrame], DataFrame]
 # Changes are folded into a new snapshot once they amount to this share of the last one, which
 # keeps the cost of rewriting proportional to the data that came in.
 COMPACTION_SHARE = 0.1
+# However small they are, no more batches than about this are left for readers to open.
+MOST_PENDING_BATCHES = 1024
 
 _BATCH_NAME = r"[A-Za-z0-9_-]+"
 _FOLDER_NAME = re.compile(rf"([0-9]+)\.(snapshot|changes)\.({_BATCH_NAME})\.[0-9a-f]+")
@@ -157,6 +159,8 @@ class BatchTable:
         snapshot, changes = self._live()
         if len(changes) % self.compact_every:
             return False
+        if len(changes) >= MOST_PENDING_BATCHES:
+            return True
         return self._size(changes) >= COMPACTION_SHARE * self._size(snapshot)
 
     def _size(self, commits: list[_Commit]) -> int:

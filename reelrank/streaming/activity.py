@@ -4,7 +4,7 @@ Only timely ratings take part, which bounds how far back a new rating can reach.
 stored as they change, so the latest hours, windows and sessions show without waiting to close.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import DAY, HOUR, period_start, to_instant
@@ -189,10 +189,10 @@ class RatingSessions(FeedJob):
         )
 
     @staticmethod
-    def _timeline():
+    def _timeline() -> WindowSpec:
         return Window.partitionBy("user_id").orderBy("first_second", F.desc("count_rating"))
 
-    def _latest_end_before(self):
+    def _latest_end_before(self) -> Column:
         earlier = self._timeline().rowsBetween(Window.unboundedPreceding, -1)
         return F.max("last_second").over(earlier)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.operators.batches import DEFAULT_BATCH_COUNT, time_batches
 from reelrank.schemas import RATING_FEED
-from reelrank.session import preferring
+from reelrank.session import is_single_machine, preferring
 from reelrank.sinks.landing import land_if_absent
 
 # A backlog of files is worked off in batches of at most this size.
@@ -90,8 +90,12 @@ class FeedJob(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self._on_batch)
         )
+        settings = dict(STREAM_DEFAULTS)
+        if is_single_machine(self.spark):
+            # Every partition gets a state store, and Spark's default of 200 suits only a cluster.
+            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
         # A query copies the session's settings as it starts.
-        with preferring(self.spark, STREAM_DEFAULTS):
+        with preferring(self.spark, settings):
             return triggered(writer, interval).start()
 
     def catch_up(self, inbox: str) -> Self:

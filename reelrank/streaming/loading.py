@@ -8,7 +8,7 @@ from reelrank.plans.ingest.deliveries import delivered_lines, delivery_of, write
 from reelrank.schemas import RATINGS, RATINGS_FILE
 from reelrank.scratch import new_folder
 from reelrank.session import listing_by_core
-from reelrank.sources.delimited import TAB_SEPARATED, with_rating_time
+from reelrank.sources.delimited import TAB_SEPARATED, parse_records, with_rating_time
 from reelrank.sources.tables import read_table
 from reelrank.streaming.feed import BYTES_PER_BATCH, triggered
 
@@ -29,11 +29,12 @@ def start_rating_load(
     The checkpoint records the files read and the table's log the files written, which together
     make every line arrive exactly once. A backlog is worked off in batches of bounded size.
     """
-    lines = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch).csv(
-        store_dir, RATINGS, recursiveFileLookup=True, pathGlobFilter=RATINGS_FILE, **TAB_SEPARATED
+    files = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch).text(
+        store_dir, recursiveFileLookup=True, pathGlobFilter=RATINGS_FILE
     )
-    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    typed = with_rating_time(lines.select(delivery_of(folder).alias("delivery_id"), "*"))
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    lines = files.select(delivery_of(folder).alias("delivery_id"), "value")
+    typed = with_rating_time(parse_records(lines, RATINGS, TAB_SEPARATED))
     writer = typed.writeStream.format("parquet").option("checkpointLocation", f"{path}/checkpoint")
     return triggered(writer, interval).start(f"{path}/ratings")
 

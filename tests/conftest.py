@@ -6,6 +6,19 @@ from pyspark.sql import SparkSession
 from reelrank.sources.tables import TABLE_SCHEMAS
 from tests.odd_tables import OddTables, write_table
 
+# Thousands of jobs on a few rows each spend their time on setting up and compiling. These cut
+# that short without changing any plan.
+FOR_TINY_TABLES = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,11 +26,7 @@ def spark():
         # A failed task is tried a second time, as it would be on a cluster.
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
-        # The tables are tiny, and a small heap that is reused beats a large one that is paged in.
-        .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
-        .config("spark.buffer.pageSize", "1m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=FOR_TINY_TABLES)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and off the full hour, to catch any reliance on the session's time zone.

@@ -83,6 +83,7 @@ def test_every_rating_line_is_ignored_accepted_or_rejected(spark, tmp_path):
         "1\t2\t3": "field_count",
         "1\t2\t3\t4\t": "field_count",
         "\x0c": "field_count",
+        "1\t" * 50_000: "field_count",
         '""\t2\tx\tx': "missing_id",
         "1\t2\t3 \tx": "bad_rating",
         "1\t2\t6\tx": "off_scale",

@@ -141,6 +141,17 @@ class TestBatchTable:
         assert_rows(early, [("a", 1)])
         assert_rows(sums.read(version=2), [("a", 2), ("b", 1)])
 
+    def test_small_changes_wait_for_compaction_until_they_are_many(
+        self, spark, sums, rows, monkeypatch
+    ):
+        monkeypatch.setattr("reelrank.sinks.batch_table.MOST_PENDING_BATCHES", 6)
+        sums.replace("start", spark.range(100_000).selectExpr("string(id) key", "id amount"))
+        compacted = []
+        for batch in range(6):
+            sums.add(batch, rows(a=1))
+            compacted.append(bool(sums.superseded_folders()))
+        assert compacted == [False] * 5 + [True]
+
     def test_rejects_names_that_are_not_safe_in_a_path(self, sums, rows):
         with pytest.raises(ValueError):
             sums.add("../elsewhere", rows(a=1))
