@@ -151,7 +151,7 @@ class ThresholdAlerts(FeedJob):
             "item_id string, rating_id bigint, received_at timestamp, rating int, "
             "base_count bigint, base_sum bigint",
             key=["item_id"],
-            merge=self._up_to_threshold,
+            merge=lambda ratings: self._needed(self._first(ratings)),
         )
         self.alerts = BatchTable(
             spark,
@@ -168,12 +168,8 @@ class ThresholdAlerts(FeedJob):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.base.replace("history", rating_totals(self.ratings.filter(is_counted()), "item_id"))
         base = self.base.read().toDF("item_id", "base_count", "base_sum")
-        below_threshold = (
-            skew_join(rows, base, "item_id", "left")
-            .fillna(0, ["base_count", "base_sum"])
-            .filter(F.col("base_count") < self.min_reviews)
-        )
-        self.first_ratings.add(batch_id, self._up_to_threshold(below_threshold))
+        first = self._first(rows).join(base, "item_id", "left")
+        self.first_ratings.add(batch_id, self._needed(first.fillna(0, ["base_count", "base_sum"])))
 
         touched = self.first_ratings.read_batch(batch_id)
         reached = (
@@ -198,8 +194,10 @@ class ThresholdAlerts(FeedJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _up_to_threshold(self, ratings: DataFrame) -> DataFrame:
-        first = first_rows(ratings.distinct(), ["item_id"], self._ARRIVAL, self.min_reviews)
+    def _first(self, ratings: DataFrame) -> DataFrame:
+        return first_rows(ratings.distinct(), ["item_id"], self._ARRIVAL, self.min_reviews)
+
+    def _needed(self, first: DataFrame) -> DataFrame:
         is_needed = F.col("base_count") + F.col("position") <= self.min_reviews
         return first.filter(is_needed).drop("position")
 
