@@ -12,12 +12,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from reelrank.errors import ConfigurationError
-from reelrank.session import is_single_machine
+from reelrank.session import is_single_machine, preferring
 from reelrank.storage import hadoop_path
 
 # Storing a state costs about as much as a step, while planning slows down as steps pile up.
 STEPS_PER_SAVE = 3
 
+# Once a result is stored its shuffle files are dead, but by default they fill the executors' disks
+# until the next garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -58,6 +62,26 @@ def materialize_and_measure(
     return _measured(frame, lambda observed: materialize(observed, label), metrics)
 
 
+class Workspace:
+    """Stored steps of a job that are removed together when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for folder in self._folders:
+            _remove(self._spark, folder)
+
+    def store(self, frame: DataFrame, label: str) -> DataFrame:
+        """Like `materialize`, for a frame that is not read after the block."""
+        self._folders.append(new_folder(self._spark, label))
+        return _write_and_reopen(frame, self._folders[-1])
+
+
 class LoopState:
     """The state of an iterative job. Each saved step replaces the one this object saved before."""
 
@@ -71,10 +95,15 @@ class LoopState:
         previous, self._folder = self._folder, new_folder(spark, self._label)
         stored = _write_and_reopen(frame, self._folder)
         if previous:
-            files, location = hadoop_path(spark, previous)
-            files.delete(location, True)
+            _remove(spark, previous)
         return stored
 
+    def discard(self, spark: SparkSession) -> None:
+        """Remove the last state too, once nothing reads it any more."""
+        if self._folder:
+            _remove(spark, self._folder)
+        self._folder = None
+
     def save_and_measure(self, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
         """Like `save`, and evaluate some aggregates over the rows in the same pass."""
         return _measured(frame, self.save, metrics)
@@ -98,6 +127,12 @@ def _measured(
     return store(frame.observe(observation, *named)), Row(**observation.get)
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    files, location = hadoop_path(spark, folder)
+    files.delete(location, True)
+
+
 def _write_and_reopen(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+    with preferring(frame.sparkSession, _DROP_SHUFFLE_FILES):
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
