@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 CHUNK_BYTES = 512 << 10
 
 Batches = Iterator[pa.RecordBatch]
+Lists = tuple[np.ndarray, np.ndarray]
 
 
 def map_batches(
@@ -29,19 +30,32 @@ def map_chunks(
     frame: DataFrame,
     function: Callable[[pa.RecordBatch], dict],
     schema: pa.Schema,
-    sized_by: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Call `function` on about `chunk_bytes` of whole rows at a time; it returns named columns."""
+    """Call `function` on rows with about `chunk_bytes` of `text` at a time, for named columns."""
 
     def over_chunks(batches: Batches) -> Batches:
         for batch in batches:
-            for rows in chunk_slices(batch[sized_by], chunk_bytes):
+            for rows in chunk_slices(batch["text"], chunk_bytes):
                 yield pa.RecordBatch.from_pydict(function(batch[rows]), schema)
 
     return map_batches(frame, over_chunks, schema)
 
 
+def whole_groups(batches: Batches, key: str) -> Batches:
+    """Cut batches that are sorted by the number `key` anew, so that no key spans two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or held and held[-1][key][-1].as_py() != keys[0]:
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def chunk_slices(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Cut non-null texts or binaries into runs of about `chunk_bytes`, never within a value."""
     chunks = bounds_of(pc.binary_length(values).to_numpy())[:-1] // chunk_bytes
@@ -68,14 +82,26 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def take_lists(
-    values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def take_lists(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> Lists:
     """The values and bounds of the `chosen` lists."""
     lengths = np.diff(bounds)[chosen]
     return values[ranges(bounds[chosen], lengths)], bounds_of(lengths)
 
 
+def substitute(outer: Lists, inner: Lists) -> Lists:
+    """The `outer` lists with each of their values replaced by the `inner` list of that number."""
+    values, bounds = from_binary(to_binary(*inner).take(outer[0]), inner[0].dtype)
+    return values, bounds[outer[1]]
+
+
+def interleave(is_first: np.ndarray, first: Lists, second: Lists) -> Lists:
+    """Lists taken in turn from `first` where `is_first` holds, and from `second` elsewhere."""
+    values = np.concatenate([first[0], second[0]])
+    bounds = np.concatenate([first[1], first[1][-1] + second[1][1:]])
+    places = np.where(is_first, np.cumsum(is_first), is_first.sum() + np.cumsum(~is_first))
+    return take_lists(values, bounds, places - 1)
+
+
 def list_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sum of each list, 0 for an empty one."""
     sums = np.zeros(len(bounds) - 1, dtype)
@@ -113,7 +139,7 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
-def from_binary(column: pa.Array, dtype: np.dtype = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(column: pa.Array, dtype: np.dtype = np.uint8) -> Lists:
     """The values and bounds of a non-null text or binary column, without a copy of the values."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()

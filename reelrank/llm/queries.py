@@ -3,13 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import quality
-from reelrank.llm.corpus import read_documents, read_pages
+from reelrank.llm import bpe, de_bruijn, quality, suffix_array
+from reelrank.llm.bpe_model import BpeModel
+from reelrank.llm.corpus import document_id, keyed, read_documents, read_pages, single_spaced
 from reelrank.llm.fingerprints import edit_sensitivity
+from reelrank.llm.jaccard_join import similarity_classes
 from reelrank.llm.licences import scan_licences
+from reelrank.llm.packing import cut_pieces, pack_pieces
+from reelrank.llm.passages import cut_spans
+from reelrank.llm.suffix_tree import fit_suffix_tree
 from reelrank.llm.warc import read_warc, resolve_revisits, write_warc
 from reelrank.scratch import new_folder
 
+FOLDS, HELD_OUT_FOLD = 7, 2
+
+
+def run_suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a language model from six sevenths of the documents, and score all of them.
+
+    A null id has no fold, so it is not held out.
+    """
+    documents = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    tree = fit_suffix_tree(documents.filter(~held_out))
+    return tree.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def run_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document through a lexicon of the corpus, decode it again and digest both."""
+    documents, model = read_documents(spark, data_dir), BpeModel.load()
+    encoded = bpe.encode(documents, model, bpe.compile_lexicon(documents, model))
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("token_ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
+def run_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    pieces = cut_pieces(bpe.encode(read_documents(spark, data_dir), BpeModel.load()))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
 
 def run_warc_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -29,6 +73,13 @@ def run_licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licences(read_documents(spark, data_dir))
 
 
+def run_suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that stand earlier too."""
+    documents = read_documents(spark, data_dir)
+    cut = cut_spans(keyed(documents, document_id()), suffix_array.repeated_spans(documents))
+    return cut.select("doc_id", "n_words", "n_removed", "removed_spans", "text")
+
+
 def run_quality_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -65,3 +116,17 @@ def run_fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def run_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents that it is alike to."""
+    classes = similarity_classes(read_documents(spark, data_dir))
+    return classes.select("doc_id", "class_id", "n_links")
+
+
+def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 20 words that start earlier too."""
+    documents = read_documents(spark, data_dir)
+    cut = cut_spans(keyed(documents, document_id()), de_bruijn.repeated_spans(documents))
+    kept_sha256 = F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", kept_sha256)
