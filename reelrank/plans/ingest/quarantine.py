@@ -1,45 +1,27 @@
 """The strict way to load ratings: a line is loaded whole or set aside with a reason."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_on_scale
-from reelrank.functions.text import is_blank
 from reelrank.schemas import RATINGS
 from reelrank.scratch import materialize, new_folder
-from reelrank.sources.delimited import TAB_SEPARATED, parse_line, with_rating_time
+from reelrank.sources.delimited import TAB, typed_fields, with_fields, with_rating_time
 from reelrank.sources.tables import read_table
 
 
-def _integer(text: Column, data_type: str) -> Column:
-    """Digits with an optional sign that fit the type. A cast alone would accept padding."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(data_type))
-
-
 def judge_rating_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields and the first `reason` to reject each non-blank line, if any."""
-    # With every field declared as text, only a wrong field count can make a record corrupt.
-    layout = ", ".join(f"{name} string" for name in [*RATINGS.names, "miscounted"])
-    options = {**TAB_SEPARATED, "columnNameOfCorruptRecord": "miscounted"}
-    fields = F.col("fields")
     reason = (
-        F.when(fields.miscounted.isNotNull(), "field_count")
-        .when(fields.user_id.isNull() | fields.item_id.isNull(), "missing_id")
+        F.when(F.size("fields") != len(RATINGS), "field_count")
+        .when(F.col("user_id").isNull() | F.col("item_id").isNull(), "missing_id")
         .when(F.col("rating").isNull(), "bad_rating")
         .when(~is_on_scale(), "off_scale")
         .when(F.col("timestamp").isNull(), "bad_timestamp")
     )
     return (
-        lines.filter(~is_blank(F.col("line")))
-        .withColumn("fields", parse_line(F.col("line"), layout, options))
-        .withColumns(
-            {
-                "user_id": fields.user_id,
-                "item_id": fields.item_id,
-                "rating": _integer(fields.rating, "int"),
-                "timestamp": _integer(fields.timestamp, "long"),
-            }
-        )
+        with_fields(lines, F.col("line"), TAB)
+        .select("*", *typed_fields(F.col("fields"), RATINGS))
         .withColumn("reason", reason)
         .drop("fields")
     )

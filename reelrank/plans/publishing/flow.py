@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.errors import OutputNotReadyError
 from reelrank.plans.ingest.deliveries import LINE_TABLES
 from reelrank.plans.publishing.export import read_exported_lines
-from reelrank.plans.publishing.folders import merged_parts
+from reelrank.plans.publishing.folders import MERGE_ORDER, merged_parts
 from reelrank.plans.publishing.job import top_movies_job
 from reelrank.schemas import MIN_REVIEWS, PRECISION
 from reelrank.scratch import new_folder
@@ -23,7 +23,7 @@ from reelrank.session import get_session
 from reelrank.sinks.delimited import write_lines
 from reelrank.sinks.landing import land_if_absent
 from reelrank.sinks.named_files import write_named_files
-from reelrank.sources.folders import read_part_files
+from reelrank.sources.folders import read_data_files
 from reelrank.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -47,12 +47,12 @@ def land_inputs(spark: SparkSession, read_source: SourceReader, store_dir: str)
 
 def publish(spark: SparkSession, working_dir: str, published_file: str) -> None:
     """Replace `published_file`, in one step, by the working folder's parts under one header."""
-    files = read_part_files(spark, working_dir)
+    files = read_data_files(spark, working_dir).filter(F.col("folder") == "")
     if not files.inputFiles():
         raise OutputNotReadyError(f"{working_dir} holds no .csv file")
     folder, name = posixpath.split(published_file)
     parts = merged_parts(files).withColumn("path", F.lit(name))
-    write_named_files(parts, folder or ".", ["file_name"])
+    write_named_files(parts, folder or ".", MERGE_ORDER)
     log.info("published %s", published_file)
 
 

@@ -11,7 +11,7 @@ from reelrank.schemas import MIN_REVIEWS, MOVIES_FILE, PRECISION, RATINGS_FILE,
 from reelrank.scratch import new_folder
 from reelrank.session import get_session
 from reelrank.sinks.delimited import write_scored_movies
-from reelrank.sources.delimited import ENCODINGS, PIPE_SEPARATED, read_movies, read_ratings
+from reelrank.sources.delimited import ENCODINGS, PIPE, read_movies, read_ratings
 
 PREVIEW_ROWS = 20
 
@@ -32,7 +32,7 @@ def top_movies_job(
     movies = read_movies(spark, f"{input_dir}/{MOVIES_FILE}", encoding=encoding)
     winners = top_rated_by_genre(ratings, movies, min_reviews, precision)
     write_scored_movies(winners, output_dir, precision)
-    return spark.read.csv(output_dir, SCORED_MOVIES, header=True, **PIPE_SEPARATED)
+    return spark.read.csv(output_dir, SCORED_MOVIES, header=True, sep=PIPE)
 
 
 def main(argv: Sequence[str], spark: SparkSession | None = None) -> DataFrame:

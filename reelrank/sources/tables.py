@@ -27,9 +27,14 @@ TABLE_SCHEMAS: dict[str, StructType | str] = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, be it a single Parquet file or a folder of them."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,15 +1,18 @@
 """Loading rating files as they are delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.plans.ingest.deliveries import delivered_lines, delivery_of, write_deliveries
+from reelrank.operators.joins import skew_join
+from reelrank.plans.ingest.deliveries import delivery_of
 from reelrank.schemas import RATINGS, RATINGS_FILE
 from reelrank.scratch import new_folder
 from reelrank.session import listing_by_core
-from reelrank.sources.delimited import TAB_SEPARATED, parse_records, with_rating_time
+from reelrank.sources.delimited import TAB, parse_records, with_rating_time
+from reelrank.sources.folders import list_data_files
 from reelrank.sources.tables import read_table
+from reelrank.storage import complete_subfolders
 from reelrank.streaming.feed import BYTES_PER_BATCH, triggered
 
 LOADED_RATINGS = (
@@ -23,6 +26,7 @@ def start_rating_load(
     path: str,
     interval: str | None = None,
     max_bytes_per_batch: int = BYTES_PER_BATCH,
+    file_pattern: str = RATINGS_FILE,
 ) -> StreamingQuery:
     """Append the lines of each new rating file in the store's delivery folders to a table.
 
@@ -30,15 +34,30 @@ def start_rating_load(
     make every line arrive exactly once. A backlog is worked off in batches of bounded size.
     """
     files = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch).text(
-        store_dir, recursiveFileLookup=True, pathGlobFilter=RATINGS_FILE
+        store_dir, recursiveFileLookup=True, pathGlobFilter=file_pattern
     )
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    lines = files.select(delivery_of(folder).alias("delivery_id"), "value")
-    typed = with_rating_time(parse_records(lines, RATINGS, TAB_SEPARATED))
+    lines = files.select(_delivery_holding("_metadata.file_path"), "value")
+    typed = with_rating_time(parse_records(lines, RATINGS, TAB))
     writer = typed.writeStream.format("parquet").option("checkpointLocation", f"{path}/checkpoint")
     return triggered(writer, interval).start(f"{path}/ratings")
 
 
+def stage_deliveries(lines: DataFrame, inbox: str) -> None:
+    """Write the deliveries that `inbox` lacks into a new folder of it, each as part files."""
+    spark = lines.sparkSession
+    earlier = complete_subfolders(spark, inbox)
+    if earlier:
+        is_finished = F.split_part("path", F.lit("/"), F.lit(-3)).isin(earlier)
+        staged = list_data_files(spark, inbox).filter(is_finished).select(_delivery_holding("path"))
+        lines = skew_join(lines, staged, "delivery_id", "left_anti")
+    parts = lines.select("delivery_id", "line").hint("rebalance", "delivery_id")
+    parts.write.partitionBy("delivery_id").mode("overwrite").text(f"{inbox}/{len(earlier)}")
+
+
+def _delivery_holding(path: str) -> Column:
+    return delivery_of(F.split_part(path, F.lit("/"), F.lit(-2))).alias("delivery_id")
+
+
 def read_loaded_ratings(spark: SparkSession, path: str) -> DataFrame:
     """The table that `start_rating_load` fills."""
     return spark.read.schema(LOADED_RATINGS).parquet(f"{path}/ratings")
@@ -59,8 +78,7 @@ def run_stream_load_ratings(
 ) -> DataFrame:
     """Load the delivered rating files as a stream, each line once, and total them by delivery."""
     path = output_dir or new_folder(spark, "rating-load")
-    lines = delivered_lines({RATINGS_FILE: read_table(spark, data_dir, "rating_lines")})
-    write_deliveries(lines, f"{path}/inbox")
+    stage_deliveries(read_table(spark, data_dir, "rating_lines"), f"{path}/inbox")
     with listing_by_core(spark):
-        start_rating_load(spark, f"{path}/inbox", path).awaitTermination()
+        start_rating_load(spark, f"{path}/inbox", path, file_pattern="part-*").awaitTermination()
     return delivery_summary(read_loaded_ratings(spark, path))

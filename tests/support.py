@@ -2,6 +2,8 @@
 
 import datetime
 import math
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -108,6 +110,19 @@ def final_plan(frame):
     return plan_of(frame)
 
 
+@contextmanager
+def task_totals(spark):
+    """Rows that the tasks of a block read, wrote and shuffled, filled in when the block ends."""
+    context = spark.sparkContext._jsc.sc()
+    totals, first_stage = Counter(), context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        for name in ("inputRecords", "outputRecords", "shuffleWriteRecords", "shuffleWriteBytes"):
+            totals[name] += getattr(stage, name)()
+
+
 def files_under(folder):
     """Relative path to content of the files under a local folder, checksum files left out."""
     files = (path for path in Path(folder).rglob("*") if path.is_file() and path.suffix != ".crc")

@@ -126,7 +126,9 @@ def test_consolidation_writes_one_file_per_folder_and_reports_failures(spark, tm
     )
 
 
-def test_the_consolidate_command_merges_what_spark_wrote(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [2, 1 << 20])
+def test_the_consolidate_command_merges_what_spark_wrote(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr("reelrank.sources.folders.PIECE_BYTES", piece_bytes)
     arguments = [f"--work-dir={tmp_path}/work", f"--output-dir={tmp_path}/out"]
     spark.range(4, numPartitions=3).write.csv(f"{tmp_path}/work/run", header=True)
     (tmp_path / "work" / "run" / "_SUCCESS").unlink()
