@@ -6,10 +6,14 @@ finished. A stopped write is invisible, a repeated batch is recognised by its na
 that was read earlier keeps showing the state it was read in. A table has one writer at a time.
 """
 
+import math
 import re
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,23 +31,30 @@ COMPACTION_SHARE = 0.1
 MOST_PENDING_BATCHES = 1024
 
 _BATCH_NAME = r"[A-Za-z0-9_-]+"
-_FOLDER_NAME = re.compile(rf"([0-9]+)\.(snapshot|changes)\.({_BATCH_NAME})\.[0-9a-f]+")
+_FOLDER_NAME = re.compile(rf"([0-9]+)\.(snapshot|changes|bundle)\.({_BATCH_NAME})\.[0-9a-f]+")
 
 
 class _Commit(NamedTuple):
     version: int
-    is_snapshot: bool
+    kind: str
     batch: str
     folder: str
 
+    @property
+    def span(self) -> int:
+        """How many versions, up to its own, this folder stands for."""
+        return self.version - int(self.batch.split("-")[1]) + 1 if self.kind == "bundle" else 1
+
 
 @dataclass(frozen=True)
 class BatchTable:
     """The table stored at `path`: its latest snapshot and the batches of changes after it.
 
-    Without `merge`, batches are simply appended. With it, all stored rows of a `key` that has
-    changes are passed through `merge`, which must give the same result however its input was
-    split up or merged before. Rows of other keys are never regrouped.
+    Without `merge`, batches are simply appended. Every `compact_every` of them are bundled into
+    one folder, and so are as many bundles in turn, so a read opens few folders however old the
+    table is. With `merge`, all stored rows of a `key` that has changes are passed through it,
+    and it must give the same result however its input was split up or merged before. Rows of
+    other keys are never regrouped.
     """
 
     spark: SparkSession
@@ -56,7 +67,11 @@ class BatchTable:
 
     def add(self, batch: str | int, changes: DataFrame) -> None:
         """Take in a batch of changes, unless one of that name is in already."""
-        if self._commit("changes", batch, changes) and self._is_compaction_due():
+        if not self._commit("changes", batch, changes):
+            return
+        if not self.merge:
+            self._bundle()
+        elif self._is_compaction_due():
             self.compact()
 
     def replace(self, batch: str | int, rows: DataFrame) -> None:
@@ -94,21 +109,20 @@ class BatchTable:
 
     def batches(self) -> list[str]:
         """The names of all batches taken in, oldest first."""
-        return [commit.batch for commit in self._commits()]
+        return [commit.batch for commit in self._commits() if commit.kind != "bundle"]
 
     def version(self) -> int:
         """A number that grows with every write; 0 for a table that was never written."""
         return max((commit.version for commit in self._commits()), default=0)
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than the latest snapshot, for a retention policy to expire.
+        """Folders whose rows a later snapshot or bundle holds, for a retention policy to expire.
 
         Their marker files are the record of which batches were taken in, and must be kept for
         as long as those batches could be sent again.
         """
-        snapshot, _ = self._live()
-        oldest_live = snapshot[0].version if snapshot else 0
-        return [commit.folder for commit in self._commits() if commit.version < oldest_live]
+        live = set(chain(*self._live()))
+        return [commit.folder for commit in self._commits() if commit not in live]
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return (self.merge(rows) if self.merge else rows).select(self._struct().names)
@@ -136,26 +150,32 @@ class BatchTable:
     def _find_commits(self, prefix: str) -> list[_Commit]:
         names = map(_FOLDER_NAME.fullmatch, complete_subfolders(self.spark, self.path, prefix))
         return [
-            _Commit(int(name[1]), name[2] == "snapshot", name[3], f"{self.path}/{name[0]}")
+            _Commit(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}")
             for name in names
             if name
         ]
 
     def _live(self, version: int | None = None) -> tuple[list[_Commit], list[_Commit]]:
         """The latest snapshot, if there is one, and the changes that came after it."""
-        snapshot, changes = [], []
-        for commit in self._commits():
-            if version is not None and commit.version > version:
-                break
-            if commit.is_snapshot:
-                snapshot, changes = [commit], []
-            else:
-                changes.append(commit)
-        return snapshot, changes
+        commits, changes = self._commits(), []
+        version = math.inf if version is None else version
+        while place := bisect_right(commits, version, key=attrgetter("version")):
+            commit = commits[place - 1]
+            if commit.kind == "snapshot":
+                return [commit], changes[::-1]
+            changes.append(commit)
+            version = commit.version - commit.span
+        return [], changes[::-1]
+
+    def _bundle(self) -> None:
+        """Rewrite the newest folders as one, for as long as enough of them are of a kind."""
+        while len(newest := self._live()[1][-self.compact_every :]) == self.compact_every:
+            if newest[0].span > newest[-1].span:
+                return
+            first = newest[0].version - newest[0].span + 1
+            self._commit("bundle", f"versions-{first}-{newest[-1].version}", self._scan(newest))
 
     def _is_compaction_due(self) -> bool:
-        if not self.merge:
-            return False
         snapshot, changes = self._live()
         if len(changes) % self.compact_every:
             return False

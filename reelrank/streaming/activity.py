@@ -1,20 +1,14 @@
 """Hourly totals, trending charts and sessions, by the time that the ratings carry.
 
-Only timely ratings take part, which bounds how far back a new rating can reach. Results are
-stored as they change, so the latest hours, windows and sessions show without waiting to close.
+Only ratings that reached the site in time take part, in whatever order they are passed on. Results
+are stored as they change, so the latest hours, windows and sessions show without waiting to close.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import DAY, HOUR, period_start, to_instant
-from reelrank.functions.ratings import (
-    MAX_SECONDS_EARLY,
-    MAX_SECONDS_LATE,
-    average_rating,
-    is_counted,
-    is_timely,
-)
+from reelrank.functions.ratings import average_rating, is_counted, is_timely
 from reelrank.operators.genres import item_genres
 from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import first_rows, keep_greatest
@@ -35,7 +29,7 @@ class HourlyGenreRatings(FeedJob):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, movies: DataFrame, max_disorder: int | None = DAY
+        self, spark: SparkSession, path: str, movies: DataFrame, max_disorder: int | None = None
     ):
         super().__init__(spark, path, max_disorder)
         self.movies = movies
@@ -64,9 +58,9 @@ class HourlyGenreRatings(FeedJob):
 class TrendingMovies(FeedJob):
     """Keeps `charts` of the most-rated movies in windows that start at every UTC midnight.
 
-    Spark's state holds the totals of the windows that a timely rating can still reach. Counts
-    only grow, so a movie can enter a chart only in a batch that rates it, and each batch need
-    store no more than its own leaders.
+    `totals` holds a count and a sum per movie and day, so no window ever closes. Counts only
+    grow, so a movie can enter a chart only in a batch that rates it. A batch therefore adds up
+    the windows around its own days for its own movies, and stores just their leaders.
     """
 
     def __init__(
@@ -75,10 +69,17 @@ class TrendingMovies(FeedJob):
         path: str,
         window_days: int = 7,
         chart_size: int = 10,
-        max_disorder: int | None = DAY,
+        max_disorder: int | None = None,
     ):
         super().__init__(spark, path, max_disorder)
         self.window_days, self.chart_size = window_days, chart_size
+        self.totals = BatchTable(
+            spark,
+            f"{path}/totals",
+            "day bigint, item_id string, count_rating bigint, rating_sum bigint",
+            key=["day", "item_id"],
+            merge=lambda totals: add_totals(totals, "day", "item_id"),
+        )
         self.charts = BatchTable(
             spark,
             f"{path}/charts",
@@ -91,19 +92,28 @@ class TrendingMovies(FeedJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        timely = feed.filter(is_timely() & is_counted())
-        ratings = self.without_copies(
-            timely.withColumn("rated_at", to_instant(F.col("timestamp"))),
-            clock="rated_at",
-            clock_spread=MAX_SECONDS_LATE + MAX_SECONDS_EARLY,
-        )
-        window = F.window("rated_at", f"{self.window_days} days", "1 day")
-        return rating_totals(ratings, window, "item_id").select(
-            F.col("window.start").alias("window_start"), "item_id", "count_rating", average_rating()
-        )
+        ratings = self.without_copies(feed.filter(is_timely() & is_counted()))
+        day = period_start(F.col("timestamp"), DAY).alias("day")
+        return ratings.select(day, "item_id", "rating")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.charts.add(batch_id, self._leaders(rows))
+        self.totals.add(batch_id, rating_totals(rows, "day", "item_id"))
+        rated, day = self.totals.read_batch(batch_id), F.col("day")
+        first, last = rated.agg(F.min(day), F.max(day)).first()
+        reach = (self.window_days - 1) * DAY
+        nearby = day.between(first - reach, last + reach)
+        daily = self.totals.read_subset(
+            lambda stored: stored.filter(nearby).join(rated, "item_id", "left_semi")
+        )
+        in_windows = daily.withColumn("start", F.explode(F.sequence(day - reach, day, F.lit(DAY))))
+        changed = in_windows.filter(F.col("start").between(first - reach, last))
+        entries = add_totals(changed, "start", "item_id").select(
+            to_instant(F.col("start")).alias("window_start"),
+            "item_id",
+            "count_rating",
+            average_rating(),
+        )
+        self.charts.add(batch_id, self._leaders(entries))
 
     def result(self) -> DataFrame:
         return self.charts.read()
@@ -126,7 +136,7 @@ class RatingSessions(FeedJob):
         spark: SparkSession,
         path: str,
         gap_seconds: int = SESSION_GAP_SECONDS,
-        max_disorder: int | None = DAY,
+        max_disorder: int | None = None,
     ):
         super().__init__(spark, path, max_disorder)
         self.gap_seconds = gap_seconds

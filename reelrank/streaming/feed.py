@@ -45,10 +45,10 @@ def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWrite
 class FeedJob(ABC):
     """A job that takes each rating of the feed once and keeps tables under `path` up to date.
 
-    The feed delivers at least once, and a copy carries the `received_at` of its original.
-    `max_disorder` is how many seconds behind the newest `received_at` an original may still
-    turn up. Ids are then remembered only that long, and anything older is taken for a copy.
-    With None, all ids are remembered and any order of arrival gives the same result.
+    The feed delivers at least once, and a copy carries the `received_at` of its original. By
+    default all ids are remembered and any order of arrival gives the same result. Only a source
+    that guarantees how many seconds an original can lag behind the newest `received_at` should
+    pass that as `max_disorder`: ids are then forgotten, and anything older is taken for a copy.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_disorder: int | None):
@@ -68,19 +68,13 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """What the job's tables say after the batches so far."""
 
-    def without_copies(
-        self, feed: DataFrame, clock: str = "received_at", clock_spread: int = 0
-    ) -> DataFrame:
-        """Each `rating_id` once, with a watermark on `clock` if disorder is bounded.
-
-        `clock_spread` is how many seconds apart the clocks of two ratings can be that arrived
-        together.
-        """
+    def without_copies(self, feed: DataFrame) -> DataFrame:
+        """Each `rating_id` once, with a watermark if disorder is bounded."""
         if self.max_disorder is None:
             return feed.dropDuplicates(["rating_id"])
         # Spark drops a row that lies exactly on the watermark, hence the extra second.
-        delay = self.max_disorder + clock_spread + 1
-        return feed.withWatermark(clock, f"{delay} seconds").dropDuplicates(["rating_id", clock])
+        bounded = feed.withWatermark("received_at", f"{self.max_disorder + 1} seconds")
+        return bounded.dropDuplicates(["rating_id", "received_at"])
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on a stream with the feed's columns, from any source."""

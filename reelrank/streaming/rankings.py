@@ -1,19 +1,26 @@
 """Averages, winners and threshold alerts that follow the live feed."""
 
+from collections.abc import Iterator
+from functools import cached_property
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from reelrank.functions.ratings import average_rating, is_counted, is_valid
+from reelrank.operators.genres import genre_rows
 from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import best_rated, first_rows, keep_greatest
 from reelrank.operators.totals import rating_totals
-from reelrank.plans.ranking.top_movies import match_catalogue
-from reelrank.schemas import MIN_REVIEWS, PRECISION, RATINGS
-from reelrank.scratch import new_folder
+from reelrank.schemas import MIN_REVIEWS, PRECISION
+from reelrank.scratch import materialize, new_folder
 from reelrank.sinks.batch_table import BatchTable
 from reelrank.sources.tables import read_table, read_tables
 from reelrank.streaming.feed import FeedJob
 
+_STANDING = "is_dated boolean, timestamp bigint, rating_id bigint, rating int"
+
 
 class LiveTopMovies(FeedJob):
     """Keeps `winners`, each genre's best-rated movies by the feed's ratings, up to date.
@@ -52,7 +59,8 @@ class LiveTopMovies(FeedJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.contenders.add(batch_id, rows)
-        matches = match_catalogue(self.contenders.read().select("*", average_rating()), self.movies)
+        averages = self.contenders.read().select("*", average_rating())
+        matches = skew_join(self._catalogue, averages, "item_id")
         rounded = F.round("avg_rating", self.precision)
         winners = best_rated(matches, "genre").withColumn("avg_rating", rounded)
         self.winners.replace(batch_id, winners)
@@ -60,27 +68,44 @@ class LiveTopMovies(FeedJob):
     def result(self) -> DataFrame:
         return self.winners.read()
 
+    @cached_property
+    def _catalogue(self) -> DataFrame:
+        rows = genre_rows(self.movies, ["id", "title"]).withColumnRenamed("id", "item_id")
+        return materialize(rows, "catalogue-genres")
+
+
+def _replace_standing(
+    pair: tuple[str, str], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Keep the pair's greatest `_STANDING`, and tell what that adds to the movie's totals."""
+    before = standing = tuple(state.getOption or ())
+    received = 0
+    for ratings in arrivals:
+        standing = max(standing, *(tuple(row[len(pair) :]) for row in ratings.values.tolist()))
+        received += len(ratings)
+    state.update(standing)
+    yield pd.DataFrame(
+        {
+            "item_id": [pair[1]],
+            "rater_count": [0 if before else 1],
+            "rating_sum": [standing[-1] - (before[-1] if before else 0)],
+            "received_count": [received],
+        }
+    )
+
 
 class CurrentAverages(FeedJob):
     """Keeps movie `averages` in which a user's newer rating replaces their earlier one.
 
-    `current` holds each user's standing rating of each movie: the greatest timestamp, null
-    lowest, then the greatest `rating_id`. A batch looks up only the pairs that it touches,
-    takes their old ratings out of the movie's totals and puts the new ones in.
+    Spark's state holds each user's standing rating of each movie: the greatest timestamp, null
+    lowest, then the greatest `rating_id`. A batch looks up only the pairs that it touches and
+    passes on how they change their movie's totals, so its cost does not grow with the history.
     """
 
-    _PAIR = ("user_id", "item_id")
     _TOTALS = ("rater_count", "rating_sum", "received_count")
 
     def __init__(self, spark: SparkSession, path: str, max_disorder: int | None = None):
         super().__init__(spark, path, max_disorder)
-        self.current = BatchTable(
-            spark,
-            f"{path}/current",
-            f"{RATINGS.toDDL()}, rating_id bigint",
-            key=self._PAIR,
-            merge=self._standing,
-        )
         self.averages = BatchTable(
             spark,
             f"{path}/averages",
@@ -90,27 +115,24 @@ class CurrentAverages(FeedJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return self.without_copies(feed.filter(is_valid())).select(*RATINGS.names, "rating_id")
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        known = self.current.read_subset(
-            lambda stored: skew_join(stored, rows, self._PAIR, "left_semi")
-        )
-        is_new, version = F.col("is_new"), F.struct("timestamp", "rating_id", "rating")
-        before, after = F.max(F.when(~is_new, version)).rating, F.max(version).rating
-        changes = (
-            known.withColumn("is_new", F.lit(False))
-            .unionByName(rows.withColumn("is_new", F.lit(True)))
-            .groupBy(*self._PAIR)
-            .agg(
-                before.isNull().cast("int").alias("rater_count"),
-                (after - F.zeroifnull(before)).alias("rating_sum"),
-                F.count_if(is_new).alias("received_count"),
+        return (
+            self.without_copies(feed.filter(is_valid()))
+            .select(
+                "user_id",
+                "item_id",
+                F.col("timestamp").isNotNull().alias("is_dated"),
+                F.zeroifnull("timestamp").alias("timestamp"),
+                "rating_id",
+                "rating",
+            )
+            .groupBy("user_id", "item_id")
+            .applyInPandasWithState(
+                _replace_standing, self.averages.schema, _STANDING, "update", "NoTimeout"
             )
         )
-        # In this order: the changes can be worked out only while `current` lacks the batch.
-        self.averages.add(batch_id, self._summed(changes))
-        self.current.add(batch_id, rows)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.averages.add(batch_id, self._summed(rows))
 
     def result(self) -> DataFrame:
         return self.averages.read().select(
@@ -120,9 +142,6 @@ class CurrentAverages(FeedJob):
             (F.col("received_count") - F.col("rater_count")).alias("replaced_count"),
         )
 
-    def _standing(self, ratings: DataFrame) -> DataFrame:
-        return keep_greatest(ratings, self._PAIR, ["timestamp", "rating_id"])
-
     def _summed(self, totals: DataFrame) -> DataFrame:
         return totals.groupBy("item_id").agg(*(F.sum(name).alias(name) for name in self._TOTALS))
 
@@ -132,7 +151,7 @@ class ThresholdAlerts(FeedJob):
 
     Only a movie's first `min_reviews` feed ratings can matter. `first_ratings` keeps just
     these, which also weeds out copies, so the job needs no memory of the other ids. Should an
-    earlier rating turn up after an alert, the alert is corrected rather than repeated.
+    earlier rating turn up after an alert, a row marked `is_correction` takes the alert's place.
     """
 
     _ARRIVAL = ("received_at", "rating_id")
@@ -157,7 +176,7 @@ class ThresholdAlerts(FeedJob):
             spark,
             f"{path}/alerts",
             "item_id string, base_count bigint, rating_id bigint, reached_at timestamp, "
-            "avg_rating double",
+            "avg_rating double, is_correction boolean",
             key=["item_id"],
             merge=self._earliest,
         )
@@ -189,10 +208,16 @@ class ThresholdAlerts(FeedJob):
                 ((F.col("base_sum") + F.col("feed_sum")) / self.min_reviews).alias("avg_rating"),
             )
         )
-        self.alerts.add(batch_id, reached.join(self.alerts.read(), "rating_id", "left_anti"))
+        announced = self.alerts.read().select("item_id", F.col("rating_id").alias("announced_id"))
+        news = (
+            reached.join(announced, "item_id", "left")
+            .filter(~F.col("rating_id").eqNullSafe(F.col("announced_id")))
+            .withColumn("is_correction", F.col("announced_id").isNotNull())
+        )
+        self.alerts.add(batch_id, news)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("is_correction")
 
     def _first(self, ratings: DataFrame) -> DataFrame:
         return first_rows(ratings.distinct(), ["item_id"], self._ARRIVAL, self.min_reviews)

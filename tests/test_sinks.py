@@ -152,6 +152,17 @@ class TestBatchTable:
             compacted.append(bool(sums.superseded_folders()))
         assert compacted == [False] * 5 + [True]
 
+    def test_appended_batches_are_bundled_so_that_a_read_opens_few(self, spark, tmp_path, rows):
+        def log():
+            return BatchTable(spark, str(tmp_path), self.SCHEMA, compact_every=3)
+
+        for batch in [*range(13), 0]:
+            log().add(batch, rows(a=batch).coalesce(1))
+        assert_rows(log().read(), [("a", batch) for batch in range(13)])
+        assert len({file.rpartition("/")[0] for file in log().read().inputFiles()}) == 3
+        assert log().batches() == [str(batch) for batch in range(13)]
+        assert_rows(log().read(version=2), [("a", 0), ("a", 1)])
+
     def test_rejects_names_that_are_not_safe_in_a_path(self, sums, rows):
         with pytest.raises(ValueError):
             sums.add("../elsewhere", rows(a=1))

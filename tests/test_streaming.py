@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from reelrank.catalog import sql_statements
 from reelrank.operators.batches import time_batches
 from reelrank.sinks.batch_table import BatchTable
-from reelrank.sources.tables import read_table
+from reelrank.sources.tables import read_table, read_tables
 from reelrank.streaming import follow
 from reelrank.streaming.activity import RatingSessions
 from reelrank.streaming.feed import read_feed
-from reelrank.streaming.loading import read_loaded_ratings
-from reelrank.streaming.rankings import LiveTopMovies, ThresholdAlerts
-from tests.support import Stopped, assert_matches_sql, assert_rows, table, utc
+from reelrank.streaming.loading import read_loaded_ratings, run_stream_load_ratings
+from reelrank.streaming.rankings import CurrentAverages, LiveTopMovies, ThresholdAlerts
+from tests.support import Stopped, assert_matches_sql, assert_rows, table, task_totals, utc
 
 
 @pytest.fixture
@@ -27,11 +27,9 @@ def deliver(rows, inbox):
     rows.write.parquet(inbox, mode="append")
 
 
-def make_job(spark, name, data_dir, path, max_disorder):
+def make_job(spark, name, data_dir, path, **options):
     job_class, static_tables = follow.FEED_JOBS[name]
-    job = job_class(spark, str(path), *(read_table(spark, data_dir, t) for t in static_tables))
-    job.max_disorder = max_disorder
-    return job
+    return job_class(spark, str(path), *read_tables(spark, data_dir, *static_tables), **options)
 
 
 @pytest.mark.parametrize("name", follow.FEED_JOBS)
@@ -39,7 +37,9 @@ def test_any_order_of_arrival_and_a_stop_within_a_batch(
     spark, odd_dir, tmp_path, inbox, monkeypatch, name
 ):
     def catch_up():
-        return make_job(spark, name, odd_dir, tmp_path, max_disorder=None).catch_up(inbox)
+        folders = [f"--inbox={inbox}", f"--output-dir={tmp_path}", f"--data-dir={odd_dir}"]
+        follow.main([name, *folders], spark)
+        return make_job(spark, name, odd_dir, tmp_path)
 
     def add_and_stop(*args, add=BatchTable.add):
         add(*args)
@@ -116,7 +116,7 @@ def test_the_follow_command_works_off_an_inbox(spark, odd_dir, tmp_path, inbox):
         follow.main(arguments, spark)
     deliver(read_table(spark, odd_dir, "rating_feed"), inbox)
     follow.main([*arguments, f"--data-dir={odd_dir}"], spark)
-    winners = make_job(spark, name, odd_dir, tmp_path, max_disorder=None).result()
+    winners = make_job(spark, name, odd_dir, tmp_path).result()
     assert_matches_sql(winners, sql_statements()[name], odd_dir)
 
 
@@ -128,6 +128,43 @@ def test_each_alert_is_written_once(spark, odd_dir, tmp_path):
     assert written == ["near", "new"]
 
 
+def test_an_earlier_rating_corrects_an_alert(spark, tmp_path, inbox):
+    job = ThresholdAlerts(spark, str(tmp_path), table(spark, "ratings", []), min_reviews=1)
+    for day in (10, 2, 11):
+        deliver(table(spark, "rating_feed", [(day, "u", "m", 4, 0, utc(2025, 1, day))]), inbox)
+        job.catch_up(inbox)
+    batches = map(job.alerts.read_batch, job.alerts.batches())
+    written = [(row.rating_id, row.is_correction) for batch in batches for row in batch.collect()]
+    assert written == [(10, False), (2, True)]
+    assert_rows(job.result().select("rating_id"), [(2,)])
+
+
+def test_a_small_batch_touches_only_its_own_standing_ratings(spark, tmp_path, inbox):
+    def rate(first_id, users, stars):
+        rows = [(first_id + n, str(n), "m", stars, first_id, utc(2025, 1, 1)) for n in range(users)]
+        deliver(table(spark, "rating_feed", rows), inbox)
+
+    job = CurrentAverages(spark, str(tmp_path))
+    rate(0, users=500, stars=2)
+    job.catch_up(inbox)
+    rate(1000, users=1, stars=5)
+    with task_totals(spark) as totals:
+        job.catch_up(inbox)
+    assert totals["inputRecords"] < 50
+    assert_rows(job.result(), [("m", 500, 1003 / 500, 1)])
+
+
+def test_deliveries_are_staged_and_loaded_once(spark, tmp_path):
+    def totals_after(delivery):
+        lines = table(spark, "rating_lines", [(delivery, delivery, "a\tb\t3\t0")])
+        deliver(lines, f"{tmp_path}/rating_lines.parquet")
+        totals = run_stream_load_ratings(spark, str(tmp_path), f"{tmp_path}/load")
+        return totals.select("delivery_id", "row_count")
+
+    assert_rows(totals_after(1), [(1, 1)])
+    assert_rows(totals_after(-2), [(1, 1), (-2, 1)])
+
+
 def test_the_file_load_resumes_with_new_files_only(spark, tmp_path):
     def load_after(delivery, name, content):
         folder = tmp_path / "store" / f"delivery_id={delivery}"
