@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import average_rating, is_counted
-from reelrank.operators.batches import time_batches
 from reelrank.operators.genres import item_genres
 from reelrank.operators.ranking import best_rated
 from reelrank.operators.totals import add_totals, qualified, rating_totals
+from reelrank.plans.upkeep.arrivals import take_new_files
 from reelrank.schemas import MIN_REVIEWS
 from reelrank.scratch import new_folder
 from reelrank.sinks.batch_table import BatchTable
@@ -59,19 +59,20 @@ class IncrementalRanking:
                 self.totals.add(name, rating_totals(self.taken.read_batch(name), "item_id"))
 
     def publish(self, movies: DataFrame) -> None:
-        """Replace the published winners, if the totals have changed since they were ranked."""
+        """Replace the published winners by those of the present totals and catalogue."""
         entries = qualified(self.totals.read(), self.min_reviews).join(
             item_genres(movies), "item_id"
         )
-        self.winners.replace(self.totals.version(), best_rated(entries, "genre"))
+        name = f"{self.published_version() + 1}_from_{self.totals.version()}"
+        self.winners.replace(name, best_rated(entries, "genre"))
 
     def published_version(self) -> int:
-        """The version of the totals behind the published winners; 0 before any."""
-        return max(map(int, self.winners.batches()), default=0)
+        """The number of the latest publication; 0 before any."""
+        return self.winners.version()
 
     def changes_since(self, version: int) -> DataFrame:
         """Winners that were `kept`, `entered` or `left` since an earlier `published_version`."""
-        old = self.winners.read_batch(version).select("genre", "item_id", F.lit(True).alias("won"))
+        old = self.winners.read(version).select("genre", "item_id", F.lit(True).alias("won"))
         new = self.winners.read().select("genre", "item_id", F.lit(True).alias("wins"))
         change = (
             F.when(F.col("won") & F.col("wins"), "kept")
@@ -86,20 +87,21 @@ class IncrementalRanking:
         )
 
     def _averages(self, version: int, name: str) -> DataFrame:
-        return self.totals.read(version).select("item_id", average_rating().alias(name))
+        ranked = int(self.winners.batches()[version - 1].rpartition("_")[2]) if version else 0
+        return self.totals.read(ranked).select("item_id", average_rating().alias(name))
 
 
 def run_refresh_top_movies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take the feed into the stored totals, republish the winners and report what changed."""
-    ratings, feed, movies = read_tables(spark, data_dir, "ratings", "rating_feed", "movies")
-    ranking = IncrementalRanking(spark, output_dir or new_folder(spark, "ranking"))
+    """Take the feed's new files into the totals, republish the winners and report what changed."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    path = output_dir or new_folder(spark, "ranking")
+    ranking = IncrementalRanking(spark, path)
     if not ranking.published_version():
         ranking.load(ratings)
         ranking.publish(movies)
     before = ranking.published_version()
-    for name, batch in time_batches(feed, "received_at").items():
-        ranking.take_in(name, batch)
+    take_new_files(spark, data_dir, "rating_feed", "received_at", f"{path}/files", ranking.take_in)
     ranking.publish(movies)
     return ranking.changes_since(before)

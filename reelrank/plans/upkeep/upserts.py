@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import flagged_genres, is_valid
-from reelrank.operators.batches import time_batches
 from reelrank.operators.ranking import keep_greatest
+from reelrank.plans.upkeep.arrivals import take_new_files
 from reelrank.schemas import MOVIE_FIELDS, RATINGS
 from reelrank.scratch import new_folder
 from reelrank.sinks.batch_table import BatchTable
-from reelrank.sources.tables import TABLE_SCHEMAS, read_tables
+from reelrank.sources.tables import TABLE_SCHEMAS, read_table
 
 INITIAL_LOAD = "initial"
 
@@ -83,23 +83,21 @@ class Catalogue:
 def run_upsert_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed, batch by batch, into the table of each user's latest ratings."""
-    ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
-    current = CurrentRatings(spark, output_dir or new_folder(spark, "current-ratings"))
-    current.load(ratings)
-    for name, batch in time_batches(feed, "received_at").items():
-        current.merge(name, batch)
+    """Merge the feed's new files, batch by batch, into the table of each user's latest ratings."""
+    path = output_dir or new_folder(spark, "current-ratings")
+    current = CurrentRatings(spark, path)
+    current.load(read_table(spark, data_dir, "ratings"))
+    take_new_files(spark, data_dir, "rating_feed", "received_at", f"{path}/files", current.merge)
     return current.read()
 
 
 def run_upsert_movies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply inserts, edits and deletions, batch by batch, to the stored catalogue."""
-    movies, updates = read_tables(spark, data_dir, "movies", "movie_updates")
-    catalogue = Catalogue(spark, output_dir or new_folder(spark, "catalogue"))
-    catalogue.load(movies)
-    for name, batch in time_batches(updates, "changed_at").items():
-        catalogue.merge(name, batch)
+    """Apply new inserts, edits and deletions, batch by batch, to the stored catalogue."""
+    path = output_dir or new_folder(spark, "catalogue")
+    catalogue = Catalogue(spark, path)
+    catalogue.load(read_table(spark, data_dir, "movies"))
+    take_new_files(spark, data_dir, "movie_updates", "changed_at", f"{path}/files", catalogue.merge)
     genres = F.array_join(flagged_genres(), ",").alias("genres")
     return catalogue.read().select(*MOVIE_FIELDS, genres, "update_id")

@@ -13,7 +13,12 @@ from reelrank.plans.upkeep.monthly_table import (
     write_ratings_by_month,
 )
 from reelrank.plans.upkeep.refresh import IncrementalRanking, run_refresh_top_movies
-from reelrank.plans.upkeep.upserts import Catalogue, CurrentRatings
+from reelrank.plans.upkeep.upserts import (
+    Catalogue,
+    CurrentRatings,
+    run_upsert_movies,
+    run_upsert_ratings,
+)
 from reelrank.sinks.batch_table import BatchTable
 from reelrank.sources.tables import read_tables
 from tests.support import (
@@ -26,6 +31,7 @@ from tests.support import (
     seconds,
     stop,
     table,
+    task_totals,
     utc,
 )
 
@@ -128,6 +134,54 @@ def test_a_refresh_without_new_ratings_keeps_every_winner(spark, tiny_dir, tmp_p
     assert_rows(second, unchanged)
 
 
+@pytest.fixture
+def append(spark, tmp_path):
+    """Add one file to a table in the test's folder."""
+
+    def add_file(name, rows, mode="append"):
+        table(spark, name, rows).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet", mode)
+
+    add_file("movies", [movie("1", "One", "war"), movie("2", "Two", "war")])
+    add_file("ratings", [(str(n), item, 4, 0) for n in range(50) for item in "12"])
+    feed = [(n, str(n), "1", 4, n, utc(2025, 1, 10 + n % 9)) for n in range(1, 1000)]
+    add_file("rating_feed", feed)
+    add_file("movie_updates", [(n, at, False, *movie(user, "Old")) for n, user, *_, at in feed])
+    return add_file
+
+
+LATE_RATING = ("rating_feed", (0, "late", "2", 5, 0, utc(2025, 1, 1)))
+LATE_UPDATE = ("movie_updates", (0, utc(2025, 1, 1), False, *movie("late", "New")))
+
+
+@pytest.mark.parametrize(
+    "job, late_row, its_effect",
+    [
+        (run_upsert_ratings, LATE_RATING, "user_id = 'late'"),
+        (run_upsert_movies, LATE_UPDATE, "id = 'late'"),
+        (run_refresh_top_movies, LATE_RATING, "item_id = '1' AND change = 'left'"),
+    ],
+)
+def test_a_rerun_reads_and_stores_only_the_new_file(
+    spark, tmp_path, append, job, late_row, its_effect
+):
+    def run():
+        return job(spark, str(tmp_path), f"{tmp_path}/state")
+
+    assert run().filter(its_effect).count() == 0
+    append(late_row[0], [late_row[1]])
+    with task_totals(spark) as totals:
+        result = run()
+    assert 0 < totals["outputRecords"] < 10 and totals["inputRecords"] < 100
+    assert result.filter(its_effect).count() == 1
+
+
+def test_a_changed_catalogue_alone_republishes_the_winners(spark, tmp_path, append):
+    run_refresh_top_movies(spark, str(tmp_path), f"{tmp_path}/state")
+    append("movies", [movie("2", "Two", "war")], mode="overwrite")
+    changes = run_refresh_top_movies(spark, str(tmp_path), f"{tmp_path}/state")
+    assert_rows(changes.select("item_id", "change"), [("1", "left"), ("2", "kept")])
+
+
 def test_the_clean_data_set_is_written_with_its_counts(spark, odd_dir, tmp_path):
     cleaned = run_clean_dataset(spark, odd_dir, str(tmp_path))
     numbered = cleaned.select("user_no", "item_no", "rating", "timestamp")
