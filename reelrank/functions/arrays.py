@@ -1,8 +1,12 @@
 """NumPy steps for the Arrow batches that a task works through."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class PairTotals(NamedTuple):
@@ -21,3 +25,25 @@ def total_by_pair(left: np.ndarray, right: np.ndarray, amounts: np.ndarray) -> P
     )
     sums = np.bincount(pair_of_amount, amounts).astype(np.float64, copy=False)
     return PairTotals(pairs >> 32, pairs & 0xFFFF_FFFF, counts, sums)
+
+
+def whole_groups(batches: Batches, key: str) -> Batches:
+    """Cut batches that are sorted by the number `key` anew, so that no key spans two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or held and held[-1][key][-1].as_py() != keys[0]:
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def first_of_groups(groups: np.ndarray, order: list[np.ndarray], n: int) -> np.ndarray:
+    """The indices of each group's first `n` rows by the columns `order`."""
+    rows = np.lexsort([*reversed(order), groups])
+    is_early = np.ones(len(rows), bool)
+    is_early[n:] = groups[rows[n:]] != groups[rows[: max(len(rows) - n, 0)]]
+    return rows[is_early]

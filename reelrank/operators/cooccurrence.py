@@ -9,27 +9,39 @@ reach the threshold become rows. Two kinds of hot keys get special care:
 * A heavy user, whose basket would cost its size squared, sends no stripes for a movie with fewer
   heavy raters than the threshold. Any pair of such a movie that reaches the threshold has an
   ordinary rater too and is found through them. What the heavy users add to the pairs so found is
-  then looked up, so nothing is approximated. The rest of a heavy basket is handled in slices.
+  then looked up, so nothing is approximated. The rest of a heavy basket travels in slices, once
+  to each task, and becomes stripes only there.
+
+For any other movie, one task sees all that adds to its pairs. Where only the nearest partners are
+wanted, that task passes on just the pairs that are among its best for one of their two ends.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import total_by_pair
+from reelrank.functions.arrays import Batches, first_of_groups, total_by_pair, whole_groups
 from reelrank.operators.joins import skew_join
+from reelrank.operators.ranking import first_rows
 from reelrank.operators.totals import count_by
 from reelrank.scratch import materialize, materialize_and_measure
 
-# The most movies of one user that are ever held in one row or handled by one task.
+# The most movies of one user that are ever held in one row.
 HEAVY_BASKET = 2_000
 STRIPES_PER_SHARD = 5_000
 
+# Similarities that agree to nine decimals are tied, whatever rounding error set them apart.
+_TIE_SCALE = 1e9
+_LANES_PER_TASK = 4
+
+_ENDS = ("item_id", "partner_id")
+_PAIR_COLUMNS = [*_ENDS, "common_users", "product_sum"]
 _PAIRS = "item_id string, partner_id string, common_users bigint, product_sum bigint"
+_TRAITS = ("norm", "is_candidate")
 
 
 def cooccurrences(
@@ -37,13 +49,15 @@ def cooccurrences(
     min_common: int,
     heavy_basket: int = HEAVY_BASKET,
     stripes_per_shard: int = STRIPES_PER_SHARD,
+    nearest: tuple[DataFrame, int] | None = None,
 ) -> DataFrame:
     """Each pair of items with at least `min_common` users, once.
 
     `links` has one row per `user_id` and `item_id` with an integer `value`, and is read several
     times. The result has `item_id`, `partner_id`, `common_users` and `product_sum`, the sum over
     those users of the product of their two values. All pairs follow one order of the items, in
-    which rare ones come first.
+    which rare ones come first. Given the `items` and `n` of `nearest_partners` as `nearest`,
+    pairs that cannot be in its result may be left out.
     """
     heavy_users, measured = materialize_and_measure(
         count_by(links, "user_id", "size")
@@ -53,24 +67,55 @@ def cooccurrences(
         users=F.count("*"),
     )
     marked = skew_join(links, heavy_users, "user_id", "left")
-    entries = skew_join(marked, _frequent_items(marked, min_common), "item_id").select(
-        "user_id", "slices", F.struct("is_shared", "reach", "item_id", "value").alias("entry")
+    items, fields = _frequent_items(marked, min_common), ["item_id", "value"]
+    traits, n = nearest or (None, None)
+    if nearest:
+        items, fields = items.join(traits, "item_id"), [*fields, *_TRAITS]
+
+    task_count = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane_count = task_count * _LANES_PER_TASK
+    shard = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("reach") / stripes_per_shard))
+    route = F.xxhash64("item_id", shard).alias("route")
+    lane = F.pmod(route, F.lit(lane_count)).alias("lane")
+    entries = skew_join(marked, materialize(items, "frequent-items"), "item_id").select(
+        "user_id", "slices", F.struct("is_shared", "reach", *fields, route, lane).alias("entry")
     )
-    stripes = _whole_basket_stripes(entries.filter(F.col("slices").isNull()))
+    stripes = _whole_basket_stripes(entries.filter(F.col("slices").isNull()), fields)
     if measured.users:
         heavy = materialize(entries.filter(F.col("slices").isNotNull()), "heavy-links")
-        stripes = stripes.union(_sliced_basket_stripes(heavy.filter("entry.is_shared")))
-        pairs = _add_heavy_users(_sum_stripes(stripes, min_common, stripes_per_shard), heavy)
+        parcels = _sliced_baskets(heavy.filter("entry.is_shared"), lane_count)
+        sent = stripes.unionByName(parcels, allowMissingColumns=True)
+        # Slices are small for the work they cause, so the tasks must not be sized by their bytes.
+        stripes = _unpacked(sent.repartition(task_count, "lane"), fields)
+        pairs = _add_heavy_users(_sum_stripes(stripes, min_common, n), heavy)
     else:
-        pairs = _sum_stripes(stripes, min_common, stripes_per_shard)
+        pairs = _sum_stripes(stripes.repartition("lane"), min_common, n)
     return pairs.filter(F.col("common_users") >= min_common)
 
 
+def nearest_partners(
+    links: DataFrame, items: DataFrame, min_common: int, n: int, **limits: int
+) -> DataFrame:
+    """Each item's first `n` `cooccurrences` by `similarity` and then id, with their `position`.
+
+    `items` gives every `item_id` a positive `norm` and says if it `is_candidate` for a partner.
+    A pair's similarity is its `product_sum` over the product of its two norms.
+    """
+    items = items.select("item_id", *_TRAITS)
+    pairs = both_ways(cooccurrences(links, min_common, nearest=(items, n), **limits))
+    partners = items.filter("is_candidate").drop("is_candidate").toDF("partner_id", "partner_norm")
+    similarity = F.col("product_sum") / (F.col("norm") * F.col("partner_norm"))
+    scored = skew_join(skew_join(pairs, partners, "partner_id"), items, "item_id").select(
+        *_PAIR_COLUMNS, similarity.alias("similarity")
+    )
+    closest_first = [F.rint(F.col("similarity") * _TIE_SCALE).desc(), "partner_id"]
+    return first_rows(scored, ["item_id"], closest_first, n)
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each row once as it is and once with `item_id` and `partner_id` exchanged."""
-    ends = ("item_id", "partner_id")
-    others = [name for name in pairs.columns if name not in ends]
-    return pairs.select(F.stack(F.lit(2), *ends, *reversed(ends)).alias(*ends), *others)
+    others = [name for name in pairs.columns if name not in _ENDS]
+    return pairs.select(F.stack(F.lit(2), *_ENDS, *reversed(_ENDS)).alias(*_ENDS), *others)
 
 
 def _frequent_items(links: DataFrame, min_common: int) -> DataFrame:
@@ -85,76 +130,122 @@ def _frequent_items(links: DataFrame, min_common: int) -> DataFrame:
         is_shared.alias("is_shared"),
         F.when(is_shared, stripe_count).otherwise(F.count("*")).alias("reach"),
     )
-    return materialize(items.filter(F.col("reach") >= min_common), "frequent-items")
+    return items.filter(F.col("reach") >= min_common)
 
 
-def _whole_basket_stripes(entries: DataFrame) -> DataFrame:
+def _whole_basket_stripes(entries: DataFrame, fields: list[str]) -> DataFrame:
+    """Each `entry` with the lists of the `fields` of its later `partners`."""
+    later = (F.slice(name, F.col("index") + 2, F.size(name)).alias(name) for name in fields)
     # Nothing combines before this shuffle, so the lists are built only after it.
     baskets = entries.repartition("user_id").groupBy("user_id")
     return (
         baskets.agg(F.sort_array(F.collect_list("entry")).alias("basket"))
-        .select("user_id", "basket", "basket.item_id", "basket.value")
-        .select("user_id", F.posexplode("basket").alias("index", "entry"), "item_id", "value")
-        .select(
-            "user_id",
-            "entry",
-            F.slice("item_id", F.col("index") + 2, F.size("item_id")).alias("partners"),
-            F.slice("value", F.col("index") + 2, F.size("value")).alias("partner_values"),
-        )
+        .select("basket", *(f"basket.{name}" for name in fields))
+        .select(F.posexplode("basket").alias("index", "entry"), *fields)
+        .select("entry.lane", "entry", F.struct(*later).alias("partners"))
     )
 
 
-def _sliced_basket_stripes(entries: DataFrame) -> DataFrame:
+def _sliced_baskets(entries: DataFrame, lane_count: int) -> DataFrame:
+    """Each slice of a `basket` with the user's entries in each lane, its `senders`."""
     own_slice = F.pmod(F.xxhash64("entry.item_id"), "slices").alias("slice")
     slices = entries.groupBy("user_id", own_slice).agg(F.collect_list("entry").alias("basket"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    # The rows are small for the work they cause, so the tasks must not be sized by their bytes.
-    task_count = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    # However large the basket, a row's senders stay about as few as the entries of a slice.
+    share = F.floor(own_slice / lane_count)
     return (
-        entries.select("user_id", "entry", every_slice)
-        .repartition(task_count, "user_id", "slice")
+        entries.groupBy("user_id", "slices", "entry.lane", share)
+        .agg(F.collect_list("entry").alias("senders"))
+        .withColumn("slice", every_slice)
         .join(slices, ["user_id", "slice"])
-        .withColumn("later", F.filter("basket", lambda other: other > F.col("entry")))
-        .select("user_id", "entry", "later.item_id", "later.value")
+        .select("lane", "senders", "basket")
     )
 
 
-def _sum_stripes(stripes: DataFrame, min_common: int, stripes_per_shard: int) -> DataFrame:
-    shards = F.ceil(F.col("reach") / stripes_per_shard)
+def _unpacked(sent: DataFrame, fields: list[str]) -> DataFrame:
+    later = F.struct(*(F.col("later")[name].alias(name) for name in fields))
     return (
-        stripes.select("entry.*", "partners", "partner_values", "user_id")
-        .repartition("item_id", F.pmod(F.xxhash64("user_id"), shards))
-        .drop("user_id")
-        .sortWithinPartitions("item_id")
-        .mapInArrow(partial(_sum_batches, min_common), _PAIRS)
-        .groupBy("item_id", "partner_id")
+        sent.withColumn("sender", F.explode_outer("senders"))
+        .withColumn("later", F.filter("basket", lambda other: other > F.col("sender")))
+        .select(
+            F.coalesce("entry", "sender").alias("entry"),
+            F.coalesce("partners", later).alias("partners"),
+        )
+    )
+
+
+def _sum_stripes(stripes: DataFrame, min_common: int, n: int | None) -> DataFrame:
+    return (
+        stripes.select("entry.*", "partners")
+        .sortWithinPartitions("route")
+        .mapInArrow(partial(_sum_batches, min_common, n), _PAIRS)
+        .groupBy(*_ENDS)
         .agg(F.sum("common_users").alias("common_users"), F.sum("product_sum").alias("product_sum"))
     )
 
 
-def _sum_batches(min_common: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total each batch's pairs, and drop those that the item's other stripes could not save."""
-    for stripes in batches:
-        items = stripes["item_id"].dictionary_encode()
-        partners = stripes["partners"].flatten().dictionary_encode()
-        item_of_stripe = items.indices.to_numpy()
-        elsewhere = np.zeros(len(items.dictionary), np.int64)
-        elsewhere[item_of_stripe] = stripes["reach"].to_numpy()
-        elsewhere -= np.bincount(item_of_stripe)
-
-        stripe = stripes["partners"].value_parent_indices().to_numpy()
-        values = stripes["value"].to_numpy().astype(np.int64)[stripe]
-        products = values * stripes["partner_values"].flatten().to_numpy()
-        pairs = total_by_pair(item_of_stripe[stripe], partners.indices.to_numpy(), products)
-        kept = np.flatnonzero(pairs.counts + elsewhere[pairs.left] >= min_common)
-        yield pa.record_batch(
-            {
-                "item_id": items.dictionary.take(pairs.left[kept]),
-                "partner_id": partners.dictionary.take(pairs.right[kept]),
-                "common_users": pairs.counts[kept],
-                "product_sum": pairs.sums[kept].astype(np.int64),
-            }
-        )
+def _sum_batches(min_common: int, n: int | None, batches: Batches) -> Batches:
+    """Pass on the pairs; given `n`, hold the complete ones back and thin them out as they grow."""
+    held, thinned_size = [], 0
+    for stripes in whole_groups(batches, "route"):
+        pairs, is_complete = _pair_totals(stripes, min_common)
+        if n is not None:
+            held.append(pairs.filter(is_complete))
+            pairs = pairs.filter(~is_complete)
+            if sum(map(len, held)) > 2 * thinned_size:
+                held = [_contenders(pa.concat_batches(held), n)]
+                thinned_size = len(held[0])
+        yield pairs.select(_PAIR_COLUMNS)
+    if held:
+        yield _contenders(pa.concat_batches(held), n).select(_PAIR_COLUMNS)
+
+
+def _pair_totals(stripes: pa.RecordBatch, min_common: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The pairs that the item's other stripes could still save, and if it has no others."""
+    listed = stripes["partners"]
+    stripe = listed.field("item_id").value_parent_indices().to_numpy()
+    items = stripes["item_id"].dictionary_encode()
+    partners = listed.field("item_id").flatten().dictionary_encode()
+
+    def by_code(ids: pa.DictionaryArray, values: pa.Array) -> np.ndarray:
+        table = np.zeros(len(ids.dictionary), values.type.to_pandas_dtype())
+        table[ids.indices.to_numpy()] = np.asarray(values)
+        return table
+
+    item_of_stripe = items.indices.to_numpy()
+    elsewhere = by_code(items, stripes["reach"]) - np.bincount(item_of_stripe)
+    values = stripes["value"].to_numpy().astype(np.int64)[stripe]
+    products = values * listed.field("value").flatten().to_numpy()
+    pairs = total_by_pair(item_of_stripe[stripe], partners.indices.to_numpy(), products)
+    kept = np.flatnonzero(pairs.counts + elsewhere[pairs.left] >= min_common)
+    left, right = pairs.left[kept], pairs.right[kept]
+    columns = {
+        "item_id": items.dictionary.take(left),
+        "partner_id": partners.dictionary.take(right),
+        "common_users": pairs.counts[kept],
+        "product_sum": pairs.sums[kept].astype(np.int64),
+    }
+    for name in filter(listed.type.names.__contains__, _TRAITS):
+        columns[f"item_{name}"] = by_code(items, stripes[name])[left]
+        columns[f"partner_{name}"] = by_code(partners, listed.field(name).flatten())[right]
+    return pa.record_batch(columns), elsewhere[left] == 0
+
+
+def _contenders(pairs: pa.RecordBatch, n: int) -> pa.RecordBatch:
+    """The pairs in which one end is among the other's `n` nearest candidates."""
+    norms = pairs["item_norm"].to_numpy() * pairs["partner_norm"].to_numpy()
+    distance = -np.rint(pairs["product_sum"].to_numpy() / norms * _TIE_SCALE)
+    ranks = {}
+    for end in ("item", "partner"):
+        ids = pairs[f"{end}_id"].dictionary_encode()
+        ranks[end] = pc.rank(ids.dictionary).take(ids.indices).to_numpy()
+
+    is_kept = np.zeros(len(pairs), bool)
+    for own, other in [("item", "partner"), ("partner", "item")]:
+        rows = np.flatnonzero(pairs[f"{other}_is_candidate"])
+        order = [distance[rows], ranks[other][rows]]
+        is_kept[rows[first_of_groups(ranks[own][rows], order, n)]] = True
+    return pairs.filter(is_kept)
 
 
 def _add_heavy_users(pairs: DataFrame, heavy: DataFrame) -> DataFrame:

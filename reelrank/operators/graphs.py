@@ -1,13 +1,14 @@
 """Iterative graph steps built from aggregates and joins; no node's edges are ever gathered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import broadcast_if_small, skew_join
 from reelrank.operators.totals import count_by
-from reelrank.scratch import LoopState, materialize
+from reelrank.scratch import LoopState
 
 _ROW_OVERHEAD_BYTES = 64
+_FILTER_BYTES = 32 << 10
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -55,21 +56,31 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def core_degrees(edges: DataFrame, min_degree: int) -> DataFrame:
     """Each `node` and its `degree` in the largest subgraph in which all have `min_degree`.
 
-    `edges` holds every distinct edge in both directions, as `node` and `neighbour`. It is
-    stored once. Each pass removes the nodes that have fallen short and subtracts only their
-    edges from the neighbours' degrees, so late passes shuffle next to nothing.
+    `edges` holds every distinct edge in both directions, as `node` and `neighbour`. Each pass
+    removes the nodes that have fallen short and subtracts only their edges from the neighbours'
+    degrees. Whenever a quarter of the stored edges have died, the others are stored anew in order
+    of `node`, so that a late pass, which removes few nodes, skips most of them.
     """
-    edges = materialize(edges, "edges")
-    state, is_short = LoopState("degrees"), F.col("degree") < min_degree
-    degrees = count_by(edges, "node", "degree")
+    state, edge_state = LoopState("degrees"), LoopState("edges")
+
+    def store(edges: DataFrame) -> tuple[DataFrame, Row]:
+        in_order = edges.repartitionByRange("node", "neighbour").sortWithinPartitions("node")
+        return edge_state.save_and_measure(in_order, size=F.count("*"))
+
+    edges, stored = edge_state.save_and_measure(edges, size=F.count("*"))
+    degrees, is_short = count_by(edges, "node", "degree"), F.col("degree") < min_degree
     node_bytes = _ROW_OVERHEAD_BYTES + F.octet_length(F.col("node").cast("string"))
-    short_bytes = F.sum(F.when(is_short, node_bytes))
     while True:
-        degrees, measured = state.save_and_measure(degrees, short_bytes=short_bytes)
+        degrees, measured = state.save_and_measure(
+            degrees, short_bytes=F.sum(F.when(is_short, node_bytes)), live_edges=F.sum("degree")
+        )
         if not measured.short_bytes:
             return degrees
-        short = broadcast_if_small(degrees.filter(is_short), measured.short_bytes)
-        lost = skew_join(edges, short, "node", "left_semi")
+        if measured.live_edges <= stored.size * 3 / 4:
+            for end in ("node", "neighbour"):
+                edges = skew_join(edges, degrees.select(F.col("node").alias(end)), end, "left_semi")
+            edges, stored = store(edges)
+        lost = _edges_of(edges, degrees.filter(is_short).select("node"), measured.short_bytes)
         # Nodes removed earlier only collect losses, and so fall to the last filter.
         degrees = (
             degrees.filter(~is_short)
@@ -78,3 +89,10 @@ def core_degrees(edges: DataFrame, min_degree: int) -> DataFrame:
             .agg(F.sum("degree").alias("degree"))
             .filter(F.col("degree") > 0)
         )
+
+
+def _edges_of(edges: DataFrame, nodes: DataFrame, measured_bytes: int) -> DataFrame:
+    """A few nodes become a filter, which reaches the files' statistics as no join does."""
+    if measured_bytes <= _FILTER_BYTES:
+        return edges.filter(F.col("node").isin([row.node for row in nodes.collect()]))
+    return skew_join(edges, broadcast_if_small(nodes, measured_bytes), "node", "left_semi")

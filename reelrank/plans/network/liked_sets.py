@@ -32,6 +32,7 @@ def liked_together_sets(ratings: DataFrame, min_fans: int = 20) -> DataFrame:
         )
         if not measured.size:
             break
+        fans = state.save(skew_join(fans, _parents(candidates), "items", "left_semi"))
         fans = state.save(_extend(fans, candidates))
         frequent = count_by(fans, "items", "fan_count").filter(F.col("fan_count") >= min_fans)
         levels.append(materialize(frequent, "liked-sets"))
@@ -67,6 +68,13 @@ def _candidates(sets: DataFrame) -> DataFrame:
     )
 
 
+def _parents(candidates: DataFrame) -> DataFrame:
+    """The only sets whose fans `_extend` needs."""
+    without_second_last = F.array_remove("items", F.element_at("items", -2))
+    parents = F.explode(F.array(_stem(), without_second_last))
+    return candidates.select(parents.alias("items")).distinct()
+
+
 def _extend(fans: DataFrame, candidates: DataFrame) -> DataFrame:
     """A candidate's fans are those of both its subsets that lack one of its last two movies."""
     extensions = _split_last(candidates.select("items")).withColumnRenamed("stem", "items")

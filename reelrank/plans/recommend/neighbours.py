@@ -3,18 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.cooccurrence import both_ways, cooccurrences
-from reelrank.operators.joins import skew_join
-from reelrank.operators.ranking import first_rows
+from reelrank.operators.cooccurrence import nearest_partners
 from reelrank.operators.totals import count_by, user_item_pairs
 from reelrank.operators.voting import best_voted, neighbour_ballots
 from reelrank.schemas import LIKED_RATING
 from reelrank.scratch import materialize
 from reelrank.sources.tables import read_table
 
-# Similarities that agree to this many decimals are tied, whatever rounding error set them apart.
-TIE_DECIMALS = 9
-
 
 def _best_ratings(ratings: DataFrame) -> DataFrame:
     value = F.col("best_rating").alias("value")
@@ -28,20 +23,14 @@ def similar_movies(ratings: DataFrame, n: int = 10, min_common_raters: int = 5)
     """
     values = _best_ratings(ratings)
     norms = values.groupBy("item_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
-    norms = materialize(norms, "norms")
-    pairs = skew_join(cooccurrences(values, min_common_raters), norms, "item_id")
-    scored = skew_join(pairs, norms.toDF("partner_id", "partner_norm"), "partner_id").select(
+    norms = materialize(norms, "norms").withColumn("is_candidate", F.lit(True))
+    return nearest_partners(values, norms, min_common_raters, n).select(
         "item_id",
-        "partner_id",
-        (F.col("product_sum") / (F.col("norm") * F.col("partner_norm"))).alias("similarity"),
+        "position",
+        F.col("partner_id").alias("similar_id"),
+        "similarity",
         F.col("common_users").alias("common_raters"),
     )
-    partners = both_ways(scored.withColumn("closeness", F.round("similarity", TIE_DECIMALS)))
-    return (
-        first_rows(partners, ["item_id"], [F.desc("closeness"), "partner_id"], n)
-        .withColumnRenamed("partner_id", "similar_id")
-        .select("item_id", "position", "similar_id", "similarity", "common_raters")
-    )
 
 
 def also_liked_recommendations(
@@ -54,10 +43,11 @@ def also_liked_recommendations(
     """
     rated = _best_ratings(ratings)
     is_liked = F.col("value") >= LIKED_RATING
-    pairs = cooccurrences(rated.filter(is_liked), min_weight)
-    partners = both_ways(pairs.withColumnRenamed("common_users", "weight"))
-    nearest = first_rows(partners, ["item_id"], [F.desc("weight"), "partner_id"], neighbour_count)
-    ballots = neighbour_ballots(rated, nearest, is_liked)
+    likes = rated.filter(is_liked).withColumn("value", F.lit(1))
+    movies = materialize(likes.select("item_id").distinct(), "liked-movies")
+    movies = movies.withColumns({"norm": F.lit(1.0), "is_candidate": F.lit(True)})
+    nearest = nearest_partners(likes, movies, min_weight, neighbour_count)
+    ballots = neighbour_ballots(rated, nearest.withColumn("weight", F.col("common_users")), is_liked)
     lists = best_voted(ballots, count_by(rated, "user_id", "basket_size"), n)
     return lists.withColumn("score", F.col("score").cast("long"))
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.cooccurrence import both_ways, cooccurrences
-from reelrank.operators.joins import skew_join
-from reelrank.operators.ranking import first_rows, number_rows
+from reelrank.operators.cooccurrence import nearest_partners
+from reelrank.operators.ranking import number_rows
 from reelrank.operators.totals import count_by, user_item_pairs
 from reelrank.operators.voting import best_voted, chart_ballots, neighbour_ballots
 from reelrank.plans.learning.splits import hold_out_latest
@@ -31,20 +30,18 @@ def recommend_movies(
     them with that conditional frequency.
     """
     raters = materialize(count_by(training, "item_id", "raters"), "raters")
-    candidates = raters.filter(F.col("raters") >= min_raters)
+    movies = raters.withColumns({"norm": F.lit(1.0), "is_candidate": F.col("raters") >= min_raters})
 
-    pairs = both_ways(cooccurrences(training.withColumn("value", F.lit(1)), MIN_COMMON_RATERS))
-    pairs = skew_join(pairs, candidates.toDF("partner_id", "raters"), "partner_id", "left_semi")
-    most_common = [F.desc("common_users"), "partner_id"]
+    links = training.withColumn("value", F.lit(1))
     neighbours = (
-        first_rows(pairs, ["item_id"], most_common, NEIGHBOUR_COUNT)
+        nearest_partners(links, movies, MIN_COMMON_RATERS, NEIGHBOUR_COUNT)
         .join(raters, "item_id")
         .withColumn("weight", F.col("common_users") / (F.col("raters") + SHRINKAGE))
     )
     learned = neighbour_ballots(training, neighbours, is_seed=F.lit(True))
 
     users = materialize(count_by(training, "user_id", "basket_size"), "users")
-    chart = number_rows(candidates, [], [F.desc("raters"), "item_id"], "place")
+    chart = number_rows(movies.filter("is_candidate"), [], [F.desc("raters"), "item_id"], "place")
     chart = chart.withColumn("weight", POPULARITY_WEIGHT / F.col("place"))
     return best_voted(learned.unionByName(chart_ballots(users, chart, n)), users, n)
 

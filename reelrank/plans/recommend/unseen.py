@@ -19,6 +19,8 @@ from reelrank.sources.tables import read_tables
 
 FIRST_PLACES = 62
 
+# Places count from 1, and each is a bit of one long.
+_MASK_PLACES = 63
 _PLACES_PER_PAGE = 1024
 _OFFER = ("user_id", "position", "genre", "item_id", "avg_rating")
 
@@ -31,6 +33,8 @@ def unseen_top_movies(
     first_places: int = FIRST_PLACES,
 ) -> DataFrame:
     """For each user, the `n` best-rated movies they have not rated in the genre they rate most."""
+    if not 1 <= first_places <= _MASK_PLACES:
+        raise ValueError(f"first_places must lie between 1 and {_MASK_PLACES}")
     genres = item_genres(movies)
     entries = item_averages(ratings, min_reviews).join(genres, "item_id")
     entries = entries.select("genre", "item_id", "avg_rating")

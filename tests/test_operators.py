@@ -2,6 +2,7 @@
 
 import datetime
 import itertools
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -11,14 +12,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.batches import time_batches
-from reelrank.operators.cooccurrence import both_ways, cooccurrences
+from reelrank.operators.cooccurrence import both_ways, cooccurrences, nearest_partners
 from reelrank.operators.graphs import component_roots, core_degrees
 from reelrank.operators.joins import as_of_join, broadcast_if_small, skew_join, tiled_pairs
 from reelrank.operators.link_graph import LinkGraph
 from reelrank.operators.ranking import number_rows, running_total
 from reelrank.operators.totals import count_by
 from reelrank.operators.voting import best_voted, chart_ballots, neighbour_ballots
-from tests.support import assert_rows, final_plan, utc
+from reelrank.plans.network import liked_sets
+from tests.support import assert_rows, final_plan, table, task_totals, utc
 
 LINKS = "user_id string, item_id string, value int"
 
@@ -138,6 +140,47 @@ def test_cooccurrences(spark, settings, min_common, heavy_basket, stripes_per_sh
     )
 
 
+@pytest.mark.parametrize(
+    "heavy_basket, stripes_per_shard, batch_rows", [(1000, 10**6, 9), (8, 10**6, 9), (8, 20, 10_000)]
+)
+def test_nearest_partners(spark, settings, heavy_basket, stripes_per_shard, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    rng, ids = random.Random(5), ["", "～", "\U0001f3ac", *map(str, range(57))]
+    sizes = [60, 55, 50, 30, *(rng.randrange(1, 8) for _ in range(60))]
+    baskets = [{item: rng.randint(1, 2) for item in rng.sample(ids, n)} for n in sizes]
+    traits = {item: (rng.choice([1.0, math.sqrt(2)]), rng.random() < 0.8) for item in ids}
+
+    expected = []
+    for item in ids:
+        partners = []
+        for other, (norm, is_candidate) in traits.items():
+            products = [own[item] * own[other] for own in baskets if {item, other} <= own.keys()]
+            if other != item and is_candidate and len(products) >= 3:
+                partners.append((-round(sum(products) / (traits[item][0] * norm), 9), other))
+        expected += [(item, at, other) for at, (_, other) in enumerate(sorted(partners)[:3], 1)]
+
+    items = [(item, *own) for item, own in traits.items()]
+    items = spark.createDataFrame(items, ["item_id", "norm", "is_candidate"])
+    limits = {"heavy_basket": heavy_basket, "stripes_per_shard": stripes_per_shard}
+    found = nearest_partners(links_of(spark, baskets), items, 3, 3, **limits)
+    assert_rows(found.select("item_id", "position", "partner_id"), expected)
+
+
+def test_twice_the_movies_that_heavy_accounts_share_shuffle_twice_as_much(spark):
+    def shuffled(movie_count):
+        movies = spark.range(movie_count).selectExpr("string(id) item_id")
+        links = movies.selectExpr("explode(sequence(1, 5)) user_id", "item_id", "1 value")
+        items = movies.selectExpr("*", "1d norm", "true is_candidate")
+        with task_totals(spark) as totals:
+            found = nearest_partners(links, items, 5, 3, heavy_basket=500).collect()
+        assert len(found) == 3 * movie_count
+        return totals
+
+    fewer, more = shuffled(1000), shuffled(2000)
+    for measure in ("shuffleWriteRecords", "shuffleWriteBytes"):
+        assert more[measure] < 2.3 * fewer[measure]
+
+
 def test_an_account_that_rated_everything_does_not_cost_its_square(spark):
     everything = spark.range(200_000).select(F.lit("bot"), F.col("id").cast("string"), F.lit(2))
     others = spark.createDataFrame([(user, item, 1) for user in "ab" for item in "12"], LINKS)
@@ -220,6 +263,31 @@ def test_core_degrees(spark, min_degree):
     assert_rows(core_degrees(edges, min_degree), [(n, len(neighbours[n] & core)) for n in core])
 
 
+def test_late_passes_of_the_core_do_not_read_the_dead_edges(spark):
+    leaves = [(0, leaf) for leaf in range(100, 5100)]
+    triangle_with_tail = [(0, 2), *itertools.pairwise(range(14))]
+    links = spark.createDataFrame(leaves + triangle_with_tail, "node int, neighbour int")
+    edges = links.union(links.select("neighbour", "node"))
+    with task_totals(spark) as totals:
+        core = core_degrees(edges, 2)
+    assert_rows(core, [(0, 2), (1, 2), (2, 2)])
+    # Reading all edges in each of the eleven passes would come to more than twice this.
+    assert totals["inputRecords"] < 6 * edges.count()
+
+
+def test_only_the_fans_that_larger_sets_need_are_extended(spark, monkeypatch):
+    def counted(fans, candidates, extend=liked_sets._extend):
+        extended.append(fans.count())
+        return extend(fans, candidates)
+
+    extended, groups = [], ["abc", "de", "fg", "hi"]
+    monkeypatch.setattr(liked_sets, "_extend", counted)
+    likes = [(f"{own}{n}", item, 5, 0) for own in groups for item in own for n in range(3)]
+    found = liked_sets.liked_together_sets(table(spark, "ratings", likes), min_fans=3)
+    assert {"".join(row.item_ids) for row in found.collect()} == {"ab", "ac", "bc", *groups}
+    assert extended == [len(likes), 2 * 3]
+
+
 def test_time_batches_are_consecutive_complete_and_renamed_when_the_log_grows(spark):
     log = spark.range(100).select("id", F.timestamp_micros(F.col("id") % 40 - 5).alias("at"))
     batches = time_batches(log, "at", 4)

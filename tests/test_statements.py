@@ -36,3 +36,8 @@ def test_on_empty_tables(spark, empty_dir, name):
 def test_offers_to_users_who_rated_all_of_a_charts_first_places(spark, odd_dir):
     offers = unseen_top_movies(*read_tables(spark, odd_dir, "ratings", "movies"), first_places=4)
     assert_matches_sql(offers, STATEMENTS["unseen_top_movies"], odd_dir)
+
+
+def test_more_first_places_than_a_mask_has_bits_are_refused(spark, odd_dir):
+    with pytest.raises(ValueError, match="first_places"):
+        unseen_top_movies(*read_tables(spark, odd_dir, "ratings", "movies"), first_places=64)
