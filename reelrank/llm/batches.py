@@ -42,20 +42,6 @@ def map_chunks(
     return map_batches(frame, over_chunks, schema)
 
 
-def whole_groups(batches: Batches, key: str) -> Batches:
-    """Cut batches that are sorted by the number `key` anew, so that no key spans two of them."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        keys = batch[key].to_numpy()
-        last = int(np.searchsorted(keys, keys[-1]))
-        if last or held and held[-1][key][-1].as_py() != keys[0]:
-            yield pa.concat_batches([*held, batch[:last]])
-            held = []
-        held.append(batch[last:])
-    if held:
-        yield pa.concat_batches(held)
-
-
 def chunk_slices(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Cut non-null texts or binaries into runs of about `chunk_bytes`, never within a value."""
     chunks = bounds_of(pc.binary_length(values).to_numpy())[:-1] // chunk_bytes

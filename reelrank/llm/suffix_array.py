@@ -15,14 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import (
-    Batches,
-    from_lists,
-    map_batches,
-    map_chunks,
-    owners,
-    whole_groups,
-)
+from reelrank.functions.arrays import whole_groups
+from reelrank.llm.batches import Batches, from_lists, map_batches, map_chunks, owners
 from reelrank.llm.corpus import KEY, SPACE, keyed
 from reelrank.llm.passages import SPANS, keys_of, later_copies, shared_anchors
 from reelrank.llm.words import Words
@@ -60,7 +54,8 @@ def repeated_spans(
         suffixes = map_chunks(skew_join(texts, anchors, KEY), _suffixes, _SUFFIXES)
         suffixes = steps.store(suffixes, "sparse-suffixes")
 
-        is_crowded = F.col("copies") > task_suffixes
+        echoes = suffixes.filter(F.col("context").isNull()).select(SPANS.names)
+        suffixes, is_crowded = suffixes.dropna(subset="context"), F.col("copies") > task_suffixes
         buckets = (
             suffixes.filter(~is_crowded)
             .repartition("anchor")
@@ -68,7 +63,7 @@ def repeated_spans(
         )
         matched = map_batches(buckets, partial(_match_buckets, min_words), SPANS)
         crowded = later_copies(_single_windows(suffixes.filter(is_crowded), min_words), "digest")
-        return materialize(matched.unionByName(crowded), "repeated-spans")
+        return materialize(matched.unionByName(crowded).unionByName(echoes), "repeated-spans")
 
 
 class _SortedContexts:
@@ -87,12 +82,21 @@ class _SortedContexts:
 
 
 def _suffixes(chunk: pa.RecordBatch) -> dict:
+    """Each anchor's `context`, or null where its own text has had that very context before.
+
+    A text that loops has an anchor in every turn, and only the first of them needs sorting.
+    """
     words = Words(chunk["text"])
     anchors, bounds = from_lists(chunk["anchors"])
     rows = owners(bounds)
+    anchors = anchors.take(np.lexsort([anchors.field("start"), rows]))
     fields = dict(zip(anchors.type.names, anchors.flatten()))
     first, end = (words.bounds[rows] + fields[name].to_numpy() for name in ("start", "end"))
-    return {**keys_of(chunk, rows), **fields, "context": words.passages(first, end)}
+    contexts = words.passages(first, end)
+    in_own_text = rows << 32 | contexts.dictionary_encode().indices.to_numpy()
+    is_new = np.zeros(len(rows), bool)
+    is_new[np.unique(in_own_text, return_index=True)[1]] = True
+    return {**keys_of(chunk, rows), **fields, "context": pc.if_else(is_new, contexts, None)}
 
 
 def _match_buckets(window: int, batches: Batches) -> Batches:
