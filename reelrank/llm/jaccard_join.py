@@ -63,7 +63,7 @@ def similarity_classes(
         sketches = map_chunks(labelled, partial(_sketches, similarity), _SKETCHES)
         sketches = steps.store(sketches, "sketches")
         sets = steps.store(_distinct_sets(sketches), "shingle-sets")
-        candidates = steps.store(_in_blocks(sets, block_weight), "candidates")
+        candidates = steps.store(_in_blocks(sets, block_weight, steps), "candidates")
 
         texts = skew_join(keyed(documents), candidates.drop("buckets"), KEY)
         members = map_chunks(
@@ -105,7 +105,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(sets: DataFrame, block_weight: int) -> DataFrame:
+def _in_blocks(sets: DataFrame, block_weight: int, steps: Workspace) -> DataFrame:
     """The sets that share a bucket, with those `buckets` and their `block`."""
     entries = sets.select("set_id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().filter(F.col("count") > 1)
@@ -118,7 +118,7 @@ def _in_blocks(sets: DataFrame, block_weight: int) -> DataFrame:
         )
         .join(sets.select("set_id", "first.*", "copies", "n_shingles"), "set_id")
     )
-    placed = materialize(placed, "placed-sets")
+    placed = steps.store(placed, "placed-sets")
     parts = placed.groupBy("home").agg(
         F.ceil(F.sum(F.col("n_shingles") + _SET_WEIGHT) / block_weight).alias("parts")
     )

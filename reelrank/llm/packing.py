@@ -51,11 +51,15 @@ def pack_pieces(
 ) -> DataFrame:
     """The rows of `pieces` with their `sequence_id` and their `offset` there, gapless from 0.
 
-    `pieces` needs `doc_id`, `piece` and a `length` from 1 to `capacity`. Large lengths are rounded
-    up in `n_groups` groups. Every row gets a place of its own, also with a null or repeated id.
+    `pieces` needs a `length` from 1 to `capacity`, or else `ValueError` is raised. Lengths above
+    `small_share` of the capacity are rounded up in `n_groups` groups. Every row gets a place of
+    its own, also if it is repeated or null in other columns.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("serial")
+    )
+    pieces = materialize(pieces, "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
@@ -95,19 +99,15 @@ def _numbered_by_length(pieces: DataFrame, histogram: dict[int, int], capacity:
     """
     lanes = [1 + histogram.get(length, 0) // _PIECES_PER_LANE for length in range(capacity + 1)]
     lanes = F.from_json(F.lit(str(lanes)), "array<long>")[F.col("length").cast("int")]
-    dealt = pieces.select(
-        F.struct("*").alias("row"),
-        "length",
-        F.pmod(F.xxhash64("*"), lanes).alias("lane"),
-        F.xxhash64("*").alias("order"),
-    )
-    earlier = Window.partitionBy("length").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
+    dealt = pieces.withColumn("lane", F.pmod(F.xxhash64("serial"), lanes))
+    by_lane = Window.partitionBy("length").orderBy("lane")
+    earlier = by_lane.rowsBetween(Window.unboundedPreceding, -1)
     lane_starts = (
         dealt.groupBy("length", "lane")
         .count()
         .select("length", "lane", F.zeroifnull(F.sum("count").over(earlier)).alias("lane_start"))
     )
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("order"))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("serial"))
     return dealt.join(lane_starts, ["length", "lane"]).select(
         "row", "length", (F.col("lane_start") + in_lane - 1).alias("turn")
     )
