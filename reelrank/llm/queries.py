@@ -17,6 +17,45 @@ from reelrank.scratch import new_folder
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 
+# What two of the queries return, stated for DuckDB.
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, url, strlen(coalesce(html, '')) AS payload_bytes,
+        sha256(coalesce(html, '')) AS payload_digest,
+        CASE WHEN payload_bytes >= 100
+            THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+    replace(coalesce(url, 'about:blank'), ' ', '%20') AS url
+FROM payloads
+"""
+SUBSTRING_DEDUP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), runs AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead AS size FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+), judged AS (
+    SELECT doc_id, place, word,
+        size = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS repeats
+    FROM runs
+), kept AS (
+    SELECT doc_id, place, word FROM judged
+    QUALIFY NOT bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING)
+), remains AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM kept GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN remains USING (doc_id)
+"""
+
 
 def run_suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a language model from six sevenths of the documents, and score all of them.
