@@ -48,7 +48,9 @@ def execute_job(argv: Sequence[str]) -> None:
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
     flag = f"--{name.replace('_', '-')}"
-    if default is None:
+    if name == "output_dir":
+        parser.add_argument(flag, required=True, help="folder for what the job stores")
+    elif default is None:
         parser.add_argument(flag)
     elif default is False:
         parser.add_argument(flag, action="store_true")

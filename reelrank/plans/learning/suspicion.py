@@ -12,6 +12,9 @@ People differ in these, so each habit gets a learned rate and a learned spread b
 An account's `surprise` adds up, in powers of ten, how unlikely its counts are under that model,
 and how rare it is to have a `lookalike` or to be `unregistered`. An account is suspicious if it
 is in a ring of lookalikes, or so surprising that chance would hardly produce one like it.
+
+Most accounts behind a flood join only that one, which is nothing remarkable for an account. So
+each flood is also judged as a group, by how far it pushes its movie from its usual rating.
 """
 
 import math
@@ -24,7 +27,7 @@ from reelrank.functions.ratings import is_valid
 from reelrank.operators.genres import item_genres
 from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import top_ranks
-from reelrank.operators.totals import count_by, item_averages
+from reelrank.operators.totals import count_by, item_averages, rating_totals
 from reelrank.plans.insights.movies import rating_bursts
 from reelrank.plans.network.lookalikes import lookalike_groups
 from reelrank.schemas import MIN_REVIEWS
@@ -42,6 +45,12 @@ FALSE_ALARM_RATE = 1e-5
 # The surprise from which a single signal is named among an account's reasons.
 NOTABLE_SURPRISE = 2.0
 
+# A flood is coordinated if it lies this many stars and standard errors from the usual rating.
+MIN_PUSH_STARS = 0.5
+MIN_PUSH_ERRORS = 2.0
+# In a movie's usual rating, the site's average counts like this many of its own ratings.
+SITE_AVERAGE_WEIGHT = 5
+
 
 def account_signals(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Per account: its `rating_count`, how many ratings show each habit, and its marks."""
@@ -138,22 +147,51 @@ def _habit_surprise(habit: str, normal: Row) -> Column:
     return F.when(share > rate, effective_count * divergence).otherwise(0.0)
 
 
+def coordinated_floods(ratings: DataFrame) -> DataFrame:
+    """The `rating_bursts` whose ratings `push` their movie away from its `usual_rating`.
+
+    That is its average on all other days, drawn towards the site's where they are few. A rush of
+    ordinary opinions, as after a release, is therefore not reported.
+    """
+    valid = ratings.filter(is_valid())
+    moments = (F.zeroifnull(moment("rating")) for moment in (F.avg, F.stddev_pop))
+    site_average, spread = valid.agg(*moments).first()
+    size, push = F.col("day_count"), F.col("push")
+    others = F.col("count_rating") - size + SITE_AVERAGE_WEIGHT
+    other_sum = F.col("rating_sum") - size * F.col("day_avg") + SITE_AVERAGE_WEIGHT * site_average
+    standard_error = spread * F.sqrt(1 / size + 1 / others)
+    return (
+        rating_bursts(valid)
+        .join(rating_totals(valid, "item_id"), "item_id")
+        .withColumn("usual_rating", other_sum / others)
+        .withColumn("push", F.col("day_avg") - F.col("usual_rating"))
+        .filter(F.abs(push) >= F.greatest(F.lit(MIN_PUSH_STARS), MIN_PUSH_ERRORS * standard_error))
+        .select("item_id", "rating_day", "day_count", "usual_rating", "push")
+    )
+
+
 def rank_without(
     ratings: DataFrame,
     movies: DataFrame,
     accounts: DataFrame,
+    floods: DataFrame | None = None,
     k: int = 10,
     min_reviews: int = MIN_REVIEWS,
 ) -> DataFrame:
-    """Each genre's first `k` ranks without the ratings of `accounts`, beside those with them.
+    """Each genre's first `k` ranks without the suspect ratings, beside those with them.
 
+    Suspect are all ratings of `accounts`, and those in `floods` that go the way of the push.
     A movie is listed if it is on those ranks in either ranking, with a null rank in the other.
     """
     excluded = accounts.select("user_id", F.lit(True).alias("is_excluded"))
-    trusted = F.when(F.col("is_excluded").isNull(), F.col("rating"))
+    marked, is_suspect = skew_join(ratings, excluded, "user_id", "left"), F.col("is_excluded")
+    if floods is not None:
+        dated = marked.withColumn("rating_day", utc_date(F.col("timestamp")))
+        marked = skew_join(dated, floods, ["item_id", "rating_day"], "left")
+        is_suspect |= (F.col("rating") - F.col("usual_rating")) * F.col("push") > 0
+    trusted = F.when(~is_suspect.eqNullSafe(True), F.col("rating"))
     averages = (
-        skew_join(ratings, excluded, "user_id", "left")
-        .groupBy("item_id")
+        marked.groupBy("item_id")
         .agg(
             F.avg(trusted).alias("avg_rating"),
             F.count(trusted).alias("count_rating"),
@@ -191,9 +229,14 @@ def run_rater_suspicion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_suspicious_raters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the suspicious accounts for moderators, and rank the genres again without them."""
-    path = output_dir or new_folder(spark, "suspicious-accounts")
+    """Store the suspicious accounts and floods, and rank the genres again without them."""
+    path = output_dir or new_folder(spark, "suspects")
     ratings, movies, users = read_tables(spark, data_dir, "ratings", "movies", "users")
+
+    def for_moderators(name: str, found: DataFrame) -> DataFrame:
+        found.write.parquet(f"{path}/{name}", mode="overwrite")
+        return spark.read.schema(found.schema).parquet(f"{path}/{name}")
+
     suspects = rater_suspicion_scores(ratings, users).filter("is_suspicious").drop("is_suspicious")
-    suspects.write.parquet(path, mode="overwrite")
-    return rank_without(ratings, movies, spark.read.schema(suspects.schema).parquet(path))
+    floods = for_moderators("floods", coordinated_floods(ratings))
+    return rank_without(ratings, movies, for_moderators("accounts", suspects), floods)

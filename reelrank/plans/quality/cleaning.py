@@ -9,7 +9,7 @@ from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import number_rows
 from reelrank.operators.totals import count_by
 from reelrank.schemas import MIN_USER_RATINGS, RATINGS, RATINGS_FILE
-from reelrank.scratch import materialize, new_folder
+from reelrank.scratch import LoopState, new_folder
 from reelrank.sinks.delimited import write_delimited
 from reelrank.sources.tables import read_tables
 
@@ -25,17 +25,19 @@ def clean_dataset(
     `user_no` and `item_no` number the remaining ids from 1 in code point order.
     """
     described = users.filter(is_complete_user()).select(F.col("id").alias("user_id"))
-    valid = materialize(ratings.filter(is_valid()).select(RATINGS.names).distinct(), "valid")
+    state = LoopState("cleaned")
+    valid = state.save(ratings.filter(is_valid()).select(RATINGS.names).distinct())
     kept_users = (
         count_by(valid, "user_id", "rating_count")
         .filter(F.col("rating_count") >= min_ratings)
         .join(described.distinct(), "user_id", "left_semi")
         .select("user_id")
     )
-    kept = skew_join(valid, number_rows(kept_users, [], ["user_id"], "user_no"), "user_id")
-    kept = materialize(kept, "kept")
+    user_numbers = number_rows(kept_users, [], ["user_id"], "user_no")
+    kept = state.save(skew_join(valid, user_numbers, "user_id"))
     item_numbers = number_rows(kept.select("item_id").distinct(), [], ["item_id"], "item_no")
-    return skew_join(kept, item_numbers, "item_id").select("user_no", "item_no", *RATINGS.names)
+    numbered = skew_join(kept, item_numbers, "item_id")
+    return state.save(numbered.select("user_no", "item_no", *RATINGS.names))
 
 
 def write_clean_dataset(cleaned: DataFrame, output_dir: str) -> None:
@@ -56,6 +58,5 @@ def run_clean_dataset(
 ) -> DataFrame:
     """Write the ratings of fully described users with at least 20, ids numbered from 1."""
     cleaned = clean_dataset(*read_tables(spark, data_dir, "ratings", "users"))
-    cleaned = materialize(cleaned, "cleaned")
     write_clean_dataset(cleaned, output_dir or new_folder(spark, "clean-dataset"))
     return cleaned

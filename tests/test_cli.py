@@ -30,6 +30,12 @@ def test_a_job_without_files_refuses_an_output_folder(tiny_dir, capsys):
     assert "unrecognized arguments: --output-dir" in capsys.readouterr().err
 
 
+def test_a_job_that_stores_something_needs_an_output_folder(tiny_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "predict_ratings", f"--data-dir={tiny_dir}"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
 def test_a_jobs_parameters_are_options(spark, tiny_dir, tmp_path):
     folders = [f"--data-dir={tiny_dir}", f"--result-dir={tmp_path}/result"]
     assert cli.main(["run", "min_reviews_sweep", *folders, "--thresholds", "3", "7"]) == 0

@@ -58,6 +58,19 @@ def test_busiest_keys_among_more_keys_than_the_sketch_holds(spark):
         assert abs(row.approx_count - shares[user]) <= 300
 
 
+@pytest.mark.parametrize("kind, column", [("movie", "item_id"), ("user", "user_id")])
+def test_busiest_keys_of_the_tables(spark, any_dir, kind, column):
+    sql = f"SELECT {column}, count(*) FROM ratings WHERE {column} IS NOT NULL GROUP BY ALL"
+    exact = dict(rows_of(run_sql(sql, any_dir)))
+    total = sum(exact.values())
+    reported = estimates.run_approx_busiest_keys(spark, any_dir).collect()
+    found = {row.id: row for row in reported if row.kind == kind}
+    assert found.keys() >= {key for key, count in exact.items() if count >= 0.005 * total} != set()
+    for key, row in found.items():
+        assert row.total_rows == total and exact[key] >= 0.004 * total
+        assert abs(row.approx_count - exact[key]) <= 0.001 * total
+
+
 def test_lookalikes_are_true_and_nearly_all_found(spark, any_dir):
     exact = run_sql(
         f"""

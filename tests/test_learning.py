@@ -18,16 +18,22 @@ from reelrank.plans.learning.ratings import (
     run_predict_ratings,
 )
 from reelrank.plans.learning.splits import fold_of, is_test_id
-from reelrank.plans.learning.suspicion import rank_without, rater_suspicion_scores
+from reelrank.plans.learning.suspicion import (
+    rank_without,
+    rater_suspicion_scores,
+    run_suspicious_raters,
+)
 from reelrank.plans.ranking.top_movies import top_k_per_genre
 from reelrank.plans.recommend.next_movies import run_recommend_movies
 from reelrank.schemas import GENRES
 from reelrank.sources.tables import read_table, read_tables
+from tests.odd_tables import write_table
 from tests.support import (
     ITEM_GENRES,
     VALID_RATINGS,
     assert_rows,
     files_under,
+    movie,
     run_sql,
     seconds,
     table,
@@ -231,3 +237,43 @@ def test_ranking_without_accounts_equals_ranking_the_other_ratings(spark, odd_di
     for rank, counted in {"genre_rank": others, "former_rank": ratings}.items():
         expected = top_k_per_genre(counted, movies, k=2).select("genre", "genre_rank", "item_id")
         assert_rows(ranking.select("genre", rank, "item_id").dropna(), expected.distinct())
+
+
+def test_honest_winners_return_once_a_ring_and_a_flood_are_set_aside(spark, tmp_path):
+    def rated(item, stars, day=None, prefix="fan"):
+        days = range(len(stars)) if day is None else [day] * len(stars)
+        times = (seconds(2024, 1, 1) + own * 86_400 for own in days)
+        return [(f"{prefix} {item} {n}", item, *own) for n, own in enumerate(zip(stars, times))]
+
+    # Offenders made up for the test: a ring pushes a war movie, and a flood pushes a western.
+    cover = [f"cover {n}" for n in range(24)]
+    ratings = [
+        *rated("good war", [4] * 60),
+        *rated("ring war", [4] * 50 + [3] * 5),
+        *(
+            (f"ring {n}", item, 5, seconds(2024, 1 + n, 1 + day))
+            for n in range(8)
+            for day, item in enumerate(["ring war", *cover])
+        ),
+        *rated("good western", [4] * 60),
+        *rated("good western", [3, 4, 4, 5] * 10, day=200, prefix="viewer"),
+        *rated("flooded western", [3, 4] * 30),
+        *rated("flooded western", [5] * 50 + [3], day=200, prefix="flood"),
+    ]
+    contenders = ["good war", "ring war", "good western", "flooded western"]
+    write_table(tmp_path, "ratings", ratings)
+    write_table(tmp_path, "movies", [movie(name, name, name.split()[1]) for name in contenders])
+    write_table(tmp_path, "users", [(row[0], 30, "F", "cook", "01234") for row in ratings])
+
+    ranking = run_suspicious_raters(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_rows(
+        ranking.select("item_id", "former_rank", "genre_rank", "removed_ratings"),
+        [
+            ("good war", 2, 1, 0),
+            ("ring war", 1, 2, 8),
+            ("good western", 2, 1, 0),
+            ("flooded western", 1, 2, 50),
+        ],
+    )
+    floods = spark.read.parquet(f"{tmp_path}/out/floods")
+    assert_rows(floods.select("item_id", "day_count"), [("flooded western", 51)])
