@@ -46,8 +46,8 @@ class BpeModel:
         self._inner = np.array([vocabulary[letter] for letter in self._letters])
         self._final = np.array([vocabulary[letter + word_end] for letter in self._letters])
         merges = parsed["model"]["merges"]
-        self._pairs = pa.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
-        self._merged = np.array([vocabulary[left + right] for left, right in merges])
+        self._pairs = pa.array([vocabulary[a] << 32 | vocabulary[b] for a, b in merges])
+        self._merged = np.array([vocabulary[a + b] for a, b in merges])
 
     @classmethod
     def load(cls, path: str | None = None) -> "BpeModel":
@@ -121,13 +121,13 @@ class BpeModel:
         return from_lists(pa.array(parts, pa.list_(pa.string())))
 
     def _take_apart_any(self, spelling: str) -> list[str]:
-        words = []
+        words, splitter = [], self._library.pre_tokenizer[0]
         for part in self._special_pattern.split(spelling):
             if part in self._special:
                 words.append(part)
             else:
                 normal = self._library.normalizer.normalize_str(part)
-                words += [word for word, _ in self._library.pre_tokenizer[0].pre_tokenize_str(normal)]
+                words += [word for word, _ in splitter.pre_tokenize_str(normal)]
         return words
 
     @cached_property

@@ -152,9 +152,10 @@ def _tiles(candidates: DataFrame, members: DataFrame) -> DataFrame:
         return filled.withColumn(sets, wanted).drop("members")
 
     meeting = tiled_pairs(shares, "bucket", "block").groupBy("block_a", "block_b")
-    crossings = with_members(with_members(meeting.agg(united("sets_a"), united("sets_b")), "a"), "b")
+    crossings = meeting.agg(united("sets_a"), united("sets_b"))
     return (
-        crossings.repartition("block_a", "block_b")
+        with_members(with_members(crossings, "a"), "b")
+        .repartition("block_a", "block_b")
         .select(F.concat("sets_a", "sets_b").alias("members"), F.size("sets_a").alias("n_left"))
         .unionByName(blocks.select("members", F.lit(0).alias("n_left")))
     )

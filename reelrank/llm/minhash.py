@@ -40,8 +40,8 @@ class Similarity:
 
     def band_width(self) -> int:
         """The most values per band with which a pair at the threshold still shares a band."""
-        widths = range(1, self.n_hashes + 1)
-        missed = {width: (1 - self.threshold**width) ** (self.n_hashes // width) for width in widths}
+        t, widths = self.threshold, range(1, self.n_hashes + 1)
+        missed = {width: (1 - t**width) ** (self.n_hashes // width) for width in widths}
         return max((width for width in widths if missed[width] <= self.tolerance), default=0)
 
     def required_matches(self) -> dict[int, int]:

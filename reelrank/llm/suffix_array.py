@@ -140,7 +140,7 @@ def _single_windows(suffixes: DataFrame, window: int) -> DataFrame:
     words = F.array_join(F.slice("words", offset + 1, window), " ")
     return (
         suffixes.withColumn("words", F.split("context", f"{SPACE}+"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - window)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
         .select(
             *KEY,
             (F.col("start") + offset).alias("start"),

@@ -41,7 +41,8 @@ def compile_transducer(entries: Mapping[bytes, Sequence[int]]) -> bytes:
     targets = [target for arcs in states for _, _, target in arcs]
     outputs = [output for arcs in states for _, output, _ in arcs]
     bounds = bounds_of(np.fromiter(map(len, outputs), np.int64)).tolist()
-    return np.array([root, len(keys), *keys, *targets, *bounds, *chain(*outputs)], _NUMBER).tobytes()
+    numbers = [root, len(keys), *keys, *targets, *bounds, *chain.from_iterable(outputs)]
+    return np.array(numbers, _NUMBER).tobytes()
 
 
 class Transducer:

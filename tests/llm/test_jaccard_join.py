@@ -40,7 +40,7 @@ def corpus():
 def compare_all_pairs(rows):
     sets = [shingles_of(text) for _, text in rows]
     links = [
-        {other for other, theirs in enumerate(sets) if other != own and jaccard(ours, theirs) >= 0.8}
+        {other for other, theirs in enumerate(sets) if jaccard(ours, theirs) >= 0.8} - {own}
         for own, ours in enumerate(sets)
     ]
     for own, (doc_id, _) in enumerate(rows):

@@ -67,7 +67,8 @@ def test_ablations_equal_applying_each_changed_policy(ledger):
     rows, mask = ledger.collect(), quality.STANDARD_POLICY.mask
     expected = []
     for rule, bit in quality.RULE_BITS.items():
-        changed = [row for row in rows if (not row.failures & mask) != (not row.failures & (mask ^ bit))]
+        other = mask ^ bit
+        changed = [row for row in rows if bool(row.failures & mask) != bool(row.failures & other)]
         n_failed = sum(bool(row.failures & bit) for row in rows)
         words = sum(row.n_words for row in changed)
         expected.append((rule, bool(mask & bit), n_failed, len(changed), words))

@@ -44,7 +44,8 @@ class PlainTree:
     def prediction(self, context):
         counts, prior = self.after[context], self.settings.prior_weight
         if not context:
-            return {word: (counts[word] + 1) / (counts.total() + len(self.words)) for word in self.words}
+            shares = counts.total() + len(self.words)
+            return {word: (counts[word] + 1) / shares for word in self.words}
         parent = self.prediction(context[1:])
         own = {
             word: (counts[word] - self.settings.discount + prior * parent[word])
