@@ -47,7 +47,8 @@ def also_liked_recommendations(
     movies = materialize(likes.select("item_id").distinct(), "liked-movies")
     movies = movies.withColumns({"norm": F.lit(1.0), "is_candidate": F.lit(True)})
     nearest = nearest_partners(likes, movies, min_weight, neighbour_count)
-    ballots = neighbour_ballots(rated, nearest.withColumn("weight", F.col("common_users")), is_liked)
+    nearest = nearest.withColumnRenamed("common_users", "weight")
+    ballots = neighbour_ballots(rated, nearest, is_liked)
     lists = best_voted(ballots, count_by(rated, "user_id", "basket_size"), n)
     return lists.withColumn("score", F.col("score").cast("long"))
 

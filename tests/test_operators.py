@@ -141,7 +141,7 @@ def test_cooccurrences(spark, settings, min_common, heavy_basket, stripes_per_sh
 
 
 @pytest.mark.parametrize(
-    "heavy_basket, stripes_per_shard, batch_rows", [(1000, 10**6, 9), (8, 10**6, 9), (8, 20, 10_000)]
+    "heavy_basket, stripes_per_shard, batch_rows", [(1000, 10**6, 9), (8, 10**6, 9), (8, 20, 1000)]
 )
 def test_nearest_partners(spark, settings, heavy_basket, stripes_per_shard, batch_rows):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
