@@ -19,7 +19,7 @@ from reelrank.functions.arrays import whole_groups
 from reelrank.llm.batches import Batches, from_lists, map_batches, map_chunks, owners
 from reelrank.llm.corpus import KEY, SPACE, keyed
 from reelrank.llm.passages import SPANS, keys_of, later_copies, shared_anchors
-from reelrank.llm.words import Words
+from reelrank.llm.words import Words, combine
 from reelrank.operators.joins import skew_join
 from reelrank.scratch import Workspace, materialize
 
@@ -92,11 +92,12 @@ def _suffixes(chunk: pa.RecordBatch) -> dict:
     anchors = anchors.take(np.lexsort([anchors.field("start"), rows]))
     fields = dict(zip(anchors.type.names, anchors.flatten()))
     first, end = (words.bounds[rows] + fields[name].to_numpy() for name in ("start", "end"))
-    contexts = words.passages(first, end)
-    in_own_text = rows << 32 | contexts.dictionary_encode().indices.to_numpy()
-    is_new = np.zeros(len(rows), bool)
-    is_new[np.unique(in_own_text, return_index=True)[1]] = True
-    return {**keys_of(chunk, rows), **fields, "context": pc.if_else(is_new, contexts, None)}
+    hashes = words.hash_bytes(words.starts[first], words.ends[end - 1])
+    _, new = np.unique(combine(hashes, rows.view(np.uint64)), return_index=True)
+    place = np.ma.masked_all(len(rows), np.int64)
+    place[new] = np.arange(len(new))
+    contexts = words.passages(first[new], end[new]).take(pa.array(place))
+    return {**keys_of(chunk, rows), **fields, "context": contexts}
 
 
 def _match_buckets(window: int, batches: Batches) -> Batches:

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reelrank.llm.batches import bounds_of, from_binary, ranges, to_binary
+from reelrank.llm.batches import bounds_of, from_binary, ranges
 
 LINE_FEED = 10
 
@@ -50,9 +50,9 @@ class Words:
 
     def passages(self, first: np.ndarray, end: np.ndarray) -> pa.Array:
         """The text from each word `first` up to, but without, word `end`."""
-        lengths = self.ends[end - 1] - self.starts[first]
-        data = self.data[ranges(self.starts[first], lengths)]
-        return to_binary(data, bounds_of(lengths)).view(pa.string())
+        data, places = self.data.tobytes(), (self.starts[first], self.ends[end - 1])
+        passages = (data[a:b] for a, b in zip(*places))
+        return pa.array(passages, pa.binary(), size=len(first)).view(pa.string())
 
     def hash_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of each range of `data`. Short ranges are read eight bytes at a time."""
