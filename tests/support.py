@@ -85,7 +85,7 @@ def run_sql(sql, data_dir):
     """Run a DuckDB query over the Parquet tables in `data_dir`."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
+        for name in (path.stem for path in Path(data_dir).glob("*.parquet")):
             database.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
         return database.sql(sql).to_arrow_table()
 
