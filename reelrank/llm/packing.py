@@ -6,7 +6,7 @@ of each length and joins them to their slots. No piece passes through a single m
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +47,17 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int = 0) ->
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 128, small_share: float = 0.125
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    n_groups: int = 128,
+    small_shares: Sequence[float] = (1 / 8, 1 / 4, 1 / 3),
 ) -> DataFrame:
     """The rows of `pieces` with their `sequence_id` and their `offset` there, gapless from 0.
 
-    `pieces` needs a `length` from 1 to `capacity`, or else `ValueError` is raised. Lengths above
-    `small_share` of the capacity are rounded up in `n_groups` groups. Every row gets a place of
-    its own, also if it is repeated or null in other columns.
+    `pieces` needs a `length` from 1 to `capacity`, or else `ValueError` is raised. Large lengths
+    are rounded up in `n_groups` groups. Each of the `small_shares` of the capacity is tried as the
+    border between small and large, and the plan with the fewest sequences is used. Every row gets
+    a place of its own, also if it is repeated or null in other columns.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset").select(
@@ -66,7 +70,8 @@ def pack_pieces(
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     # The plan's size is bounded by the capacity, whatever the number of pieces.
-    rows = list(_slots(plan_bins(histogram, capacity, n_groups, small_share)))
+    plans = (plan_bins(histogram, capacity, n_groups, share) for share in small_shares)
+    rows = list(_slots(min(plans, key=lambda plan: sum(bins.count for bins in plan))))
     columns = np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
     slots = F.broadcast(spark.createDataFrame(pa.table(list(columns), _SLOT_COLUMNS)))
 
