@@ -1,12 +1,9 @@
 """Averages, winners and threshold alerts that follow the live feed."""
 
-from collections.abc import Iterator
 from functools import cached_property
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from reelrank.functions.ratings import average_rating, is_counted, is_valid
 from reelrank.operators.genres import genre_rows
@@ -19,8 +16,6 @@ from reelrank.sinks.batch_table import BatchTable
 from reelrank.sources.tables import read_table, read_tables
 from reelrank.streaming.feed import FeedJob
 
-_STANDING = "is_dated boolean, timestamp bigint, rating_id bigint, rating int"
-
 
 class LiveTopMovies(FeedJob):
     """Keeps `winners`, each genre's best-rated movies by the feed's ratings, up to date.
@@ -74,38 +69,26 @@ class LiveTopMovies(FeedJob):
         return materialize(rows, "catalogue-genres")
 
 
-def _replace_standing(
-    pair: tuple[str, str], arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep the pair's greatest `_STANDING`, and tell what that adds to the movie's totals."""
-    before = standing = tuple(state.getOption or ())
-    received = 0
-    for ratings in arrivals:
-        standing = max(standing, *(tuple(row[len(pair) :]) for row in ratings.values.tolist()))
-        received += len(ratings)
-    state.update(standing)
-    yield pd.DataFrame(
-        {
-            "item_id": [pair[1]],
-            "rater_count": [0 if before else 1],
-            "rating_sum": [standing[-1] - (before[-1] if before else 0)],
-            "received_count": [received],
-        }
-    )
-
-
 class CurrentAverages(FeedJob):
     """Keeps movie `averages` in which a user's newer rating replaces their earlier one.
 
     Spark's state holds each user's standing rating of each movie: the greatest timestamp, null
-    lowest, then the greatest `rating_id`. A batch looks up only the pairs that it touches and
-    passes on how they change their movie's totals, so its cost does not grow with the history.
+    lowest, then the greatest `rating_id`. It also holds the rating that stood first, which is the
+    one to take out of the totals when a user first changes their mind. Only a second change has
+    to be looked up, among the few `replacements`. Batches are told apart by their starting times.
     """
 
-    _TOTALS = ("rater_count", "rating_sum", "received_count")
+    _PAIR = ["user_id", "item_id"]
 
     def __init__(self, spark: SparkSession, path: str, max_disorder: int | None = None):
         super().__init__(spark, path, max_disorder)
+        self.replacements = BatchTable(
+            spark,
+            f"{path}/replacements",
+            "user_id string, item_id string, received_count bigint, rating int",
+            key=self._PAIR,
+            merge=lambda ratings: keep_greatest(ratings, self._PAIR, ["received_count"]),
+        )
         self.averages = BatchTable(
             spark,
             f"{path}/averages",
@@ -115,24 +98,48 @@ class CurrentAverages(FeedJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
+        """The pairs whose standing rating changed, and with a null user each movie's count."""
+        now, version = F.unix_micros(F.current_timestamp()), ["timestamp", "rating_id", "rating"]
         return (
             self.without_copies(feed.filter(is_valid()))
-            .select(
-                "user_id",
-                "item_id",
-                F.col("timestamp").isNotNull().alias("is_dated"),
-                F.zeroifnull("timestamp").alias("timestamp"),
-                "rating_id",
-                "rating",
+            .withColumn("user_id", F.explode(F.array("user_id", F.lit(None))))
+            .withColumn("age", -now)
+            .groupBy(self._PAIR)
+            .agg(
+                F.count("*").alias("received_count"),
+                F.max(F.struct(*version, "age")).alias("standing"),
+                F.max(F.struct("age", *version)).alias("first"),
             )
-            .groupBy("user_id", "item_id")
-            .applyInPandasWithState(
-                _replace_standing, self.averages.schema, _STANDING, "update", "NoTimeout"
+            .filter(F.col("user_id").isNull() | (F.col("standing.age") == -now))
+            .select(
+                # Spark cannot cache a batch that is known to be sorted, so the keys are wrapped.
+                F.struct(*self._PAIR).alias("pair"),
+                "received_count",
+                "standing.rating",
+                F.when(F.col("first.age") != -now, F.col("first.rating")).alias("first_rating"),
             )
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.averages.add(batch_id, self._summed(rows))
+        rows = rows.select("pair.*", "*")
+        pairs, before = rows.dropna(subset="user_id"), F.col("first_rating")
+        replacing = pairs.filter(before.isNotNull())
+        perhaps_again = replacing.filter(F.col("received_count") > 2)
+        if not perhaps_again.isEmpty():
+            earlier = self.replacements.read_subset(
+                lambda stored: skew_join(stored, perhaps_again, self._PAIR, "left_semi")
+            ).select(*self._PAIR, F.col("rating").alias("last_rating"))
+            pairs, before = pairs.join(earlier, self._PAIR, "left"), F.nvl("last_rating", before)
+        changes = pairs.select(
+            "item_id",
+            before.isNull().cast("int").alias("rater_count"),
+            (F.col("rating") - F.zeroifnull(before)).alias("rating_sum"),
+        )
+        received = rows.filter(F.col("user_id").isNull()).select("item_id", "received_count")
+        totals = self._summed(changes.unionByName(received, allowMissingColumns=True))
+        # In this order: the changes can be worked out only while `replacements` lacks the batch.
+        self.averages.add(batch_id, totals)
+        self.replacements.add(batch_id, replacing)
 
     def result(self) -> DataFrame:
         return self.averages.read().select(
@@ -142,8 +149,13 @@ class CurrentAverages(FeedJob):
             (F.col("received_count") - F.col("rater_count")).alias("replaced_count"),
         )
 
-    def _summed(self, totals: DataFrame) -> DataFrame:
-        return totals.groupBy("item_id").agg(*(F.sum(name).alias(name) for name in self._TOTALS))
+    @staticmethod
+    def _summed(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("item_id").agg(
+            F.sum("rater_count").alias("rater_count"),
+            F.sum("rating_sum").alias("rating_sum"),
+            F.max("received_count").alias("received_count"),
+        )
 
 
 class ThresholdAlerts(FeedJob):

@@ -147,11 +147,12 @@ def test_a_small_batch_touches_only_its_own_standing_ratings(spark, tmp_path, in
     job = CurrentAverages(spark, str(tmp_path))
     rate(0, users=500, stars=2)
     job.catch_up(inbox)
-    rate(1000, users=1, stars=5)
-    with task_totals(spark) as totals:
-        job.catch_up(inbox)
-    assert totals["inputRecords"] < 50
-    assert_rows(job.result(), [("m", 500, 1003 / 500, 1)])
+    for turn, stars in enumerate([5, 1, 4], 1):
+        rate(1000 * turn, users=1, stars=stars)
+        with task_totals(spark) as totals:
+            job.catch_up(inbox)
+        assert totals["inputRecords"] < 50
+        assert_rows(job.result(), [("m", 500, (499 * 2 + stars) / 500, turn)])
 
 
 def test_deliveries_are_staged_and_loaded_once(spark, tmp_path):
