@@ -9,9 +9,9 @@ N-grams are spread over shards by hash, and the number of shards grows with the
 sends each distinct n-gram to its shard only once, so no phrase is a hot key however frequent.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +25,30 @@ from reelrank.llm.batches import (
     Batches,
     bounds_of,
     chunk_slices,
+    from_binary,
     list_sums,
     map_batches,
     map_chunks,
     ranges,
     run_bounds,
+    to_binary,
 )
 from reelrank.llm.corpus import document_id, whole_text
 from reelrank.llm.words import Words, combine
+from reelrank.scratch import LoopState, Workspace
 
 ROOT = -1
 
 # What stands for a word's hash in the marks before and after every text.
 TEXT_START, TEXT_END = 1, 2
 
-_BLOCK_BYTES = 8 << 20
-_POSITIONS_PER_SHARD = 1_500_000
+_BLOCK_BYTES = 4 << 20
+_POSITIONS_PER_SHARD = 1_000_000
+_MIN_DEFLATED_RECORDS = 64
 _NO_NODE = 0
 
 _GRAM = np.dtype([("context", "i8"), ("suffix", "i8"), ("count", "i4")])
+_ANSWER_FIELDS = {"place": "i4", "node": "i8", "extends": "?", "count": "i8", "weight": "f8"}
 
 _BLOCKS = pa.schema(
     {
@@ -57,84 +62,81 @@ _BLOCKS = pa.schema(
     }
 )
 _PARCELS = pa.schema(
-    {"block": pa.int64(), "shard": pa.int64(), "first": pa.int64(), "content": pa.binary()}
+    {**dict.fromkeys(["block", "shard", "first", "size"], pa.int64()), "content": pa.binary()}
 )
 _NODES = pa.schema(dict.fromkeys(["shard", "node", "context", "suffix", "count"], pa.int64()))
 
 
-def word_blocks(documents: DataFrame) -> DataFrame:
-    """The documents in blocks, before their first step. Store these, as their ids are arbitrary.
+class Walk:
+    """A corpus in stored `blocks`, each of whose positions stands at an n-gram of one order.
 
-    A block has the lists `doc_id` and `n_positions`, the words of each text and its two marks.
-    The letters A to Z are put in lower case.
+    A block has the lists `doc_id` and `n_positions`, which counts the words of each text and its
+    two marks. The letters A to Z are put in lower case.
     """
-    texts = documents.select(document_id(), whole_text().alias("text"))
-    blocks = map_chunks(texts, _first_block, _BLOCKS, _BLOCK_BYTES)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
 
+    def __init__(self, documents: DataFrame, n_shards: int | None = None):
+        texts = documents.select(document_id(), whole_text().alias("text"))
+        blocks = map_chunks(texts, _first_block, _BLOCKS, _BLOCK_BYTES)
+        self._spark, self._state = documents.sparkSession, LoopState("blocks")
+        self.blocks = self._state.save(blocks.withColumn("block", F.monotonically_increasing_id()))
+        self.n_shards = n_shards or self._enough_shards()
 
-def shards_for(blocks: DataFrame) -> int:
-    """Enough shards to keep each one small and all cores busy."""
-    n_positions = blocks.select(F.explode("n_positions").alias("n")).agg(F.sum("n")).first()[0]
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    return max((n_positions or 0) // _POSITIONS_PER_SHARD, 2 * cores)
+    def __enter__(self) -> "Walk":
+        return self
 
+    def __exit__(self, *failure) -> None:
+        self._state.discard(self._spark)
 
-def count_ngrams(blocks: DataFrame, n_shards: int, min_count: int) -> DataFrame:
-    """The n-grams one step ahead of `blocks` that occur `min_count` times or more.
+    def count_ahead(self, min_count: int) -> DataFrame:
+        """The n-grams of the next order that occur `min_count` times or more.
 
-    Each has a `shard`, a `node` number unique for its order, `context`, `suffix` and `count`.
-    """
+        Each has a `shard`, a `node` number unique for its order, `context`, `suffix` and `count`.
+        """
 
-    def add_up(parcels: pa.Table) -> pa.Table:
-        grams, _ = _opened(parcels)
-        totals = (
-            pa.table({name: grams[name] for name in _GRAM.names})
-            .group_by(["context", "suffix"], use_threads=False)
-            .aggregate([("count", "sum")])
-            .filter(pc.field("count_sum") >= min_count)
-            .sort_by([("count_sum", "descending")])
-        )
-        shard = np.full(len(totals), parcels["shard"][0].as_py())
-        nodes = np.arange(len(totals)) * n_shards + shard
-        return pa.table([shard, nodes, *totals.columns], schema=_NODES)
-
-    by_shard = _parcels(blocks, n_shards).groupBy("shard")
-    return by_shard.applyInArrow(add_up, from_arrow_schema(_NODES))
-
-
-def step(blocks: DataFrame, ngrams: DataFrame, n_shards: int, *weights: str) -> DataFrame:
-    """Move each position of `blocks` on to its n-gram in `ngrams`, if that has it.
-
-    `ngrams` are rows of `count_ngrams` with the flag `extends`, which says if longer n-grams may
-    start with them. Each of their columns `weights` is added up by document, and these lists are
-    appended to the blocks' `sums`.
-    """
-    answer = np.dtype([("place", "i4"), ("node", "i8"), ("extends", "?")])
-    answer = np.dtype([*answer.descr, *((name, "f8") for name in weights)])
-
-    def look_up(parcels: pa.Table, known: pa.Table) -> pa.Table:
-        grams, bounds = _opened(parcels)
-        keys = _keys(known["context"].to_numpy(), known["suffix"].to_numpy())
-        rows = pc.index_in(pa.array(_keys(grams["context"], grams["suffix"])), pa.array(keys))
-        found, rows = np.flatnonzero(rows.is_valid()), rows.drop_null()
-        answers = np.empty(len(found), answer)
-        answers["place"] = ranges(parcels["first"].to_numpy(), np.diff(bounds))[found]
-        for name in answer.names[1:]:
-            answers[name] = known[name].take(rows).to_numpy()
-        content = [_deflate(answers[a:b]) for a, b in pairwise(np.searchsorted(found, bounds))]
-        return pa.table([*parcels.columns[:-1], content], schema=_PARCELS)
-
-    def advance(own: pa.Table, replies: pa.Table) -> pa.Table:
-        block = _Block.read(own, 0)
-        block.advance(_opened(replies, answer)[0], n_shards, weights)
-        return pa.table(block.columns(), _BLOCKS)
-
-    known = ngrams.select("shard", "context", "suffix", *answer.names[1:]).groupBy("shard")
-    questions = _parcels(blocks, n_shards).groupBy("shard")
-    replies = questions.cogroup(known).applyInArrow(look_up, from_arrow_schema(_PARCELS))
-    by_block = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-    return by_block.applyInArrow(advance, from_arrow_schema(_BLOCKS))
+        def add_up(parcels: pa.Table) -> pa.Table:
+            return _add_up(parcels, min_count)
+
+        return self._questions().groupBy("shard").applyInArrow(add_up, from_arrow_schema(_NODES))
+
+    def step(
+        self,
+        ngrams: DataFrame,
+        values: Sequence[str] = (),
+        terms: Callable[[np.ndarray], list[np.ndarray]] = lambda found: [],
+    ) -> None:
+        """Move each position on to its n-gram of the next order, if `ngrams` has it.
+
+        `ngrams` are rows of `count_ahead` with the flag `extends`, which says if longer n-grams
+        may start with them. From their `values`, of `count` and `weight`, `terms` makes amounts.
+        Each is added up by document, and these lists are appended to the blocks' `sums`.
+        """
+        names = ["place", "node", "extends", *values]
+        answer = np.dtype([(name, _ANSWER_FIELDS[name]) for name in names])
+        n_shards = self.n_shards
+
+        def look_up(parcels: pa.Table, known: pa.Table) -> pa.Table:
+            return _look_up(parcels, known, answer)
+
+        def advance(own: pa.Table, replies: pa.Table) -> pa.Table:
+            return _advance(_Block.read(own, 0), _unwrapped(replies, answer)[0], n_shards, terms)
+
+        known = ngrams.select("shard", "context", "suffix", *names[1:]).groupBy("shard")
+        by_shard = self._questions().groupBy("shard").cogroup(known)
+        replies = by_shard.applyInArrow(look_up, from_arrow_schema(_PARCELS))
+        with Workspace(self._spark) as steps:
+            replies = steps.store(replies, "replies").groupBy("block")
+            by_block = self.blocks.groupBy("block").cogroup(replies)
+            advanced = by_block.applyInArrow(advance, from_arrow_schema(_BLOCKS))
+            self.blocks = self._state.save(advanced)
+
+    def _questions(self) -> DataFrame:
+        return map_batches(self.blocks, partial(_ask, self.n_shards), _PARCELS)
+
+    def _enough_shards(self) -> int:
+        """Enough to keep each one small and all cores busy."""
+        lengths = self.blocks.select(F.explode("n_positions").alias("n"))
+        n_positions = lengths.agg(F.zeroifnull(F.sum("n"))).first()[0]
+        return max(n_positions // _POSITIONS_PER_SHARD, self._spark.sparkContext.defaultParallelism)
 
 
 @dataclass
@@ -167,36 +169,23 @@ class _Block:
 
         Positions count the n-grams from 1, and have `_NO_NODE` where none ends.
         """
-        codes = self.codes.astype(np.int64)
         if len(self.extends):
-            before = np.roll(codes, 1)
+            before = np.roll(self.codes, 1)
             before[bounds_of(self.n_positions)[:-1]] = _NO_NODE
-            at = np.flatnonzero(self.extends[before] & (codes != _NO_NODE))
-            pairs = before[at] << 32 | codes[at]
+            at = self.extends[before] & (self.codes != _NO_NODE)
+            pairs = before[at].astype(np.int64) << 32 | self.codes[at]
+            pairs, numbers = np.unique(pairs, return_inverse=True)
         else:
-            at, pairs = slice(None), codes
-        pairs, numbers, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+            at, pairs, numbers = slice(None), np.arange(1, len(self.nodes)), self.codes - 1
         contexts, suffixes = self.nodes[pairs >> 32], self.nodes[pairs & 0xFFFF_FFFF]
 
         shards = (_keys(contexts, suffixes) % n_shards).astype(np.min_scalar_type(n_shards))
         order = np.argsort(shards, kind="stable")
-        grams = np.rec.fromarrays([contexts[order], suffixes[order], counts[order]], _GRAM)
-        ranks, of_position = np.empty_like(order), np.full(len(codes), _NO_NODE)
+        columns = [column[order] for column in (contexts, suffixes, np.bincount(numbers))]
+        ranks, of_position = np.empty_like(order, np.int32), np.full_like(self.codes, _NO_NODE)
         ranks[order] = np.arange(1, len(order) + 1)
         of_position[at] = ranks[numbers]
-        return np.asarray(grams), shards[order], of_position
-
-    def advance(self, answers: np.ndarray, n_shards: int, weights: tuple[str, ...]) -> None:
-        grams, _, of_position = self.ahead(n_shards)
-        answers = answers[np.argsort(answers["node"])]
-        code_of_gram = np.full(len(grams) + 1, _NO_NODE)
-        code_of_gram[answers["place"] + 1] = np.arange(1, len(answers) + 1)
-        self.codes = code_of_gram[of_position]
-        self.nodes = np.append(ROOT, answers["node"])
-        self.extends = np.append(False, answers["extends"])
-        for name in weights:
-            by_position = np.append(0.0, answers[name])[self.codes]
-            self.sums.append(list_sums(by_position, bounds_of(self.n_positions), float).tolist())
+        return np.asarray(np.rec.fromarrays(columns, _GRAM)), shards[order], of_position
 
 
 def _first_block(chunk: pa.RecordBatch) -> dict:
@@ -215,23 +204,75 @@ def _first_block(chunk: pa.RecordBatch) -> dict:
     return _Block(0, doc_ids, n_positions, [], codes, nodes, np.zeros(0, bool)).columns()
 
 
-def _parcels(blocks: DataFrame, n_shards: int) -> DataFrame:
-    return map_batches(blocks, partial(_pack_parcels, n_shards), _PARCELS)
-
-
-def _pack_parcels(n_shards: int, batches: Batches) -> Batches:
+def _ask(n_shards: int, batches: Batches) -> Batches:
     for block in (_Block.read(batch, row) for batch in batches for row in range(len(batch))):
         grams, shards, _ = block.ahead(n_shards)
         bounds = run_bounds(shards)
-        content = [_deflate(grams[first:end]) for first, end in pairwise(bounds)]
-        columns = [[block.block] * len(content), shards[bounds[:-1]].tolist(), bounds[:-1], content]
-        yield pa.record_batch(columns, schema=_PARCELS)
-
-
-def _opened(parcels: pa.Table, dtype: np.dtype = _GRAM) -> tuple[np.ndarray, np.ndarray]:
-    parts = [_inflate(content, dtype) for content in parcels["content"].to_pylist()]
-    lengths = np.fromiter(map(len, parts), np.int64)
-    return np.concatenate([np.empty(0, dtype), *parts]), bounds_of(lengths)
+        firsts = bounds[:-1]
+        address = [np.full_like(firsts, block.block), shards[firsts].astype(np.int64), firsts]
+        yield pa.record_batch([*address, *_wrapped(grams, bounds)], schema=_PARCELS)
+
+
+def _add_up(parcels: pa.Table, min_count: int) -> pa.Table:
+    grams, _ = _unwrapped(parcels, _GRAM)
+    keys, numbers = np.unique(_keys(grams["context"], grams["suffix"]), return_inverse=True)
+    counts, example = np.zeros(len(keys), np.int64), np.empty(len(keys), np.int64)
+    np.add.at(counts, numbers, grams["count"].astype(np.int64))
+    example[numbers] = np.arange(len(grams))
+
+    # Frequent n-grams get small numbers, which compress well.
+    kept = np.flatnonzero(counts >= min_count)
+    kept = kept[np.argsort(-counts[kept], kind="stable")]
+    shard, grams = np.full(len(kept), parcels["shard"][0].as_py()), grams[example[kept]]
+    nodes = np.arange(len(kept)) << 32 | shard
+    return pa.table([shard, nodes, grams["context"], grams["suffix"], counts[kept]], schema=_NODES)
+
+
+def _look_up(parcels: pa.Table, known: pa.Table, answer: np.dtype) -> pa.Table:
+    grams, bounds = _unwrapped(parcels, _GRAM)
+    keys = _keys(known["context"].to_numpy(), known["suffix"].to_numpy())
+    rows = pc.index_in(pa.array(_keys(grams["context"], grams["suffix"])), pa.array(keys))
+    found, rows = np.flatnonzero(rows.is_valid()), rows.drop_null().to_numpy()
+    answers = np.empty(len(found), answer)
+    answers["place"] = ranges(parcels["first"].to_numpy(), np.diff(bounds))[found]
+    for name in answer.names[1:]:
+        answers[name] = known[name].to_numpy()[rows]
+    address = parcels.select(["block", "shard", "first"]).columns
+    return pa.table([*address, *_wrapped(answers, np.searchsorted(found, bounds))], schema=_PARCELS)
+
+
+def _advance(block: _Block, answers: np.ndarray, n_shards: int, terms: Callable) -> pa.Table:
+    grams, _, of_position = block.ahead(n_shards)
+    answers = answers.take(np.argsort(answers["node"]))
+    code_of_gram = np.full(len(grams) + 1, _NO_NODE, np.int32)
+    code_of_gram[answers["place"] + 1] = np.arange(1, len(answers) + 1)
+    block.codes = code_of_gram[of_position]
+    block.nodes = np.append(ROOT, answers["node"])
+    block.extends = np.append(False, answers["extends"])
+    for amounts in terms(answers):
+        by_position = np.append(0.0, amounts)[block.codes]
+        block.sums.append(list_sums(by_position, bounds_of(block.n_positions), float).tolist())
+    return pa.table(block.columns(), _BLOCKS)
+
+
+def _wrapped(records: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The `size` and `content` of parcels. Small ones, the rule in a large corpus, stay plain."""
+    sizes = np.diff(bounds)
+    is_large = sizes >= _MIN_DEFLATED_RECORDS
+    deflated = [_deflate(records[bounds[at] : bounds[at + 1]]) for at in np.flatnonzero(is_large)]
+    plain = to_binary(records, bounds)
+    return sizes, pc.replace_with_mask(plain, is_large, pa.array(deflated, pa.binary()))
+
+
+def _unwrapped(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    sizes, content = parcels["size"].to_numpy(), parcels["content"].combine_chunks()
+    bounds, is_small = bounds_of(sizes), sizes < _MIN_DEFLATED_RECORDS
+    records = np.empty(bounds[-1], dtype)
+    plain, _ = from_binary(content.filter(is_small), dtype)
+    records[ranges(bounds[:-1][is_small], sizes[is_small])] = plain
+    for at in np.flatnonzero(~is_small):
+        records[bounds[at] : bounds[at + 1]] = _inflate(content[at].as_py(), dtype)
+    return records, bounds
 
 
 def _keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:

@@ -15,12 +15,16 @@ broadcast.
 from dataclasses import dataclass
 from math import log10
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.ngram_walk import TEXT_START, count_ngrams, shards_for, step, word_blocks
+from reelrank.llm.ngram_walk import TEXT_START, Walk
 from reelrank.operators.joins import skew_join
-from reelrank.scratch import LoopState, Workspace, materialize
+from reelrank.scratch import Workspace, materialize
+
+# Weights are stored as multiples of this, since their further digits would not compress.
+_WEIGHT_STEP = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -63,16 +67,6 @@ class SuffixTree:
         knows no token and scores every text 0.
         """
         root_share = log10(self.train_tokens + self.vocabulary_size + 1)
-        is_token = (F.col("suffix") != TEXT_START).cast("double")
-        words = self.levels[0].withColumns(
-            {"known": is_token, "log_count": is_token * F.log10(F.col("count") + 1)}
-        )
-        state = LoopState("scored-blocks")
-        blocks = state.save(word_blocks(documents))
-        blocks = step(blocks, words, self.n_shards, "known", "log_count", "weight")
-        for level in self.levels[1:]:
-            blocks = step(state.save(blocks), level, self.n_shards, "weight")
-
         known, log_counts, weights = F.col("sums")[0], F.col("sums")[1], F.col("sums")[2]
         for order in range(1, len(self.levels)):
             weights = F.zip_with(weights, F.col("sums")[2 + order], lambda a, b: a + b)
@@ -83,9 +77,17 @@ class SuffixTree:
             log_counts.alias("log_count"),
             weights.alias("weight"),
         )
+        token_count = F.when(F.col("suffix") != TEXT_START, F.col("count")).otherwise(0)
+        words = self.levels[0].withColumn("count", token_count)
+        with Walk(documents, self.n_shards) as walk:
+            walk.step(words, ["count", "weight"], _word_terms)
+            for level in self.levels[1:]:
+                walk.step(level, ["weight"], lambda found: [found["weight"]])
+            by_document = materialize(walk.blocks.select(F.inline(totals)), "scores")
+
         n_tokens = F.col("n_positions") - 1
         base_score = F.col("log_count") - n_tokens * root_share
-        return state.save(blocks.select(F.inline(totals))).select(
+        return by_document.select(
             "doc_id",
             n_tokens.alias("n_tokens"),
             F.col("known").cast("long").alias("n_known"),
@@ -116,21 +118,21 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
     return SuffixTree((root, *grown), n_shards, n_tokens, n_distinct)
 
 
+def _word_terms(words: np.ndarray) -> list[np.ndarray]:
+    return [words["count"] > 0, np.log10(words["count"] + 1), words["weight"]]
+
+
 def _frequent_ngrams(
     documents: DataFrame, settings: TreeSettings, steps: Workspace
 ) -> tuple[int, list[DataFrame]]:
     """All words, then the frequent n-grams of each order, which only frequent ones can form."""
-    state = LoopState("training-blocks")
-    blocks = state.save(word_blocks(documents))
-    n_shards = shards_for(blocks)
-    orders = [steps.store(count_ngrams(blocks, n_shards, 1), "words")]
-    for _ in range(settings.max_depth):
-        contexts = orders[-1].filter(F.col("count") >= settings.min_count)
-        contexts = contexts.withColumn("extends", F.col("count") >= settings.min_context_count)
-        blocks = state.save(step(blocks, contexts, n_shards))
-        orders.append(steps.store(count_ngrams(blocks, n_shards, settings.min_count), "ngrams"))
-    state.discard(documents.sparkSession)
-    return n_shards, orders
+    with Walk(documents) as walk:
+        orders = [steps.store(walk.count_ahead(min_count=1), "words")]
+        for _ in range(settings.max_depth):
+            frequent = orders[-1].filter(F.col("count") >= settings.min_count)
+            walk.step(frequent.withColumn("extends", F.col("count") >= settings.min_context_count))
+            orders.append(steps.store(walk.count_ahead(settings.min_count), "ngrams"))
+    return walk.n_shards, orders
 
 
 def _smoothed(ngrams: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -179,11 +181,10 @@ def _predictions_of(states: DataFrame, ngrams: DataFrame) -> DataFrame:
 def _weighted(ngrams: DataFrame, states: DataFrame | None) -> DataFrame:
     """Let the n-grams that are `states` themselves pay their backoff for the next token ahead."""
     if states is None:
-        return ngrams.withColumn("extends", F.lit(False))
+        ngrams = ngrams.withColumn("backoff", F.lit(None).cast("double"))
+    else:
+        ngrams = ngrams.join(states.withColumnRenamed("state", "node"), "node", "left")
     backoff = F.col("backoff")
-    return (
-        ngrams.join(states.withColumnRenamed("state", "node"), "node", "left")
-        .withColumn("weight", F.col("weight") + F.zeroifnull(F.log10(backoff)))
-        .withColumn("extends", backoff.isNotNull())
-        .drop("backoff")
-    )
+    steps = F.rint((F.col("weight") + F.zeroifnull(F.log10(backoff))) / _WEIGHT_STEP)
+    weighted = ngrams.withColumns({"weight": steps * _WEIGHT_STEP, "extends": backoff.isNotNull()})
+    return weighted.drop("backoff")
