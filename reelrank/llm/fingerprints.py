@@ -10,12 +10,10 @@ bits of each bin are stored, and likeness is corrected for their chance agreemen
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import KEY, SPACE, document_id, keyed
-from reelrank.operators.joins import skew_join
-from reelrank.scratch import materialize
+from reelrank.llm.corpus import SPACE
 
 _WORD_BITS = 32
 _WORD_DIGITS = 8
@@ -127,73 +125,17 @@ class OnePermutationMinHash:
         return F.array_join(F.transform(self._word_numbers(), digits), "")
 
 
-def edit_sensitivity(
-    documents: DataFrame, scheme: OnePermutationMinHash = OnePermutationMinHash()
+def with_fingerprints(
+    documents: DataFrame,
+    scheme: OnePermutationMinHash = OnePermutationMinHash(),
+    text: str = "text",
+    name: str = "fingerprint",
 ) -> DataFrame:
-    """Show how well `scheme` tells an edited text from an unrelated one, for every row.
+    """Every row with the fingerprint of its whole `text`, which replaces any column `name`.
 
-    The edit replaces the last quarter of a text by the start of the next document, or of the
-    first after the last. Returns `doc_id`, `n_chars`, `edited_text`, `fingerprint`,
-    `edited_fingerprint` and the likenesses `near_edited` and `near_next`. A lone document is its
-    own successor; for the order of null and repeated ids see `corpus`.
+    No other column is looked at, so null and repeated ids stay as they are.
     """
-    texts = keyed(documents)
-    prints = keyed(documents, document_id()).select(
-        *KEY,
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        scheme.fingerprint(F.col("text")).alias("fingerprint"),
-    )
-    pairs = _with_successor(materialize(prints, "fingerprints").distinct())
-    replaced = F.floor(F.col("own.n_chars") / 4).cast("int")
-    endings = (
-        skew_join(texts, pairs.select("next.*", "own"), KEY)
-        .select(
-            "own.*",
-            F.col("fingerprint").alias("next_fingerprint"),
-            (F.col("own.n_chars") - replaced).cast("int").alias("n_kept"),
-            F.left("text", replaced).alias("ending"),
-        )
-        .distinct()
-    )
-    return (
-        skew_join(texts, endings, KEY)
-        .withColumn("edited_text", F.concat(F.left("text", "n_kept"), "ending"))
-        .withColumn("edited_fingerprint", scheme.fingerprint(F.col("edited_text")))
-        .select(
-            "doc_id",
-            "n_chars",
-            "edited_text",
-            "fingerprint",
-            "edited_fingerprint",
-            scheme.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-            scheme.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-        )
-    )
-
-
-def _with_successor(rows: DataFrame) -> DataFrame:
-    """Each row as `own`, with the `next` one in the cyclic order of their distinct keys.
-
-    Rows are sorted in ranges. Only the first row of each range meets those of the others.
-    """
-    ranged = materialize(
-        rows.repartitionByRange(*KEY).select(
-            F.struct("*").alias("own"), F.spark_partition_id().alias("range")
-        ),
-        "key-ranges",
-    )
-    heads = F.col("heads")
-    following = F.concat(F.slice(heads, 2, F.size(heads)), F.slice(heads, 1, 1))
-    handovers = (
-        ranged.groupBy("range")
-        .agg(F.min("own").alias("head"))
-        .agg(F.array_sort(F.collect_list(F.struct("range", "head"))).alias("heads"))
-        .select(F.inline(F.arrays_zip(heads.alias("this"), following.alias("following"))))
-        .select("this.range", "following.head")
-    )
-    in_range = F.lead("own").over(Window.partitionBy("range").orderBy(*(f"own.{k}" for k in KEY)))
-    return ranged.join(handovers, "range").select("own", F.coalesce(in_range, "head").alias("next"))
+    return documents.withColumn(name, scheme.fingerprint(F.col(text)))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

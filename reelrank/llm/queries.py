@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from reelrank.llm import bpe, de_bruijn, quality, suffix_array
 from reelrank.llm.bpe_model import BpeModel
 from reelrank.llm.corpus import document_id, keyed, read_documents, read_pages, single_spaced
-from reelrank.llm.fingerprints import edit_sensitivity
 from reelrank.llm.jaccard_join import similarity_classes
 from reelrank.llm.licences import scan_licences
 from reelrank.llm.packing import cut_pieces, pack_pieces
@@ -144,19 +143,6 @@ def run_quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ablations(quality.write_ledger(read_documents(spark, data_dir)))
 
 
-def run_fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and its likeness to an edited copy and to the next document."""
-    return edit_sensitivity(read_documents(spark, data_dir)).select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        "near_edited",
-        "near_next",
-    )
-
-
 def run_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and the number of documents that it is alike to."""
     classes = similarity_classes(read_documents(spark, data_dir))

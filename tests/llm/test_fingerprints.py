@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reelrank.llm.fingerprints import OnePermutationMinHash, edit_sensitivity
+from reelrank.llm.fingerprints import OnePermutationMinHash, with_fingerprints
 from tests.llm.support import documents_of, jaccard, odd_rows, prose, shingles_of, words_of
 from tests.support import assert_rows, plan_of
 
@@ -36,24 +36,14 @@ def plain_likeness(left, right):
     return max((mean(a == b for a, b in zip(left, right)) - 1 / 256) / (1 - 1 / 256), 0.0)
 
 
-def test_every_row_is_edited_with_its_successor(spark, as_if_large):
-    ordered = [
-        (-3, prose(1, 30_000)),
-        *odd_rows(0),
-        *((n * 1000, prose(n, n * 6)) for n in range(1, 12)),
-        (None, "🙂 last of all"),
-    ]
-    expected = []
-    for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered):
-        text, quarter = text or "", len(text or "") // 4
-        edited = text[: len(text) - quarter] + (following or "")[:quarter]
-        own, changed, other = map(plain_fingerprint, (text, edited, following))
-        likenesses = plain_likeness(own, changed), plain_likeness(own, other)
-        expected.append((doc_id, len(text), edited, own.hex(), changed.hex(), *likenesses))
-
-    report = edit_sensitivity(documents_of(spark, [ordered[9], *reversed(ordered)]))
-    assert_rows(report, [expected[9], *expected])
-    assert not re.search("Python|Arrow|Pandas", plan_of(report))
+def test_fingerprints_and_likenesses_equal_the_plain_ones(spark):
+    rows = [(n, prose(1, n**2)) for n in range(30)] + [(None, prose(1, 30_000))] * 2 + odd_rows(0)
+    other = plain_fingerprint(prose(1, 100))
+    likeness = OnePermutationMinHash().likeness(F.col("fingerprint"), F.lit(other.hex()))
+    found = with_fingerprints(documents_of(spark, rows)).select("doc_id", "fingerprint", likeness)
+    plain = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
+    assert_rows(found, [(doc_id, own.hex(), plain_likeness(own, other)) for doc_id, own in plain])
+    assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(found))
 
 
 @pytest.mark.parametrize("bits, n_words", [(1, 400), (2, 24), (8, 400)])
@@ -66,10 +56,8 @@ def test_likeness_is_unbiased_with_few_bits_and_with_empty_bins(spark, bits, n_w
     assert estimate == pytest.approx(jaccard(*map(shingles_of, pairs[0])), abs=0.02)
 
 
-def test_one_document_or_none(spark):
-    lone = edit_sensitivity(documents_of(spark, [(1, "abcdefgh")]))
-    assert_rows(lone.select("edited_text", "near_next"), [("abcdefab", 1.0)])
-    assert edit_sensitivity(documents_of(spark, [])).count() == 0
+def test_no_documents(spark):
+    assert with_fingerprints(documents_of(spark, [])).count() == 0
 
 
 @pytest.mark.parametrize("options", [{"bins": 100}, {"bits": 3}, {"shingle_words": 0}])
