@@ -13,10 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import LocalFileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.llm.batches import (
+    Batches,
     chunk_slices,
     from_binary,
     interleave,
@@ -82,18 +84,31 @@ def encode(documents: DataFrame, model: BpeModel, lexicon: str | None = None) ->
     return map_chunks(_texts(documents), partial(_encode, model, lexicon), _ENCODED, _CHUNK_BYTES)
 
 
-def decode(token_ids: Column, model: BpeModel) -> Column:
-    """The tokens, special ones too, joined by blanks. Null ids give an empty text."""
-    tokens = model.tokens
+def decode(encoded: DataFrame, model: BpeModel) -> DataFrame:
+    """Every row with its `token_ids` as `decoded` text, which replaces any column of that name.
+
+    The tokens, special ones too, are joined by blanks. Null ids give an empty text.
+    """
+    encoded, tokens = encoded.drop("decoded"), model.tokens
+
+    def spell(batches: Batches) -> Batches:
+        for batch in batches:
+            token_ids = batch["token_ids"].fill_null(b"")
+            for rows in chunk_slices(token_ids):
+                yield batch[rows].append_column("decoded", _decode(tokens, token_ids[rows]))
+
+    return encoded.mapInArrow(spell, StructType([*encoded.schema]).add("decoded", "string"))
 
-    def spell(encoded: pa.Array) -> pa.Array:
-        encoded, texts = encoded.fill_null(b""), []
-        for rows in chunk_slices(encoded):
-            ids, bounds = from_binary(encoded[rows], TOKEN_ID)
-            texts.append(pc.binary_join(to_lists(tokens.take(ids), bounds), " "))
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
 
-    return F.arrow_udf(spell, "string")(token_ids)
+def round_trip(documents: DataFrame, model: BpeModel, lexicon: str | None = None) -> DataFrame:
+    """`encode` followed by `decode`, in one Python worker per task instead of two."""
+
+    def both(chunk: pa.RecordBatch) -> dict:
+        encoded = _encode(model, lexicon, chunk)
+        return {**encoded, "decoded": _decode(model.tokens, encoded["token_ids"])}
+
+    schema = _ENCODED.append(pa.field("decoded", pa.string()))
+    return map_chunks(_texts(documents), both, schema, _CHUNK_BYTES)
 
 
 def open_lexicon(uri: str) -> Transducer:
@@ -126,3 +141,8 @@ def _encode(model: BpeModel, lexicon: str | None, chunk: pa.RecordBatch) -> dict
         "n_tokens": np.diff(bounds),
         "token_ids": to_binary(ids, bounds),
     }
+
+
+def _decode(tokens: pa.Array, token_ids: pa.Array) -> pa.Array:
+    ids, bounds = from_binary(token_ids, TOKEN_ID)
+    return pc.binary_join(to_lists(tokens.take(ids), bounds), " ")

@@ -78,12 +78,12 @@ def run_suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document through a lexicon of the corpus, decode it again and digest both."""
     documents, model = read_documents(spark, data_dir), BpeModel.load()
-    encoded = bpe.encode(documents, model, bpe.compile_lexicon(documents, model))
-    return encoded.select(
+    lexicon = bpe.compile_lexicon(documents, model)
+    return bpe.round_trip(documents, model, lexicon).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("token_ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from reelrank.llm import bpe
 from reelrank.llm.batches import substitute, to_lists
@@ -70,10 +69,9 @@ def test_round_trip_with_and_without_a_lexicon(spark, model, tokenizer, max_word
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         return len(ids), np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, False)
 
-    assert_rows(
-        encoded.withColumn("decoded", bpe.decode(F.col("token_ids"), model)),
-        [(doc_id, *expected(text)) for doc_id, text in rows],
-    )
+    results = [(doc_id, *expected(text)) for doc_id, text in rows]
+    assert_rows(bpe.decode(encoded, model), results)
+    assert_rows(bpe.round_trip(documents, model, lexicon), results)
 
 
 def test_the_lexicon_holds_the_most_frequent_words(spark, model, tmp_path):
