@@ -8,6 +8,7 @@ Token ids travel as one binary value of little-endian unsigned 32-bit numbers.
 """
 
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from reelrank.llm.batches import (
 from reelrank.llm.bpe_model import MAX_STEPPED_BYTES, BpeModel
 from reelrank.llm.corpus import document_id, whole_text
 from reelrank.llm.transducer import Transducer, compile_transducer
-from reelrank.scratch import materialize, new_folder
+from reelrank.scratch import Workspace, new_folder
 from reelrank.storage import hadoop_path, open_in_task, qualified_uri
 
 TOKEN_ID = np.dtype("<u4")
@@ -56,13 +57,9 @@ def compile_lexicon(
     Without a `path` the lexicon lasts until the application ends.
     """
     spark = documents.sparkSession
-    frequent = (
-        word_counts(documents, model)
-        .filter(F.octet_length("word") <= MAX_STEPPED_BYTES)
-        .orderBy(F.desc("count"), "word")
-        .limit(max_words)
-    )
-    words = materialize(frequent, "frequent-words").toArrow()["word"].combine_chunks()
+    counts = word_counts(documents, model).filter(F.octet_length("word") <= MAX_STEPPED_BYTES)
+    with Workspace(spark) as steps:
+        words = _most_frequent(steps.store(counts, "word-counts"), max_words)
     entries = zip(words.cast(pa.binary()).to_pylist(), to_lists(*model.merge(words)).to_pylist())
 
     path = path or f"{new_folder(spark, 'lexicon')}/words.fst"
@@ -119,6 +116,15 @@ def open_lexicon(uri: str) -> Transducer:
         return Transducer(source.read_buffer())
 
 
+def _most_frequent(counts: DataFrame, n: int) -> pa.Array:
+    """The count of the `n`th word is found first, so that not every partition offers `n` words."""
+    tally = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(n)
+    so_far = accumulate(n_words for _, n_words in tally)
+    least = next((count for (count, _), total in zip(tally, so_far) if total >= n), 0)
+    frequent = counts.filter(F.col("count") >= least).orderBy(F.desc("count"), "word")
+    return frequent.limit(n).toArrow()["word"].combine_chunks()
+
+
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(document_id(), F.make_valid_utf8(whole_text()).alias("text"))
 
