@@ -29,6 +29,8 @@ def spark():
         .config(map=FOR_TINY_TABLES)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Beyond this many stages, Spark forgets some of those that `task_totals` asks about.
+        .config("spark.ui.retainedStages", "1000000")
         # Far from UTC and off the full hour, to catch any reliance on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Marquesas")
         .getOrCreate()

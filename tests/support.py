@@ -123,6 +123,21 @@ def task_totals(spark):
             totals[name] += getattr(stage, name)()
 
 
+def largest_task(spark, action):
+    """The most rows that any one task of `action` read from a shuffle."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    first_stage, most = context.dagScheduler().nextStageId(), 0
+    action()
+    context.listenerBus().waitUntilEmpty()
+    maximum = gateway.new_array(gateway.jvm.double, 1)
+    maximum[0] = 1.0
+    for stage_id in range(first_stage, context.dagScheduler().nextStageId()):
+        summary = context.statusStore().taskSummary(stage_id, 0, maximum)
+        if summary.isDefined():
+            most = max(most, summary.get().shuffleReadMetrics().readRecords().head())
+    return most
+
+
 def files_under(folder):
     """Relative path to content of the files under a local folder, checksum files left out."""
     files = (path for path in Path(folder).rglob("*") if path.is_file() and path.suffix != ".crc")
