@@ -1,5 +1,6 @@
 """NumPy steps for the Arrow batches that a task works through."""
 
+import struct
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -8,6 +9,8 @@ import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
 
+_COUNT_AND_WIDTH = "<IB"
+
 
 class PairTotals(NamedTuple):
     """One entry per distinct pair, in ascending order of `left` and then `right`."""
@@ -41,9 +44,47 @@ def whole_groups(batches: Batches, key: str) -> Batches:
         yield pa.concat_batches(held)
 
 
-def first_of_groups(groups: np.ndarray, order: list[np.ndarray], n: int) -> np.ndarray:
-    """The indices of each group's first `n` rows by the columns `order`."""
-    rows = np.lexsort([*reversed(order), groups])
-    is_early = np.ones(len(rows), bool)
-    is_early[n:] = groups[rows[n:]] != groups[rows[: max(len(rows) - n, 0)]]
-    return rows[is_early]
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """The bounds of lists with these `lengths`."""
+    bounds = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=bounds[1:])
+    return bounds
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges with these `starts` and `lengths`, one range after the other."""
+    bounds = bounds_of(lengths)
+    numbers = np.repeat(starts - bounds[:-1], lengths)
+    numbers += np.arange(bounds[-1])
+    return numbers
+
+
+def group_chunks(
+    order: np.ndarray, groups: np.ndarray, sizes: np.ndarray, chunk_size: int
+) -> list[np.ndarray]:
+    """Cut rows, listed group by group in `order`, into whole groups of about `chunk_size`."""
+    firsts = np.flatnonzero(np.diff(groups[order])) + 1
+    chunks = bounds_of(sizes[order])[firsts] // chunk_size
+    return np.split(order, firsts[np.diff(chunks, prepend=0) > 0])
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """The same integers in the smallest signed type that holds them."""
+    lowest = min(int(values.min(initial=-1)), ~int(values.max(initial=0)))
+    return values.astype(np.min_scalar_type(lowest), copy=False)
+
+
+def deflate(values: np.ndarray) -> bytes:
+    """Signed integers with their first bytes, their second bytes and so on compressed apart."""
+    values = narrowed(values)
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    frames = (pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes)
+    return b"".join([struct.pack(_COUNT_AND_WIDTH, len(values), values.itemsize), *frames])
+
+
+def inflate(content: bytes) -> np.ndarray:
+    """The integers that were given to `deflate`."""
+    count, width = struct.unpack_from(_COUNT_AND_WIDTH, content)
+    planes = pa.decompress(content[struct.calcsize(_COUNT_AND_WIDTH) :], count * width, "zstd")
+    planes = np.frombuffer(planes, np.uint8).reshape(width, count)
+    return np.stack(planes, axis=1).ravel().view(f"i{width}")

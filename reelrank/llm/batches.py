@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelrank.functions.arrays import bounds_of, ranges
+
 # So much text at a time keeps a task's working arrays in the processor's cache.
 CHUNK_BYTES = 512 << 10
 
@@ -48,26 +50,11 @@ def chunk_slices(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice
     return [slice(*ends) for ends in pairwise(run_bounds(chunks).tolist())]
 
 
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """The bounds of lists with these `lengths`."""
-    bounds = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=bounds[1:])
-    return bounds
-
-
 def owners(bounds: np.ndarray) -> np.ndarray:
     """For each value, the number of its list."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges with these `starts` and `lengths`, one range after the other."""
-    bounds = bounds_of(lengths)
-    numbers = np.repeat(starts - bounds[:-1], lengths)
-    numbers += np.arange(bounds[-1])
-    return numbers
-
-
 def take_lists(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> Lists:
     """The values and bounds of the `chosen` lists."""
     lengths = np.diff(bounds)[chosen]

@@ -1,9 +1,10 @@
 """Exact counts of the users that two movies have in common.
 
 Joining the ratings with themselves would emit and shuffle every pair of each user's movies,
-though few pairs recur. Instead each link sends its movie one row, a stripe, that lists the same
-user's more popular movies. Stripes are summed a batch at a time, and only the pairs that can
-reach the threshold become rows. Two kinds of hot keys get special care:
+though few pairs recur. Instead the movies are numbered, rare ones first, and each link sends its
+movie a stripe that lists the same user's later movies. Movies are dealt over lanes, one to a task,
+whose number grows with the stripes. These travel in compressed parcels, and only the pairs that
+can reach the threshold become rows. Two kinds of hot keys get special care:
 
 * A blockbuster has few movies above it, so its stripes are short, and they are salted by user.
 * A heavy user, whose basket would cost its size squared, sends no stripes for a movie with fewer
@@ -13,20 +14,18 @@ reach the threshold become rows. Two kinds of hot keys get special care:
   to each task, and becomes stripes only there.
 
 For any other movie, one task sees all that adds to its pairs. Where only the nearest partners are
-wanted, that task passes on just the pairs that are among its best for one of their two ends.
+wanted, that task passes on just the pairs that may be among its best for one of their two ends.
 """
 
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import Batches, first_of_groups, total_by_pair, whole_groups
 from reelrank.operators.joins import skew_join
-from reelrank.operators.ranking import first_rows
+from reelrank.operators.ranking import first_rows, number_rows
+from reelrank.operators.spread import Spread, task_count
+from reelrank.operators.stripes import PAIRS, PARCELS, TIE_SCALE, Kinds, pack_stripes, sum_stripes
 from reelrank.operators.totals import count_by
 from reelrank.scratch import materialize, materialize_and_measure
 
@@ -34,14 +33,18 @@ from reelrank.scratch import materialize, materialize_and_measure
 HEAVY_BASKET = 2_000
 STRIPES_PER_SHARD = 5_000
 
-# Similarities that agree to nine decimals are tied, whatever rounding error set them apart.
-_TIE_SCALE = 1e9
-_LANES_PER_TASK = 4
+# How many partners a task holds as numbers, and for how many at a time it forms pairs.
+PARTNERS_PER_LANE = 16_000_000
+PARTNERS_AT_ONCE = 250_000
+
+# Even an empty stripe takes the room of so many partners.
+_STRIPE_OVERHEAD = 5
+_TIERS_PER_DOUBLING = 2
 
 _ENDS = ("item_id", "partner_id")
-_PAIR_COLUMNS = [*_ENDS, "common_users", "product_sum"]
-_PAIRS = "item_id string, partner_id string, common_users bigint, product_sum bigint"
+_TOTALS = ("common_users", "product_sum")
 _TRAITS = ("norm", "is_candidate")
+_PAIR_KEY = ("item", "partner", "norms", "serves_item", "serves_partner")
 
 
 def cooccurrences(
@@ -49,48 +52,16 @@ def cooccurrences(
     min_common: int,
     heavy_basket: int = HEAVY_BASKET,
     stripes_per_shard: int = STRIPES_PER_SHARD,
-    nearest: tuple[DataFrame, int] | None = None,
 ) -> DataFrame:
     """Each pair of items with at least `min_common` users, once.
 
     `links` has one row per `user_id` and `item_id` with an integer `value`, and is read several
     times. The result has `item_id`, `partner_id`, `common_users` and `product_sum`, the sum over
     those users of the product of their two values. All pairs follow one order of the items, in
-    which rare ones come first. Given the `items` and `n` of `nearest_partners` as `nearest`,
-    pairs that cannot be in its result may be left out.
+    which rare ones come first.
     """
-    heavy_users, measured = materialize_and_measure(
-        count_by(links, "user_id", "size")
-        .filter(F.col("size") > heavy_basket)
-        .select("user_id", F.ceil(F.col("size") / heavy_basket).alias("slices")),
-        "heavy-users",
-        users=F.count("*"),
-    )
-    marked = skew_join(links, heavy_users, "user_id", "left")
-    items, fields = _frequent_items(marked, min_common), ["item_id", "value"]
-    traits, n = nearest or (None, None)
-    if nearest:
-        items, fields = items.join(traits, "item_id"), [*fields, *_TRAITS]
-
-    task_count = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane_count = task_count * _LANES_PER_TASK
-    shard = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("reach") / stripes_per_shard))
-    route = F.xxhash64("item_id", shard).alias("route")
-    lane = F.pmod(route, F.lit(lane_count)).alias("lane")
-    entries = skew_join(marked, materialize(items, "frequent-items"), "item_id").select(
-        "user_id", "slices", F.struct("is_shared", "reach", *fields, route, lane).alias("entry")
-    )
-    stripes = _whole_basket_stripes(entries.filter(F.col("slices").isNull()), fields)
-    if measured.users:
-        heavy = materialize(entries.filter(F.col("slices").isNotNull()), "heavy-links")
-        parcels = _sliced_baskets(heavy.filter("entry.is_shared"), lane_count)
-        sent = stripes.unionByName(parcels, allowMissingColumns=True)
-        # Slices are small for the work they cause, so the tasks must not be sized by their bytes.
-        stripes = _unpacked(sent.repartition(task_count, "lane"), fields)
-        pairs = _add_heavy_users(_sum_stripes(stripes, min_common, n), heavy)
-    else:
-        pairs = _sum_stripes(stripes.repartition("lane"), min_common, n)
-    return pairs.filter(F.col("common_users") >= min_common)
+    pairs, items = _numbered_pairs(links, min_common, heavy_basket, stripes_per_shard)
+    return _with_id(_with_id(pairs, items, "partner"), items, "item").select(*_ENDS, *_TOTALS)
 
 
 def nearest_partners(
@@ -99,17 +70,19 @@ def nearest_partners(
     """Each item's first `n` `cooccurrences` by `similarity` and then id, with their `position`.
 
     `items` gives every `item_id` a positive `norm` and says if it `is_candidate` for a partner.
-    A pair's similarity is its `product_sum` over the product of its two norms.
+    A pair's similarity is its `product_sum` over the product of its two norms. Every task is told
+    the distinct norms. Where they follow from whole sums, they grow only as the root of the links.
     """
-    items = items.select("item_id", *_TRAITS)
-    pairs = both_ways(cooccurrences(links, min_common, nearest=(items, n), **limits))
-    partners = items.filter("is_candidate").drop("is_candidate").toDF("partner_id", "partner_norm")
-    similarity = F.col("product_sum") / (F.col("norm") * F.col("partner_norm"))
-    scored = skew_join(skew_join(pairs, partners, "partner_id"), items, "item_id").select(
-        *_PAIR_COLUMNS, similarity.alias("similarity")
-    )
-    closest_first = [F.rint(F.col("similarity") * _TIE_SCALE).desc(), "partner_id"]
-    return first_rows(scored, ["item_id"], closest_first, n)
+    nearest = items.select("item_id", *_TRAITS), n
+    pairs, items = _numbered_pairs(links, min_common, nearest=nearest, **limits)
+    ways = F.stack(F.lit(2), "item", "partner", "serves_item", "partner", "item", "serves_partner")
+    offers = pairs.select(ways.alias("item", "partner", "serves"), "norms", *_TOTALS)
+    similarity = F.col("product_sum") / F.col("norms")
+    named = _with_id(offers.filter("serves"), items, "partner")
+    scored = named.withColumn("similarity", similarity)
+    closest_first = [F.rint(F.col("similarity") * TIE_SCALE).desc(), "partner_id"]
+    closest = first_rows(scored, ["item"], closest_first, n)
+    return _with_id(closest, items, "item").select(*_ENDS, *_TOTALS, "similarity", "position")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -118,6 +91,61 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.stack(F.lit(2), *_ENDS, *reversed(_ENDS)).alias(*_ENDS), *others)
 
 
+def _numbered_pairs(
+    links: DataFrame,
+    min_common: int,
+    heavy_basket: int = HEAVY_BASKET,
+    stripes_per_shard: int = STRIPES_PER_SHARD,
+    nearest: tuple[DataFrame, int] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs under the numbers `item` and `partner`, and each `item_id` with its `item`."""
+    size, is_heavy = F.col("size"), F.col("size") > heavy_basket
+    users, measured = materialize_and_measure(
+        count_by(links, "user_id", "size"),
+        "basket-sizes",
+        links=F.zeroifnull(F.sum(size)),
+        load=F.zeroifnull(F.sum(F.when(~is_heavy, size * (size / 2 + _STRIPE_OVERHEAD)))),
+        has_heavy_users=F.bool_or(is_heavy),
+    )
+    links = links.select("user_id", "item_id", "value")
+    if measured.has_heavy_users:
+        slices = F.ceil(size / heavy_basket).alias("slices")
+        heavy_users = materialize(users.filter(is_heavy).select("user_id", slices), "heavy-users")
+        marked = skew_join(links, heavy_users, "user_id", "left")
+    else:
+        marked = links.withColumn("slices", F.lit(None).cast("long"))
+    traits, n = nearest or (None, None)
+    items, kinds = _number_items(_frequent_items(marked, min_common), traits)
+    by_item = Spread(links, "item_id", measured.links)
+    entries = by_item.join(marked, items.select("item_id", "item", "reach", "is_shared"))
+
+    heavy, heavy_load = None, 0
+    if measured.has_heavy_users:
+        heavy = materialize(entries.filter(F.col("slices").isNotNull()), "heavy-links")
+        heavy_load = _slice_load(heavy.filter("is_shared"))
+    lane_count = task_count(links.sparkSession, measured.load + heavy_load, PARTNERS_PER_LANE)
+    shard = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("reach") / stripes_per_shard))
+    lane = ((F.col("item") + shard) % lane_count).cast("int").alias("lane")
+    sent = (
+        entries.filter(F.col("slices").isNull())
+        .repartition(by_item.tasks, "user_id")
+        .select("user_id", "item", "value", "reach", lane)
+        .mapInArrow(partial(pack_stripes, PARTNERS_AT_ONCE), PARCELS)
+    )
+    if heavy_load:
+        sliced = _sliced_baskets(heavy.filter("is_shared").select("*", lane), lane_count)
+        sent = sent.unionByName(sliced, allowMissingColumns=True)
+    summed = sent.repartitionById(lane_count, "lane").mapInArrow(
+        partial(sum_stripes, min_common, kinds, n, PARTNERS_AT_ONCE), PAIRS
+    )
+    pairs = _completed(materialize(summed, "pairs"), heavy)
+    return pairs.filter(F.col("common_users") >= min_common), items
+
+
+def _with_id(pairs: DataFrame, items: DataFrame, end: str) -> DataFrame:
+    return skew_join(pairs, items.select("item", "item_id").toDF(end, f"{end}_id"), end)
+
+
 def _frequent_items(links: DataFrame, min_common: int) -> DataFrame:
     """The items with enough users, and whether each `is_shared` by that many heavy ones.
 
@@ -133,134 +161,66 @@ def _frequent_items(links: DataFrame, min_common: int) -> DataFrame:
     return items.filter(F.col("reach") >= min_common)
 
 
-def _whole_basket_stripes(entries: DataFrame, fields: list[str]) -> DataFrame:
-    """Each `entry` with the lists of the `fields` of its later `partners`."""
-    later = (F.slice(name, F.col("index") + 2, F.size(name)).alias(name) for name in fields)
-    # Nothing combines before this shuffle, so the lists are built only after it.
-    baskets = entries.repartition("user_id").groupBy("user_id")
-    return (
-        baskets.agg(F.sort_array(F.collect_list("entry")).alias("basket"))
-        .select("basket", *(f"basket.{name}" for name in fields))
-        .select(F.posexplode("basket").alias("index", "entry"), *fields)
-        .select("entry.lane", "entry", F.struct(*later).alias("partners"))
-    )
+def _number_items(items: DataFrame, traits: DataFrame | None) -> tuple[DataFrame, Kinds]:
+    """Within a tier of popularity, items with equal traits get consecutive numbers."""
+    if traits is None:
+        items = items.withColumns({"norm": F.lit(1.0), "is_candidate": F.lit(True)})
+    else:
+        items = items.join(traits.withColumn("norm", F.col("norm").cast("double")), "item_id")
+    tiered = items.withColumn("tier", F.floor(F.log2("reach") * _TIERS_PER_DOUBLING))
+    numbered = number_rows(tiered, [], ["tier", *_TRAITS, "item_id"], "item")
+    items = materialize(numbered.withColumn("item", F.col("item").cast("int")), "frequent-items")
+    runs = items.groupBy("tier", *_TRAITS).agg(F.min("item").alias("first"))
+    runs = runs.toArrow().sort_by("first")
+    return items, Kinds(*(runs[name].to_numpy() for name in Kinds._fields))
+
+
+def _slice_load(entries: DataFrame) -> float:
+    """How many partners the heavy baskets count for when the number of lanes is chosen.
+
+    Every lane may get all of them. If that is too much, the lanes must be so many that each gets
+    only some: a basket goes to no more lanes than it has movies.
+    """
+    sizes = count_by(entries, "user_id", "size")
+    total, squares = sizes.agg(F.zeroifnull(F.sum("size")), F.sum(F.col("size") ** 2)).first()
+    return total if total <= PARTNERS_PER_LANE else squares
 
 
 def _sliced_baskets(entries: DataFrame, lane_count: int) -> DataFrame:
-    """Each slice of a `basket` with the user's entries in each lane, its `senders`."""
-    own_slice = F.pmod(F.xxhash64("entry.item_id"), "slices").alias("slice")
-    slices = entries.groupBy("user_id", own_slice).agg(F.collect_list("entry").alias("basket"))
+    """Each sorted slice of a `basket` with the user's entries in each lane, its `senders`."""
+    own_slice = F.pmod(F.xxhash64("item"), "slices").alias("slice")
+    basket = F.sort_array(F.collect_list(F.struct("item", "value"))).alias("basket")
+    slices = entries.groupBy("user_id", own_slice).agg(basket)
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     # However large the basket, a row's senders stay about as few as the entries of a slice.
     share = F.floor(own_slice / lane_count)
     return (
-        entries.groupBy("user_id", "slices", "entry.lane", share)
-        .agg(F.collect_list("entry").alias("senders"))
+        entries.groupBy("user_id", "slices", "lane", share)
+        .agg(F.collect_list(F.struct("item", "value", "reach")).alias("senders"))
         .withColumn("slice", every_slice)
         .join(slices, ["user_id", "slice"])
         .select("lane", "senders", "basket")
     )
 
 
-def _unpacked(sent: DataFrame, fields: list[str]) -> DataFrame:
-    later = F.struct(*(F.col("later")[name].alias(name) for name in fields))
-    return (
-        sent.withColumn("sender", F.explode_outer("senders"))
-        .withColumn("later", F.filter("basket", lambda other: other > F.col("sender")))
-        .select(
-            F.coalesce("entry", "sender").alias("entry"),
-            F.coalesce("partners", later).alias("partners"),
-        )
-    )
-
-
-def _sum_stripes(stripes: DataFrame, min_common: int, n: int | None) -> DataFrame:
-    return (
-        stripes.select("entry.*", "partners")
-        .sortWithinPartitions("route")
-        .mapInArrow(partial(_sum_batches, min_common, n), _PAIRS)
-        .groupBy(*_ENDS)
-        .agg(F.sum("common_users").alias("common_users"), F.sum("product_sum").alias("product_sum"))
-    )
-
-
-def _sum_batches(min_common: int, n: int | None, batches: Batches) -> Batches:
-    """Pass on the pairs; given `n`, hold the complete ones back and thin them out as they grow."""
-    held, thinned_size = [], 0
-    for stripes in whole_groups(batches, "route"):
-        pairs, is_complete = _pair_totals(stripes, min_common)
-        if n is not None:
-            held.append(pairs.filter(is_complete))
-            pairs = pairs.filter(~is_complete)
-            if sum(map(len, held)) > 2 * thinned_size:
-                held = [_contenders(pa.concat_batches(held), n)]
-                thinned_size = len(held[0])
-        yield pairs.select(_PAIR_COLUMNS)
-    if held:
-        yield _contenders(pa.concat_batches(held), n).select(_PAIR_COLUMNS)
-
-
-def _pair_totals(stripes: pa.RecordBatch, min_common: int) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The pairs that the item's other stripes could still save, and if it has no others."""
-    listed = stripes["partners"]
-    stripe = listed.field("item_id").value_parent_indices().to_numpy()
-    items = stripes["item_id"].dictionary_encode()
-    partners = listed.field("item_id").flatten().dictionary_encode()
-
-    def by_code(ids: pa.DictionaryArray, values: pa.Array) -> np.ndarray:
-        table = np.zeros(len(ids.dictionary), values.type.to_pandas_dtype())
-        table[ids.indices.to_numpy()] = np.asarray(values)
-        return table
-
-    item_of_stripe = items.indices.to_numpy()
-    elsewhere = by_code(items, stripes["reach"]) - np.bincount(item_of_stripe)
-    values = stripes["value"].to_numpy().astype(np.int64)[stripe]
-    products = values * listed.field("value").flatten().to_numpy()
-    pairs = total_by_pair(item_of_stripe[stripe], partners.indices.to_numpy(), products)
-    kept = np.flatnonzero(pairs.counts + elsewhere[pairs.left] >= min_common)
-    left, right = pairs.left[kept], pairs.right[kept]
-    columns = {
-        "item_id": items.dictionary.take(left),
-        "partner_id": partners.dictionary.take(right),
-        "common_users": pairs.counts[kept],
-        "product_sum": pairs.sums[kept].astype(np.int64),
-    }
-    for name in filter(listed.type.names.__contains__, _TRAITS):
-        columns[f"item_{name}"] = by_code(items, stripes[name])[left]
-        columns[f"partner_{name}"] = by_code(partners, listed.field(name).flatten())[right]
-    return pa.record_batch(columns), elsewhere[left] == 0
-
-
-def _contenders(pairs: pa.RecordBatch, n: int) -> pa.RecordBatch:
-    """The pairs in which one end is among the other's `n` nearest candidates."""
-    norms = pairs["item_norm"].to_numpy() * pairs["partner_norm"].to_numpy()
-    distance = -np.rint(pairs["product_sum"].to_numpy() / norms * _TIE_SCALE)
-    ranks = {}
-    for end in ("item", "partner"):
-        ids = pairs[f"{end}_id"].dictionary_encode()
-        ranks[end] = pc.rank(ids.dictionary).take(ids.indices).to_numpy()
-
-    is_kept = np.zeros(len(pairs), bool)
-    for own, other in [("item", "partner"), ("partner", "item")]:
-        rows = np.flatnonzero(pairs[f"{other}_is_candidate"])
-        order = [distance[rows], ranks[other][rows]]
-        is_kept[rows[first_of_groups(ranks[own][rows], order, n)]] = True
-    return pairs.filter(is_kept)
+def _completed(pairs: DataFrame, heavy: DataFrame | None) -> DataFrame:
+    """Add up the pairs of which no lane saw everything."""
+    totals = (F.sum(name).alias(name) for name in _TOTALS)
+    merged = pairs.filter("NOT is_complete").groupBy(*_PAIR_KEY).agg(*totals)
+    if heavy is not None:
+        merged = _add_heavy_users(merged, heavy)
+    return pairs.filter("is_complete").drop("is_complete").unionByName(merged)
 
 
 def _add_heavy_users(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
     """Count the heavy users who sent no stripe: for each pair, fewer than the threshold."""
-    left_out = heavy.filter("NOT entry.is_shared").select("user_id", "entry.item_id", "entry.value")
-    partners = heavy.select(
-        "user_id",
-        F.col("entry.item_id").alias("partner_id"),
-        F.col("entry.value").alias("partner_value"),
-    )
-    probes = skew_join(pairs, left_out, "item_id", "left")
+    left_out = heavy.filter("NOT is_shared").select("user_id", "item", "value")
+    partners = heavy.select("user_id", "item", "value").toDF("user_id", "partner", "partner_value")
+    probes = skew_join(pairs, left_out, "item", "left")
     product = F.col("value") * F.col("partner_value")
     return (
-        skew_join(probes, partners, ["user_id", "partner_id"], "left")
-        .groupBy("item_id", "partner_id")
+        skew_join(probes, partners, ["user_id", "partner"], "left")
+        .groupBy(*_PAIR_KEY)
         .agg(
             (F.max("common_users") + F.count(product)).alias("common_users"),
             (F.max("product_sum") + F.zeroifnull(F.sum(product))).alias("product_sum"),

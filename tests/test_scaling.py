@@ -77,3 +77,9 @@ def shuffled(spark, skewed_dir, as_if_large):
 
 def test_cross_validation_spreads_a_blockbuster(assert_spread):
     assert_spread(JOBS["cross_validate_rating_model"])
+
+
+def test_similar_movies_send_compact_stripes(shuffled, monkeypatch):
+    monkeypatch.setattr("reelrank.operators.cooccurrence.PARTNERS_PER_LANE", 20_000)
+    monkeypatch.setattr("reelrank.operators.cooccurrence.PARTNERS_AT_ONCE", 1000)
+    assert shuffled("similar_movies") < 150
