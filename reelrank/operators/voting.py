@@ -1,11 +1,12 @@
 """Personal top lists from weighted votes.
 
-A ballot is a row with a `user_id` and two short arrays: the `items` that it votes for and their
-`weights`. Votes cross the shuffle in ballots and not as rows of their own, and each user's are
-added up and cut to the top list in one step. Only a heavy user's votes are spread over tasks.
+Many ballots are cast for the same slate, a short list of movies with their weights. Ballots are
+dealt by user into blocks of a bounded size and only name their slate, which is sent once to each
+block that needs it. There each user's votes are added up and cut to the top list in one step.
+Only a heavy user's votes become rows, and are spread over tasks.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -14,81 +15,110 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import total_by_pair
+from reelrank.functions.arrays import Batches, bounds_of, group_chunks, ranges, total_by_pair
 from reelrank.operators.cooccurrence import HEAVY_BASKET
 from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import first_rows
-from reelrank.scratch import materialize, materialize_and_measure
+from reelrank.operators.spread import task_count
+from reelrank.scratch import materialize
 
 # The weight that keeps a movie off a user's list, whatever other votes it has.
 VETO = float("-inf")
 
+BALLOTS_PER_BLOCK = 3_000_000
+VOTES_AT_ONCE = 100_000
+
 _PLACES_PER_BALLOT = 32
+_WHOLE_SLATE = 2**31 - 1
 _LISTS = "user_id string, position int, item_id string, score double"
 
 
-def neighbour_ballots(links: DataFrame, neighbours: DataFrame, is_seed: Column) -> DataFrame:
+@dataclass(frozen=True)
+class Ballots:
+    """In each row of `cast`, a `user_id` votes for the first `length` movies of a `slate`.
+
+    `slates` gives each `slate`, which is a name, the arrays `items` and `weights`.
+    """
+
+    cast: DataFrame
+    slates: DataFrame
+
+    def union(self, other: "Ballots") -> "Ballots":
+        """The ballots of both. Their slates stay apart even if they have equal names."""
+
+        def both(*frames: DataFrame) -> DataFrame:
+            first, second = (
+                frame.withColumn("slate", F.concat(F.lit(mark), "slate"))
+                for mark, frame in zip("ab", frames)
+            )
+            return first.unionByName(second)
+
+        return Ballots(both(self.cast, other.cast), both(self.slates, other.slates))
+
+
+def neighbour_ballots(links: DataFrame, neighbours: DataFrame, is_seed: Column) -> Ballots:
     """One ballot per link: it vetoes its own movie and, if `is_seed`, votes for its neighbours.
 
     `neighbours` gives each `item_id` a limited number of `partner_id`s with their `weight`.
+    `links` is read several times.
     """
-    lists = (
-        neighbours.withColumn("weight", F.col("weight").cast("double"))
-        .groupBy("item_id")
-        .agg(F.collect_list(F.struct("partner_id", "weight")).alias("votes"))
-        .select(
-            "item_id",
-            F.array_append("votes.partner_id", F.col("item_id")).alias("items"),
-            F.array_append("votes.weight", VETO).alias("weights"),
-        )
-    )
-    has_votes = is_seed & F.col("items").isNotNull()
-    return skew_join(links, materialize(lists, "neighbours"), "item_id", "left").select(
-        "user_id",
-        F.when(has_votes, F.col("items")).otherwise(F.array("item_id")).alias("items"),
-        F.when(has_votes, F.col("weights")).otherwise(F.lit([VETO])).alias("weights"),
+    vetoes = links.select("item_id").distinct().select("item_id", "item_id", F.lit(VETO))
+    # Sorted, the veto comes first.
+    votes = F.sort_array(F.collect_list(F.struct("weight", "partner_id")))
+    slates = (
+        neighbours.select("item_id", "partner_id", F.col("weight").cast("double"))
+        .union(vetoes)
+        .groupBy(F.col("item_id").alias("slate"))
+        .agg(votes.partner_id.alias("items"), votes.weight.alias("weights"))
     )
+    length = F.when(is_seed, _WHOLE_SLATE).otherwise(1).alias("length")
+    return Ballots(links.select("user_id", F.col("item_id").alias("slate"), length), slates)
 
 
-def chart_ballots(users: DataFrame, chart: DataFrame, n: int) -> DataFrame:
+def chart_ballots(users: DataFrame, chart: DataFrame, n: int) -> Ballots:
     """Ballots for as much of a chart as each user needs to find `n` movies that they lack.
 
     `users` has `user_id` and `basket_size`. `chart` numbers its `item_id`s by `place` from 1 and
     gives each a `weight`.
     """
-    page = F.floor((F.col("place") - 1) / _PLACES_PER_BALLOT).alias("page")
+    page = F.floor((F.col("place") - 1) / _PLACES_PER_BALLOT).cast("string").alias("slate")
     votes = F.sort_array(F.collect_list(F.struct("place", "item_id", "weight")))
     pages = chart.groupBy(page).agg(votes.item_id.alias("items"), votes.weight.alias("weights"))
 
     depth = F.col("basket_size") + n
     needed = F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / _PLACES_PER_BALLOT)))
-    length = F.least(depth - F.col("page") * _PLACES_PER_BALLOT, F.size("items")).cast("int")
-    return skew_join(users.withColumn("page", needed), pages, "page").select(
-        "user_id", *(F.slice(name, 1, length).alias(name) for name in ("items", "weights"))
-    )
+    length = (depth - F.col("page") * _PLACES_PER_BALLOT).cast("int").alias("length")
+    slate = F.col("page").cast("string").alias("slate")
+    return Ballots(users.withColumn("page", needed).select("user_id", slate, length), pages)
 
 
 def best_voted(
-    ballots: DataFrame, users: DataFrame, n: int, heavy_basket: int = HEAVY_BASKET
+    ballots: Ballots, users: DataFrame, n: int, heavy_basket: int = HEAVY_BASKET
 ) -> DataFrame:
     """Each user's `n` movies with the highest `score`, the sum of their votes' weights.
 
     Ties go to the smaller id. `users` has each `user_id` with the `basket_size` to which their
     number of ballots is proportional.
     """
-    heavy_users, measured = materialize_and_measure(
-        users.filter(F.col("basket_size") > heavy_basket), "heavy-users", users=F.count("*")
+    is_heavy = F.col("basket_size") > heavy_basket
+    size, any_heavy = users.agg(F.zeroifnull(F.sum("basket_size")), F.bool_or(is_heavy)).first()
+    block_count = task_count(users.sparkSession, size, BALLOTS_PER_BLOCK)
+    slates = materialize(ballots.slates, "slates")
+    if not any_heavy:
+        return _tally_by_block(ballots.cast, slates, block_count, n)
+    heavy_users = materialize(users.filter(is_heavy), "heavy-users")
+    light, heavy = (
+        skew_join(ballots.cast, heavy_users, "user_id", how) for how in ("anti", "semi")
     )
-    if not measured.users:
-        return _tally_by_user(ballots, n)
-    light, heavy = (skew_join(ballots, heavy_users, "user_id", how) for how in ("anti", "semi"))
-    return _tally_by_user(light, n).unionByName(_tally_by_vote(heavy, n))
+    lists = _tally_by_block(light, slates, block_count, n)
+    return lists.unionByName(_tally_by_vote(heavy, slates, n))
 
 
-def _tally_by_vote(ballots: DataFrame, n: int) -> DataFrame:
-    votes = F.inline(F.arrays_zip("items", "weights")).alias("item_id", "weight")
+def _tally_by_vote(cast: DataFrame, slates: DataFrame, n: int) -> DataFrame:
+    chosen = F.slice(F.arrays_zip("items", "weights"), 1, F.least("length", F.size("items")))
     scores = (
-        ballots.select("user_id", votes)
+        skew_join(cast, slates, "slate")
+        .select("user_id", F.inline(chosen).alias("item_id", "weight"))
         .groupBy("user_id", "item_id")
         .agg(F.sum("weight").alias("score"))
         .filter(F.col("score") > VETO)
@@ -96,42 +126,52 @@ def _tally_by_vote(ballots: DataFrame, n: int) -> DataFrame:
     return first_rows(scores, ["user_id"], [F.desc("score"), "item_id"], n)
 
 
-def _tally_by_user(ballots: DataFrame, n: int) -> DataFrame:
-    by_user = ballots.repartition("user_id").sortWithinPartitions("user_id")
-    return by_user.mapInArrow(partial(_tally_batches, n), _LISTS)
+def _tally_by_block(cast: DataFrame, slates: DataFrame, block_count: int, n: int) -> DataFrame:
+    cast = cast.withColumn("block", F.pmod(F.hash("user_id"), F.lit(block_count)))
+    needed = cast.select("block", "slate").repartitionById(block_count, "block").distinct()
+    # Spark takes quadratic time to hand a run of null arrays to Arrow, so these are empty instead.
+    cast = cast.withColumns({"items": F.array(), "weights": F.array()})
+    sent = cast.unionByName(needed.join(slates, "slate"), allowMissingColumns=True)
+    blocks = sent.repartitionById(block_count, "block").drop("block")
+    return blocks.mapInArrow(partial(_top_lists, n, VOTES_AT_ONCE), _LISTS)
 
 
-def _tally_batches(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A batch's last user may go on in the next batch, so their ballots wait for it."""
-    waiting = []
+def _top_lists(n: int, at_once: int, batches: Batches) -> Batches:
+    cast, slates = [], []
     for batch in batches:
-        ballots = pa.concat_batches([*waiting, batch])
-        last_user_start = pc.index(ballots["user_id"], ballots["user_id"][-1]).as_py()
-        yield _top_lists(ballots.slice(0, last_user_start), n)
-        waiting = [ballots.slice(last_user_start)]
-    for ballots in waiting:
-        yield _top_lists(ballots, n)
-
-
-def _top_lists(ballots: pa.RecordBatch, n: int) -> pa.RecordBatch:
-    users = ballots["user_id"].dictionary_encode()
-    items = ballots["items"].flatten().dictionary_encode()
+        is_ballot = batch["length"].is_valid()
+        cast.append(batch.select(["user_id", "slate", "length"]).filter(is_ballot))
+        slates.append(batch.select(["slate", "items", "weights"]).filter(pc.invert(is_ballot)))
+    if not any(map(len, slates)):
+        return
+    cast = pa.concat_batches(cast)
+    slates = pa.concat_batches(slates)
+    slate = pc.index_in(cast["slate"], slates["slate"])
+    cast, slate = cast.drop_columns("slate").filter(slate.is_valid()), slate.drop_null().to_numpy()
+
+    users = cast["user_id"].dictionary_encode()
+    items = slates["items"].flatten().dictionary_encode()
     by_id = pc.sort_indices(items.dictionary).to_numpy()
-    totals = total_by_pair(
-        users.indices.take(ballots["items"].value_parent_indices()).to_numpy(),
-        np.argsort(by_id)[items.indices.to_numpy()],
-        ballots["weights"].flatten().to_numpy(),
-    )
-    # The sort is stable, so equal scores stay in the order of their ids.
-    ranked = np.lexsort((-totals.sums, totals.left))
-    position = np.arange(1, len(ranked) + 1) - np.searchsorted(totals.left, totals.left)
-    is_listed = (position <= n) & (totals.sums[ranked] > VETO)
-    listed = ranked[is_listed]
-    return pa.record_batch(
-        {
-            "user_id": users.dictionary.take(totals.left[listed]),
-            "position": position[is_listed].astype(np.int32),
-            "item_id": items.dictionary.take(by_id[totals.right[listed]]),
-            "score": totals.sums[listed],
-        }
-    )
+    user = users.indices.to_numpy()
+    item = np.argsort(by_id).astype(np.int32)[items.indices.to_numpy()]
+    weight = slates["weights"].flatten().to_numpy()
+    sizes = slates["items"].value_lengths().to_numpy()
+    start, length = bounds_of(sizes), np.minimum(sizes[slate], cast["length"].to_numpy())
+    # Votes are added in the order of their slates' names, so no sum depends on the shuffle.
+    order = np.argsort(user.astype(np.uint64) << 32 | pc.rank(slates["slate"]).to_numpy()[slate])
+    for rows in group_chunks(order, user, length, at_once):
+        votes = ranges(start[slate[rows]], length[rows])
+        totals = total_by_pair(np.repeat(user[rows], length[rows]), item[votes], weight[votes])
+        # The sort is stable, so equal scores stay in the order of their ids.
+        ranked = np.lexsort((-totals.sums, totals.left))
+        position = np.arange(1, len(ranked) + 1) - np.searchsorted(totals.left, totals.left)
+        is_listed = (position <= n) & (totals.sums[ranked] > VETO)
+        listed = ranked[is_listed]
+        yield pa.record_batch(
+            {
+                "user_id": users.dictionary.take(totals.left[listed]),
+                "position": position[is_listed].astype(np.int32),
+                "item_id": items.dictionary.take(by_id[totals.right[listed]]),
+                "score": totals.sums[listed],
+            }
+        )

@@ -43,7 +43,7 @@ def recommend_movies(
     users = materialize(count_by(training, "user_id", "basket_size"), "users")
     chart = number_rows(movies.filter("is_candidate"), [], [F.desc("raters"), "item_id"], "place")
     chart = chart.withColumn("weight", POPULARITY_WEIGHT / F.col("place"))
-    return best_voted(learned.unionByName(chart_ballots(users, chart, n)), users, n)
+    return best_voted(learned.union(chart_ballots(users, chart, n)), users, n)
 
 
 def run_recommend_movies(
@@ -51,8 +51,8 @@ def run_recommend_movies(
 ) -> DataFrame:
     """Store ten recommendations per user, learned without the active users' latest ratings."""
     path = output_dir or new_folder(spark, "recommendations")
-    pairs = user_item_pairs(read_table(spark, data_dir, "ratings"))
-    training, _ = hold_out_latest(pairs.select("user_id", "item_id", "timestamp"))
+    pairs = user_item_pairs(read_table(spark, data_dir, "ratings"), in_parts=True)
+    training, _ = hold_out_latest(pairs.drop("mean_rating", "best_rating"))
     lists = recommend_movies(training)
     lists.write.parquet(path, mode="overwrite")
     return spark.read.schema(lists.schema).parquet(path)

@@ -83,3 +83,7 @@ def test_similar_movies_send_compact_stripes(shuffled, monkeypatch):
     monkeypatch.setattr("reelrank.operators.cooccurrence.PARTNERS_PER_LANE", 20_000)
     monkeypatch.setattr("reelrank.operators.cooccurrence.PARTNERS_AT_ONCE", 1000)
     assert shuffled("similar_movies") < 150
+
+
+def test_recommendations_send_each_slate_once_per_block(shuffled):
+    assert shuffled("recommend_movies") < 150
