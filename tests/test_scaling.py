@@ -87,3 +87,17 @@ def test_similar_movies_send_compact_stripes(shuffled, monkeypatch):
 
 def test_recommendations_send_each_slate_once_per_block(shuffled):
     assert shuffled("recommend_movies") < 150
+
+
+def test_rating_prediction_spreads_a_blockbuster(assert_spread):
+    assert_spread(JOBS["predict_ratings"])
+
+
+def test_a_user_in_parts_has_the_same_pairs_held_out(spark, skewed_dir, monkeypatch):
+    ratings = read_table(spark, skewed_dir, "ratings")
+    whole = user_item_pairs(ratings)
+    shrink_tasks(monkeypatch)
+    in_parts = user_item_pairs(ratings, in_parts=True)
+    assert in_parts.filter("user_id = 'shared'").select("_part").distinct().count() > 1
+    for found, expected in zip(hold_out_latest(in_parts, 7, 100), hold_out_latest(whole, 7, 100)):
+        assert_rows(found, expected)
