@@ -1,9 +1,10 @@
 """Iterative graph steps built from aggregates and joins; no node's edges are ever gathered."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import broadcast_if_small, skew_join
+from reelrank.operators.joins import BROADCAST_BYTES, broadcast_if_small, skew_join
+from reelrank.operators.spread import Spread
 from reelrank.operators.totals import count_by
 from reelrank.scratch import LoopState
 
@@ -58,29 +59,29 @@ def core_degrees(edges: DataFrame, min_degree: int) -> DataFrame:
 
     `edges` holds every distinct edge in both directions, as `node` and `neighbour`. Each pass
     removes the nodes that have fallen short and subtracts only their edges from the neighbours'
-    degrees. Whenever a quarter of the stored edges have died, the others are stored anew in order
-    of `node`, so that a late pass, which removes few nodes, skips most of them.
+    degrees. If a quarter of the stored edges may be dead after it, the pass instead stores and
+    counts the others anew, in order of `node`, so that a late pass, which removes few nodes, skips
+    most of them.
     """
     state, edge_state = LoopState("degrees"), LoopState("edges")
-
-    def store(edges: DataFrame) -> tuple[DataFrame, Row]:
-        in_order = edges.repartitionByRange("node", "neighbour").sortWithinPartitions("node")
-        return edge_state.save_and_measure(in_order, size=F.count("*"))
-
     edges, stored = edge_state.save_and_measure(edges, size=F.count("*"))
     degrees, is_short = count_by(edges, "node", "degree"), F.col("degree") < min_degree
     node_bytes = _ROW_OVERHEAD_BYTES + F.octet_length(F.col("node").cast("string"))
+    # A short node's edges die in both directions.
+    live_edges = F.sum(F.when(is_short, -F.col("degree")).otherwise(F.col("degree")))
     while True:
         degrees, measured = state.save_and_measure(
-            degrees, short_bytes=F.sum(F.when(is_short, node_bytes)), live_edges=F.sum("degree")
+            degrees, short_bytes=F.sum(F.when(is_short, node_bytes)), live_edges=live_edges
         )
         if not measured.short_bytes:
             return degrees
         if measured.live_edges <= stored.size * 3 / 4:
-            for end in ("node", "neighbour"):
-                edges = skew_join(edges, degrees.select(F.col("node").alias(end)), end, "left_semi")
-            edges, stored = store(edges)
-        lost = _edges_of(edges, degrees.filter(is_short).select("node"), measured.short_bytes)
+            left = _edges_among(edges, stored.size, degrees.filter(~is_short).select("node"))
+            edges, stored = edge_state.save_and_measure(left, size=F.count("*"))
+            degrees = count_by(edges, "node", "degree")
+            continue
+        short = degrees.filter(is_short).select("node")
+        lost = _edges_of(edges, stored.size, short, measured.short_bytes)
         # Nodes removed earlier only collect losses, and so fall to the last filter.
         degrees = (
             degrees.filter(~is_short)
@@ -91,8 +92,19 @@ def core_degrees(edges: DataFrame, min_degree: int) -> DataFrame:
         )
 
 
-def _edges_of(edges: DataFrame, nodes: DataFrame, measured_bytes: int) -> DataFrame:
+def _edges_among(edges: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
+    """Those of `size` stored edges that have both ends among `nodes`, in order of `node`."""
+    by_node = Spread(edges, "node", size)
+    # Every edge is there in both directions, so turning them all round changes nothing.
+    turned = by_node.join(edges, nodes).select("neighbour", "node").toDF("node", "neighbour")
+    ranged = by_node.join(turned, nodes).repartitionByRange(by_node.tasks, "node", "neighbour")
+    return ranged.sortWithinPartitions("node")
+
+
+def _edges_of(edges: DataFrame, size: int, nodes: DataFrame, measured_bytes: int) -> DataFrame:
     """A few nodes become a filter, which reaches the files' statistics as no join does."""
     if measured_bytes <= _FILTER_BYTES:
         return edges.filter(F.col("node").isin([row.node for row in nodes.collect()]))
+    if measured_bytes > BROADCAST_BYTES:
+        return Spread(edges, "node", size).join(edges, nodes)
     return skew_join(edges, broadcast_if_small(nodes, measured_bytes), "node", "left_semi")

@@ -101,3 +101,7 @@ def test_a_user_in_parts_has_the_same_pairs_held_out(spark, skewed_dir, monkeypa
     assert in_parts.filter("user_id = 'shared'").select("_part").distinct().count() > 1
     for found, expected in zip(hold_out_latest(in_parts, 7, 100), hold_out_latest(whole, 7, 100)):
         assert_rows(found, expected)
+
+
+def test_the_dense_core_drops_dead_edges_in_the_pass_that_finds_them(shuffled):
+    assert shuffled("dense_rating_core") < 90
