@@ -8,6 +8,7 @@ from reelrank.functions.ratings import average_rating, flagged_genres, is_counte
 from reelrank.operators.genres import genre_bit, genre_flags, genre_lists, genre_masks, item_genres
 from reelrank.operators.joins import as_of_join, skew_join
 from reelrank.operators.ranking import keep_greatest
+from reelrank.operators.spread import Spread
 from reelrank.operators.totals import add_totals, rating_totals
 from reelrank.schemas import GENRES
 from reelrank.sources.tables import read_table, read_tables
@@ -55,10 +56,14 @@ def genre_audience_totals(ratings: DataFrame, movies: DataFrame, users: DataFram
     profiles = users.groupBy(F.col("id").alias("user_id")).agg(
         *(F.min(trait).alias(trait) for trait in traits)
     )
-    by_genre = skew_join(ratings.filter(is_counted()), item_genres(movies), "item_id")
+    size = ratings.count()
+    by_item, by_user = Spread(ratings, "item_id", size), Spread(ratings, "user_id", size, weight=2)
+    counted = ratings.filter(is_counted()).select("user_id", "item_id", "rating")
+    by_genre = by_user.deal(by_item.join(counted, item_genres(movies)))
+    by_part = rating_totals(by_genre, *by_user.keys, "genre")
     cells = (
-        rating_totals(by_genre, "user_id", "genre")
-        .join(profiles, "user_id", "left")
+        add_totals(by_user.deal_whole(by_part), "user_id", "genre")
+        .join(by_user.deal_whole(profiles), "user_id", "left")
         .fillna(NONE, traits)
         .groupBy("genre", *traits)
         .agg(

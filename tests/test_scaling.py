@@ -105,3 +105,7 @@ def test_a_user_in_parts_has_the_same_pairs_held_out(spark, skewed_dir, monkeypa
 
 def test_the_dense_core_drops_dead_edges_in_the_pass_that_finds_them(shuffled):
     assert shuffled("dense_rating_core") < 90
+
+
+def test_audience_totals_spread_a_blockbuster(assert_spread):
+    assert_spread(JOBS["genre_audience_totals"], STATEMENTS["genre_audience_totals"])
