@@ -12,6 +12,7 @@ from reelrank.functions.ratings import is_counted
 from reelrank.operators.genres import item_genres
 from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import first_rows, number_rows
+from reelrank.operators.spread import Spread
 from reelrank.operators.totals import item_averages
 from reelrank.schemas import MIN_REVIEWS
 from reelrank.scratch import materialize, materialize_and_measure
@@ -44,13 +45,13 @@ def unseen_top_movies(
     top = F.broadcast(materialize(top.withColumnRenamed("position", "place"), "chart-tops"))
 
     rated = ratings.filter(is_counted() & F.col("user_id").isNotNull())
-    by_genre = (
-        skew_join(rated, genres.join(top, ["genre", "item_id"], "left"), "item_id")
-        .groupBy("user_id", "genre")
-        .agg(
-            F.count("*").alias("seen_count"),
-            F.zeroifnull(F.bit_or(F.expr("shiftleft(1L, place)"))).alias("seen_places"),
-        )
+    rated, size = rated.select("user_id", "item_id"), ratings.count()
+    by_item, by_user = Spread(rated, "item_id", size), Spread(rated, "user_id", size)
+    by_genre = by_user.aggregate(
+        by_item.join(rated, genres.join(top, ["genre", "item_id"], "left")),
+        "genre",
+        seen_count=(F.sum, F.lit(1)),
+        seen_places=(F.bit_or, F.zeroifnull(F.expr("shiftleft(1L, place)"))),
     )
     depth = F.bit_count("seen_places") + n
     readers, measured = materialize_and_measure(

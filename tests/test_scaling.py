@@ -109,3 +109,7 @@ def test_the_dense_core_drops_dead_edges_in_the_pass_that_finds_them(shuffled):
 
 def test_audience_totals_spread_a_blockbuster(assert_spread):
     assert_spread(JOBS["genre_audience_totals"], STATEMENTS["genre_audience_totals"])
+
+
+def test_unseen_top_movies_spread_a_blockbuster(assert_spread):
+    assert_spread(JOBS["unseen_top_movies"], STATEMENTS["unseen_top_movies"])
