@@ -113,3 +113,9 @@ def test_audience_totals_spread_a_blockbuster(assert_spread):
 
 def test_unseen_top_movies_spread_a_blockbuster(assert_spread):
     assert_spread(JOBS["unseen_top_movies"], STATEMENTS["unseen_top_movies"])
+
+
+def test_also_liked_lists_send_each_slate_once_per_block(shuffled, monkeypatch):
+    monkeypatch.setattr("reelrank.operators.voting.BALLOTS_PER_BLOCK", 1800)
+    monkeypatch.setattr("reelrank.operators.voting.VOTES_AT_ONCE", 300)
+    assert shuffled("also_liked_recommendations") < 135
