@@ -10,29 +10,36 @@ by better-liked movies, so the fans of a blockbuster are looked up but never enu
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.cooccurrence import cooccurrences
 from reelrank.operators.joins import skew_join
+from reelrank.operators.spread import Spread
 from reelrank.operators.totals import count_by, liked_links
 from reelrank.scratch import LoopState, materialize, materialize_and_measure
 from reelrank.sources.tables import read_table
 
+# A fan is asked about several movies, so a task takes so many times fewer fans than plain rows.
+_FAN_WEIGHT = 2
+
 
 def liked_together_sets(ratings: DataFrame, min_fans: int = 20) -> DataFrame:
     """Every set of two or more movies that at least `min_fans` users like, with its exact count."""
     likes = materialize(liked_links(ratings), "likes")
     levels, state = [materialize(_frequent_pairs(likes, min_fans), "pairs")], LoopState("fans")
-    singles = likes.select("user_id", F.array("item_id").alias("items"))
-    fans = state.save(_extend(singles, levels[0]))
+    fans = likes.select("user_id", F.array("item_id").alias("items"))
     while True:
         candidates, measured = materialize_and_measure(
             _candidates(levels[-1]), "candidates", size=F.count("*")
         )
         if not measured.size:
             break
-        fans = state.save(skew_join(fans, _parents(candidates), "items", "left_semi"))
+        parents = materialize(_parents(candidates).select("items"), "parents")
+        if len(levels) == 1:
+            fans = state.save(_extend(fans, parents))
+        else:
+            fans = state.save(skew_join(fans, parents, "items", "left_semi"))
         fans = state.save(_extend(fans, candidates))
         frequent = count_by(fans, "items", "fan_count").filter(F.col("fan_count") >= min_fans)
         levels.append(materialize(frequent, "liked-sets"))
@@ -69,20 +76,33 @@ def _candidates(sets: DataFrame) -> DataFrame:
 
 
 def _parents(candidates: DataFrame) -> DataFrame:
-    """The only sets whose fans `_extend` needs."""
+    """The only sets whose fans `_extend` needs, with the `endings` of their candidates."""
     without_second_last = F.array_remove("items", F.element_at("items", -2))
     parents = F.explode(F.array(_stem(), without_second_last))
-    return candidates.select(parents.alias("items")).distinct()
+    return (
+        candidates.select(parents.alias("parent"), F.element_at("items", -1).alias("item_id"))
+        .groupBy(F.col("parent").alias("items"))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("endings"))
+    )
 
 
 def _extend(fans: DataFrame, candidates: DataFrame) -> DataFrame:
-    """A candidate's fans are those of both its subsets that lack one of its last two movies."""
-    extensions = _split_last(candidates.select("items")).withColumnRenamed("stem", "items")
-    probes = skew_join(fans, extensions, "items").withColumn("stem", _stem())
-    # Stored fans compress so well that Spark would take far too many for few enough to broadcast.
-    siblings = _split_last(fans).hint("merge")
-    return skew_join(probes, siblings, ["user_id", "stem", "item_id"], "left_semi").select(
-        "user_id", F.concat("items", F.array("item_id")).alias("items")
+    """A candidate's fans are those of both its subsets that lack one of its last two movies.
+
+    Each stored fan crosses the shuffle in one row, with all endings of their set. Only then do
+    the endings become rows, among which the two subsets find each other.
+    """
+    size = fans.count()
+    by_set, by_user = Spread(fans, "items", size), Spread(fans, "user_id", size, _FAN_WEIGHT)
+    probes = by_user.deal_exploded(by_set.join(fans, _parents(candidates)), "endings", "item_id")
+    meeting = [*by_user.keys, "item_id", _stem()]
+    # With a hash in front, the sort seldom has to compare the texts.
+    same_ending = Window.partitionBy(F.xxhash64(*meeting), *meeting)
+    has_it = F.col("item_id") == F.element_at("items", -1)
+    return (
+        probes.withColumn("is_fan", F.bool_or(has_it).over(same_ending) & ~has_it)
+        .filter("is_fan")
+        .select("user_id", F.concat("items", F.array("item_id")).alias("items"))
     )
 
 

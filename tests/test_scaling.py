@@ -119,3 +119,13 @@ def test_also_liked_lists_send_each_slate_once_per_block(shuffled, monkeypatch):
     monkeypatch.setattr("reelrank.operators.voting.BALLOTS_PER_BLOCK", 1800)
     monkeypatch.setattr("reelrank.operators.voting.VOTES_AT_ONCE", 300)
     assert shuffled("also_liked_recommendations") < 135
+
+
+def test_liked_sets_send_a_fan_once_for_all_their_candidates(shuffled):
+    assert shuffled("liked_together_sets") < 55
+
+
+def test_liked_sets_count_a_fan_who_is_cut_into_parts(spark, skewed_dir, monkeypatch):
+    monkeypatch.setattr("reelrank.operators.spread.ROWS_PER_TASK", 1000)
+    expected = run_sql(STATEMENTS["liked_together_sets"], skewed_dir)
+    assert_rows(JOBS["liked_together_sets"](spark, skewed_dir), expected)
