@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.genres import genre_bit, genre_masks
-from reelrank.operators.joins import skew_join
+from reelrank.operators.spread import Spread
 from reelrank.operators.totals import rated_links
 from reelrank.schemas import GENRES, MIN_USER_RATINGS
 from reelrank.scratch import materialize_and_measure, new_folder
@@ -17,12 +17,15 @@ def taste_profiles(
     ratings: DataFrame, movies: DataFrame, min_items: int = MIN_USER_RATINGS
 ) -> DataFrame:
     """Each active user's `item_count` and `profile`: per genre, the share of their movies."""
-    shares = (F.zeroifnull(F.sum(genre_bit(genre))) / F.count("*") for genre in GENRES)
+    size = ratings.count()
+    by_item, by_user = Spread(ratings, "item_id", size), Spread(ratings, "user_id", size)
+    masked = by_item.join(rated_links(ratings), genre_masks(movies), "left")
+    counts = {genre: (F.sum, genre_bit(genre)) for genre in GENRES}
+    shares = (F.zeroifnull(genre) / F.col("item_count") for genre in GENRES)
     return (
-        skew_join(rated_links(ratings), genre_masks(movies), "item_id", "left")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("item_count"), F.array(*shares).alias("profile"))
+        by_user.aggregate(masked, item_count=(F.sum, F.lit(1)), **counts)
         .filter(F.col("item_count") >= min_items)
+        .select("user_id", "item_count", F.array(*shares).alias("profile"))
     )
 
 

@@ -129,3 +129,7 @@ def test_liked_sets_count_a_fan_who_is_cut_into_parts(spark, skewed_dir, monkeyp
     monkeypatch.setattr("reelrank.operators.spread.ROWS_PER_TASK", 1000)
     expected = run_sql(STATEMENTS["liked_together_sets"], skewed_dir)
     assert_rows(JOBS["liked_together_sets"](spark, skewed_dir), expected)
+
+
+def test_taste_profiles_spread_a_blockbuster(assert_spread):
+    assert_spread(lambda *source: taste_profiles(*read_tables(*source, "ratings", "movies")))
