@@ -133,3 +133,7 @@ def test_liked_sets_count_a_fan_who_is_cut_into_parts(spark, skewed_dir, monkeyp
 
 def test_taste_profiles_spread_a_blockbuster(assert_spread):
     assert_spread(lambda *source: taste_profiles(*read_tables(*source, "ratings", "movies")))
+
+
+def test_debiasing_does_not_shuffle_the_users_on_every_pass(shuffled):
+    assert shuffled("debiased_movie_scores") < 120
