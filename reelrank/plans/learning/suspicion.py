@@ -27,7 +27,8 @@ from reelrank.functions.ratings import is_valid
 from reelrank.operators.genres import item_genres
 from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import top_ranks
-from reelrank.operators.totals import count_by, item_averages, rating_totals
+from reelrank.operators.spread import Spread
+from reelrank.operators.totals import count_by, item_averages, pair_totals, rating_totals
 from reelrank.plans.insights.movies import rating_bursts
 from reelrank.plans.network.lookalikes import lookalike_groups
 from reelrank.schemas import MIN_REVIEWS
@@ -52,23 +53,37 @@ MIN_PUSH_ERRORS = 2.0
 SITE_AVERAGE_WEIGHT = 5
 
 
-def account_signals(ratings: DataFrame, users: DataFrame) -> DataFrame:
-    """Per account: its `rating_count`, how many ratings show each habit, and its marks."""
+def account_signals(
+    ratings: DataFrame, users: DataFrame, bursts: DataFrame | None = None
+) -> DataFrame:
+    """Per account: its `rating_count`, how many ratings show each habit, and its marks.
+
+    `bursts`, here and below, are the `rating_bursts` of the valid ratings, if already at hand.
+    """
     valid = ratings.filter(is_valid()).withColumn("rating_day", utc_date(F.col("timestamp")))
-    links = materialize(count_by(valid, ["user_id", "item_id"], "times"), "links")
+    links = materialize(pair_totals(ratings, F.count("*").alias("times")), "links")
     repeats = links.groupBy("user_id").agg(F.sum(F.col("times") - 1).alias("repeats"))
 
-    floods = rating_bursts(valid).select("item_id", "rating_day", F.lit(True).alias("in_burst"))
-    compared = skew_join(valid, item_averages(valid).select("item_id", "avg_rating"), "item_id")
-    dissents = F.abs(F.col("rating") - F.col("avg_rating")) >= DISSENT_STARS
+    bursts = rating_bursts(valid) if bursts is None else bursts
+    floods = bursts.groupBy("item_id").agg(F.collect_list("rating_day").alias("burst_days"))
+    usual = item_averages(valid).select("item_id", "avg_rating").join(floods, "item_id", "left")
+    size = ratings.count()
+    by_item, by_user = Spread(ratings, "item_id", size), Spread(ratings, "user_id", size)
+    dated = valid.select("user_id", "item_id", "rating", "rating_day")
+    compared = by_item.join(dated, usual).select(
+        "user_id",
+        "rating_day",
+        F.array_contains("burst_days", F.col("rating_day")).alias("in_burst"),
+        (F.abs(F.col("rating") - F.col("avg_rating")) >= DISSENT_STARS).alias("dissents"),
+    )
     on_a_known_day = F.when(F.col("rating_day").isNotNull(), F.col("ratings"))
     habits = (
-        skew_join(compared, floods, ["item_id", "rating_day"], "left")
-        .groupBy("user_id", "rating_day")
+        by_user.deal(compared, "rating_day")
+        .groupBy(*by_user.keys, "rating_day")
         .agg(
             F.count("*").alias("ratings"),
-            F.count("in_burst").alias("bursts"),
-            F.count_if(dissents).alias("dissent"),
+            F.count_if("in_burst").alias("bursts"),
+            F.count_if("dissents").alias("dissent"),
         )
         .groupBy("user_id")
         .agg(
@@ -96,10 +111,12 @@ def _ring_members(links: DataFrame) -> DataFrame:
     return skew_join(members, twins.union(matched).distinct(), "group").select("user_id")
 
 
-def rater_suspicion_scores(ratings: DataFrame, users: DataFrame) -> DataFrame:
+def rater_suspicion_scores(
+    ratings: DataFrame, users: DataFrame, bursts: DataFrame | None = None
+) -> DataFrame:
     """Every rating account's `surprise`, whether it `is_suspicious`, and the notable `reasons`."""
     signals, normal = materialize_and_measure(
-        account_signals(ratings, users), "signals", **_population_moments()
+        account_signals(ratings, users, bursts), "signals", **_population_moments()
     )
     surprises = {habit: _habit_surprise(habit, normal) for habit in HABITS} | {
         mark: F.col(mark).cast("int") * -math.log10(normal[mark] or 1.0) for mark in MARKS
@@ -147,7 +164,7 @@ def _habit_surprise(habit: str, normal: Row) -> Column:
     return F.when(share > rate, effective_count * divergence).otherwise(0.0)
 
 
-def coordinated_floods(ratings: DataFrame) -> DataFrame:
+def coordinated_floods(ratings: DataFrame, bursts: DataFrame | None = None) -> DataFrame:
     """The `rating_bursts` whose ratings `push` their movie away from its `usual_rating`.
 
     That is its average on all other days, drawn towards the site's where they are few. A rush of
@@ -161,7 +178,7 @@ def coordinated_floods(ratings: DataFrame) -> DataFrame:
     other_sum = F.col("rating_sum") - size * F.col("day_avg") + SITE_AVERAGE_WEIGHT * site_average
     standard_error = spread * F.sqrt(1 / size + 1 / others)
     return (
-        rating_bursts(valid)
+        (rating_bursts(valid) if bursts is None else bursts)
         .join(rating_totals(valid, "item_id"), "item_id")
         .withColumn("usual_rating", other_sum / others)
         .withColumn("push", F.col("day_avg") - F.col("usual_rating"))
@@ -237,6 +254,8 @@ def run_suspicious_raters(
         found.write.parquet(f"{path}/{name}", mode="overwrite")
         return spark.read.schema(found.schema).parquet(f"{path}/{name}")
 
-    suspects = rater_suspicion_scores(ratings, users).filter("is_suspicious").drop("is_suspicious")
-    floods = for_moderators("floods", coordinated_floods(ratings))
+    bursts = materialize(rating_bursts(ratings.filter(is_valid())), "bursts")
+    scores = rater_suspicion_scores(ratings, users, bursts)
+    suspects = scores.filter("is_suspicious").drop("is_suspicious")
+    floods = for_moderators("floods", coordinated_floods(ratings, bursts))
     return rank_without(ratings, movies, for_moderators("accounts", suspects), floods)

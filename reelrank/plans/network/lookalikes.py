@@ -104,9 +104,13 @@ def _uncrowd(entries: DataFrame, links: DataFrame, min_overlap: float, limit: in
     if not measured.has_crowds:
         return shared.select(entries.columns)
     crowds = shared.filter(is_crowded)
-    rare = _rarest_items(skew_join(links, crowds, "group", "left_semi"), min_overlap)
+    accounts = materialize(crowds.select("group").distinct(), "crowded-accounts")
+    their_links = materialize(skew_join(links, accounts, "group", "left_semi"), "crowded-links")
+    rare = _rarest_items(their_links, min_overlap)
     divided = skew_join(rare, crowds, "group").withColumn("bucket", F.xxhash64("bucket", "item_id"))
-    return shared.filter(~is_crowded).select(entries.columns).union(divided.select(entries.columns))
+    # Pairing reads the entries four times, and Spark would plan all of the above for each.
+    divided = materialize(divided.select(entries.columns), "divided-buckets")
+    return shared.filter(~is_crowded).select(entries.columns).union(divided)
 
 
 def _rarest_items(links: DataFrame, min_overlap: float) -> DataFrame:
@@ -134,7 +138,8 @@ def _measure(candidates: DataFrame, links: DataFrame) -> DataFrame:
     """The exact overlap of each candidate pair. Only their accounts' links are shuffled."""
     candidates = materialize(candidates, "candidates")
     involved = candidates.select(F.explode(F.array("group_a", "group_b")).alias("group"))
-    items = skew_join(links, involved.distinct(), "group", "left_semi").select("group", "item_id")
+    items = skew_join(links, materialize(involved.distinct(), "involved"), "group", "left_semi")
+    items = materialize(items.select("group", "item_id"), "involved-links")
     probes = skew_join(items.toDF("group_a", "item_id"), candidates, "group_a")
     items_of_b = items.toDF("group_b", "item_id")
     shared = skew_join(probes, items_of_b, items_of_b.columns, "left_semi")

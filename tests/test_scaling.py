@@ -137,3 +137,18 @@ def test_taste_profiles_spread_a_blockbuster(assert_spread):
 
 def test_debiasing_does_not_shuffle_the_users_on_every_pass(shuffled):
     assert shuffled("debiased_movie_scores") < 120
+
+
+def test_bursts_are_found_once_for_accounts_and_floods(spark, skewed_dir, monkeypatch):
+    def counted(ratings, find=suspicion.rating_bursts):
+        searches.append(ratings)
+        return find(ratings)
+
+    searches = []
+    monkeypatch.setattr(suspicion, "rating_bursts", counted)
+    assert suspicion.run_suspicious_raters(spark, skewed_dir).count()
+    assert len(searches) == 1
+
+
+def test_account_signals_spread_a_blockbuster(assert_spread):
+    assert_spread(lambda *at: suspicion.account_signals(*read_tables(*at, "ratings", "users")))
