@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import utc_date
 from reelrank.functions.ratings import average_rating, flagged_genres, is_counted, is_valid
 from reelrank.operators.genres import genre_bit, genre_flags, genre_lists, genre_masks, item_genres
-from reelrank.operators.joins import as_of_join, skew_join
+from reelrank.operators.joins import as_of_join
 from reelrank.operators.ranking import keep_greatest
 from reelrank.operators.spread import Spread
 from reelrank.operators.totals import add_totals, rating_totals
@@ -112,18 +112,18 @@ def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Genres are totalled as columns, so a rating is shuffled once however many of them it has.
     """
-    by_user = (
-        skew_join(ratings.filter(is_valid()), genre_masks(movies), "item_id", "left")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("user_total"),
-            F.array(*(F.sum(genre_bit(genre)) for genre in GENRES)).alias("counts"),
-            F.array(*(F.sum(genre_bit(genre) * F.col("rating")) for genre in GENRES)).alias("sums"),
-        )
+    size = ratings.count()
+    by_item, by_user = Spread(ratings, "item_id", size), Spread(ratings, "user_id", size)
+    valid = ratings.filter(is_valid()).select("user_id", "item_id", "rating")
+    counts = {f"{genre}_count": (F.sum, genre_bit(genre)) for genre in GENRES}
+    sums = {f"{genre}_sum": (F.sum, genre_bit(genre) * F.col("rating")) for genre in GENRES}
+    masked = by_item.join(valid, genre_masks(movies), "left")
+    totals = by_user.aggregate(masked, user_total=(F.sum, F.lit(1)), **counts, **sums).select(
+        "user_id", "user_total", F.array(*counts).alias("counts"), F.array(*sums).alias("sums")
     )
     index, count = F.col("index"), F.col("count_rating")
     return (
-        by_user.select("*", F.posexplode("counts").alias("index", "count_rating"))
+        totals.select("*", F.posexplode("counts").alias("index", "count_rating"))
         .filter(count > 0)
         .select(
             "user_id",

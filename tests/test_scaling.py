@@ -152,3 +152,7 @@ def test_bursts_are_found_once_for_accounts_and_floods(spark, skewed_dir, monkey
 
 def test_account_signals_spread_a_blockbuster(assert_spread):
     assert_spread(lambda *at: suspicion.account_signals(*read_tables(*at, "ratings", "users")))
+
+
+def test_genre_profiles_spread_a_blockbuster(assert_spread):
+    assert_spread(JOBS["user_genre_profile"], STATEMENTS["user_genre_profile"])
