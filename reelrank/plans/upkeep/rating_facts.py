@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import to_instant
-from reelrank.operators.joins import skew_join
+from reelrank.operators.spread import Spread
 from reelrank.schemas import GENRES
 from reelrank.scratch import new_folder
 from reelrank.sources.tables import read_tables
@@ -29,7 +29,9 @@ def rating_facts(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> Dat
         *_undisputed(MOVIE_DETAILS),
         F.concat_ws(",", *flagged).alias("genres"),
     )
-    joined = skew_join(skew_join(ratings, raters, "user_id", "left"), catalogue, "item_id", "left")
+    size = ratings.count()
+    by_user, by_item = Spread(ratings, "user_id", size), Spread(ratings, "item_id", size)
+    joined = by_item.join(by_user.join(ratings, raters, "left"), catalogue, "left")
     return joined.fillna({"known_user": False, "known_movie": False, "genres": ""}).select(
         "user_id",
         "item_id",

@@ -156,3 +156,7 @@ def test_account_signals_spread_a_blockbuster(assert_spread):
 
 def test_genre_profiles_spread_a_blockbuster(assert_spread):
     assert_spread(JOBS["user_genre_profile"], STATEMENTS["user_genre_profile"])
+
+
+def test_the_facts_table_spreads_a_blockbuster(assert_spread):
+    assert_spread(JOBS["rating_facts_table"], STATEMENTS["rating_facts_table"])
