@@ -4,9 +4,11 @@ import random
 from collections import Counter, defaultdict
 from math import log, log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.llm import ngram_walk
 from reelrank.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.llm.support import documents_of, odd_rows, words_of
 from tests.support import assert_rows
@@ -93,6 +95,26 @@ def test_scores_equal_those_of_a_plain_tree_and_beat_the_root_on_new_text(spark)
     assert held_out.score > 0.7 * held_out.base_score
 
 
+def test_a_block_finds_its_ngrams_without_an_indirect_sort_of_its_positions(monkeypatch):
+    def counted(*args, unique=np.unique, **options):
+        inverses.append(options.get("return_inverse"))
+        return unique(*args, **options)
+
+    inverses, codes = [], np.array([1, 2, 1, 2, 0, 1, 1, 2], np.int32)
+    nodes, extends = np.array([ngram_walk.ROOT, 10, 20]), np.array([False, True, False])
+    block = ngram_walk._Block(0, [1, 2], [6, 2], [], codes, nodes, extends)
+    monkeypatch.setattr(np, "unique", counted)
+    assert block.ahead(3)[0].tolist() == [(10, 20, 3)]
+    assert block.codes_ahead(np.array([0]), 3).tolist() == [0, 1, 0, 1, 0, 0, 0, 1]
+    assert not any(inverses)
+
+
+@pytest.mark.parametrize("largest", [9, 2**61 - 1, 2**61, 2**63 - 1])
+def test_keys_of_any_width_are_sorted_with_their_positions(largest):
+    keys, positions = ngram_walk._sorted_together(np.array([largest, 0, 5, 0]), np.arange(4))
+    assert (keys.tolist(), positions.tolist()) == ([0, 0, 5, largest], [1, 3, 2, 0])
+
+
 def test_no_documents(spark):
     tree = fit_suffix_tree(documents_of(spark, []), TreeSettings(max_depth=1))
     assert tree.train_tokens == 0
