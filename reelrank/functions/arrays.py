@@ -6,10 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
 _COUNT_AND_WIDTH = "<IB"
+_SIZE = "<I"
 
 
 class PairTotals(NamedTuple):
@@ -88,3 +90,30 @@ def inflate(content: bytes) -> np.ndarray:
     planes = pa.decompress(content[struct.calcsize(_COUNT_AND_WIDTH) :], count * width, "zstd")
     planes = np.frombuffer(planes, np.uint8).reshape(width, count)
     return np.stack(planes, axis=1).ravel().view(f"i{width}")
+
+
+def deflate_doubles(values: np.ndarray) -> bytes:
+    """Like `deflate`, for doubles. Every bit is kept."""
+    return deflate(np.ascontiguousarray(values, np.float64).view(np.int64))
+
+
+def inflate_doubles(content: bytes) -> np.ndarray:
+    """The numbers that were given to `deflate_doubles`."""
+    return inflate(content).astype(np.int64, copy=False).view(np.float64)
+
+
+def deflate_texts(texts: pa.Array) -> bytes:
+    """Non-null strings with their lengths and their characters compressed apart."""
+    whole = pa.LargeListArray.from_arrays([0, len(texts)], texts.cast(pa.binary()))
+    characters = np.frombuffer(pc.binary_join(whole, b"")[0].as_py(), np.int8)
+    lengths = deflate(pc.binary_length(texts).to_numpy())
+    return b"".join([struct.pack(_SIZE, len(lengths)), lengths, deflate(characters)])
+
+
+def inflate_texts(content: bytes) -> pa.Array:
+    """The strings that were given to `deflate_texts`."""
+    start = struct.calcsize(_SIZE)
+    end = start + struct.unpack_from(_SIZE, content)[0]
+    lengths, characters = inflate(content[start:end]), inflate(content[end:])
+    buffers = map(pa.py_buffer, (bounds_of(lengths).astype(np.int32), characters))
+    return pa.StringArray.from_buffers(len(lengths), *buffers)

@@ -54,11 +54,15 @@ class Spread:
 
     def deal(self, rows: DataFrame, *by: str) -> DataFrame:
         """A hot key's rows stay together only if equal in the columns `by`, by default in all."""
-        if self._hot is not None:
-            part = F.zeroifnull(1 + F.pmod(F.xxhash64(*(by or rows.columns)), "_parts"))
-            rows = self._with_parts(rows).withColumn(PART, part).drop("_parts")
+        rows = self._in_one_part(rows, *by)
         return rows if self._is_small else rows.repartition(self.tasks, *self.keys)
 
+    def deal_beside(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """The union of both, in which each task has the few rows of `table` for all its keys."""
+        rows, table = self._in_one_part(rows), self._in_every_part(table)
+        both = rows.unionByName(table, allowMissingColumns=True)
+        return both.repartition(self.tasks, *self.keys).drop(PART)
+
     def deal_exploded(self, rows: DataFrame, array: str, name: str) -> DataFrame:
         """One row per element of `array`, dealt by it. Only hot keys explode before the shuffle."""
         if self._hot is not None:
@@ -75,10 +79,7 @@ class Spread:
         """An inner or left join with a `table` that has few rows per key."""
         if self._is_small:
             return skew_join(rows, table, self._key, how)
-        if self._hot is not None:
-            parts = F.coalesce(F.sequence(F.lit(1), "_parts"), F.array(F.lit(0)))
-            table = self._with_parts(table).withColumn(PART, F.explode(parts)).drop("_parts")
-        table = table.repartition(self.tasks, *self.keys)
+        table = self._in_every_part(table).repartition(self.tasks, *self.keys)
         return self.deal(rows).join(table, self.keys, how).drop(PART)
 
     def aggregate(
@@ -95,5 +96,17 @@ class Spread:
         merged = (total(name).alias(name) for name, (total, _) in totals.items())
         return self.deal_whole(by_part).groupBy(self._key, *by).agg(*merged)
 
+    def _in_one_part(self, rows: DataFrame, *by: str) -> DataFrame:
+        if self._hot is None:
+            return rows
+        part = F.zeroifnull(1 + F.pmod(F.xxhash64(*(by or rows.columns)), "_parts"))
+        return self._with_parts(rows).withColumn(PART, part).drop("_parts")
+
+    def _in_every_part(self, table: DataFrame) -> DataFrame:
+        if self._hot is None:
+            return table
+        parts = F.coalesce(F.sequence(F.lit(1), "_parts"), F.array(F.lit(0)))
+        return self._with_parts(table).withColumn(PART, F.explode(parts)).drop("_parts")
+
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._hot, F.col(self._key).eqNullSafe(F.col("_hot")), "left").drop("_hot")

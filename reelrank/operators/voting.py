@@ -1,13 +1,16 @@
 """Personal top lists from weighted votes.
 
-Many ballots are cast for the same slate, a short list of movies with their weights. Ballots are
-dealt by user into blocks of a bounded size and only name their slate, which is sent once to each
-block that needs it. There each user's votes are added up and cut to the top list in one step.
-Only a heavy user's votes become rows, and are spread over tasks.
+Many ballots are cast for the same slate, a short list of movies with their weights. Ballots first
+meet their slate, and then travel by user to blocks of a bounded size, in compressed parcels. A
+parcel holds each slate once, and only as much of it as its ballots vote for, so however many blocks
+there are, no more than the votes themselves are sent. In the block, each user's votes are added up
+and cut to the top list in one step. Only a heavy user's votes become rows, and are spread over
+tasks.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +18,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import Batches, bounds_of, group_chunks, ranges, total_by_pair
+from reelrank.functions.arrays import (
+    Batches,
+    bounds_of,
+    deflate,
+    deflate_doubles,
+    deflate_texts,
+    group_chunks,
+    inflate,
+    inflate_doubles,
+    inflate_texts,
+    ranges,
+    total_by_pair,
+)
 from reelrank.operators.cooccurrence import HEAVY_BASKET
 from reelrank.operators.joins import skew_join
 from reelrank.operators.ranking import first_rows
-from reelrank.operators.spread import task_count
+from reelrank.operators.spread import Spread, task_count
 from reelrank.scratch import materialize
 
 # The weight that keeps a movie off a user's list, whatever other votes it has.
@@ -30,6 +45,7 @@ VOTES_AT_ONCE = 100_000
 
 _PLACES_PER_BALLOT = 32
 _WHOLE_SLATE = 2**31 - 1
+_PARCELS = "block int, parcel array<binary>"
 _LISTS = "user_id string, position int, item_id string, score double"
 
 
@@ -104,13 +120,14 @@ def best_voted(
     size, any_heavy = users.agg(F.zeroifnull(F.sum("basket_size")), F.bool_or(is_heavy)).first()
     block_count = task_count(users.sparkSession, size, BALLOTS_PER_BLOCK)
     slates = materialize(ballots.slates, "slates")
+    by_slate = Spread(ballots.cast, "slate", size)
     if not any_heavy:
-        return _tally_by_block(ballots.cast, slates, block_count, n)
+        return _tally_by_block(ballots.cast, slates, by_slate, block_count, n)
     heavy_users = materialize(users.filter(is_heavy), "heavy-users")
     light, heavy = (
         skew_join(ballots.cast, heavy_users, "user_id", how) for how in ("anti", "semi")
     )
-    lists = _tally_by_block(light, slates, block_count, n)
+    lists = _tally_by_block(light, slates, by_slate, block_count, n)
     return lists.unionByName(_tally_by_vote(heavy, slates, n))
 
 
@@ -126,39 +143,85 @@ def _tally_by_vote(cast: DataFrame, slates: DataFrame, n: int) -> DataFrame:
     return first_rows(scores, ["user_id"], [F.desc("score"), "item_id"], n)
 
 
-def _tally_by_block(cast: DataFrame, slates: DataFrame, block_count: int, n: int) -> DataFrame:
-    cast = cast.withColumn("block", F.pmod(F.hash("user_id"), F.lit(block_count)))
-    needed = cast.select("block", "slate").repartitionById(block_count, "block").distinct()
+def _tally_by_block(
+    cast: DataFrame, slates: DataFrame, by_slate: Spread, block_count: int, n: int
+) -> DataFrame:
     # Spark takes quadratic time to hand a run of null arrays to Arrow, so these are empty instead.
-    cast = cast.withColumns({"items": F.array(), "weights": F.array()})
-    sent = cast.unionByName(needed.join(slates, "slate"), allowMissingColumns=True)
-    blocks = sent.repartitionById(block_count, "block").drop("block")
+    arrays = {name: F.coalesce(name, F.array()) for name in ("items", "weights")}
+    block = F.pmod(F.hash("user_id"), F.lit(block_count))
+    met = by_slate.deal_beside(cast, slates).withColumns({**arrays, "block": block})
+    blocks = met.mapInArrow(_pack_ballots, _PARCELS).repartitionById(block_count, "block")
     return blocks.mapInArrow(partial(_top_lists, n, VOTES_AT_ONCE), _LISTS)
 
 
-def _top_lists(n: int, at_once: int, batches: Batches) -> Batches:
+class _Parcel(NamedTuple):
+    """Each slate has a `name`, `size` of the `items` and `weights`, and `voters` of the ballots."""
+
+    name: pa.Array
+    size: np.ndarray
+    voters: np.ndarray
+    items: pa.Array
+    weights: np.ndarray
+    user_id: pa.Array
+    length: np.ndarray
+
+
+_TEXTS, _DOUBLES = (deflate_texts, inflate_texts), (deflate_doubles, inflate_doubles)
+_INTEGERS = (deflate, inflate)
+_CODECS = _Parcel(_TEXTS, _INTEGERS, _INTEGERS, _TEXTS, _DOUBLES, _TEXTS, _INTEGERS)
+
+
+def _pack_ballots(batches: Batches) -> Batches:
     cast, slates = [], []
     for batch in batches:
         is_ballot = batch["length"].is_valid()
-        cast.append(batch.select(["user_id", "slate", "length"]).filter(is_ballot))
+        cast.append(batch.select(["block", "user_id", "slate", "length"]).filter(is_ballot))
         slates.append(batch.select(["slate", "items", "weights"]).filter(pc.invert(is_ballot)))
     if not any(map(len, slates)):
         return
     cast = pa.concat_batches(cast)
-    slates = pa.concat_batches(slates)
+    slates = pa.concat_batches(slates).sort_by("slate")
     slate = pc.index_in(cast["slate"], slates["slate"])
     cast, slate = cast.drop_columns("slate").filter(slate.is_valid()), slate.drop_null().to_numpy()
 
-    users = cast["user_id"].dictionary_encode()
-    items = slates["items"].flatten().dictionary_encode()
+    items, weights = slates["items"].flatten(), slates["weights"].flatten().to_numpy()
+    sizes = slates["items"].value_lengths().to_numpy()
+    start, length = bounds_of(sizes), np.minimum(sizes[slate], cast["length"].to_numpy())
+    block = cast["block"].to_numpy()
+    # Of a slate's ballots in a block, the longest comes first.
+    order = np.lexsort((-length, slate, block))
+    for rows in filter(len, np.split(order, np.flatnonzero(np.diff(block[order])) + 1)):
+        needed, first, voters = np.unique(slate[rows], return_index=True, return_counts=True)
+        size = length[rows[first]]
+        votes = ranges(start[needed], size)
+        own = slates["slate"].take(needed), size, voters, items.take(votes), weights[votes]
+        columns = _Parcel(*own, cast["user_id"].take(rows), length[rows])
+        parcel = [pack(column) for (pack, _), column in zip(_CODECS, columns)]
+        yield pa.record_batch({"block": block[rows[:1]], "parcel": [parcel]})
+
+
+def _unpacked(parcels: list[list[bytes]]) -> _Parcel:
+    """Many parcels as one, in which a slate may then stand several times."""
+    columns = []
+    for (_, unpack), contents in zip(_CODECS, zip(*parcels)):
+        join = pa.concat_arrays if unpack is inflate_texts else np.concatenate
+        columns.append(join(list(map(unpack, contents))))
+    return _Parcel(*columns)
+
+
+def _top_lists(n: int, at_once: int, batches: Batches) -> Batches:
+    parcels = [parcel for batch in batches for parcel in batch["parcel"].to_pylist()]
+    if not parcels:
+        return
+    sent = _unpacked(parcels)
+    slate = np.repeat(np.arange(len(sent.voters)), sent.voters)
+    users, items = sent.user_id.dictionary_encode(), sent.items.dictionary_encode()
     by_id = pc.sort_indices(items.dictionary).to_numpy()
     user = users.indices.to_numpy()
     item = np.argsort(by_id).astype(np.int32)[items.indices.to_numpy()]
-    weight = slates["weights"].flatten().to_numpy()
-    sizes = slates["items"].value_lengths().to_numpy()
-    start, length = bounds_of(sizes), np.minimum(sizes[slate], cast["length"].to_numpy())
+    start, length, weight = bounds_of(sent.size), sent.length, sent.weights
     # Votes are added in the order of their slates' names, so no sum depends on the shuffle.
-    order = np.argsort(user.astype(np.uint64) << 32 | pc.rank(slates["slate"]).to_numpy()[slate])
+    order = np.argsort(user.astype(np.uint64) << 32 | pc.rank(sent.name).to_numpy()[slate])
     for rows in group_chunks(order, user, length, at_once):
         votes = ranges(start[slate[rows]], length[rows])
         totals = total_by_pair(np.repeat(user[rows], length[rows]), item[votes], weight[votes])
