@@ -10,8 +10,9 @@ from reelrank.functions.ratings import is_valid
 from reelrank.operators.graphs import component_roots, core_degrees
 from reelrank.operators.joins import skew_join
 from reelrank.operators.link_graph import LinkGraph
+from reelrank.operators.link_tiles import Model, Rule
 from reelrank.operators.totals import liked_links, rated_links
-from reelrank.scratch import iterate, materialize
+from reelrank.scratch import materialize
 from reelrank.sources.tables import read_table
 
 
@@ -57,19 +58,20 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
 
 def movie_centrality(ratings: DataFrame, passes: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank of the liked movies, stepping from a movie to a fan and on to another like."""
-    per_like = F.avg(F.col("score") / F.col("degree")).alias("per_like")
-    score = (1 - damping + damping * F.sum("per_like")).alias("score")
+    share = 1 / F.count("*")
+    # Scores are kept at an average of 1 and divided by the number of movies at the end.
+    per_fan = Model(
+        start=share,
+        user=Rule(F.lit(0), share),
+        item=Rule((1 - damping) * share, damping * share),
+        uses=F.lit(True),
+    )
     with LinkGraph(materialize(liked_links(ratings), "likes")) as likes:
-        # Scores are kept at an average of 1 and divided by the number of movies at the end.
-        movies = iterate(
-            likes.nodes("item").withColumn("score", F.lit(1.0)),
-            lambda movies: likes.gather("item", likes.gather("user", movies, per_like), score),
-            passes,
-        )
+        movies = likes.alternate({"per_fan": per_fan}, passes)
         return likes.with_ids("item", movies).select(
             "item_id",
             F.col("degree").alias("fan_count"),
-            (F.col("score") / likes.node_count("item")).alias("score"),
+            (F.col("per_fan") * F.col("degree") / movies.count()).alias("score"),
         )
 
 
