@@ -127,11 +127,11 @@ def _frequent_ngrams(
 ) -> tuple[int, list[DataFrame]]:
     """All words, then the frequent n-grams of each order, which only frequent ones can form."""
     with Walk(documents) as walk:
-        orders = [steps.store(walk.count_ahead(min_count=1), "words")]
+        orders = [walk.count_ahead(1, steps)]
         for _ in range(settings.max_depth):
             frequent = orders[-1].filter(F.col("count") >= settings.min_count)
             walk.step(frequent.withColumn("extends", F.col("count") >= settings.min_context_count))
-            orders.append(steps.store(walk.count_ahead(settings.min_count), "ngrams"))
+            orders.append(walk.count_ahead(settings.min_count, steps))
     return walk.n_shards, orders
 
 

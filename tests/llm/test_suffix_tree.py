@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from math import log, log10
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,17 @@ def test_keys_of_any_width_are_sorted_with_their_positions(largest):
     assert (keys.tolist(), positions.tolist()) == ([0, 0, 5, largest], [1, 3, 2, 0])
 
 
+def test_a_task_does_not_gather_all_its_blocks_in_one_row_group(spark):
+    numbers = "concat_ws(' ', sequence(id * 1000, id * 1000 + 999)) text"
+    documents = spark.range(1500, numPartitions=1).selectExpr("id doc_id", numbers)
+    before = spark.conf.getAll
+    with ngram_walk.Walk(documents) as walk:
+        (stored,) = map(pq.read_metadata, walk.blocks.inputFiles())
+        assert stored.num_row_groups == stored.num_rows > 2
+        assert walk.blocks.select(F.explode("doc_id")).count() == 1500
+    assert spark.conf.getAll == before
+
+
 def test_no_documents(spark):
     tree = fit_suffix_tree(documents_of(spark, []), TreeSettings(max_depth=1))
     assert tree.train_tokens == 0
