@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import bpe, suffix_array
+from reelrank.llm.batches import small_batches
 from reelrank.llm.bpe_model import BpeModel
 from reelrank.llm.corpus import keyed, other_fields, read_documents, restored
 from reelrank.llm.jaccard_join import drop_near_duplicates
@@ -38,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and place each piece, with its token ids, in a sequence."""
-    return pack_pieces(cut_pieces(bpe.encode(docs, BpeModel.load())))
+    with small_batches(spark):
+        return pack_pieces(cut_pieces(bpe.encode(docs, BpeModel.load())))
 
 
 STAGES = [

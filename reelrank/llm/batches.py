@@ -4,23 +4,33 @@ Many lists are held as one array of values with `bounds`: list `i` is `bounds[i]
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.functions.arrays import bounds_of, ranges
+from reelrank.session import preferring
 
 # So much text at a time keeps a task's working arrays in the processor's cache.
 CHUNK_BYTES = 512 << 10
 
+# A batch is held outside the executor's heap, by both the JVM and the worker, and cannot spill.
+BATCH_BYTES = 4 << 20
+
 Batches = Iterator[pa.RecordBatch]
 Lists = tuple[np.ndarray, np.ndarray]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the steps that run within a block send a worker about `BATCH_BYTES` at a time."""
+    return preferring(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
+
+
 def map_batches(
     frame: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:

@@ -27,6 +27,7 @@ from reelrank.llm.batches import (
     from_lists,
     map_batches,
     map_chunks,
+    small_batches,
     to_binary,
     to_lists,
 )
@@ -58,7 +59,8 @@ def similarity_classes(
     its ids are. Texts shorter than a shingle are alike only if their words are equal; null and
     empty texts thus form one class. A block holds about `block_weight` shingles.
     """
-    with Workspace(documents.sparkSession) as steps:
+    spark = documents.sparkSession
+    with small_batches(spark), Workspace(spark) as steps:
         labelled = keyed(documents, document_id())
         sketches = map_chunks(labelled, partial(_sketches, similarity), _SKETCHES)
         sketches = steps.store(sketches, "sketches")

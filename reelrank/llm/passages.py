@@ -89,7 +89,8 @@ def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     white space after it along; the rest of the text stays as it is, byte for byte.
     """
     by_document = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cut = F.arrow_udf(_cut, from_arrow_type(_CUT))
+    # Unmarked, the cut is copied into any filter on its result and runs again in a second worker.
+    cut = F.arrow_udf(_cut, from_arrow_type(_CUT)).asNondeterministic()
     return (
         skew_join(texts, by_document, KEY, "left")
         .withColumn("cut", cut("text", "spans"))

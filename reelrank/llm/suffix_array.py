@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import whole_groups
-from reelrank.llm.batches import Batches, from_lists, map_batches, map_chunks, owners
+from reelrank.llm.batches import Batches, from_lists, map_batches, map_chunks, owners, small_batches
 from reelrank.llm.corpus import KEY, SPACE, keyed
 from reelrank.llm.passages import SPANS, keys_of, later_copies, shared_anchors
 from reelrank.llm.words import Words, combine
@@ -47,8 +47,8 @@ def repeated_spans(
     An anchor with more than `task_suffixes` suffixes is too much for one task. Its suffixes are
     cut into their single windows, which Spark compares by digest, with the same result.
     """
-    texts = keyed(documents)
-    with Workspace(documents.sparkSession) as steps:
+    spark, texts = documents.sparkSession, keyed(documents)
+    with small_batches(spark), Workspace(spark) as steps:
         fields = ("anchor", "position", "copies")
         anchors = shared_anchors(texts, min_words, anchor_words, steps, *fields)
         suffixes = map_chunks(skew_join(texts, anchors, KEY), _suffixes, _SUFFIXES)
