@@ -126,12 +126,13 @@ def _frequent_ngrams(
     documents: DataFrame, settings: TreeSettings, steps: Workspace
 ) -> tuple[int, list[DataFrame]]:
     """All words, then the frequent n-grams of each order, which only frequent ones can form."""
+    min_counts = [1] + [settings.min_count] * settings.max_depth
     with Walk(documents) as walk:
-        orders = [walk.count_ahead(1, steps)]
-        for _ in range(settings.max_depth):
-            frequent = orders[-1].filter(F.col("count") >= settings.min_count)
-            walk.step(frequent.withColumn("extends", F.col("count") >= settings.min_context_count))
-            orders.append(walk.count_ahead(settings.min_count, steps))
+        orders = [
+            walk.count_and_step(min_count, settings.min_count, settings.min_context_count, steps)
+            for min_count in min_counts[:-1]
+        ]
+        orders.append(walk.count_ahead(min_counts[-1], steps))
     return walk.n_shards, orders
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import ngram_walk
 from reelrank.llm.suffix_tree import TreeSettings, fit_suffix_tree
+from reelrank.scratch import Workspace
 from tests.llm.support import documents_of, odd_rows, words_of
 from tests.support import assert_rows
 
@@ -127,6 +128,35 @@ def test_a_task_does_not_gather_all_its_blocks_in_one_row_group(spark):
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize(("positions_per_shard", "files_per_core"), [(200, 1), (30, 2)])
+def test_the_files_of_a_step_follow_the_corpus_and_not_the_shuffle_partitions(
+    spark, as_if_large, settings, monkeypatch, positions_per_shard, files_per_core
+):
+    monkeypatch.setattr(ngram_walk, "_POSITIONS_PER_SHARD", positions_per_shard)
+    cores = spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": 5 * cores})
+    numbers = "concat_ws(' ', sequence(id * 100, id * 100 + 99)) text"
+    documents = spark.range(8 * cores, numPartitions=8 * cores).selectExpr("id doc_id", numbers)
+    with Workspace(spark) as steps, ngram_walk.Walk(documents, n_shards=8 * cores) as walk:
+        words = walk.count_ahead(1, steps)
+        walk.step(words.withColumn("extends", F.lit(True)))
+        for stored in (words, walk.blocks):
+            assert files_per_core - 1 < len(stored.inputFiles()) / cores <= files_per_core
+        assert words.count() == 800 * cores + 2
+        assert walk.blocks.select(F.explode("doc_id")).count() == 8 * cores
+
+
+def test_fitting_sends_the_ngrams_of_each_order_to_their_shards_once(spark, monkeypatch):
+    def counted(walk, questions=ngram_walk.Walk._questions):
+        passes.append(walk)
+        return questions(walk)
+
+    passes = []
+    monkeypatch.setattr(ngram_walk.Walk, "_questions", counted)
+    fit_suffix_tree(documents_of(spark, [(1, with_phrases(1, 400))]), SETTINGS)
+    assert len(passes) == SETTINGS.max_depth + 1
+
+
 def test_no_documents(spark):
     tree = fit_suffix_tree(documents_of(spark, []), TreeSettings(max_depth=1))
     assert tree.train_tokens == 0
